@@ -30,8 +30,9 @@ def _signals() -> dict[str, Rare | Shared]:
             name RLIKE r'[\p{N}\p{S}]')"""
     )
     email_bears_name = F.expr(
-        r"""exists(split(lower(name), r'\P{L}+'),
-                   word -> length(word) > 2 AND contains(lower(email_address), word))"""
+        r"""exists(
+            split(lower(name), r'\P{L}+'),
+            word -> length(word) > 2 AND contains(lower(substring_index(email_address, '@', 1)), word))"""
     )
     effort = f"try_divide({HOURS}, (greatest({COURSE_COUNT}, 0) + 1D) * hours_to_complete)"
     birth_decade = decade(F.col("birth_year"))

@@ -74,27 +74,24 @@ def approx_distinct_over_time(df: DataFrame, day: str, value: str) -> DataFrame:
     )
 
 
-def frequent_items(df: DataFrame, share: float) -> DataFrame:
-    """One row: `total_rows`, and per column the (item, count) of its most frequent values.
+def frequent_values(df: DataFrame, share: float) -> DataFrame:
+    """(column_name, frequent_value, approx_count, total_rows) for columns of one type.
 
     Every non-null value that more than `share` of the rows hold is listed. Counts are off by at
     most a quarter of that share, so no value under half of it is.
     """
-    tracked = math.ceil(4 * FREQUENT_ITEMS_ERROR / share)
-    names = [identifier(name) for name in df.columns]
-    partials = _by_merge_group(df).agg(
-        F.count("*").alias("total_rows"),
-        *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in names),
-    )
-    merged = partials.selectExpr(
-        "coalesce(sum(total_rows), 0) AS total_rows",
-        *(f"approx_top_k_combine({name}, {tracked}) AS {name}" for name in names),
+    # A group leaves out values within twice the sketch's error, and those beyond its top list.
+    tracked, listed = math.ceil(8 * FREQUENT_ITEMS_ERROR / share), math.ceil(8 / share)
+    top_lists = _by_merge_group(df).agg(
+        F.count("*").alias("_rows"),
+        *(F.expr(f"approx_top_k({identifier(c)}, {listed}, {tracked})").alias(c) for c in df.columns),
     )
-    is_frequent = f"entry.item IS NOT NULL AND entry.count > {0.75 * share}D * total_rows"
-    return merged.where("total_rows > 0").selectExpr(
-        "total_rows",
-        *(
-            f"filter(approx_top_k_estimate({name}, {tracked}), entry -> {is_frequent}) AS {name}"
-            for name in names
-        ),
+    # The window sees one row per merge group.
+    return (
+        top_lists.withColumn("total_rows", F.sum("_rows").over(Window.partitionBy()))
+        .unpivot("total_rows", df.columns, "column_name", "top_list")
+        .selectExpr("column_name", "total_rows", "inline(top_list) AS (frequent_value, part)")
+        .groupBy("column_name", "frequent_value")
+        .agg(F.sum("part").alias("approx_count"), F.max("total_rows").alias("total_rows"))
+        .where(f"frequent_value IS NOT NULL AND approx_count > {0.75 * share}D * total_rows")
     )

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.sketches import frequent_items
-from rollbook.runtime import shuffle_width
+from rollbook.operators.sketches import frequent_values
+from rollbook.runtime import materialize, shuffle_width, side_by_side
 
 MAX_HOT_KEYS = 1000
 
@@ -28,7 +28,7 @@ def hot_keys(df: DataFrame, key: str) -> list:
     No key under 1 / (2 * MAX_HOT_KEYS) of the rows is listed, which bounds the list.
     """
     share = 1 / min(shuffle_width(df.sparkSession), MAX_HOT_KEYS)
-    return [entry.item for row in frequent_items(df.select(key), share).collect() for entry in row[key]]
+    return [row.frequent_value for row in frequent_values(df.select(key), share).collect()]
 
 
 def crowded_keys(df: DataFrame, key: str, min_rows: int = CROWDED_KEY_ROWS) -> list:
@@ -60,6 +60,18 @@ def join_to_unique(
     return salted.join(copied, [key, SALT], how).drop(SALT)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in a one-column table of distinct keys.
+
+    The keys are stored first, so if they turn out to be few, `rows` is not shuffled at all.
+    """
+    (key,) = keys.columns
+    stored, hot = side_by_side(
+        rows.sparkSession, lambda: materialize(keys), lambda: hot_keys(rows, key)
+    )
+    return join_to_unique(rows.where(F.isnotnull(key)), stored, key, hot, "left_semi")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, crowded: Sequence) -> DataFrame:
     """An inner join in which the pairs of each crowded key are produced by many tasks."""
     if not crowded:

@@ -67,16 +67,18 @@ def join_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lines(lines: DataFrame, target: Store) -> DataFrame:
     """Store CSV (file_name, line) rows as `enrolments`, and the bad ones as `malformed_lines`.
 
-    The result is both tables as read back, one under the other.
+    `enrolments` has the nine raw columns, so it can be loaded like any other student table. The
+    result has every line with its file name, and either its fields or its `bad_line`.
     """
     records = checkpoint(parse_lines(lines, RAW_STUDENTS))
-    tables = {
-        "enrolments": records.where("bad_line IS NULL").drop("bad_line"),
-        "malformed_lines": records.where("bad_line IS NOT NULL").select("file_name", "bad_line"),
-    }
-    target.overwrite_all(tables)
-    sound, malformed = (target.read(name, rows.schema) for name, rows in tables.items())
-    return sound.unionByName(malformed, allowMissingColumns=True)
+    sound, malformed = records.where("bad_line IS NULL"), records.where("bad_line IS NOT NULL")
+    target.overwrite_all(
+        {
+            "enrolments": sound.select(RAW_STUDENTS.names),
+            "malformed_lines": malformed.select("file_name", "bad_line"),
+        }
+    )
+    return records
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:

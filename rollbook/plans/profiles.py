@@ -7,8 +7,8 @@ from rollbook.functions.text import fold
 from rollbook.operators import bags, profiling, sketches
 from rollbook.operators.candidate_keys import minimal_keys
 from rollbook.operators.groups import with_group_totals
-from rollbook.operators.skew import hot_keys, join_to_unique
-from rollbook.runtime import materialize, union_all
+from rollbook.operators.skew import rows_with_keys
+from rollbook.runtime import union_all
 from rollbook.students import cleaning, extracts
 from rollbook.students.schemas import (
     ADDRESS_PARTS,
@@ -73,11 +73,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholders and hot keys: values that a suspiciously large share of the rows holds."""
     parsed = cleaning.parse(extracts.current(spark, data_dir).students())
     columns = ["name", "dob", "email_address", "street", "zipcode", "job_id"]
-    return (
-        sketches.frequent_items(parsed.select(columns), FREQUENT_SHARE)
-        .unpivot("total_rows", columns, "column_name", "items")
-        .selectExpr("column_name", "inline(items) AS (frequent_value, approx_count)", "total_rows")
-    )
+    return sketches.frequent_values(parsed.select(columns), FREQUENT_SHARE)
 
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +103,7 @@ def conflicting_student_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated uuids are found from the uuid column alone, and only their rows are parsed.
     """
     raw = extracts.current(spark, data_dir).students()
-    repeated = materialize(bags.repeated_keys(raw, "uuid"))
-    rows = join_to_unique(raw, repeated, "uuid", hot_keys(raw, "uuid"), "left_semi")
+    rows = rows_with_keys(raw, bags.repeated_keys(raw, "uuid"))
     return (
         cleaning.parse(rows)
         .unpivot("uuid", STUDENT_ATTRIBUTES, "column_name", "value")

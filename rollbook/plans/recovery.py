@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.missing import null_count
-from rollbook.operators.skew import hot_keys, join_to_unique
+from rollbook.operators.skew import hot_keys, join_to_unique, rows_with_keys
 from rollbook.runtime import checkpoint, concurrently
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
-from rollbook.students.changes import with_uuid
 from rollbook.students.extracts import CURRENT_LOAD_TIME, Extract
 from rollbook.students.publishing import stamp, student_tables
 from rollbook.students.rules import with_verdicts
@@ -74,18 +73,20 @@ def load_with_rejects(
 def fill_gaps(raw: DataFrame, earlier: DataFrame) -> DataFrame:
     """The incomplete rows, each gap filled if the uuid's earlier rows hold just one value for it.
 
-    `filled_columns` counts the gaps closed, and `recovered` tells whether none is left.
+    `filled_columns` counts the gaps closed, and `recovered` tells whether none is left. Of the
+    earlier rows, only those of students with gaps are parsed.
     """
+    incomplete = checkpoint(cleaning.incomplete_rows(cleaning.parse(raw)))
     sole_values = (
         F.expr(f"CASE WHEN min({name}) = max({name}) THEN min({name}) END AS earlier_{name}")
         for name in STUDENT_ATTRIBUTES
     )
-    known = cleaning.parse(with_uuid(earlier)).groupBy("uuid").agg(*sole_values)
+    relevant = rows_with_keys(earlier, incomplete.select("uuid").distinct())
+    known = cleaning.parse(relevant).groupBy("uuid").agg(*sole_values)
 
     gaps = null_count(STUDENT_COLUMNS)
-    incomplete = cleaning.incomplete_rows(cleaning.parse(raw))
     return (
-        join_to_unique(incomplete, known, "uuid", hot_keys(raw, "uuid"), "left")
+        join_to_unique(incomplete, known, "uuid", hot_keys(incomplete, "uuid"), "left")
         .withColumn("gaps_before", gaps)
         .withColumns({name: F.coalesce(name, f"earlier_{name}") for name in STUDENT_ATTRIBUTES})
         .select(

@@ -2,15 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import labels_where
 from rollbook.operators.bags import bag_difference, count_copies, repeated_keys
 from rollbook.operators.groups import with_share
 from rollbook.operators.profiling import drift
-from rollbook.operators.skew import hot_keys, join_to_unique
-from rollbook.runtime import materialize
+from rollbook.operators.skew import rows_with_keys
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import with_uuid
@@ -56,11 +55,9 @@ def change_log(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
     repeated = repeated_keys(prior, "uuid").union(repeated_keys(current, "uuid")).distinct()
-    repeats = join_to_unique(
-        rows, materialize(repeated), "uuid", hot_keys(rows, "uuid"), "left_semi"
-    )
+    repeats = cleaning.parse(rows_with_keys(rows, repeated))
     return (
-        students.join(_changes_by_value_sets(cleaning.parse(repeats)), "uuid", "left")
+        students.join(_changes_by_value_sets(repeats), "uuid", "left")
         .selectExpr(
             "uuid",
             """CASE WHEN prior_rows = 0 THEN 'added' WHEN current_rows = 0 THEN 'removed'
@@ -74,7 +71,7 @@ def change_log(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _changed_columns(has_changed: Callable[[str], str]):
+def _changed_columns(has_changed: Callable[[str], str]) -> Column:
     return labels_where({name: F.expr(has_changed(name)) for name in STUDENT_ATTRIBUTES})
 
 
@@ -106,7 +103,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students were completed, stayed or became incomplete, joined or left."""
 
-    def status(in_extract: str):
+    def status(in_extract: str) -> Column:
         return F.expr(
             f"""CASE max(complete) FILTER (WHERE {in_extract})
                 WHEN true THEN 'complete' WHEN false THEN 'incomplete' ELSE 'absent' END"""

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Short-lived tables skip dictionary encoding, which is about half the work of writing text.
+SCRATCH_PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them.
@@ -55,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     only if that size is under `spark.sql.autoBroadcastJoinThreshold`.
     """
     path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.options(**SCRATCH_PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -76,6 +79,11 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of different Spark actions, run as by `concurrently`."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as a report. It needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

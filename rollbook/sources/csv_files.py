@@ -1,17 +1,15 @@
 """CSV deliveries: one record per line, with malformed lines kept apart instead of lost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from rollbook.functions.convert import to_type
-from rollbook.functions.quoting import identifier
 
 # A field is quoted, with inner quotes doubled, or holds neither quote nor comma. The
 # quantifiers are possessive so that a very long field doesn't overflow the matcher's stack.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
-CSV_OPTIONS = {"escape": '"'}
 
 # A longer file is restored as consecutive parts, so that no single task has to write all of it.
 LINES_PER_PART = 1_000_000
@@ -44,7 +42,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
         .write.partitionBy("file", "part")
         .text(folder)
     )
-    restored = lines.sparkSession.read.schema("value string, file string, part bigint").text(folder)
+    restored = lines.sparkSession.read.schema("value string, file string, part string").text(folder)
     return restored.select(F.url_decode("file").alias("file_name"), F.col("value").alias("line"))
 
 
@@ -53,19 +51,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Nothing is trimmed, a backslash is ordinary and an empty field is null. A line is malformed if
     its quotes are misplaced, it has another number of fields, or a field isn't of its declared
-    type. Then bad_line holds its text and the schema's columns are null.
+    type. Then bad_line holds its text and the schema's columns are null. Spark's CSV reader isn't
+    used because it lets an open quote pass, and drops some control characters.
     """
     line = F.col("line")
     records = lines.where((F.trim(line) != "") & (line != ",".join(schema.names)))
 
-    as_text = ", ".join(f"{identifier(name)} string" for name in schema.names)
-    has_all_fields = line.rlike(rf"^{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z")
     fields = records.select(
         "file_name",
         line.alias("bad_line"),
-        has_all_fields.alias("_sound"),
-        F.inline(F.array(F.from_csv(line, as_text, CSV_OPTIONS))),
-    ).withColumns({name: F.nullif(name, F.lit("")) for name in schema.names})
+        line.rlike(rf"^{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z").alias("_sound"),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),")).alias("_fields"),
+    ).withColumns({name: _unquoted(f"get(_fields, {n})") for n, name in enumerate(schema.names)})
 
     sound = F.col("_sound")
     values = {field.name: to_type(field.name, StringType(), field.dataType) for field in schema}
@@ -81,3 +78,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         *(F.when(F.col("_sound"), value).alias(name) for name, value in values.items()),
         F.when(~F.col("_sound"), F.col("bad_line")).alias("bad_line"),
     )
+
+
+def _unquoted(field: str) -> Column:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")

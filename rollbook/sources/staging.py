@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.runtime import shared_folder
+from rollbook.runtime import SCRATCH_PARQUET_OPTIONS, shared_folder
 from rollbook.sources import files
 from rollbook.sources.store import ParquetStore
 
@@ -34,7 +34,7 @@ class StagingArea(ParquetStore):
         ]
         self.resumed = bool(unfinished)
         name = unfinished[0] if unfinished else f"{prefix}-{uuid4().hex}"
-        super().__init__(spark, f"{parent}/{name}")
+        super().__init__(spark, f"{parent}/{name}", SCRATCH_PARQUET_OPTIONS)
 
     def fill(self, tables: Mapping[str, DataFrame]) -> None:
         """Write the tables, and then the marker that lets a later attempt trust them."""

@@ -79,8 +79,14 @@ class ParquetStore(Store):
 
     SUFFIX = ".parquet"
 
+    def __init__(
+        self, spark: SparkSession, folder: str, write_options: Mapping[str, str] | None = None
+    ):
+        super().__init__(spark, folder.rstrip("/"))
+        self.write_options = dict(write_options or {})
+
     def path(self, name: str) -> str:
-        return f"{self.location.rstrip('/')}/{name}{self.SUFFIX}"
+        return f"{self.location}/{name}{self.SUFFIX}"
 
     def table_names(self) -> list[str]:
         entries = files.list_names(self.spark, self.location)
@@ -91,7 +97,7 @@ class ParquetStore(Store):
         return reader.parquet(self.path(name))
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows.write.mode(mode).parquet(self.path(name))
+        rows.write.mode(mode).options(**self.write_options).parquet(self.path(name))
 
 
 class CatalogStore(Store):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.runtime import concurrently, materialize, union_all
+from rollbook.runtime import materialize, side_by_side, union_all
 from rollbook.sources.versioned import UpsertTable, VersionedTable
 from rollbook.streaming.feed import FeedJob
 from rollbook.students import cleaning, extracts
@@ -79,11 +79,11 @@ class StudentsPerPath(FeedJob):
             .selectExpr(PATH, "1 AS student_count"),
         ]
         counts = union_all(steps).groupBy(PATH).agg(F.sum("student_count").alias("student_count"))
-        writes = [
+        side_by_side(
+            self.spark,
             lambda: self.counts.replace(number, counts.where("student_count > 0")),
             lambda: self.places.merge(number, arrived),
-        ]
-        concurrently(self.spark, lambda write: write(), writes)
+        )
 
     def result(self) -> DataFrame:
         return self.counts.read()
