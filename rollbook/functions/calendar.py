@@ -23,6 +23,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def decade(year: Column) -> Column:
-    """The first year of the year's decade."""
-    return year - F.pmod(year, F.lit(10))
+def decade(name: str) -> Column:
+    """The first year of the decade that the named year is in."""
+    return F.col(name) - F.pmod(name, F.lit(10))

@@ -1,4 +1,4 @@
-"""Conversions from text that give null for bad input, whether or not ANSI mode is on.
+"""Conversions of named text columns that give null for bad input, in ANSI mode or not.
 
 Spark's own casts don't suit raw extracts: a strict cast rejects ids written as '7.0', and a
 lenient one accepts oddities such as '1.5f' or 'inf'. So a pattern decides what is valid, and
@@ -9,26 +9,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegralType, StringType
 
+from rollbook.functions.quoting import identifier, literal
+
 # Accepted spellings, each with optional outer spaces. The calendar has no year 0.
 INTEGER_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]*)? *\z"
 FLOAT_TEXT = r"^ *([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN) *\z"
 DATE_TEXT = r"^ *(?!0000)[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}(\z|[ T])|(-[0-9]{1,2})? *\z)"
 
 
-def to_integer(text: Column | str, dtype: DataType | str = "int") -> Column:
+def _cast_if_valid(name: str, pattern: str, text: str, dtype: str) -> Column:
+    """`text` is SQL for what to cast, with {} for the named column."""
+    column = identifier(name)
+    valid = f"{column} RLIKE {literal(pattern)}"
+    return F.expr(f"CASE WHEN {valid} THEN try_cast({text.format(column)} AS {dtype}) END")
+
+
+def to_integer(name: str, dtype: str = "int") -> Column:
     """The whole part of a decimal number: '7', '7.0' and '7.9' give 7. Null if it overflows."""
-    valid = F.regexp_like(text, F.lit(INTEGER_TEXT))
-    return F.when(valid, F.substring_index(text, ".", 1)).try_cast(dtype)
+    return _cast_if_valid(name, INTEGER_TEXT, "substring_index({}, '.', 1)", dtype)
 
 
-def to_float(text: Column | str, dtype: DataType | str = "float") -> Column:
+def to_float(name: str, dtype: str = "float") -> Column:
     """A decimal number with an optional exponent, a signed 'Infinity' or 'NaN'."""
-    return F.when(F.regexp_like(text, F.lit(FLOAT_TEXT)), F.trim(text)).try_cast(dtype)
+    return _cast_if_valid(name, FLOAT_TEXT, "trim({})", dtype)
 
 
-def to_date(text: Column | str) -> Column:
+def to_date(name: str) -> Column:
     """A real date written as yyyy, yyyy-m or yyyy-m-d. A time after the day is ignored."""
-    return F.when(F.regexp_like(text, F.lit(DATE_TEXT)), F.trim(text)).try_cast("date")
+    return _cast_if_valid(name, DATE_TEXT, "trim({})", "date")
 
 
 def to_type(name: str, source: DataType, target: DataType) -> Column:
@@ -37,9 +45,9 @@ def to_type(name: str, source: DataType, target: DataType) -> Column:
         return F.col(name)
     if isinstance(source, StringType):
         if isinstance(target, IntegralType):
-            return to_integer(name, target)
+            return to_integer(name, target.simpleString())
         if isinstance(target, FloatType | DoubleType):
-            return to_float(name, target)
+            return to_float(name, target.simpleString())
         if isinstance(target, DateType):
             return to_date(name)
     return F.col(name).try_cast(target)

@@ -38,7 +38,7 @@ def null_count(columns: Iterable[str]) -> Column:
 
 def null_pattern(columns: Iterable[str]) -> Column:
     """The names of the null columns, joined by commas."""
-    return labels_where({name: F.isnull(name) for name in columns})
+    return labels_where({name: f"{identifier(name)} IS NULL" for name in columns})
 
 
 def finite(name: str) -> Column:

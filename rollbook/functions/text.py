@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.quoting import identifier, literal
+
 
 def json_fields(document: Column | str, keys: Mapping[str, str]) -> Column:
     """Top-level JSON keys as text columns, for use in `select`. `keys` maps column to key.
@@ -16,11 +18,10 @@ def json_fields(document: Column | str, keys: Mapping[str, str]) -> Column:
     return F.json_tuple(document, *keys.values()).alias(*keys)
 
 
-def pieces(text: Column | str, delimiter: str, names: Sequence[str]) -> dict[str, Column]:
-    """The first pieces of delimited text, untrimmed, by name. An absent piece is ''."""
-    separator = F.lit(delimiter)
+def pieces(column: str, delimiter: str, names: Sequence[str]) -> dict[str, Column]:
+    """The first pieces of a delimited column, untrimmed, by name. An absent piece is ''."""
     return {
-        name: F.split_part(text, separator, F.lit(number))
+        name: F.expr(f"split_part({identifier(column)}, {literal(delimiter)}, {number})")
         for number, name in enumerate(names, start=1)
     }
 
@@ -46,6 +47,7 @@ def shape(text: Column | str) -> Column:
     return F.translate(text, string.digits + string.ascii_letters, stand_ins)
 
 
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, in the given order, joined by commas."""
-    return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))
+def labels_where(conditions: Mapping[str, str]) -> Column:
+    """The labels whose SQL condition holds, in the given order, joined by commas."""
+    labels = (f"CASE WHEN {holds} THEN {literal(label)} END" for label, holds in conditions.items())
+    return F.expr(f"concat_ws(',', {', '.join(labels)})")

@@ -20,6 +20,9 @@ from rollbook.students.schemas import COURSE_COUNT, HOURS, PATH
 # Birth years in bands of five. Years that no student can have are unknown.
 AGE_BAND = "CASE WHEN birth_year BETWEEN 1920 AND 2030 THEN (birth_year - 1980) DIV 5 END"
 
+HOURS_INPUTS = ("courses", "path_length", "age_band")
+MEDIAN_HOURS = "percentile(hours, 0.5, copies)"
+
 # What ln(1 + hours) is regressed on. A term of an unknown input is 0, and a flag stands in.
 HOURS_TERMS = (
     "ln(1 + courses)",
@@ -54,7 +57,11 @@ def learn_study_hours(raw: DataFrame, courses: DataFrame) -> Learned:
             "age_band",
         )
     )
-    training = rows.where("NOT held_out AND observed_hours IS NOT NULL")
+    training = checkpoint(
+        rows.where("NOT held_out AND observed_hours IS NOT NULL")
+        .groupBy(COURSE_COUNT, *HOURS_INPUTS, _coarse("observed_hours").alias("hours"))
+        .agg(F.count("*").alias("copies"))
+    )
     scored = rows.withColumn("predicted_hours", _fit_hours(training))
     filled = F.coalesce("observed_hours", "predicted_hours").alias("filled_hours")
     return Learned(
@@ -63,6 +70,12 @@ def learn_study_hours(raw: DataFrame, courses: DataFrame) -> Learned:
     )
 
 
+def _coarse(name: str) -> Column:
+    """A number cut to seven significant bits. So few are left that exact medians are cheap."""
+    step = f"pow(2, floor(log2({name})) - 6)"
+    return F.expr(f"coalesce(rint({name} / {step}) * {step}, 0)")
+
+
 def _fit_hours(training: DataFrame) -> Column:
     """A log-linear fit to the median hours of each combination of inputs, as an expression.
 
@@ -72,17 +85,13 @@ def _fit_hours(training: DataFrame) -> Column:
     views = [("courses", "path_length"), ("courses", "age_band"), ("path_length",), ("age_band",)]
     terms = [f"coalesce(double({term}), 0)" for term in HOURS_TERMS]
     cells = checkpoint(
-        training.groupingSets(views, "courses", "path_length", "age_band")
-        .agg(
-            F.count("*").alias("weight"),
-            F.log1p(F.percentile_approx("observed_hours", 0.5, 1000)).alias("label"),
-        )
+        training.groupingSets(views, *HOURS_INPUTS)
+        .agg(F.sum("copies").alias("weight"), F.expr(f"log1p({MEDIAN_HOURS}) AS label"))
         .withColumn("features", array_to_vector(F.array(*map(F.expr, terms))))
     )
-    if cells.isEmpty():
-        return F.lit(None).cast("double")
-    if cells.select("label").distinct().count() == 1:
-        return F.expm1(F.lit(cells.first().label))
+    least, greatest = cells.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return F.expm1(F.lit(least))
     model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(cells)
     slopes = model.coefficients.toArray().tolist()
     fitted = " + ".join(f"{slope!r}D * {term}" for slope, term in zip(slopes, terms, strict=True))
@@ -91,7 +100,7 @@ def _fit_hours(training: DataFrame) -> Column:
 
 def _hours_errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     """The held-out mean absolute error of the model, and of the median per course count."""
-    median = F.percentile_approx("observed_hours", 0.5).alias("median")
+    median = F.expr(MEDIAN_HOURS).alias("median")
     per_count = materialize(training.groupBy(COURSE_COUNT).agg(median))
     held_out = scored.where("held_out AND observed_hours IS NOT NULL")
     return (
@@ -159,5 +168,4 @@ def impute_career_path(
     spark: SparkSession, data_dir: str, reports: Store | None = None
 ) -> DataFrame:
     """Suggest a career path for students who lack a valid one, from the choices of similar ones."""
-    extract = extracts.current(spark, data_dir)
-    return learn_career_path(extract.students(), extract.courses(), extract.jobs()).reported(reports)
+    return learn_career_path(*extracts.current(spark, data_dir).tables()).reported(reports)

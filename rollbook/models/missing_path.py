@@ -19,13 +19,13 @@ from rollbook.students.schemas import PATH
 
 def learn_missing_path(raw: DataFrame, jobs: DataFrame) -> Learned:
     """Score every row with a logistic model of sex, birth decade and job category."""
-    labelled = with_uuid(raw).withColumns({"held_out": is_held_out(), "path_missing": F.isnull(PATH)})
+    labels = {"held_out": is_held_out(), "path_missing": F.isnull(PATH)}
     inputs = {
         "sex": fold("sex"),
-        "birth_decade": decade(F.col("birth_year")),
+        "birth_decade": decade("birth_year"),
         "job_category": fold("job_category"),
     }
-    students = cleaning.convert_without_contact(labelled)
+    students = cleaning.convert_without_contact(with_uuid(raw).withColumns(labels))
     rows = attach(students, "job_id", jobs, "job_id").withColumns(inputs)
 
     model = fit_logit(rows.where("NOT held_out"), list(inputs), "path_missing", penalty=4.0)
@@ -67,7 +67,9 @@ def _effects(spark: SparkSession, model: Logit) -> DataFrame:
     return small_frame(spark, rows, "input string, value string, odds_ratio double")
 
 
-def missingness_model(spark: SparkSession, data_dir: str, reports: Store | None = None) -> DataFrame:
+def missingness_model(
+    spark: SparkSession, data_dir: str, reports: Store | None = None
+) -> DataFrame:
     """Learn from job, age and sex how likely a student's career path is to be missing."""
     extract = extracts.current(spark, data_dir)
     return learn_missing_path(extract.students(), extract.jobs()).reported(reports)

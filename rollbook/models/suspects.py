@@ -29,13 +29,11 @@ def _signals() -> dict[str, Rare | Shared]:
             name RLIKE r'\p{Ll}',
             name RLIKE r'[\p{N}\p{S}]')"""
     )
-    email_bears_name = F.expr(
-        r"""exists(
-            split(lower(name), r'\P{L}+'),
-            word -> length(word) > 2 AND contains(lower(substring_index(email_address, '@', 1)), word))"""
-    )
+    mailbox = F.lower(F.substring_index("email_address", "@", 1))
+    words = F.split(F.lower("name"), r"\P{L}+")
+    email_bears_name = F.exists(words, lambda word: (F.length(word) > 2) & mailbox.contains(word))
     effort = f"try_divide({HOURS}, (greatest({COURSE_COUNT}, 0) + 1D) * hours_to_complete)"
-    birth_decade = decade(F.col("birth_year"))
+    birth_decade = decade("birth_year")
     return {
         "odd_name": Rare(name_form),
         "email_unlike_name": Rare(email_bears_name),
@@ -52,7 +50,7 @@ def _signals() -> dict[str, Rare | Shared]:
 
 
 def rank_suspects(students: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Every distinct clean row that the gate accepts, most suspect first, with score and reasons."""
+    """Every distinct clean row that the gate accepts, scored, and the most suspect first."""
     accepted = with_verdicts(students.distinct(), courses, jobs).where("accepted")
     described = attach(accepted, PATH, courses, "career_path_id")
     scored = score_rows(described, SHOWN_COLUMNS, _signals())
@@ -61,5 +59,5 @@ def rank_suspects(students: DataFrame, courses: DataFrame, jobs: DataFrame) -> D
 
 def score_suspect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the records that pass the gate by how fake, mistyped or inconsistent they seem."""
-    extract = extracts.current(spark, data_dir)
-    return rank_suspects(cleaning.clean(extract.students()), extract.courses(), extract.jobs())
+    raw, courses, jobs = extracts.current(spark, data_dir).tables()
+    return rank_suspects(cleaning.clean(raw), courses, jobs)

@@ -27,8 +27,8 @@ def count_copies_in(bags: Mapping[str, DataFrame]) -> DataFrame:
         bag.select(columns).withColumn("_bag", F.lit(number))
         for number, bag in enumerate(bags.values())
     )
-    counts = (f"count_if(_bag = {number}) AS {identifier(name)}" for number, name in enumerate(bags))
-    return tagged.groupBy(columns).agg(*map(F.expr, counts))
+    counts = (F.count_if(F.col("_bag") == number).alias(name) for number, name in enumerate(bags))
+    return tagged.groupBy(columns).agg(*counts)
 
 
 def repeat_rows(df: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -74,7 +74,9 @@ def _mean_point(axes: Sequence[str]) -> Column:
     return F.array(*map(F.avg, axes)).alias("mean")
 
 
-def _nearest(axes: Sequence[str], centres: Centres, names: Mapping[int, int] | None = None) -> Column:
+def _nearest(
+    axes: Sequence[str], centres: Centres, names: Mapping[int, int] | None = None
+) -> Column:
     """The number of the nearest centre, or its entry in `names`. Ties go to the least number."""
     if not centres:
         return F.lit(None).cast("int")

@@ -1,5 +1,6 @@
 """Connected components by repeated contraction of the graph."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not moves:
         return edges.toDF("node", "component")
 
-    # Composing from the last step backwards joins the smallest tables first.
-    labels = moves.pop().toDF("node", "component")
-    for move in reversed(moves):
-        labels = move.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+    # The later steps concern far fewer nodes, so they are combined before they meet the first.
+    first, *later = moves
+    combined = _followed_by(first, reduce(_followed_by, later)) if later else first
+    return combined.toDF("node", "component")
+
+
+def _followed_by(moves: DataFrame, later: DataFrame) -> DataFrame:
+    joined = moves.join(later.toDF("leader", "next_leader"), "leader", "left")
+    return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

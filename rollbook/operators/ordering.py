@@ -23,7 +23,9 @@ def first_rows(df: DataFrame, count: int, order: Sequence[Column | str]) -> Data
     return df.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+def with_position(
+    df: DataFrame, order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
     """All rows in the given order, led by their place in it, from 1 and without gaps.
 
     Ranges of the order are sorted side by side, and each adds the sizes of the ranges before it
@@ -42,8 +44,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
         for (number, _), start in zip(sizes, starts, strict=False)
     ]
     shift_table = small_frame(df.sparkSession, shifts, "_range bigint, _shift bigint")
-    position = F.col("_id") + F.col("_shift")
-    return ordered.join(F.broadcast(shift_table), "_range").select(position.alias(name), *df.columns)
+    position = (F.col("_id") + F.col("_shift")).alias(name)
+    return ordered.join(F.broadcast(shift_table), "_range").select(position, *df.columns)
 
 
 @dataclass(frozen=True, eq=False)

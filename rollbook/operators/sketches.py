@@ -1,9 +1,8 @@
 """Approximate answers from mergeable sketches: one pass, and only the sketches are shuffled."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.quoting import identifier
@@ -18,7 +17,7 @@ MERGE_GROUPS = 256
 FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _by_merge_group(df: DataFrame, *keys: str):
+def _by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
     return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)
 
 
@@ -31,16 +30,15 @@ def _distinct_sketch(name: str) -> Column:
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and about how many of them differ."""
-    partials = _by_merge_group(df).agg(
-        *(
-            F.struct(F.count(name).alias("values"), _distinct_sketch(name).alias("sketch")).alias(
-                name
-            )
-            for name in df.columns
-        )
-    )
+
+    def summary(name: str) -> Column:
+        parts = F.count(name).alias("values"), _distinct_sketch(name).alias("sketch")
+        return F.struct(*parts).alias(name)
+
     return (
-        partials.unpivot([], df.columns, "column_name", "part")
+        _by_merge_group(df)
+        .agg(*map(summary, df.columns))
+        .unpivot([], df.columns, "column_name", "part")
         .groupBy("column_name")
         .agg(
             F.sum("part.values").alias("non_null_count"),
@@ -82,10 +80,11 @@ def frequent_values(df: DataFrame, share: float) -> DataFrame:
     """
     # A group leaves out values within twice the sketch's error, and those beyond its top list.
     tracked, listed = math.ceil(8 * FREQUENT_ITEMS_ERROR / share), math.ceil(8 / share)
-    top_lists = _by_merge_group(df).agg(
-        F.count("*").alias("_rows"),
-        *(F.expr(f"approx_top_k({identifier(c)}, {listed}, {tracked})").alias(c) for c in df.columns),
-    )
+
+    def top_list(name: str) -> Column:
+        return F.expr(f"approx_top_k({identifier(name)}, {listed}, {tracked})").alias(name)
+
+    top_lists = _by_merge_group(df).agg(F.count("*").alias("_rows"), *map(top_list, df.columns))
     # The window sees one row per merge group.
     return (
         top_lists.withColumn("total_rows", F.sum("_rows").over(Window.partitionBy()))

@@ -1,6 +1,5 @@
 """Scoring rows by how unusual their values are, judged by counts over the table itself."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,48 +28,52 @@ class Shared:
     value: Column
 
 
-def score_rows(df: DataFrame, keep: Sequence[str], signals: Mapping[str, Rare | Shared]) -> DataFrame:
+def score_rows(
+    df: DataFrame, keep: Sequence[str], signals: Mapping[str, Rare | Shared]
+) -> DataFrame:
     """The `keep` columns of every row, with its `score` and the `reasons` for it, worst first.
 
     A rare value adds the log of how many times rarer it is than the commonest one, and a shared
     value the log of its number of rows. Ordinary values add nothing, so the table of unusual
     ones that is joined back stays small.
     """
-    observations = []
-    for number, signal in enumerate(signals.values()):
-        given = [signal.given] if isinstance(signal, Rare) and signal.given is not None else []
-        context = F.xxhash64(F.lit(number), *given)
-        key = F.xxhash64(context, signal.value)
-        observations.append(F.struct(context.alias("_context"), key.alias("_key")))
-    rows = checkpoint(
-        df.select(
-            *keep,
-            F.monotonically_increasing_id().alias("_row"),
-            F.array(*observations).alias("_observations"),
-        )
-    )
-    observed = rows.selectExpr(*keep, "_row", "posexplode(_observations) AS (_signal, _seen)")
+    observations = (_observation(number, signal) for number, signal in enumerate(signals.values()))
+    row_id = F.monotonically_increasing_id().alias("_row")
+    rows = checkpoint(df.select(*keep, row_id, F.array(*observations).alias("_observations")))
+    observed = rows.selectExpr("_row", "posexplode(_observations) AS (signal, seen)")
 
     shared = [n for n, signal in enumerate(signals.values()) if isinstance(signal, Shared)]
-    is_shared, count = F.col("_signal").isin(shared), F.col("count")
-    counts = observed.groupBy("_signal", "_seen._context", "_seen._key").count()
-    ratio = F.when(is_shared, count).otherwise(F.col("commonest") / count)
-    unusual = (
-        with_group_totals(
-            counts.where(~is_shared | (count >= UNUSUAL_RATIO)), ["_context"], commonest=F.max(count)
-        )
-        .select("_key", F.ln(ratio).alias("_surprise"))
-        .where(F.col("_surprise") >= math.log(UNUSUAL_RATIO))
-    )
+    unusual = materialize(_unusual_values(observed, F.col("signal").isin(shared)))
 
-    findings = ", ".join(
-        f"named_struct('surprise', sum(if(_signal = {number}, _surprise, NULL)), 'name', '{name}')"
-        for number, name in enumerate(signals)
+    # A row has at most one finding per signal, which bounds the list.
+    finding = F.struct("surprise", F.get(F.lit(list(signals)), "signal").alias("reason"))
+    findings = (
+        observed.join(unusual, F.expr("seen.value = value"))
+        .groupBy("_row")
+        .agg(F.sort_array(F.collect_list(finding), asc=False).alias("_findings"))
     )
+    return rows.join(findings, "_row", "left").selectExpr(
+        *keep,
+        "coalesce(aggregate(_findings.surprise, 0D, (total, more) -> total + more), 0) AS score",
+        "concat_ws(',', _findings.reason) AS reasons",
+    )
+
+
+def _observation(number: int, signal: Rare | Shared) -> Column:
+    """What a signal sees in a row, as two hashes, so that all signals fit one table."""
+    given = [signal.given] if isinstance(signal, Rare) and signal.given is not None else []
+    context = F.xxhash64(F.lit(number), *given)
+    return F.struct(context.alias("context"), F.xxhash64(context, signal.value).alias("value"))
+
+
+def _unusual_values(observed: DataFrame, is_shared: Column) -> DataFrame:
+    """(value, surprise) for the hashed values that are unusual."""
+    count = F.col("count")
+    counts = observed.groupBy("signal", "seen.context", "seen.value").count()
+    relevant = counts.where(~is_shared | (count >= UNUSUAL_RATIO))
+    ratio = F.when(is_shared, count).otherwise(F.col("commonest") / count)
     return (
-        observed.join(materialize(unusual), F.expr("_seen._key = _key"), "left")
-        .groupBy("_row", *keep)
-        .agg(F.expr("coalesce(sum(_surprise), 0) AS score"), F.expr(f"array({findings}) AS found"))
-        .withColumn("found", F.expr("sort_array(filter(found, f -> f.surprise > 0), false)"))
-        .select(*keep, "score", F.array_join("found.name", ",").alias("reasons"))
+        with_group_totals(relevant, ["context"], commonest=F.max(count))
+        .where(ratio >= UNUSUAL_RATIO)
+        .select("value", F.ln(ratio).alias("surprise"))
     )

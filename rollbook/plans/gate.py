@@ -103,17 +103,17 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job and path ids that clean legacy students use but their lookups lack."""
-    extract = extracts.legacy(spark, data_dir)
+    raw, courses, jobs = extracts.legacy(spark, data_dir).tables()
     used = (
-        cleaning.clean(extract.students())
+        cleaning.clean(raw)
         .unpivot("uuid", ["job_id", PATH], "column_name", "orphan_id")
         .groupBy("column_name", "orphan_id")
         .agg(F.count("*").alias("student_rows"), F.min("uuid").alias("first_uuid"))
     )
-    jobs = extract.jobs().selectExpr("'job_id' AS referrer", "job_id AS id")
-    paths = extract.courses().selectExpr(f"'{PATH}' AS referrer", "career_path_id AS id")
+    job_ids = jobs.selectExpr("'job_id' AS referrer", "job_id AS id")
+    path_ids = courses.selectExpr(f"'{PATH}' AS referrer", "career_path_id AS id")
     is_known = F.expr("column_name = referrer AND orphan_id <=> id")
-    return used.join(jobs.unionByName(paths), is_known, "left_anti")
+    return used.join(job_ids.unionByName(path_ids), is_known, "left_anti")
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.calendar import decade
-from rollbook.functions.convert import to_integer
 from rollbook.functions.missing import null_pattern
 from rollbook.functions.text import fold
 from rollbook.operators.groups import sample_per_group, with_absent_groups, with_group_totals
@@ -47,14 +46,14 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _counts_by_segment(parsed: DataFrame, **conditions: str) -> DataFrame:
     """Per dimension and segment, its `row_count` and the rows that satisfy each SQL condition."""
     segments = {
-        "sex": F.col("sex"),
         "state": fold("state"),
-        "job_id": to_integer("job_id").cast("string"),
-        "birth_decade": decade(to_integer("birth_year")).cast("string"),
+        "job_id": F.col("job_id").cast("string"),
+        "birth_decade": decade("birth_year").cast("string"),
     }
     flags = {name: F.expr(condition) for name, condition in conditions.items()}
     return (
-        parsed.withColumns(segments | flags)
+        cleaning.convert(parsed.withColumns(flags))
+        .withColumns(segments)
         .unpivot(list(flags), DIMENSIONS, "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in flags))
@@ -113,7 +112,7 @@ def reweight_complete_students(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = ["sex", "birth_decade", "job_id"]
     cells = (
         cleaning.convert(_parsed(spark, data_dir))
-        .withColumn("birth_decade", decade(F.col("birth_year")))
+        .withColumn("birth_decade", decade("birth_year"))
         .groupBy(margins)
         .agg(F.count("*").alias("all_rows"), F.count_if("complete").alias("complete_rows"))
         .dropna()

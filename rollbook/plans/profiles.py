@@ -128,8 +128,9 @@ def zipcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("zipcode IS NOT NULL")
     )
     standing = F.struct((-F.col("row_count")).alias("fewer_rows"), "city", "state")
+    totals = {"zipcode_rows": F.sum("row_count"), "best": F.min(standing)}
     return (
-        with_group_totals(places, ["zipcode"], zipcode_rows=F.sum("row_count"), best=F.min(standing))
+        with_group_totals(places, ["zipcode"], **totals)
         .where("row_count < zipcode_rows")
         .select(*places.columns, "zipcode_rows", (standing == F.col("best")).alias("is_usual"))
     )

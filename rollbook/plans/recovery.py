@@ -29,10 +29,10 @@ def load_sound_rows(extract: Extract, target: Store, loaded_at: datetime) -> Dat
     and with their reasons, and incomplete ones to the quarantine. It is an error if the stored
     rows don't add up to the input. The result is the verdict on every complete row.
     """
-    raw = extract.students()
+    raw, courses, jobs = extract.tables()
     converted = cleaning.convert(cleaning.parse(raw.withColumn("raw", F.struct("*"))))
     judged = checkpoint(
-        with_verdicts(converted, extract.courses(), extract.jobs()).selectExpr(
+        with_verdicts(converted, courses, jobs).selectExpr(
             *STUDENT_COLUMNS,
             "accepted",
             "reasons",

@@ -60,9 +60,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_roster(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store the analysis-ready table: each student row with its job and career path attached."""
-    extract = extracts.current(spark, data_dir)
-    with_job = attach(cleaning.clean(extract.students()), "job_id", extract.jobs(), "job_id")
-    roster = attach(with_job, PATH, extract.courses(), "career_path_id").select(
+    raw, courses, jobs = extracts.current(spark, data_dir).tables()
+    with_job = attach(cleaning.clean(raw), "job_id", jobs, "job_id")
+    roster = attach(with_job, PATH, courses, "career_path_id").select(
         *("uuid", "name", "birth_year", "sex"),
         *("job_id", "job_category", "avg_salary"),
         *(PATH, "career_path_name", "hours_to_complete"),

@@ -72,7 +72,7 @@ def change_log(prior: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _changed_columns(has_changed: Callable[[str], str]) -> Column:
-    return labels_where({name: F.expr(has_changed(name)) for name in STUDENT_ATTRIBUTES})
+    return labels_where({name: has_changed(name) for name in STUDENT_ATTRIBUTES})
 
 
 def _changes_by_value_sets(parsed: DataFrame) -> DataFrame:

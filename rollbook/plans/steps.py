@@ -155,7 +155,8 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course count as written beside the integer that it becomes."""
-    return _raw(spark, data_dir).select("uuid", COURSE_COUNT, to_integer(COURSE_COUNT).alias("converted"))
+    converted = to_integer(COURSE_COUNT).alias("converted")
+    return _raw(spark, data_dir).select("uuid", COURSE_COUNT, converted)
 
 
 def cast_float(spark: SparkSession, data_dir: str) -> DataFrame:

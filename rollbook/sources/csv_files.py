@@ -29,6 +29,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
 
     Each file gets a folder of its own, with its lines in order. The result is as `read_lines`.
     """
+    if lines.isEmpty():
+        return lines.selectExpr("file_name", "line_text AS line")
     (
         lines.select(
             F.url_encode("file_name").alias("file"),

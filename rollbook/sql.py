@@ -29,7 +29,7 @@ def statement_names(package: str) -> list[str]:
 
 
 def fragment(package: str, name: str, /, **values: str) -> str:
-    """The text of one SQL file, with `${key}` filled in and `${package/name key=value}` included."""
+    """One SQL file, with `${key}` filled in and `${package/name key=value}` included."""
 
     def expand(match: re.Match) -> str:
         key, *arguments = match[1].split()

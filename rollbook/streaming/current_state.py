@@ -37,7 +37,8 @@ class LatestStudents(FeedJob):
 
     def apply(self, number: int, changes: DataFrame) -> None:
         latest = cleaning.convert(with_status(latest_changes(changes)))
-        values = {name: F.expr(f"if(status = 'clean', {name}, NULL)") for name in STUDENT_ATTRIBUTES}
+        is_clean = F.col("status") == "clean"
+        values = {name: F.when(is_clean, F.col(name)) for name in STUDENT_ATTRIBUTES}
         self.students.merge(number, latest.withColumns(values))
 
     def result(self) -> DataFrame:

@@ -29,5 +29,5 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def with_status(changes: DataFrame) -> DataFrame:
     """Parse the changes and add the `status` they lead to: deleted, clean or quarantined."""
-    status = f"CASE WHEN {IS_DELETE} THEN 'deleted' WHEN complete THEN 'clean' ELSE 'quarantined' END"
-    return parse(changes).withColumn("status", F.expr(status))
+    status = F.when(F.expr(IS_DELETE), "deleted").when(F.col("complete"), "clean")
+    return parse(changes).withColumn("status", status.otherwise("quarantined"))

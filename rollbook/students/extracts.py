@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.runtime import side_by_side
 from rollbook.sources.store import ParquetStore, Store
 from rollbook.students.schemas import CHANGES, COURSES, JOBS, RAW_STUDENTS
 
@@ -31,6 +32,10 @@ class Extract:
     def jobs(self) -> DataFrame:
         return self.store.scan(self.jobs_table, JOBS)
 
+    def tables(self) -> list[DataFrame]:
+        """Students, courses and jobs. Opening a table takes a moment, so this overlaps them."""
+        return side_by_side(self.store.spark, self.students, self.courses, self.jobs)
+
 
 def current(spark: SparkSession, data_dir: str) -> Extract:
     """This month's full extract."""

@@ -41,8 +41,9 @@ class CleanExtract:
     @classmethod
     def of(cls, extract: Extract) -> "CleanExtract":
         """Parse the students and drop identical jobs. Courses are carried over as they are."""
-        parsed = cleaning.parse(extract.students()).select(*STUDENT_COLUMNS, "complete")
-        return cls(parsed, extract.courses(), extract.jobs().distinct())
+        raw, courses, jobs = extract.tables()
+        parsed = cleaning.parse(raw).select(*STUDENT_COLUMNS, "complete")
+        return cls(parsed, courses, jobs.distinct())
 
     def parsed_once(self) -> "CleanExtract":
         """The same extract with its students stored, for jobs that use them several times."""
@@ -90,10 +91,12 @@ def table_statuses(target: Store) -> dict[str, str]:
 
     Letter case doesn't matter. A found table is named as the target spells it.
     """
-    found = target.table_names()
+    found = {
+        name: "present" if name.lower() in TARGET_SCHEMAS else "unexpected"
+        for name in target.table_names()
+    }
     missing = TARGET_SCHEMAS.keys() - {name.lower() for name in found}
-    statuses = {name: "present" if name.lower() in TARGET_SCHEMAS else "unexpected" for name in found}
-    return statuses | dict.fromkeys(sorted(missing), "missing")
+    return found | dict.fromkeys(sorted(missing), "missing")
 
 
 def publish(tables: Mapping[str, DataFrame], target: Store) -> None:

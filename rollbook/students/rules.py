@@ -47,10 +47,10 @@ def with_known_ids(students: DataFrame, courses: DataFrame, jobs: DataFrame) ->
 
 def with_verdicts(students: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add the gate's verdict on each converted row: `accepted`, the `reasons` if not, `warned`."""
-    reasons = {f"null_{name}": F.isnull(name) for name in STUDENT_COLUMNS} | {
-        "negative_hours": F.expr(f"{HOURS} < 0"),
-        "unknown_path": F.expr(f"{PATH} IS NOT NULL AND NOT path_known"),
-        "unknown_job": F.expr("job_id IS NOT NULL AND NOT job_known"),
+    reasons = {f"null_{name}": f"{name} IS NULL" for name in STUDENT_COLUMNS} | {
+        "negative_hours": f"{HOURS} < 0",
+        "unknown_path": f"{PATH} IS NOT NULL AND NOT path_known",
+        "unknown_job": "job_id IS NOT NULL AND NOT job_known",
     }
     return (
         with_known_ids(students, courses, jobs)

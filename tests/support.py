@@ -49,10 +49,8 @@ def _same_value(left: object, right: object) -> bool:
 
 def _normalized(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    fields = [
-        pa.field(field.name, pa.timestamp("us", "UTC") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
+    in_utc = pa.timestamp("us", "UTC")
+    fields = [(f.name, in_utc if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(fields))
 
 
@@ -88,7 +86,9 @@ def plan_of(df: DataFrame) -> str:
 # All people, addresses and emails in the tests are made up.
 
 
-def contact(address: object = "1 Elm St, Avon, Ohio, 01234", email: object = "ann@mail.test") -> str:
+def contact(
+    address: str | None = "1 Elm St, Avon, Ohio, 01234", email: str | None = "ann@mail.test"
+) -> str:
     return json.dumps({"mailing_address": address, "email": email})
 
 

@@ -2,7 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 from statistics import median
 
@@ -67,7 +67,8 @@ def test_frequent_values(spark, folder):
 
 
 def test_frequent_values_when_the_sketches_overflow(spark):
-    value = "CASE WHEN id % 49 = 0 THEN -1 WHEN id < 4300 THEN -2 WHEN id % 103 = 0 THEN -3 ELSE id END"
+    value = """CASE WHEN id % 49 = 0 THEN -1 WHEN id < 4300 THEN -2
+                    WHEN id % 103 = 0 THEN -3 ELSE id END"""
     table = spark.range(200_000, numPartitions=5).selectExpr(f"{value} AS n")
     truth = dict(table.where("n < 0").groupBy("n").count().collect())
     found = {row.frequent_value: row.approx_count for row in frequent_values(table, 0.02).collect()}
@@ -83,8 +84,8 @@ def test_hours_quantiles(spark, folder):
     assert len(quantiles) == 6 * len(hours)
     for path, percent, size, estimate in quantiles:
         assert size == len(hours[path])
-        ranks = range(bisect_left(hours[path], estimate) + 1, bisect_right(hours[path], estimate) + 1)
-        assert any(abs(rank - size * percent / 100) <= size / 200 + 1 for rank in ranks)
+        places = range(bisect_left(hours[path], estimate), bisect_right(hours[path], estimate))
+        assert any(abs(place + 1 - size * percent / 100) <= size / 200 + 1 for place in places)
 
 
 def assert_changed_students_are_close(spark, folder):
@@ -103,7 +104,7 @@ def test_changed_students(spark, folder):
 
 
 def test_a_week_is_seven_calendar_days_even_with_gaps(spark, tmp_path):
-    feed = [change(n, 24 * day, uuid=n) for day in (0, 6, 7, 30) for n in range(day * 9, day * 9 + 9)]
+    feed = [change(uuid, 24 * day, uuid) for uuid, day in enumerate([0, 6, 7, 30] * 9)]
     assert_changed_students_are_close(spark, write_data_folder(tmp_path, student_changes=feed))
 
 

@@ -36,12 +36,10 @@ def test_value_checks_count_rows(spark):
 
 
 def test_foreign_keys_count_distinct_orphans_and_match_null_only_with_null(spark):
-    tables = {
-        "child": small_frame(spark, [(1, "a"), (2, "A"), (2, "a"), (None, None)], "n int, s string"),
-        "parent": small_frame(spark, [(1, "a"), (1, None), (2**32 + 2, "b")], "n bigint, s string"),
-    }
+    child = small_frame(spark, [(1, "a"), (2, "A"), (2, "a"), (None, None)], "n int, s string")
+    parent = small_frame(spark, [(1, "a"), (1, None), (2**32 + 2, "b")], "n bigint, s string")
     checks = [ForeignKey("child", column, "parent", column) for column in "ns"]
-    assert violations(tables, *checks) == [2, 1]
+    assert violations({"child": child, "parent": parent}, *checks) == [2, 1]
 
 
 def test_a_table_may_be_its_own_parent(spark):

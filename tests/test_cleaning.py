@@ -100,7 +100,8 @@ def test_paths_are_listed_in_order_with_null_first(spark, tmp_path):
 
 
 def test_columns_are_named_and_typed_by_position(spark):
-    stored = small_frame(spark, [(1, "maps", "20.0")], "hours_to_complete int, `a.b` string, c string")
+    own_columns = "hours_to_complete int, `a.b` string, c string"
+    stored = small_frame(spark, [(1, "maps", "20.0")], own_columns)
     courses = by_position(stored, COURSES)
     assert_same(courses, small_frame(spark, [(1, "maps", 20)], COURSES))
     with pytest.raises(ValueError, match="Expected the 3 columns"):

@@ -53,7 +53,8 @@ def test_ingested_enrolments_can_be_loaded(source, tmp_path, target):
     info = '"{""email"": ""a@mail.test"", ""mailing_address"": ""a,b,c,1""}"'
     (tmp_path / "csv" / "new.csv").write_text(f"8,Ann,1990,F,{info},1,2,3,4\ncut off\n")
     assert main(["ingest", str(tmp_path / "csv"), "--target", source]) == 0
-    assert main(["load", "--source", source, "--students", "enrolments", "--target", target.location]) == 0
+    stores = ["--source", source, "--target", target.location]
+    assert main(["load", *stores, "--students", "enrolments"]) == 0
     assert_rows(target.read("student_studies"), [(8, 2, 4.0)])
 
 

@@ -4,7 +4,6 @@ from datetime import UTC, date, datetime
 from math import inf, nan
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.functions.calendar import decade, utc_date, utc_hour
 from rollbook.functions.convert import to_date, to_float, to_integer
@@ -22,7 +21,7 @@ def either_mode(request, configure):
 
 def assert_maps(spark, function, cases: dict, dtype: str = "string"):
     inputs = small_frame(spark, [(value,) for value in cases], f"value {dtype}")
-    assert_rows(inputs.select("value", function(F.col("value"))), cases.items())
+    assert_rows(inputs.select("value", function("value")), cases.items())
 
 
 def test_integers(spark, either_mode):
@@ -58,8 +57,9 @@ def test_json_fields(spark):
         '{"email": "null"}': "null",
         '{"email": ""}': "",
     }
-    absent = ['{"email": null}', '{"Email": "a"}', '[{"email": "a"}]', '{"email": "a", "b', "", None]
-    assert_maps(spark, lambda text: json_fields(text, {"e": "email"}), found | dict.fromkeys(absent))
+    absent = ['{"email": null}', '{"Email": "a"}', '[{"email": "a"}]', '{"email": "a", "b']
+    cases = found | dict.fromkeys([*absent, "", None])
+    assert_maps(spark, lambda text: json_fields(text, {"e": "email"}), cases)
 
 
 def test_absent_pieces_are_empty_and_later_ones_lost(spark, either_mode):

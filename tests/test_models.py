@@ -83,7 +83,7 @@ def test_hours_are_estimated_better_than_by_course_count(extract):
     assert np.isfinite(rows.predicted_hours).all() and (rows.predicted_hours >= 0).all()
     assert rows.filled_hours.equals(rows.observed_hours.astype(float).fillna(rows.predicted_hours))
     report = learned.reports["study_hours_error"].first()
-    assert tuple(report) == pytest.approx((len(held), error, baseline), rel=0.02)
+    assert tuple(report) == pytest.approx((len(held), error, baseline), rel=0.005)
 
     blind = learn_study_hours(with_held_out(extract.students(), HOURS, "9999"), extract.courses())
     assert_same_predictions(learned, blind, "predicted_hours")
@@ -206,7 +206,8 @@ def test_people_are_linked_even_if_all_share_a_birth_date_and_an_address(spark):
     current = [student(n, name=name, contact_info=info) for n, name, info in people]
     current += [student(n, name=people[0][1]) for n in range(500, 600)]
     legacy = [student(1000 + n, name=name.upper(), contact_info=info) for n, name, info in people]
-    links = learn_links(students_frame(spark, legacy + legacy[:1] * 50), students_frame(spark, current))
+    legacy += legacy[:1] * 50
+    links = learn_links(students_frame(spark, legacy), students_frame(spark, current))
     assert_rows(links.rows.select("legacy_uuid", "uuid"), [(1000 + n, n) for n in range(120)])
 
 
@@ -214,7 +215,7 @@ def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
     planted = {
         1: ({"time_spent_hrs": "99999"}, "hours_unlike_courses"),
         2: ({"dob": "1900-01-01"}, "odd_birth_year"),
-        3: ({"contact_info": contact("3 Elm St, Avon, Ohio, 01234", "x@x.test")}, "email_unlike_name"),
+        3: ({"contact_info": contact(email="x@x.test")}, "email_unlike_name"),
         4: ({"name": "TEST 123", "sex": ""}, "odd_sex,odd_name,email_unlike_name"),
     }
     rows = [student(999, job_id="99")]

@@ -66,7 +66,8 @@ def test_a_hot_id_is_split_when_the_lookup_is_too_large_to_broadcast(spark, conf
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = spark.range(9000, numPartitions=6).selectExpr("int(if(id % 4 > 0, 7, id)) AS job", "id")
     lookup = spark.range(100).selectExpr("id % 50 AS job_id", "id AS pay")
-    for joined in (attach(rows, "job", lookup, "job_id"), flag_known(rows, "job", lookup, "job_id", "k")):
+    sides = (rows, "job", lookup, "job_id")
+    for joined in (attach(*sides), flag_known(*sides, "known")):
         assert len(joined.collect()) == 9000
         assert "skew=true" in plan_of(joined)
 
@@ -74,7 +75,8 @@ def test_a_hot_id_is_split_when_the_lookup_is_too_large_to_broadcast(spark, conf
 def test_bag_difference_equals_except_all(spark):
     draw = random.Random(1)
     rows = list(product([None, "", "a"], [None, nan, 0.0, 1.5]))
-    left, right = (small_frame(spark, draw.choices(rows, k=k), "s string, f float") for k in (80, 50))
+    left = small_frame(spark, draw.choices(rows, k=80), "s string, f float")
+    right = small_frame(spark, draw.choices(rows, k=50), "s string, f float")
     assert_same(bag_difference(left, right), left.exceptAll(right))
 
 
@@ -95,7 +97,8 @@ def test_positions_have_no_gaps_and_equal_rows_span_tasks(skewed):
 
 @pytest.mark.parametrize("hot", [[], [7, 8]])
 def test_a_timeline_equals_plain_windows(skewed, hot):
-    rows = skewed.dropna().selectExpr("key", "id % 11 AS time", "id", "if(id % 451 = 0, id, NULL) AS v")
+    rare_value = "if(id % 451 = 0, id, NULL) AS v"
+    rows = skewed.dropna().selectExpr("key", "id % 11 AS time", "id", rare_value)
     timeline = Timeline("key", ["time", "id"], hot)
     sliced = timeline.cut(rows)
     scanned = timeline.scan(
@@ -185,7 +188,8 @@ def test_splitting_blocks_loses_no_close_pair(spark, max_edits, pairs_per_text):
         }
 
     left, right = texts(), texts()
-    frames = (small_frame(spark, [*t, (None, "a"), (0, None)], "k int, t string") for t in (left, right))
+    nulls = [(None, "a"), (0, None)]
+    frames = (small_frame(spark, [*side, *nulls], "k int, t string") for side in (left, right))
     assert_rows(
         edit_distance_join(*frames, "k", "t", max_edits, pairs_per_text),
         [

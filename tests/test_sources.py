@@ -30,10 +30,11 @@ def database(spark):
 
 def test_database_ranges_are_balanced_and_lose_nothing(spark, database):
     ids = [*range(150), *range(2**62, 2**62 + 50), -(2**63), 2**63 - 1, 7, None, None]
-    database.overwrite("t", small_frame(spark, [(n, "x", 1) for n in ids], "a long, b string, c int"))
+    rows = [(number, "x", 1) for number in ids]
+    database.overwrite("t", small_frame(spark, rows, "a long, b string, c int"))
     scanned = database.scan("t", COURSES)
     assert scanned.columns == COURSES.names
-    assert_rows(scanned, [(n, "x", 1) for n in ids])
+    assert_rows(scanned, rows)
     sizes = scanned.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 5 and max(size for _, size in sizes) < 70
 
@@ -76,9 +77,10 @@ def test_malformed_lines_are_kept_and_affect_no_other(spark):
     malformed = ['1,"open,b', "1,a", "1,a,b,", "x,a,b", "1.0,a,b", " 1,a,b", f"{2**63},a,b"]
     skipped = ["", "   ", "id,a,b"]
     long_field = '"' + 'a"",' * 30_000 + '"'
+    sound = [(None, None, None, None), (2, 'a",' * 30_000, "b", None)]
     assert_rows(
         parse(spark, [*malformed, *skipped, ",,", f"+2,{long_field},b"]),
-        [(None, None, None, line) for line in [*malformed, None]] + [(2, 'a",' * 30_000, "b", None)],
+        [(None, None, None, line) for line in malformed] + sound,
     )
 
 

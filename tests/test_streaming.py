@@ -64,7 +64,8 @@ def test_order_redeliveries_and_a_crash_change_nothing(spark, tmp_path, name):
 
 def test_incomplete_records_reach_the_quarantine_unconverted(spark, tmp_path):
     job = CleanFeed(spark, str(tmp_path))
-    deliver(job, change(1, 0), change(2, 0, sex=None), change(3, 0, None), change(4, 0, kind="delete"))
+    incomplete = [change(2, 0, sex=None), change(3, 0, uuid=None)]
+    deliver(job, change(1, 0), *incomplete, change(4, 0, kind="delete"))
     assert_rows(job.quarantine().select("change_id", "job_id"), [(2, "1.0"), (3, "1.0")])
 
 
@@ -86,7 +87,8 @@ def test_a_repair_may_arrive_first_and_be_beaten_later(spark, tmp_path):
     job = QuarantineRepairs(spark, str(tmp_path))
 
     def outcome(*rows):
-        return deliver(job, *rows).where("change_id = 1").select("repair_change_id", "repair_seconds")
+        outcomes = deliver(job, *rows)
+        return outcomes.where("change_id = 1").select("repair_change_id", "repair_seconds")
 
     assert_rows(outcome(change(9, 71)), [])
     assert_rows(outcome(change(1, 47, sex=None)), [(9, 24 * 3600)])
