@@ -53,9 +53,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(args) or 0
 
 
-def open_store(address: str) -> Store:
+def _store(args: argparse.Namespace, option: str) -> Store:
+    address = getattr(args, option)
     if address.startswith("jdbc:"):
-        return JdbcStore(_session(), address)
+        return JdbcStore(_session(), address, args.connections)
     if address.startswith("catalog:"):
         return CatalogStore(_session(), address.removeprefix("catalog:"))
     return ParquetStore(_session(), address)
@@ -67,13 +68,13 @@ def _session() -> SparkSession:
 
 
 def _extract(args: argparse.Namespace) -> Extract:
-    return Extract(open_store(args.source), args.students, args.courses, args.jobs)
+    return Extract(_store(args, "source"), args.students, args.courses, args.jobs)
 
 
 def _load(args: argparse.Namespace) -> int:
     """Clean and check an extract, and replace the target's seven tables if it passes."""
     log.info("To resume this load after a failure, pass --loaded-at %s", args.loaded_at.isoformat())
-    target = open_store(args.target)
+    target = _store(args, "target")
     try:
         run_load(_extract(args), target, args.loaded_at)
     except LoadBlocked as blocked:
@@ -92,7 +93,7 @@ def _check(args: argparse.Namespace) -> int:
 
 def _explore(args: argparse.Namespace) -> None:
     """Profile an extract and load it without a gate, under the analysts' column names."""
-    exploration = explore(_extract(args), open_store(args.target), args.loaded_at)
+    exploration = explore(_extract(args), _store(args, "target"), args.loaded_at)
     for name, report in vars(exploration).items():
         print(name)
         report.show(SHOWN_ROWS, truncate=False)
@@ -101,24 +102,24 @@ def _explore(args: argparse.Namespace) -> None:
 def _verify(args: argparse.Namespace) -> int:
     """Compare the target's student tables with what the extract should give."""
     students = checkpoint(cleaning.clean(_extract(args).students()))
-    differences = checkpoint(verify_students(students, {"target": open_store(args.target)}))
+    differences = checkpoint(verify_students(students, {"target": _store(args, "target")}))
     differences.show(truncate=False)
     return 0 if differences.where("NOT matches").isEmpty() else 1
 
 
 def _declare(args: argparse.Namespace) -> None:
     """Create those of the seven tables that the target lacks."""
-    declare_target(open_store(args.target)).show(SHOWN_ROWS, truncate=False)
+    declare_target(_store(args, "target")).show(SHOWN_ROWS, truncate=False)
 
 
 def _audit(args: argparse.Namespace) -> None:
     """List the target's present, missing and unexpected tables."""
-    audit_target(open_store(args.target)).show(SHOWN_ROWS, truncate=False)
+    audit_target(_store(args, "target")).show(SHOWN_ROWS, truncate=False)
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Read a folder of CSV extracts into the tables enrolments and malformed_lines."""
-    stored = ingest_lines(read_lines(_session(), args.folder), open_store(args.target))
+    stored = ingest_lines(read_lines(_session(), args.folder), _store(args, "target"))
     stored.selectExpr("count(*) AS lines", "count(bad_line) AS malformed").show()
 
 
@@ -128,7 +129,7 @@ def _follow(args: argparse.Namespace) -> None:
     if not issubclass(kind, LookupJob):
         job = kind(spark, args.folder)
     elif args.lookups:
-        job = kind(spark, Extract(open_store(args.lookups)), args.folder)
+        job = kind(spark, Extract(_store(args, "lookups")), args.folder)
     else:
         raise SystemExit(f"{args.job} needs --lookups")
     changes = read_feed(spark, args.inbox)
@@ -149,13 +150,12 @@ def _list(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a data folder, and show or store its result."""
     job = all_jobs()[args.job]
-    addresses = {name: getattr(args, name) for name in ("target", "reports") if getattr(args, name)}
-    for name in addresses.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no --{name}")
-    stores = {name: open_store(address) for name, address in addresses.items()}
-    result = job(_session(), args.data_dir, **stores)
+    given = {option for option in ("target", "reports") if getattr(args, option)}
+    if refused := given - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no --{min(refused)}")
+    result = job(_session(), args.data_dir, **{option: _store(args, option) for option in given})
     if args.output:
-        open_store(args.output).overwrite(args.job, result)
+        _store(args, "output").overwrite(args.job, result)
     else:
         result.show(SHOWN_ROWS, truncate=40)
 
@@ -180,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
+    parser.add_argument("--connections", type=int, default=8, help="per database (default: 8)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

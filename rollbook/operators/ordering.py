@@ -1,6 +1,6 @@
 """Work that depends on row order, without sending a table or a hot key through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -96,7 +96,7 @@ class Timeline:
 
     key: str
     order: Sequence[str]
-    hot: Sequence = ()
+    hot: Collection = ()
 
     def cut(self, df: DataFrame) -> DataFrame:
         """The rows with the slice column that `scan` needs. Rows may be filtered out later."""

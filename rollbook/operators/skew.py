@@ -1,12 +1,13 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-judges skew by input bytes. These joins cover the two cases it misses: a side that was just
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
+measures skew in input bytes. These joins cover the two cases it misses: a side that was just
 aggregated by the key, and a key whose output is far larger than its input. Which keys count as
 hot decides only how the work is spread, never the result.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,50 +15,66 @@ from pyspark.sql import functions as F
 from rollbook.operators.sketches import frequent_values
 from rollbook.runtime import materialize, shuffle_width, side_by_side
 
-MAX_HOT_KEYS = 1000
+# Keys, each with the number of pieces that its rows are to be split into.
+Splits = Mapping[Hashable, int]
 
-# A key with this many rows on both sides of a join gives a million pairs.
-CROWDED_KEY_ROWS = 1000
+# Keys under this share of the rows are left to adaptive execution, and those with fewer rows than
+# this are quick in any one task.
+MIN_HOT_SHARE = 1 / 1000
+MIN_HOT_ROWS = 5000
+
+# Pieces are this much smaller than a partition, because hashing deals them out unevenly.
+PIECES_PER_PARTITION = 8
+
+MAX_CROWDED_KEYS = 1000
+PAIRS_PER_PIECE = 1_000_000
 
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
+def hot_keys(df: DataFrame, key: str) -> Splits:
     """The non-null keys that would each fill a shuffle partition, from one pass over the column.
 
-    No key under 1 / (2 * MAX_HOT_KEYS) of the rows is listed, which bounds the list.
+    No key under half of MIN_HOT_SHARE is listed, which bounds their number.
     """
-    share = 1 / min(shuffle_width(df.sparkSession), MAX_HOT_KEYS)
-    return [row.frequent_value for row in frequent_values(df.select(key), share).collect()]
+    width = shuffle_width(df.sparkSession)
+    frequent = frequent_values(df.select(key), max(1 / width, MIN_HOT_SHARE))
+    hot = frequent.where(F.col("approx_count") >= MIN_HOT_ROWS).collect()
+    pieces = PIECES_PER_PARTITION * width
+    return {value: math.ceil(pieces * rows / total) for _, value, rows, total in hot}
 
 
-def crowded_keys(df: DataFrame, key: str, min_rows: int = CROWDED_KEY_ROWS) -> list:
-    """The MAX_HOT_KEYS largest non-null keys among those with at least `min_rows` rows."""
+def crowded_keys(df: DataFrame, key: str, pairs_per_piece: int = PAIRS_PER_PIECE) -> Splits:
+    """The largest of the keys that give too many pairs for one task if `df` is joined to itself."""
+    width = shuffle_width(df.sparkSession)
     sizes = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
+    crowded = sizes.where(F.col("_rows") > math.isqrt(pairs_per_piece))
+    largest = crowded.orderBy(F.desc("_rows")).limit(MAX_CROWDED_KEYS).collect()
+    return {value: min(width, math.ceil(rows**2 / pairs_per_piece)) for value, rows in largest}
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Whether the key is one of the values. It is never null."""
     return F.coalesce(F.col(key).isin(list(values)), F.lit(False)) if values else F.lit(False)
 
 
 def join_to_unique(
-    rows: DataFrame, per_key: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, key: str, hot: Splits, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a table with one row per key.
 
-    Rows with a hot or null key are salted, and the one row of each hot key is copied to every
-    salt. A salt depends on the row and its input partition but not on the order of the rows, so
-    a retried task gives the same salts.
+    Rows with a hot key are salted, and that key's one row is copied to each of its salts. Rows
+    with a null key match nothing, so they may go anywhere. A salt depends on the row and its input
+    partition but not on the order of the rows, so a retried task gives the same salts.
     """
-    width = shuffle_width(rows.sparkSession)
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(width))
-    salted = rows.withColumn(SALT, F.when(F.isnull(key) | is_among(key, hot), scatter).otherwise(0))
-    last_salt = F.when(is_among(key, hot), width - 1).otherwise(0)
-    copied = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [key, SALT], how).drop(SALT)
+    scatter = F.hash(F.spark_partition_id(), *rows.columns)
+    salt = (
+        F.when(F.isnull(key), scatter)
+        .when(is_among(key, hot), F.pmod(scatter, _pieces(key, hot)))
+        .otherwise(0)
+    )
+    salted = rows.withColumn(SALT, salt)
+    return salted.join(_copied_to_salts(per_key, key, hot), [key, SALT], how).drop(SALT)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -72,15 +89,26 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_to_unique(rows.where(F.isnotnull(key)), stored, key, hot, "left_semi")
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, key: str, crowded: Sequence) -> DataFrame:
-    """An inner join in which the pairs of each crowded key are produced by many tasks."""
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, crowded: Splits) -> DataFrame:
+    """An inner join in which the pairs of each crowded key are produced by several tasks."""
     if not crowded:
         return left.join(right, key)
     width = shuffle_width(left.sparkSession)
     is_crowded = is_among(key, crowded)
-    dealt = left.where(is_crowded).repartition(width).withColumn(SALT, F.spark_partition_id())
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
-    copied = right.where(is_crowded).withColumn(SALT, every_salt)
+    salt = F.pmod(F.spark_partition_id(), _pieces(key, crowded))
+    dealt = left.where(is_crowded).repartition(width).withColumn(SALT, salt)
+    copied = _copied_to_salts(right.where(is_crowded), key, crowded)
     # An explicit width stops adaptive execution from merging these small inputs into one task.
     pairs = dealt.repartition(width, key, SALT).join(copied, [key, SALT]).drop(SALT)
     return left.where(~is_crowded).join(right.where(~is_crowded), key).unionByName(pairs)
+
+
+def _pieces(key: str, splits: Splits) -> Column:
+    if not splits:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
+    return F.when(is_among(key, splits), F.element_at(by_key, F.col(key))).otherwise(1)
+
+
+def _copied_to_salts(df: DataFrame, key: str, splits: Splits) -> DataFrame:
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), _pieces(key, splits) - 1)))

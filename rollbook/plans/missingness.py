@@ -50,13 +50,14 @@ def _counts_by_segment(parsed: DataFrame, **conditions: str) -> DataFrame:
         "job_id": F.col("job_id").cast("string"),
         "birth_decade": decade("birth_year").cast("string"),
     }
-    flags = {name: F.expr(condition) for name, condition in conditions.items()}
+    flags = F.struct(*(F.expr(condition).alias(name) for name, condition in conditions.items()))
+    counts = (F.count_if(f"flags.{name}").alias(name) for name in conditions)
     return (
-        cleaning.convert(parsed.withColumns(flags))
+        cleaning.convert(parsed.withColumn("flags", flags))
         .withColumns(segments)
-        .unpivot(list(flags), DIMENSIONS, "dimension", "segment")
+        .unpivot("flags", DIMENSIONS, "dimension", "segment")
         .groupBy("dimension", "segment")
-        .agg(F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in flags))
+        .agg(F.count("*").alias("row_count"), *counts)
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.calendar import MICROS_PER_HOUR, micros_between
 from rollbook.streaming.feed import FeedJob
+from rollbook.streaming.redelivery import drop_redeliveries
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import without_deletes
 from rollbook.students.schemas import CHANGE_HEADER, QUARANTINE, STUDENT_COLUMNS
@@ -34,7 +35,7 @@ class DistinctChanges(FeedJob):
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         is_late = micros_between("changed_at", "logged_at") > MICROS_PER_HOUR
-        distinct = changes.dropDuplicates(["change_id"]).withColumn("is_late", is_late)
+        distinct = drop_redeliveries(changes, ["change_id"]).withColumn("is_late", is_late)
         return {"changes": self.appending(distinct, "changes")}
 
     def result(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Keeping each student's latest state, and the counts that follow from it."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,7 +30,7 @@ class LatestStudents(FeedJob):
     can't bring them back.
     """
 
-    @property
+    @cached_property
     def students(self) -> UpsertTable:
         return self.upsert_table("students", LATEST_STUDENTS, ["uuid"], CHANGE_ORDER)
 
@@ -52,15 +54,14 @@ class StudentsPerPath(FeedJob):
     student is counted again.
     """
 
-    @property
+    @cached_property
     def places(self) -> UpsertTable:
         schema = f"uuid bigint, changed_at timestamp, change_id bigint, counted boolean, {PATH} int"
         return self.upsert_table("places", schema, ["uuid"], CHANGE_ORDER)
 
-    @property
+    @cached_property
     def counts(self) -> VersionedTable:
-        schema = f"{PATH} int, student_count bigint"
-        return VersionedTable(self.spark, self.table_path("counts"), schema)
+        return self.versioned_table("counts", f"{PATH} int, student_count bigint")
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         places = cleaning.convert(with_status(changes)).selectExpr(

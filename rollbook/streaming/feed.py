@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.runtime import new_folder
-from rollbook.sources.versioned import UpsertTable
+from rollbook.runtime import is_local, new_folder
+from rollbook.sources.versioned import UpsertTable, VersionedTable
 from rollbook.students.schemas import CHANGES
 
-# The most that one micro-batch reads, which also bounds what a hot key can send to one task.
+# The most that one micro-batch reads, so that a backlog is worked off in bounded steps.
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
 REPLAY_DELIVERIES = 3
@@ -58,7 +58,7 @@ class FeedJob(ABC):
     def start(self, changes: DataFrame, **trigger) -> list[StreamingQuery]:
         """Follow a stream of changes. `trigger` is as for `DataStreamWriter.trigger`."""
         queries = []
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _default_settings(self.spark):
             for name, sink in self.sinks(changes).items():
                 sink = sink.option("checkpointLocation", f"{self.folder}/progress/{name}")
                 queries.append((sink.trigger(**trigger) if trigger else sink).start())
@@ -94,6 +94,9 @@ class FeedJob(ABC):
     def table_path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def versioned_table(self, name: str, schema: StructType | str) -> VersionedTable:
+        return VersionedTable(self.spark, self.table_path(name), schema)
+
     def upsert_table(
         self, name: str, schema: StructType | str, key: Sequence[str], order: Sequence[str]
     ) -> UpsertTable:
@@ -113,8 +116,12 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Set what the session leaves unset, for as long as it takes a query to copy its settings."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a state store, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

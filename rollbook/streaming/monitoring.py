@@ -1,17 +1,19 @@
 """Watching the quality of the feed.
 
-Each job reduces a record to a few flags before it drops redeliveries, so the shuffle carries no
-student data and the state holds only ids. Counts only grow, so of two stored rows for one period
-the greater is the newer.
+Each job reduces a record to a few flags or to its faults before it drops redeliveries, so neither
+the shuffle nor the state holds student data.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.calendar import utc_date, utc_hour
-from rollbook.sources.versioned import UpsertTable
+from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feed import FeedJob
+from rollbook.streaming.redelivery import drop_redeliveries, first_sightings
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import without_deletes
 from rollbook.students.extracts import Extract
@@ -37,31 +39,34 @@ DAILY_COUNTS = {
 }
 
 
-def _count_once(changes: DataFrame, period: str, conditions: dict[str, str]) -> DataFrame:
-    """Per period, how many distinct changes satisfy each condition."""
-    flags = (f"{condition} AS {name}" for name, condition in conditions.items())
-    return (
-        changes.selectExpr("change_id", period, *flags)
-        .dropDuplicates(["change_id"])
-        .groupBy(period)
-        .agg(*(F.count_if(name).alias(name) for name in conditions))
-    )
+def _flags(changes: DataFrame, period: Column, conditions: dict[str, str]) -> DataFrame:
+    """Each change once, as its period and a 1 or 0 for each condition."""
+    flags = (F.expr(f"int({condition}) AS {name}") for name, condition in conditions.items())
+    return first_sightings(changes.select("change_id", period, *flags)).drop("change_id")
+
+
+def _added(counts: DataFrame, flags: DataFrame) -> DataFrame:
+    """The counts per period, with those of a micro-batch added."""
+    period, *names = flags.columns
+    both = counts.select(flags.columns).union(flags)
+    return both.groupBy(period).agg(*(F.sum(name).alias(name) for name in names))
 
 
 class MissingByHour(FeedJob):
     """Keeps a table of missing values per hour in which the changes were made."""
 
-    @property
-    def counts(self) -> UpsertTable:
+    @cached_property
+    def counts(self) -> VersionedTable:
         counts = ", ".join(f"{name} bigint" for name in HOURLY_COUNTS)
-        schema = f"hour_start timestamp, {counts}"
-        return self.upsert_table("counts", schema, ["hour_start"], list(HOURLY_COUNTS))
+        return self.versioned_table("counts", f"hour_start timestamp, {counts}")
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = cleaning.parse(without_deletes(changes))
-        timed = parsed.withColumn("hour_start", utc_hour("changed_at"))
-        counts = _count_once(timed, "hour_start", HOURLY_COUNTS)
-        return {"counts": self.each_batch(counts, "update", self.counts.merge)}
+        flags = _flags(parsed, utc_hour("changed_at").alias("hour_start"), HOURLY_COUNTS)
+        return {"counts": self.each_batch(flags, "update", self.apply)}
+
+    def apply(self, number: int, flags: DataFrame) -> None:
+        self.counts.replace(number, _added(self.counts.read(before=number), flags))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -79,20 +84,21 @@ class LookupJob(FeedJob):
 class DailyGate(LookupJob):
     """Keeps the gate's verdict on each day's arrivals, so that bad days can be held back."""
 
-    @property
-    def verdicts(self) -> UpsertTable:
+    @cached_property
+    def verdicts(self) -> VersionedTable:
         counts = ", ".join(f"{name} bigint" for name in DAILY_COUNTS)
-        schema = f"log_date date, {counts}, passed boolean"
-        return self.upsert_table("verdicts", schema, ["log_date"], list(DAILY_COUNTS))
+        return self.versioned_table("verdicts", f"log_date date, {counts}, passed boolean")
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         students = cleaning.convert(cleaning.parse(without_deletes(changes)))
         judged = with_verdicts(students, self.courses, self.jobs)
-        dated = judged.withColumn("log_date", utc_date("logged_at"))
-        verdicts = _count_once(dated, "log_date", DAILY_COUNTS).withColumn(
-            "passed", F.expr("clean_count > 0 AND error_count = 0")
-        )
-        return {"verdicts": self.each_batch(verdicts, "update", self.verdicts.merge)}
+        flags = _flags(judged, utc_date("logged_at").alias("log_date"), DAILY_COUNTS)
+        return {"verdicts": self.each_batch(flags, "update", self.apply)}
+
+    def apply(self, number: int, flags: DataFrame) -> None:
+        counts = _added(self.verdicts.read(before=number), flags)
+        passed = F.expr("clean_count > 0 AND error_count = 0")
+        self.verdicts.replace(number, counts.withColumn("passed", passed))
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
@@ -117,9 +123,9 @@ class OrphanAlerts(LookupJob):
             )
             .where("NOT known")
             .select("change_id", "column_name", "uuid", "changed_at", "raw_value", "orphan_id")
-            .dropDuplicates(["change_id", "column_name"])
         )
-        return {"alerts": self.appending(alerts, "alerts")}
+        distinct = drop_redeliveries(alerts, ["change_id", "column_name"])
+        return {"alerts": self.appending(distinct, "alerts")}
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path("alerts"))

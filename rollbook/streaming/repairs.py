@@ -1,5 +1,7 @@
 """Following quarantined records until the student sends a complete one."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,9 +28,9 @@ class QuarantineRepairs(FeedJob):
     its own students. Matching is a scan in time order, which never pairs all of a student's rows.
     """
 
-    @property
+    @cached_property
     def outcomes(self) -> UpsertTable:
-        return self.upsert_table("outcomes", OUTCOMES, ["uuid", "day", "change_id"], ["batch"])
+        return self.upsert_table("outcomes", OUTCOMES, ["day", "uuid", "change_id"], ["batch"])
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = cleaning.parse(with_uuid(without_deletes(changes)))
@@ -37,10 +39,8 @@ class QuarantineRepairs(FeedJob):
 
     def apply(self, number: int, events: DataFrame) -> None:
         arrived = materialize(events.distinct())
-        near_days = arrived.selectExpr("uuid", "explode(array(day - 1, day, day + 1)) AS day")
-        stored = self.outcomes.read(before=number, among=near_days.distinct())
         reopened = checkpoint(
-            union_all([stored, arrived])
+            union_all([self._stored_near(arrived, number), arrived])
             .groupBy(EVENT)
             .agg(F.max("repair").alias("stored_repair"), F.max("batch").alias("stored_in"))
         )
@@ -57,6 +57,16 @@ class QuarantineRepairs(FeedJob):
             number, outcomes.where("stored_in IS NULL OR NOT repair <=> stored_repair")
         )
 
+    def _stored_near(self, arrived: DataFrame, number: int) -> DataFrame:
+        """The stored changes of the same students within a day of the new ones.
+
+        The lower bound lets the scan skip the files and pages of all older days.
+        """
+        near = arrived.selectExpr("uuid", "explode(array(day - 1, day, day + 1)) AS day")
+        earliest = near.agg(F.min("day")).first()[0]
+        stored = self.outcomes.read(before=number, among=near.distinct())
+        return stored.where(F.col("day") >= earliest)
+
     def result(self) -> DataFrame:
         waited = F.floor(micros_between("changed_at", "repair.changed_at") / MICROS_PER_SECOND)
         return (

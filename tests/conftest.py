@@ -4,6 +4,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from rollbook.operators import skew
 from rollbook.sources.store import ParquetStore
 
 settings.register_profile(
@@ -53,6 +54,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture(autouse=True)
+def small_keys_can_be_hot(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Without this, no table in the tests would be large enough to take the paths for hot keys."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+
+
 @pytest.fixture
 def like_a_cluster(configure: Callable[[str, object], None]) -> None:
     """Plan small tables as large ones are planned: no broadcasts, and no merging of partitions."""

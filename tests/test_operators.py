@@ -40,23 +40,29 @@ def largest_partition_share(df):
 
 
 def test_hot_and_crowded_keys_are_found(spark, skewed):
-    assert hot_keys(skewed, "key") == crowded_keys(skewed, "key", min_rows=100) == [7]
-    assert hot_keys(skewed.where("id < 0"), "key") == []
+    assert hot_keys(skewed, "key") == {7: 22}
+    assert crowded_keys(skewed, "key", pairs_per_piece=400_000) == {7: 3}
+    assert hot_keys(skewed.where("id < 0"), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_is_spread(spark, skewed, how):
     per_key = spark.range(1, 500, 2).selectExpr("id AS key", "-id AS value")
-    joined = join_to_unique(skewed, per_key, "key", [7, 9999], how)
+    joined = join_to_unique(skewed, per_key, "key", {7: 22, 2**40: 2}, how)
     assert_same(joined, skewed.join(per_key, "key", how))
     assert largest_partition_share(joined) < 0.3
 
 
+def test_a_small_hot_key_among_keys_of_64_bits(spark):
+    rows = small_frame(spark, [(7,), (2**32 + 7,), (None,)], "key bigint")
+    assert_rows(join_to_unique(rows, rows, "key", {7: 4}), [(7,), (2**32 + 7,)])
+
+
 def test_the_pairs_of_a_crowded_key_come_from_many_tasks(skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", True)
     left = skewed.where("id < 450").selectExpr("key", "1 AS copy").coalesce(1)
     right = skewed.where("id < 450")
-    joined = join_many_to_many(left, right, "key", [7])
+    joined = join_many_to_many(left, right, "key", {7: 8})
     assert_same(joined, left.join(right, "key"))
     assert largest_partition_share(joined) < 0.3
 
