@@ -87,8 +87,8 @@ def frequent_values(df: DataFrame, share: float) -> DataFrame:
     top_lists = _by_merge_group(df).agg(F.count("*").alias("_rows"), *map(top_list, df.columns))
     # The window sees one row per merge group.
     return (
-        top_lists.withColumn("total_rows", F.sum("_rows").over(Window.partitionBy()))
-        .unpivot("total_rows", df.columns, "column_name", "top_list")
+        top_lists.unpivot("_rows", df.columns, "column_name", "top_list")
+        .withColumn("total_rows", F.sum("_rows").over(Window.partitionBy("column_name")))
         .selectExpr("column_name", "total_rows", "inline(top_list) AS (frequent_value, part)")
         .groupBy("column_name", "frequent_value")
         .agg(F.sum("part").alias("approx_count"), F.max("total_rows").alias("total_rows"))

@@ -1,6 +1,5 @@
 """A first look at an unknown extract: profile it and load it as it is, without a gate."""
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,8 +16,6 @@ from rollbook.students.extracts import CURRENT_LOAD_TIME, Extract
 from rollbook.students.publishing import CleanExtract, publish
 from rollbook.students.schemas import ANALYST_NAMES, TARGET_SCHEMAS
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Exploration:
@@ -72,5 +69,4 @@ def explore_and_load(
     target, reports = target or scratch_store(spark), reports or scratch_store(spark)
     exploration = explore(extracts.legacy(spark, data_dir), target, loaded_at)
     reports.overwrite_all(vars(exploration))
-    log.info("Stored the reports %s", ", ".join(vars(exploration)))
     return describe_target(target)

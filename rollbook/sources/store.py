@@ -1,5 +1,6 @@
 """The interface that jobs use for a source or a target, and its two Spark-native forms."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 
@@ -11,6 +12,8 @@ from rollbook.operators.schema import by_position
 from rollbook.runtime import concurrently, new_folder, small_frame
 from rollbook.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Store(ABC):
     """A set of named tables at one location."""
@@ -122,4 +125,6 @@ class CatalogStore(Store):
 
 def scratch_store(spark: SparkSession) -> ParquetStore:
     """A new, empty store in the shared folder: where a job writes unless it is given a target."""
-    return ParquetStore(spark, new_folder(spark, "target"))
+    folder = new_folder(spark, "tables")
+    log.info("Writing tables to %s", folder)
+    return ParquetStore(spark, folder)

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rollbook.operators.schema import by_position, compare_schemas, conform
-from rollbook.plans.cleaning import clean_students
+from rollbook.plans.cleaning import clean_students, dedup_students
 from rollbook.plans.recovery import realign
 from rollbook.plans.reports import students_per_career_path
 from rollbook.runtime import small_frame
@@ -99,6 +99,12 @@ def test_paths_are_listed_in_order_with_null_first(spark, tmp_path):
     assert counts.collect() == [(None, 1), (9, 2), (10, 1)]
 
 
+def test_minus_zero_is_a_copy_of_zero_and_comes_back_as_zero(spark, tmp_path):
+    rows = [student(uuid, time_spent_hrs=hours) for uuid, hours in [(1, "-0"), (1, "0"), (2, "-0")]]
+    distinct = dedup_students(spark, write_data_folder(tmp_path, raw_students=rows)).collect()
+    assert {(str(row.time_spent_hrs), row.copies) for row in distinct} == {("0.0", 2), ("0.0", 1)}
+
+
 def test_columns_are_named_and_typed_by_position(spark):
     own_columns = "hours_to_complete int, `a.b` string, c string"
     stored = small_frame(spark, [(1, "maps", "20.0")], own_columns)
