@@ -20,27 +20,37 @@ def _order_of_magnitude(number: str) -> Column:
     return F.expr(f"struct(signum({number}), rint(log2(abs({number}))))")
 
 
-def _signals() -> dict[str, Rare | Shared]:
-    """The ways in which a record can stand out. What is ordinary for each comes from the data."""
-    name_form = F.expr(
+def _name_form() -> Column:
+    """Its number of words, and whether it is all in one case or has digits or symbols.
+
+    A script without letter case gives the same form as a properly capitalised name.
+    """
+    return F.expr(
         r"""struct(
-            least(regexp_count(name, r'\S+'), 5),
-            name RLIKE r'\p{Lu}',
-            name RLIKE r'\p{Ll}',
+            least(regexp_count(name, r'[^\s\p{Z}]+'), 5),
+            (name RLIKE r'\p{Lu}') != (name RLIKE r'\p{Ll}'),
             name RLIKE r'[\p{N}\p{S}]')"""
     )
+
+
+def _email_contradicts_name() -> Column:
+    """Only words that an email could spell count, so accents and other scripts aren't suspect."""
     mailbox = F.lower(F.substring_index("email_address", "@", 1))
-    words = F.split(F.lower("name"), r"\P{L}+")
-    email_bears_name = F.exists(words, lambda word: (F.length(word) > 2) & mailbox.contains(word))
+    words = F.expr(r"regexp_extract_all(lower(name), r'(?U)\b[a-z]{3,}\b', 0)")
+    return (F.size(words) > 0) & ~F.exists(words, lambda word: mailbox.contains(word))
+
+
+def _signals() -> dict[str, Rare | Shared]:
+    """The ways in which a record can stand out. What is ordinary for each comes from the data."""
     effort = f"try_divide({HOURS}, (greatest({COURSE_COUNT}, 0) + 1D) * hours_to_complete)"
     birth_decade = decade("birth_year")
     return {
-        "odd_name": Rare(name_form),
-        "email_unlike_name": Rare(email_bears_name),
+        "odd_name": Rare(_name_form()),
+        "email_unlike_name": Rare(_email_contradicts_name()),
         "odd_birth_year": Rare(birth_decade),
         "odd_sex": Rare(F.col("sex")),
         "odd_course_count": Rare(_order_of_magnitude(COURSE_COUNT)),
-        "hours_unlike_courses": Rare(_order_of_magnitude(effort)),
+        "hours_unlike_courses": Rare(_order_of_magnitude(effort), given=F.signum(COURSE_COUNT)),
         "path_unlike_age": Rare(_order_of_magnitude("hours_to_complete"), given=birth_decade),
         "place_unlike_zipcode": Rare(F.struct(fold("city"), fold("state")), given=F.col("zipcode")),
         "shared_email": Shared(fold("email_address")),

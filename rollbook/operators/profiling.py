@@ -1,6 +1,6 @@
 """Column profiles: missing values, text faults, numeric ranges, formats and drift."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def cells(df: DataFrame) -> DataFrame:
     return df.unpivot([], df.columns, "column_name", "value")
 
 
-def with_all_columns(profile: DataFrame, columns: list[str], zeroed: list[str]) -> DataFrame:
+def with_all_columns(profile: DataFrame, columns: Iterable[str], zeroed: list[str]) -> DataFrame:
     """The profile with a row for each of the columns, also if the table had no rows."""
     return with_absent_groups(profile, ["column_name"], [(name,) for name in columns], zeroed)
 

@@ -10,6 +10,7 @@ from rollbook.functions.text import fold_or_null
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import join_null_safe, with_group_totals
 from rollbook.operators.similarity import edit_distance_join
+from rollbook.operators.skew import hot_keys, join_to_unique
 from rollbook.runtime import checkpoint, materialize
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
@@ -52,14 +53,14 @@ def linked_accounts(accounts: DataFrame) -> DataFrame:
     ).drop("component")
 
 
-def _with_clusters(per_account: DataFrame, linked: DataFrame) -> DataFrame:
-    """Add the cluster to one row per uuid. An unlinked account is a cluster of its own."""
-    return per_account.join(linked, "uuid", "left").withColumns(
-        {
-            "cluster_id": F.coalesce("cluster_id", "uuid"),
-            "cluster_size": F.coalesce("cluster_size", F.lit(1)),
-        }
-    )
+def _alone_if_unlinked(joined: DataFrame) -> DataFrame:
+    """Make each account that has no cluster a cluster of its own."""
+    with_id = joined.withColumn("cluster_id", F.coalesce("cluster_id", "uuid"))
+    return with_id.fillna(1, ["cluster_size"])
+
+
+def _all_clusters(accounts: DataFrame, linked: DataFrame) -> DataFrame:
+    return _alone_if_unlinked(accounts.select("uuid").distinct().join(linked, "uuid", "left"))
 
 
 def _accounts(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> DataFrame:
@@ -70,7 +71,7 @@ def _accounts(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> Da
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts of each person, following chains that changed one detail at a time."""
     accounts = _accounts(spark, data_dir, IDENTIFYING)
-    return _with_clusters(accounts.select("uuid").distinct(), linked_accounts(accounts))
+    return _all_clusters(accounts, linked_accounts(accounts))
 
 
 def merge_duplicate_accounts(
@@ -82,20 +83,18 @@ def merge_duplicate_accounts(
     """
     target = target or scratch_store(spark)
     accounts = _accounts(spark, data_dir, MERGED_FIELDS)
-    per_account = accounts.groupBy("uuid").agg(
-        F.count("*").alias("row_count"), *(F.min(name).alias(name) for name in MERGED_FIELDS)
-    )
-    clustered = _with_clusters(per_account, linked_accounts(accounts))
+    linked = materialize(linked_accounts(accounts))
+    rows = join_to_unique(accounts, linked, "uuid", hot_keys(accounts, "uuid"), "left")
+
+    # The complement reverses the order of the uuids, and unlike negation it can't overflow.
     newest_values = (
-        F.expr(f"max_by({name}, uuid) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        F.expr(f"min(struct(~uuid, {name})) FILTER (WHERE {name} IS NOT NULL)")[name].alias(name)
         for name in MERGED_FIELDS
     )
-    people = clustered.groupBy("cluster_id").agg(
-        F.count("*").alias("account_count"), F.sum("row_count").alias("row_count"), *newest_values
-    )
-    target.overwrite_all(
-        {"merged_students": people, "account_clusters": clustered.select("uuid", "cluster_id")}
-    )
+    sizes = F.max("cluster_size").alias("account_count"), F.count("*").alias("row_count")
+    people = _alone_if_unlinked(rows).groupBy("cluster_id").agg(*sizes, *newest_values)
+    clusters = _all_clusters(accounts, linked).select("uuid", "cluster_id")
+    target.overwrite_all({"merged_students": people, "account_clusters": clusters})
     return target.read("merged_students", people.schema)
 
 

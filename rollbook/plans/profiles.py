@@ -66,7 +66,8 @@ def value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values differ in each parsed column, for extracts too large to count."""
     parsed = cleaning.parse(extracts.current(spark, data_dir).students())
-    return sketches.approx_distinct_counts(parsed.select(*STUDENT_COLUMNS))
+    counts = sketches.approx_distinct_counts(parsed.select(*STUDENT_COLUMNS))
+    return profiling.with_all_columns(counts, STUDENT_COLUMNS, zeroed=counts.columns[1:])
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from rollbook.operators import skew
 from rollbook.sources.store import ParquetStore
+from tests.support import CLUSTER_LIKE_SETTINGS
 
 settings.register_profile(
     "spark",
@@ -54,17 +55,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
-@pytest.fixture(autouse=True)
-def small_keys_can_be_hot(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def small_keys_can_be_hot() -> Iterator[None]:
     """Without this, no table in the tests would be large enough to take the paths for hot keys."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HOT_ROWS", 0)
+        yield
 
 
 @pytest.fixture
 def like_a_cluster(configure: Callable[[str, object], None]) -> None:
-    """Plan small tables as large ones are planned: no broadcasts, and no merging of partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in CLUSTER_LIKE_SETTINGS.items():
+        configure(key, value)
 
 
 @pytest.fixture

@@ -19,6 +19,12 @@ from rollbook.students.schemas import CHANGES, COURSES, JOBS, RAW_STUDENTS
 
 FEED_START = datetime(2024, 3, 1, tzinfo=UTC)
 
+# These plan small tables as large ones are planned: no broadcasts, and no merging of partitions.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -218,8 +218,10 @@ def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
         3: ({"contact_info": contact(email="x@x.test")}, "email_unlike_name"),
         4: ({"name": "TEST 123", "sex": ""}, "odd_sex,odd_name,email_unlike_name"),
     }
+    ordinary_names = {6: "タナカ ハナコ", 7: "Zoë Ångström"}
     rows = [student(999, job_id="99")]
-    for uuid, name, email in made_up_people(300):
+    for uuid, latin_name, email in made_up_people(300):
+        name = ordinary_names.get(uuid, latin_name)
         place = "Elsewhere, Iowa" if uuid == 5 else "Avon, Ohio"
         street = "1 Desk Way" if uuid >= 270 else f"{uuid} Elm St"
         ordinary = {"name": name, "contact_info": contact(f"{street}, {place}, 01234", email)}
