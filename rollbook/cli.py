@@ -150,10 +150,12 @@ def _list(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a data folder, and show or store its result."""
     job = all_jobs()[args.job]
-    given = {option for option in ("target", "reports") if getattr(args, option)}
-    if refused := given - inspect.signature(job).parameters.keys():
+    options = {name: _store(args, name) for name in ("target", "reports") if getattr(args, name)}
+    if args.folder:
+        options["folder"] = args.folder
+    if refused := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} takes no --{min(refused)}")
-    result = job(_session(), args.data_dir, **{option: _store(args, option) for option in given})
+    result = job(_session(), args.data_dir, **options)
     if args.output:
         _store(args, "output").overwrite(args.job, result)
     else:
@@ -210,5 +212,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--target", metavar="STORE", help="for the tables that the job writes")
     run.add_argument("--reports", metavar="STORE", help="for the job's side reports")
+    run.add_argument("--folder", help="where a merging or streaming job keeps its state")
     run.add_argument("--output", metavar="STORE", help="for the result, under the job's name")
     return parser

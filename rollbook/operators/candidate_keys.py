@@ -1,15 +1,17 @@
 """Finding the smallest sets of columns that nearly identify a row."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sketches import approx_distinct_counts
 from rollbook.runtime import checkpoint, small_frame
 
 ColumnSet = tuple[str, ...]
+Counts = dict[ColumnSet, int]
 
 RESULT_SCHEMA = "column_set string, set_size int, distinct_values bigint, distinct_rows bigint"
 
@@ -17,48 +19,59 @@ RESULT_SCHEMA = "column_set string, set_size int, distinct_values bigint, distin
 def minimal_keys(df: DataFrame, percent: int) -> DataFrame:
     """The minimal column sets whose distinct values reach `percent` of the distinct rows.
 
-    Counts are exact, and null is a value. Sets are tried by size, one Spark query per size. A set
-    is counted only if all its subsets fell short, and only if their counts leave it a chance:
-    adding a column multiplies the distinct values by at most that column's own.
+    The result is exact, and null is a value. An exact count costs a shuffle of the table, so
+    sketches first find the border: the smallest sets that qualify and the largest that don't.
+    Counting only those proves the answer, since a subset never has more distinct values. If a
+    count contradicts its estimate, the search is repeated with what is now known.
     """
     rows = checkpoint(df.distinct())
     total = rows.count()
     needed = math.ceil(total * percent / 100)
-    keys = []
+    estimated: Counts = {}
+    exact: Counts = {}
+
+    def qualifying(sets: Sequence[ColumnSet]) -> list[ColumnSet]:
+        estimated.update(_estimated_counts(rows, [s for s in sets if s not in estimated]))
+        return [s for s in sets if exact.get(s, estimated[s]) >= needed]
 
-    # The sets that fell short, each with its distinct values or an upper bound on them.
-    short: dict[ColumnSet, int] = {(): 1} if total else {}
-    for size in range(1, len(df.columns) + 1):
-        candidates = [
-            columns
-            for columns in combinations(df.columns, size)
-            if all(subset in short for subset in combinations(columns, size - 1))
-        ]
-        if not candidates:
+    keys = []
+    while total:
+        keys, largest_failures = _border(df.columns, qualifying)
+        unproven = [columns for columns in keys + largest_failures if columns not in exact]
+        if not unproven:
             break
-        values = {columns: _upper_bound(columns, short, total) for columns in candidates}
-        values |= _distinct_counts(rows, [c for c in candidates if values[c] >= needed])
-        for columns, distinct in values.items():
-            if distinct >= needed:
-                keys.append((",".join(columns), size, distinct, total))
-            else:
-                short[columns] = distinct
-    return small_frame(df.sparkSession, keys, RESULT_SCHEMA)
-
-
-def _upper_bound(columns: ColumnSet, short: dict[ColumnSet, int], total: int) -> int:
-    if len(columns) == 1:
-        return total
-    return min(
-        short[(added,)] * short[tuple(name for name in columns if name != added)]
-        for added in columns
-    )
-
-
-def _distinct_counts(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """The number of distinct combinations of each set, from one pass over the rows."""
+        exact.update(_exact_counts(rows, unproven))
+
+    found = [(",".join(columns), len(columns), exact[columns], total) for columns in keys]
+    return small_frame(df.sparkSession, found, RESULT_SCHEMA)
+
+
+def _border(
+    columns: Sequence[str], qualifying: Callable[[Sequence[ColumnSet]], list[ColumnSet]]
+) -> tuple[list[ColumnSet], list[ColumnSet]]:
+    """The minimal sets that qualify and the maximal ones that don't, tried size by size."""
+    keys, failures = [], {()}
+    for size in range(1, len(columns) + 1):
+        of_this_size = combinations(columns, size)
+        sets = [s for s in of_this_size if failures.issuperset(combinations(s, size - 1))]
+        keys += qualifying(sets)
+        failures.update(s for s in sets if s not in keys)
+    largest = [s for s in failures if s and not any(set(s) < set(other) for other in failures)]
+    return keys, sorted(largest)
+
+
+def _estimated_counts(rows: DataFrame, sets: Sequence[ColumnSet]) -> Counts:
+    """About how many combinations each set takes, from one pass over the rows."""
     if not sets:
         return {}
+    hashed = rows.select(*(F.xxhash64(name).alias(name) for name in rows.columns))
+    combined = hashed.select(*(F.xxhash64(*s).alias(str(number)) for number, s in enumerate(sets)))
+    estimates = approx_distinct_counts(combined).collect()
+    return {sets[int(row.column_name)]: row.approx_distinct for row in estimates}
+
+
+def _exact_counts(rows: DataFrame, sets: Sequence[ColumnSet]) -> Counts:
+    """How many combinations each set takes, from one pass over the rows."""
     used = [name for name in rows.columns if any(name in columns for columns in sets)]
     combinations_found = rows.groupingSets(sets, *used).agg(F.grouping_id().alias("_left_out"))
 

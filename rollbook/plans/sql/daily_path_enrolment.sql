@@ -12,7 +12,8 @@ events AS (
 places AS (
     SELECT * FROM (SELECT *, unnest((SELECT dates FROM days)) AS report_date FROM events)
     WHERE made::DATE <= report_date
-    QUALIFY row_number() OVER (PARTITION BY uuid, report_date ORDER BY made DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY uuid, report_date ORDER BY made DESC, change_id DESC) = 1
 )
 SELECT report_date, path AS current_career_path_id, count(*) AS student_count
 FROM places WHERE path IS NOT NULL GROUP BY ALL

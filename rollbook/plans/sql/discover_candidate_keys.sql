@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT 511 - left_out AS members, count(*) AS distinct_values
     FROM (
-        SELECT grouping(uuid, name, dob, sex, email_address, street, city, state, zipcode) AS left_out
+        SELECT grouping(uuid, name, dob, sex, email_address, street, city, state, zipcode)
+            AS left_out
         FROM current_parsed
         GROUP BY CUBE (uuid, name, dob, sex, email_address, street, city, state, zipcode)
         HAVING count(*) > 0

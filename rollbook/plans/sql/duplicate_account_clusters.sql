@@ -1,6 +1,7 @@
 WITH RECURSIVE people AS (
     SELECT DISTINCT uuid, nullif(lower(trim(name, ' ')), '') AS name,
-        nullif(lower(trim(dob, ' ')), '') AS dob, nullif(lower(trim(email_address, ' ')), '') AS email
+        nullif(lower(trim(dob, ' ')), '') AS dob,
+        nullif(lower(trim(email_address, ' ')), '') AS email
     FROM current_parsed WHERE uuid IS NOT NULL
 ),
 links AS (

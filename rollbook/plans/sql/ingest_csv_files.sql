@@ -3,14 +3,15 @@ WITH lines AS (
         [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
             FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM export_lines
-    WHERE trim(line_text, ' ') != '' AND line_text
-        != 'uuid,name,dob,sex,contact_info,job_id,num_course_taken,current_career_path_id,time_spent_hrs'
+    WHERE trim(line_text, ' ') != '' AND line_text != 'uuid,name,dob,sex,contact_info,job_id,'
+        || 'num_course_taken,current_career_path_id,time_spent_hrs'
 ),
 judged AS (
     SELECT file_name, line_text, CASE
         WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){9}') AND (
             fields[1] IS NULL
-            OR regexp_full_match(fields[1], '[+-]?\d+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL)
+            OR regexp_full_match(fields[1], '[+-]?\d+')
+                AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL)
         THEN fields END AS f
     FROM lines
 )

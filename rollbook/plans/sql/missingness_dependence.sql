@@ -2,7 +2,9 @@ WITH margins AS (
     SELECT column_name, dimension, count(*)::DOUBLE AS size,
         count(*) FILTER (value IS NULL)::DOUBLE AS missing,
         sum(size) OVER test AS all_rows, sum(missing) OVER test AS all_missing
-    FROM (SELECT dimension, segment, as_text.* FROM (${students/segments}) WHERE segment IS NOT NULL)
+    FROM (
+        SELECT dimension, segment, as_text.* FROM (${students/segments}) WHERE segment IS NOT NULL
+    )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         num_course_taken, current_career_path_id, time_spent_hrs, email_address))
     GROUP BY column_name, dimension, segment

@@ -1,5 +1,6 @@
 WITH cut AS (
-    SELECT uuid, mailing_address, [trim(p, ' ') FOR p IN string_split(mailing_address, ',')] AS pieces,
+    SELECT uuid, mailing_address,
+        [trim(p, ' ') FOR p IN string_split(mailing_address, ',')] AS pieces,
         list_max([i FOR i IN range(4, len(pieces) + 1)
             IF regexp_full_match(pieces[i], '\d{5}(-\d{4})?')]) AS z
     FROM legacy_parsed WHERE mailing_address IS NOT NULL

@@ -18,5 +18,6 @@ SELECT column_name, max(share_before * (value IS NULL)::INTEGER) AS prior_null_s
     max(share_after * (value IS NULL)::INTEGER) AS current_null_share,
     count(value) FILTER (before = 0) AS new_values, count(value) FILTER (after = 0) AS lost_values,
     sum(abs(share_before - share_after)) / 2 AS distance
-FROM (DESCRIBE SELECT * EXCLUDE (is_current) FROM both_extracts) LEFT JOIN shares USING (column_name)
+FROM (DESCRIBE SELECT * EXCLUDE (is_current) FROM both_extracts)
+LEFT JOIN shares USING (column_name)
 GROUP BY column_name

@@ -11,7 +11,8 @@ numbered AS (
 ),
 runs AS (
     SELECT uuid, deleted, job, path, min(place) AS start, min(changed_at) AS valid_from,
-        count(*) AS change_count, lead(valid_from) OVER (PARTITION BY uuid ORDER BY start) AS valid_to
+        count(*) AS change_count,
+        lead(valid_from) OVER (PARTITION BY uuid ORDER BY start) AS valid_to
     FROM numbered GROUP BY uuid, deleted, job, path, run
 )
 SELECT uuid, row_number() OVER (PARTITION BY uuid ORDER BY start) AS version, job AS job_id,

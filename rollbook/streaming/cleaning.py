@@ -42,12 +42,16 @@ class DistinctChanges(FeedJob):
         return self.spark.read.parquet(self.table_path("changes"))
 
 
-def stream_clean_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_students(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Clean the feed's records as they arrive, and give the typed ones."""
-    return CleanFeed(spark).replay(extracts.changes(spark, data_dir))
+    return CleanFeed(spark, folder).replay(extracts.changes(spark, data_dir))
 
 
-def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_changes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Turn a feed that redelivers into one that holds each change once, marking the late ones."""
-    distinct = DistinctChanges(spark).replay(extracts.changes(spark, data_dir))
+    distinct = DistinctChanges(spark, folder).replay(extracts.changes(spark, data_dir))
     return distinct.select(*CHANGE_HEADER.names, "uuid", "is_late")

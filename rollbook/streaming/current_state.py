@@ -91,11 +91,15 @@ class StudentsPerPath(FeedJob):
         return self.counts.read()
 
 
-def stream_upsert_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_students(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each student's latest state, despite late, repeated and deleting records."""
-    return LatestStudents(spark).replay(extracts.changes(spark, data_dir))
+    return LatestStudents(spark, folder).replay(extracts.changes(spark, data_dir))
 
 
-def stream_students_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_students_per_path(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the count of complete students per career path live as they join, switch and leave."""
-    return StudentsPerPath(spark).replay(extracts.changes(spark, data_dir))
+    return StudentsPerPath(spark, folder).replay(extracts.changes(spark, data_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.runtime import is_local, new_folder
+from rollbook.runtime import SCRATCH_PARQUET_OPTIONS, is_local, new_folder
+from rollbook.sources import files
 from rollbook.sources.versioned import UpsertTable, VersionedTable
 from rollbook.students.schemas import CHANGES
 
@@ -21,6 +22,7 @@ from rollbook.students.schemas import CHANGES
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
 REPLAY_DELIVERIES = 3
+DELIVERED_MARKER = "_DELIVERED"
 
 # Used unless the session has chosen otherwise. The default store keeps all state on the heap.
 STATE_SETTINGS = {
@@ -78,17 +80,16 @@ class FeedJob(ABC):
         """Backfill from a stored feed, and return the result.
 
         The feed is delivered in equal spans of logged_at. The job stops after each of them and
-        resumes for the next, as it would on a schedule.
+        resumes for the next, as it would on a schedule. Replaying the same feed into the same
+        folder again delivers only what is still outstanding.
         """
-        logged = F.unix_micros("logged_at")
-        first, last = changes.agg(F.min(logged), F.max(logged)).first()
-        first, last = first or 0, last or 0
-        span = (last - first) // deliveries + 1
         inbox = f"{self.folder}/inbox"
-        for start in range(first, last + 1, span):
-            borders = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-            changes.where(F.col("logged_at").between(*borders)).write.mode("append").parquet(inbox)
-            self.catch_up(read_feed(self.spark, inbox))
+        for number, rows in enumerate(_cut_by_log_time(changes, deliveries)):
+            delivery = f"{inbox}/delivery-{number}"
+            if not files.exists(self.spark, f"{delivery}/{DELIVERED_MARKER}"):
+                rows.write.mode("overwrite").options(**SCRATCH_PARQUET_OPTIONS).parquet(delivery)
+                files.touch(self.spark, f"{delivery}/{DELIVERED_MARKER}")
+            self.catch_up(read_feed(self.spark, f"{inbox}/*"))
         return self.result()
 
     def table_path(self, name: str) -> str:
@@ -115,6 +116,15 @@ class FeedJob(ABC):
         return writer.foreachBatch(lambda batch, number: write(number, batch))
 
 
+def _cut_by_log_time(changes: DataFrame, parts: int) -> Iterator[DataFrame]:
+    logged = F.unix_micros("logged_at")
+    first, last = changes.agg(F.zeroifnull(F.min(logged)), F.zeroifnull(F.max(logged))).first()
+    span = (last - first) // parts + 1
+    for start in range(first, last + 1, span):
+        borders = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
+        yield changes.where(F.col("logged_at").between(*borders))
+
+
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Set what the session leaves unset, for as long as it takes a query to copy its settings."""

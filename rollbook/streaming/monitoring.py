@@ -131,18 +131,20 @@ class OrphanAlerts(LookupJob):
         return self.spark.read.parquet(self.table_path("alerts"))
 
 
-def stream_missing_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_missing_by_hour(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monitor the feed's missing values per hour of event time, however late a change arrives."""
-    return MissingByHour(spark).replay(extracts.changes(spark, data_dir))
+    return MissingByHour(spark, folder).replay(extracts.changes(spark, data_dir))
 
 
-def stream_daily_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the gate's student checks on the feed, and give a verdict on each day's arrivals."""
-    job = DailyGate(spark, extracts.current(spark, data_dir))
+    job = DailyGate(spark, extracts.current(spark, data_dir), folder)
     return job.replay(extracts.changes(spark, data_dir))
 
 
-def stream_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orphan_keys(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raise an alert for every arriving record whose job or career path is unknown."""
-    job = OrphanAlerts(spark, extracts.current(spark, data_dir))
+    job = OrphanAlerts(spark, extracts.current(spark, data_dir), folder)
     return job.replay(extracts.changes(spark, data_dir))

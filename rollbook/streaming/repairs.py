@@ -82,6 +82,8 @@ class QuarantineRepairs(FeedJob):
         )
 
 
-def stream_quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine_repairs(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """For each quarantined record on the feed, whether and how fast a complete one followed."""
-    return QuarantineRepairs(spark).replay(extracts.changes(spark, data_dir))
+    return QuarantineRepairs(spark, folder).replay(extracts.changes(spark, data_dir))

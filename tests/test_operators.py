@@ -223,7 +223,13 @@ def test_raking_equals_scaling_a_matrix(spark, max_cells_in_one_partition):
     )
 
 
-def test_minimal_keys_equal_trying_every_set(spark):
+@pytest.mark.parametrize("wrong_estimate", [None, 0, 1000])
+def test_minimal_keys_equal_trying_every_set(spark, monkeypatch, wrong_estimate):
+    if wrong_estimate is not None:
+        monkeypatch.setattr(
+            "rollbook.operators.candidate_keys._estimated_counts",
+            lambda rows, sets: dict.fromkeys(sets, wrong_estimate),
+        )
     draw = random.Random(5)
     sizes = {"a": 2, "b": 4, "c": 7, "d": 9, "e": 300, "f": 10**6}
     rows = {tuple(draw.randrange(size) or None for size in sizes.values()) for _ in range(60)}

@@ -14,7 +14,15 @@ from rollbook.streaming.repairs import QuarantineRepairs
 from rollbook.students import extracts
 from rollbook.students.schemas import CHANGES
 from tests.awkward_data import awkward_changes
-from tests.support import assert_rows, assert_same, change, run_sql, write_data_folder, write_table
+from tests.support import (
+    assert_rows,
+    assert_same,
+    change,
+    changes_frame,
+    run_sql,
+    write_data_folder,
+    write_table,
+)
 
 JOBS = {
     "stream_clean_students": CleanFeed,
@@ -62,6 +70,22 @@ def test_order_redeliveries_and_a_crash_change_nothing(spark, tmp_path, name):
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
 
 
+def test_a_stopped_replay_can_be_repeated(spark, tmp_path, monkeypatch):
+    feed = changes_frame(spark, [change(1, 0), change(1, 0), change(2, 50), change(3, 100)])
+    stopped = CleanFeed(spark, str(tmp_path))
+
+    def catch_up_and_die(changes):
+        CleanFeed.catch_up(stopped, changes)
+        raise ConnectionError
+
+    monkeypatch.setattr(stopped, "catch_up", catch_up_and_die)
+    with pytest.raises(ConnectionError):
+        stopped.replay(feed)
+    assert stopped.result().count() == 2
+    replayed = CleanFeed(spark, str(tmp_path)).replay(feed)
+    assert_rows(replayed.select("change_id"), [(1,), (1,), (2,), (3,)])
+
+
 def test_incomplete_records_reach_the_quarantine_unconverted(spark, tmp_path):
     job = CleanFeed(spark, str(tmp_path))
     incomplete = [change(2, 0, sex=None), change(3, 0, uuid=None)]
