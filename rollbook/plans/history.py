@@ -63,7 +63,7 @@ def enrolment_by_day(students: DataFrame, changes: DataFrame) -> DataFrame:
     """The students on each path at the end of every day that has changes.
 
     A student is not repeated for every day. Each stay on a path gives a +1 and a -1, and a running
-    sum of those gives the counts. Both windows hold at most one row per calendar day.
+    sum of those gives the counts. The windows and the list hold at most one entry per calendar day.
     """
     day = F.unix_date(utc_date("changed_at")).alias("day")
     initial = students.groupBy("uuid", F.lit(BEFORE_ANY_DAY).alias("day")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import labels_where
-from rollbook.operators.bags import bag_difference, count_copies, repeated_keys
+from rollbook.operators.bags import bag_difference, count_copies
 from rollbook.operators.groups import with_share
 from rollbook.operators.profiling import drift
 from rollbook.operators.skew import rows_with_keys
@@ -54,7 +54,8 @@ def change_log(prior: DataFrame, current: DataFrame) -> DataFrame:
         .withColumn("by_rows", _changed_columns(lambda name: f"NOT old.{name} <=> new.{name}"))
     )
 
-    repeated = repeated_keys(prior, "uuid").union(repeated_keys(current, "uuid")).distinct()
+    sizes = count_copies(rows.select("uuid", "is_current"))
+    repeated = sizes.where("copies > 1").select("uuid").distinct()
     repeats = cleaning.parse(rows_with_keys(rows, repeated))
     return (
         students.join(_changes_by_value_sets(repeats), "uuid", "left")

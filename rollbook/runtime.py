@@ -1,8 +1,9 @@
 """What jobs need from the session: durable scratch space, concurrency and small tables."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 from uuid import uuid4
@@ -67,6 +68,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows while it is processed, leaving no files behind.
+
+    Spark knows their true size. The lineage stays, so rows lost with an executor are recomputed.
+    Small partitions are not merged, so rebalance the rows before writing them as they are.
+    """
+    try:
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.runtime import materialize, side_by_side, union_all
+from rollbook.runtime import cached, side_by_side
 from rollbook.sources.versioned import UpsertTable, VersionedTable
 from rollbook.streaming.feed import FeedJob
 from rollbook.students import cleaning, extracts
@@ -71,20 +71,25 @@ class StudentsPerPath(FeedJob):
 
     def apply(self, number: int, places: DataFrame) -> None:
         """Both tables are read as they were before this batch, so a repeat gives the same."""
-        arrived = materialize(latest_changes(places))
+        with cached(latest_changes(places)) as arrived:
+            side_by_side(
+                self.spark,
+                lambda: self.counts.replace(number, self._counts_after(number, arrived)),
+                lambda: self.places.merge(number, arrived.hint("rebalance")),
+            )
+
+    def _counts_after(self, number: int, arrived: DataFrame) -> DataFrame:
         held = self.places.read(before=number, among=arrived.select("uuid"))
-        steps = [
-            self.counts.read(before=number),
-            held.where("counted").selectExpr(PATH, "-1 AS student_count"),
-            latest_changes(held.unionByName(arrived))
-            .where("counted")
-            .selectExpr(PATH, "1 AS student_count"),
-        ]
-        counts = union_all(steps).groupBy(PATH).agg(F.sum("student_count").alias("student_count"))
-        side_by_side(
-            self.spark,
-            lambda: self.counts.replace(number, counts.where("student_count > 0")),
-            lambda: self.places.merge(number, arrived),
+        moves = arrived.join(held.select("uuid", F.struct("*").alias("old")), "uuid", "left").where(
+            "old IS NULL OR (changed_at, change_id) > (old.changed_at, old.change_id)"
+        )
+        steps = moves.selectExpr(f"stack(2, {PATH}, int(counted), old.{PATH}, -int(old.counted))")
+        return (
+            self.counts.read(before=number)
+            .union(steps)
+            .groupBy(PATH)
+            .agg(F.sum("student_count").alias("student_count"))
+            .where("student_count > 0")
         )
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollbook.functions.calendar import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, utc_date
 from rollbook.operators.ordering import Nearest, Timeline
 from rollbook.operators.skew import hot_keys
-from rollbook.runtime import checkpoint, materialize, union_all
+from rollbook.runtime import cached, union_all
 from rollbook.sources.versioned import UpsertTable
 from rollbook.streaming.feed import FeedJob
 from rollbook.students import cleaning, extracts
@@ -38,24 +38,12 @@ class QuarantineRepairs(FeedJob):
         return {"outcomes": self.each_batch(events, "append", self.apply)}
 
     def apply(self, number: int, events: DataFrame) -> None:
-        arrived = materialize(events.distinct())
-        reopened = checkpoint(
-            union_all([self._stored_near(arrived, number), arrived])
-            .groupBy(EVENT)
-            .agg(F.max("repair").alias("stored_repair"), F.max("batch").alias("stored_in"))
-        )
-
-        timeline = Timeline("uuid", CHANGE_ORDER, hot_keys(reopened, "uuid"))
-        complete_change = F.when(F.col("complete"), F.struct(*CHANGE_ORDER))
-        scanned = timeline.scan(timeline.cut(reopened), next=Nearest(complete_change, ahead=True))
-        in_time = micros_between("changed_at", "next.changed_at") <= MICROS_PER_DAY
-
-        # The stored repair may lie on a day that wasn't reopened, so it stays unless beaten.
-        repair = F.least("stored_repair", F.when(~F.col("complete") & in_time, F.col("next")))
-        outcomes = scanned.withColumns({"repair": repair, "batch": F.lit(number).cast("bigint")})
-        self.outcomes.merge(
-            number, outcomes.where("stored_in IS NULL OR NOT repair <=> stored_repair")
-        )
+        with cached(events.distinct()) as arrived:
+            together = union_all([self._stored_near(arrived, number), arrived]).groupBy(EVENT)
+            stored = F.max("repair").alias("stored_repair"), F.max("batch").alias("stored_in")
+            with cached(together.agg(*stored)) as reopened:
+                batch = F.lit(number).cast("bigint")
+                self.outcomes.merge(number, _new_outcomes(reopened).withColumn("batch", batch))
 
     def _stored_near(self, arrived: DataFrame, number: int) -> DataFrame:
         """The stored changes of the same students within a day of the new ones.
@@ -82,6 +70,19 @@ class QuarantineRepairs(FeedJob):
         )
 
 
+def _new_outcomes(reopened: DataFrame) -> DataFrame:
+    """The changes that aren't stored yet or now have a sooner repair, each with its `repair`."""
+    timeline = Timeline("uuid", CHANGE_ORDER, hot_keys(reopened, "uuid"))
+    complete_change = F.when(F.col("complete"), F.struct(*CHANGE_ORDER))
+    scanned = timeline.scan(timeline.cut(reopened), next=Nearest(complete_change, ahead=True))
+    in_time = micros_between("changed_at", "next.changed_at") <= MICROS_PER_DAY
+
+    # The stored repair may lie on a day that wasn't reopened, so it stays unless beaten.
+    repair = F.least("stored_repair", F.when(~F.col("complete") & in_time, F.col("next")))
+    outcomes = scanned.withColumn("repair", repair)
+    return outcomes.where("stored_in IS NULL OR NOT repair <=> stored_repair")
+
+
 def stream_quarantine_repairs(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

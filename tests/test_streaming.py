@@ -52,7 +52,7 @@ def forget_last_commit(job):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_redeliveries_and_a_crash_change_nothing(spark, tmp_path, name):
+def test_order_redeliveries_and_a_crash_change_nothing(spark, like_a_cluster, tmp_path, name):
     feed = awkward_changes(random.Random(name), 300)
     folder = write_data_folder(tmp_path / "data", student_changes=feed)
 
