@@ -39,7 +39,7 @@ class QuarantineRepairs(FeedJob):
 
     def apply(self, number: int, events: DataFrame) -> None:
         with cached(events.distinct()) as arrived:
-            together = union_all([self._stored_near(arrived, number), arrived]).groupBy(EVENT)
+            together = union_all([arrived, self._stored_near(arrived, number)]).groupBy(EVENT)
             stored = F.max("repair").alias("stored_repair"), F.max("batch").alias("stored_in")
             with cached(together.agg(*stored)) as reopened:
                 batch = F.lit(number).cast("bigint")
