@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.de_bruijn import remove_repeated_words
 from rollbook.llm.jaccard import near_duplicate_components
+from rollbook.llm.mixing import interleave, tempered_quotas
+from rollbook.llm.neighbours import nearest_neighbours
+from rollbook.llm.packing import pack_documents
+from rollbook.llm.quality import MEASURES, apply_quality_rules
 from rollbook.llm.suffix_dedup import remove_repeated_bytes
+from rollbook.llm.token_counts import count_tokens
 from rollbook.sources.store import ParquetStore
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+SEPARATOR_ID = 1
+CONTEXT_TOKENS = 2048
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetStore(spark, data_dir).read("documents")
@@ -37,3 +47,40 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
     return near_duplicate_components(documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    docs = documents(spark, data_dir)
+    pieces = pack_documents(docs, PACKING_TOKENIZER, SEPARATOR_ID, CONTEXT_TOKENS)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether enough is left of it without its source's boilerplate."""
+    judged = apply_quality_rules(documents(spark, data_dir))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 nearest among all others."""
+    embeddings = ParquetStore(spark, data_dir).read("embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's slot in a mix that weights sources by the square roots of their sizes."""
+    docs = documents(spark, data_dir)
+    return interleave(docs, tempered_quotas(docs)).select(
+        "doc_id", "source", "weight", "block", "release", "deadline", "slot", "in_mix"
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds one context."""
+    return count_tokens(documents(spark, data_dir), COUNTING_TOKENIZER).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
