@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.quoting import identifier, literal
+from rollbook.operators.skew import rows_with_keys
 from rollbook.runtime import shuffle_width, union_all
 
 COPIES_PER_CHUNK = 10_000
@@ -34,19 +35,20 @@ def count_copies_in(bags: Mapping[str, DataFrame]) -> DataFrame:
 def repeat_rows(df: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its `copies` column says, without that column.
 
-    A large count is cut into chunks that are dealt out to different tasks before they expand.
+    A count of more than one chunk is dealt out to different tasks before it expands. Other rows
+    expand where they are.
     """
     count = identifier(copies)
     columns = [name for name in df.columns if name != copies]
-    return (
-        df.where(f"{count} > 0")
-        .withColumn("_first", F.expr(f"explode(sequence(1L, {count}, {chunk_size}L))"))
-        .repartition(shuffle_width(df.sparkSession), *columns, "_first")
-        .withColumn(
-            "_copy", F.expr(f"explode(sequence(_first, least(_first + {chunk_size - 1}, {count})))")
-        )
-        .select(columns)
+    chunks = (
+        df.where(f"{count} > {chunk_size}")
+        .withColumn("_done", F.expr(f"explode(sequence(0L, {count} - 1, {chunk_size}L))"))
+        .repartition(shuffle_width(df.sparkSession), *columns, "_done")
+        .withColumn(copies, F.expr(f"least({count} - _done, {chunk_size})"))
+        .drop("_done")
     )
+    small = df.where(f"{count} BETWEEN 1 AND {chunk_size}").unionByName(chunks)
+    return small.withColumn("_copy", F.expr(f"explode(sequence(1, {count}))")).select(columns)
 
 
 def bag_difference(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -91,6 +93,13 @@ def key_multiplicity(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def near_key_multiplicity(df: DataFrame, key: str) -> DataFrame:
+    """`key_multiplicity` for a key that is mostly unique. Only rows that share it are compared."""
+    shared = rows_with_keys(df, repeated_keys(df, key)).unionByName(df.where(F.isnull(key)))
+    single = count_copies(df.select(key).dropna(), "_rows").where("_rows = 1")
+    return key_multiplicity(shared, key).union(single.select(key, "_rows", "_rows"))
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """The non-null keys that more than one row holds. It reads and shuffles only the key."""
     return count_copies(df.select(key).dropna(), "_rows").where("_rows > 1").select(key)

@@ -7,13 +7,13 @@ hot decides only how the work is spread, never the result.
 """
 
 import math
-from collections.abc import Collection, Hashable, Mapping
+from collections.abc import Collection, Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sketches import frequent_values
-from rollbook.runtime import materialize, shuffle_width, side_by_side
+from rollbook.runtime import materialize, shuffle_width, side_by_side, union_all
 
 # Keys, each with the number of pieces that its rows are to be split into.
 Splits = Mapping[Hashable, int]
@@ -26,7 +26,6 @@ MIN_HOT_ROWS = 5000
 # Pieces are this much smaller than a partition, because hashing deals them out unevenly.
 PIECES_PER_PARTITION = 8
 
-MAX_CROWDED_KEYS = 1000
 PAIRS_PER_PIECE = 1_000_000
 
 SALT = "_salt"
@@ -44,13 +43,29 @@ def hot_keys(df: DataFrame, key: str) -> Splits:
     return {value: math.ceil(pieces * rows / total) for _, value, rows, total in hot}
 
 
-def crowded_keys(df: DataFrame, key: str, pairs_per_piece: int = PAIRS_PER_PIECE) -> Splits:
-    """The largest of the keys that give too many pairs for one task if `df` is joined to itself."""
-    width = shuffle_width(df.sparkSession)
-    sizes = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_rows"))
-    crowded = sizes.where(F.col("_rows") > math.isqrt(pairs_per_piece))
-    largest = crowded.orderBy(F.desc("_rows")).limit(MAX_CROWDED_KEYS).collect()
-    return {value: min(width, math.ceil(rows**2 / pairs_per_piece)) for value, rows in largest}
+def crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_piece: int
+) -> DataFrame:
+    """Every key whose join gives too many pairs for one task, as a table.
+
+    Its pairs are cut into a grid of `_left_pieces` by `_right_pieces` near-square pieces.
+    """
+    width = shuffle_width(left.sparkSession)
+    sides = union_all(
+        rows.select(*keys, F.lit(rows_are_left).alias("_is_left")).dropna()
+        for rows, rows_are_left in ((left, True), (right, False))
+    )
+    return (
+        sides.groupBy(*keys)
+        .agg(F.expr("double(count_if(_is_left)) AS _m"), F.expr("count_if(NOT _is_left) AS _n"))
+        .where(f"_m * _n > {pairs_per_piece}")
+        .withColumn(
+            "_all", F.expr(f"least(_m * _n / {pairs_per_piece}, {PIECES_PER_PARTITION * width})")
+        )
+        .withColumn("_left_pieces", F.expr(f"ceil(least(sqrt(_all * _m / _n), _all, {width}))"))
+        .withColumn("_right_pieces", F.expr(f"ceil(least(_all / _left_pieces, {width}))"))
+        .drop("_m", "_n", "_all")
+    )
 
 
 def is_among(key: str, values: Collection) -> Column:
@@ -89,18 +104,34 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_to_unique(rows.where(F.isnotnull(key)), stored, key, hot, "left_semi")
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, key: str, crowded: Splits) -> DataFrame:
-    """An inner join in which the pairs of each crowded key are produced by several tasks."""
-    if not crowded:
-        return left.join(right, key)
-    width = shuffle_width(left.sparkSession)
-    is_crowded = is_among(key, crowded)
-    salt = F.pmod(F.spark_partition_id(), _pieces(key, crowded))
-    dealt = left.where(is_crowded).repartition(width).withColumn(SALT, salt)
-    copied = _copied_to_salts(right.where(is_crowded), key, crowded)
-    # An explicit width stops adaptive execution from merging these small inputs into one task.
-    pairs = dealt.repartition(width, key, SALT).join(copied, [key, SALT]).drop(SALT)
-    return left.where(~is_crowded).join(right.where(~is_crowded), key).unionByName(pairs)
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which the pairs of each crowded key are produced by several tasks.
+
+    Both sides are read more than once, so pass stored rows.
+    """
+    keys = list(keys)
+    crowded = crowded_keys(left, right, keys, PAIRS_PER_PIECE)
+    if crowded.isEmpty():
+        return left.join(right, keys)
+    crowded, width = materialize(crowded), shuffle_width(left.sparkSession)
+    row, column = "_left_piece", "_right_piece"
+    piece = [*keys, row, column]
+
+    def in_pieces(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Dealt out along the rows' own side of the grid, and copied along the other."""
+        return (
+            rows.join(crowded, keys)
+            .repartition(width)
+            .withColumn(own, F.pmod(F.spark_partition_id(), f"{own}s"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .drop(f"{own}s", f"{other}s")
+            # An explicit width stops adaptive execution from merging these small inputs.
+            .repartition(width, *piece)
+        )
+
+    pairs = in_pieces(left, row, column).join(in_pieces(right, column, row), piece)
+    plain = left.join(crowded, keys, "left_anti").join(right.join(crowded, keys, "left_anti"), keys)
+    return plain.unionByName(pairs.drop(row, column))
 
 
 def _pieces(key: str, splits: Splits) -> Column:

@@ -5,22 +5,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.bags import count_copies
-from rollbook.operators.skew import crowded_keys, join_many_to_many
-from rollbook.runtime import checkpoint, new_folder
+from rollbook.operators.skew import join_many_to_many
+from rollbook.runtime import materialize, new_folder
 from rollbook.sources.csv_files import parse_lines, restore_files
 from rollbook.sources.store import ParquetStore, Store, scratch_store
 from rollbook.students import cleaning, extracts
 from rollbook.students.extracts import CURRENT_LOAD_TIME
 from rollbook.students.publishing import stamp
-from rollbook.students.schemas import ADDRESS_PARTS, QUARANTINE, RAW_STUDENTS
+from rollbook.students.schemas import ADDRESS_PARTS, QUARANTINE, RAW_STUDENTS, STUDENT_COLUMNS
 
 
-def clean_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_students(
+    spark: SparkSession,
+    data_dir: str,
+    target: Store | None = None,
+    loaded_at: datetime = CURRENT_LOAD_TIME,
+) -> DataFrame:
     """The complete students of the current extract, unpacked and typed.
 
-    The other output of the same split is what `quarantine_students` stores.
+    The second output, the incomplete students, replaces the quarantine of a given target.
     """
-    return cleaning.split(cleaning.parse(extracts.current(spark, data_dir).students())).clean
+    parsed = cleaning.parse(extracts.current(spark, data_dir).students())
+    if target is None:
+        return cleaning.complete_rows(parsed)
+    clean, incomplete = cleaning.split(materialize(parsed.select(*STUDENT_COLUMNS, "complete")))
+    target.overwrite(QUARANTINE, stamp(incomplete, loaded_at))
+    return clean
 
 
 def quarantine_students(
@@ -61,7 +71,7 @@ def join_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = extracts.current(spark, data_dir).students()
     people = raw.select("uuid", "name", "dob", "sex")
     contacts = cleaning.parse(raw).select("uuid", "email_address", *ADDRESS_PARTS)
-    return join_many_to_many(people, contacts, "uuid", crowded_keys(raw, "uuid"))
+    return join_many_to_many(people, contacts, ["uuid"])
 
 
 def ingest_lines(lines: DataFrame, target: Store) -> DataFrame:
@@ -70,7 +80,7 @@ def ingest_lines(lines: DataFrame, target: Store) -> DataFrame:
     `enrolments` has the nine raw columns, so it can be loaded like any other student table. The
     result has every line with its file name, and either its fields or its `bad_line`.
     """
-    records = checkpoint(parse_lines(lines, RAW_STUDENTS))
+    records = materialize(parse_lines(lines, RAW_STUDENTS))
     sound, malformed = records.where("bad_line IS NULL"), records.where("bad_line IS NOT NULL")
     target.overwrite_all(
         {

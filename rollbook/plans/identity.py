@@ -10,7 +10,7 @@ from rollbook.functions.text import fold_or_null
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import join_null_safe, with_group_totals
 from rollbook.operators.similarity import edit_distance_join
-from rollbook.operators.skew import hot_keys, join_to_unique
+from rollbook.operators.skew import hot_keys, join_many_to_many, join_to_unique
 from rollbook.runtime import checkpoint, materialize
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
@@ -113,11 +113,10 @@ def name_matches(legacy: DataFrame, current: DataFrame) -> DataFrame:
     with_old = join_null_safe(
         old.toDF("legacy_uuid", "dob", "left_text"), names, ["dob", "left_text"]
     )
-    return (
-        with_old.join(new.toDF("uuid", "dob", "right_text"), ["dob", "right_text"])
-        .groupBy("legacy_uuid", "uuid")
-        .agg(F.min("distance").alias("distance"))
+    pairs = join_many_to_many(
+        materialize(with_old), new.toDF("uuid", "dob", "right_text"), ["dob", "right_text"]
     )
+    return pairs.groupBy("legacy_uuid", "uuid").agg(F.min("distance").alias("distance"))
 
 
 def legacy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:

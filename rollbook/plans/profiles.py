@@ -80,14 +80,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per key in each source table, telling plain copies from rows that disagree."""
     extract = extracts.current(spark, data_dir)
-    keyed = {
-        "raw_students": (extract.students(), "uuid"),
-        "raw_courses": (extract.courses(), "career_path_id"),
-        "raw_jobs": (extract.jobs(), "job_id"),
+    students, courses, jobs = extract.tables()
+    counts = {
+        "raw_students": bags.near_key_multiplicity(students, "uuid"),
+        "raw_courses": bags.key_multiplicity(courses, "career_path_id"),
+        "raw_jobs": bags.key_multiplicity(jobs, "job_id"),
     }
     return union_all(
-        bags.key_multiplicity(table, key).select(F.lit(name).alias("table_name"), "*")
-        for name, (table, key) in keyed.items()
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in counts.items()
     )
 
 

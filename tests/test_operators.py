@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook.operators import blocking, skew
 from rollbook.operators.bags import bag_difference, repeat_rows
 from rollbook.operators.candidate_keys import minimal_keys
 from rollbook.operators.components import connected_components
@@ -21,8 +22,9 @@ from rollbook.operators.quantiles import values_at_ranks
 from rollbook.operators.raking import rake
 from rollbook.operators.similarity import edit_distance_join
 from rollbook.operators.skew import crowded_keys, hot_keys, join_many_to_many, join_to_unique
+from rollbook.plans import identity
 from rollbook.runtime import small_frame
-from tests.support import assert_rows, assert_same, plan_of
+from tests.support import assert_rows, assert_same, plan_of, student, students_frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -39,9 +41,17 @@ def largest_partition_share(df):
     return max(sizes.values()) / sizes.total()
 
 
+@pytest.fixture
+def few_pairs_crowd(monkeypatch, configure):
+    """Small joins count as crowded, while adaptive execution is free to merge their partitions."""
+    monkeypatch.setattr(skew, "PAIRS_PER_PIECE", 8)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", True)
+
+
 def test_hot_and_crowded_keys_are_found(spark, skewed):
     assert hot_keys(skewed, "key") == {7: 22}
-    assert crowded_keys(skewed, "key", pairs_per_piece=400_000) == {7: 3}
+    assert_rows(crowded_keys(skewed, skewed, ["key"], pairs_per_piece=400_000), [(7, 2, 2)])
+    assert_rows(crowded_keys(skewed.where("id = 0"), skewed, ["key"], 400), [(7, 1, 3)])
     assert hot_keys(skewed.where("id < 0"), "key") == {}
 
 
@@ -58,15 +68,43 @@ def test_a_small_hot_key_among_keys_of_64_bits(spark):
     assert_rows(join_to_unique(rows, rows, "key", {7: 4}), [(7,), (2**32 + 7,)])
 
 
-def test_the_pairs_of_a_crowded_key_come_from_many_tasks(skewed, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", True)
+def test_the_pairs_of_a_crowded_key_come_from_many_tasks(skewed, few_pairs_crowd):
     left = skewed.where("id < 450").selectExpr("key", "1 AS copy").coalesce(1)
     right = skewed.where("id < 450")
-    joined = join_many_to_many(left, right, "key", {7: 8})
+    joined = join_many_to_many(left, right, ["key"])
     assert_same(joined, left.join(right, "key"))
     assert largest_partition_share(joined) < 0.3
 
 
+def test_every_one_of_many_crowded_keys_is_spread(spark, few_pairs_crowd):
+    rows = spark.range(1100 * 16, numPartitions=1).selectExpr("id % 1100 AS key", "id")
+    joined = join_many_to_many(rows, rows.withColumnRenamed("id", "other"), ["key"])
+    by_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    found = by_key.agg(F.count_distinct("task") > 1, F.count("*"))
+    assert_rows(found, [(key, True, 256) for key in range(1100)])
+
+
+@pytest.mark.parametrize(
+    ("module", "names"),
+    [(identity, ["Test User"] * 60), (blocking, [a + b for a in "abcdefghij" for b in "klmnop"])],
+    ids=["one placeholder identity", "names too short to divide"],
+)
+def test_the_matches_of_a_hot_date_come_from_many_tasks(
+    spark, few_pairs_crowd, monkeypatch, module, names
+):
+    shares = []
+
+    def watched_join(*arguments):
+        pairs = join_many_to_many(*arguments)
+        shares.append(largest_partition_share(pairs))
+        return pairs
+
+    monkeypatch.setattr(module, "join_many_to_many", watched_join)
+    people = students_frame(spark, [student(uuid, name=name) for uuid, name in enumerate(names)])
+    assert identity.name_matches(people, people).count() == 60 * 60
+    assert len(shares) == 1 and shares[0] < 0.3
+
+
 def test_a_hot_id_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
@@ -93,6 +131,11 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     assert largest_partition_share(repeated) < 0.3
 
 
+def test_rows_with_few_copies_stay_in_their_partition(spark):
+    counts = spark.range(40, numPartitions=4).selectExpr("id DIV 10 AS origin", "id % 3 AS n")
+    assert repeat_rows(counts, "n").where(F.spark_partition_id() != F.col("origin")).count() == 0
+
+
 def test_positions_have_no_gaps_and_equal_rows_span_tasks(skewed):
     keys = skewed.select("key")
     numbered = with_position(keys, [F.desc("key")])
