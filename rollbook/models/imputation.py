@@ -11,6 +11,7 @@ from rollbook.models.evaluation import Learned, is_held_out
 from rollbook.operators.classifiers import with_likeliest_label
 from rollbook.operators.groups import join_null_safe
 from rollbook.operators.lookups import attach, flag_known
+from rollbook.operators.quantiles import medians
 from rollbook.runtime import checkpoint, materialize
 from rollbook.sources.store import Store
 from rollbook.students import cleaning, extracts
@@ -21,7 +22,6 @@ from rollbook.students.schemas import COURSE_COUNT, HOURS, PATH
 AGE_BAND = "CASE WHEN birth_year BETWEEN 1920 AND 2030 THEN (birth_year - 1980) DIV 5 END"
 
 HOURS_INPUTS = ("courses", "path_length", "age_band")
-MEDIAN_HOURS = "percentile(hours, 0.5, copies)"
 
 # What ln(1 + hours) is regressed on. A term of an unknown input is 0, and a flag stands in.
 HOURS_TERMS = (
@@ -59,7 +59,7 @@ def learn_study_hours(raw: DataFrame, courses: DataFrame) -> Learned:
     )
     training = checkpoint(
         rows.where("NOT held_out AND observed_hours IS NOT NULL")
-        .groupBy(COURSE_COUNT, *HOURS_INPUTS, _coarse("observed_hours").alias("hours"))
+        .groupBy(COURSE_COUNT, *HOURS_INPUTS, F.col("observed_hours").alias("hours"))
         .agg(F.count("*").alias("copies"))
     )
     scored = rows.withColumn("predicted_hours", _fit_hours(training))
@@ -70,10 +70,11 @@ def learn_study_hours(raw: DataFrame, courses: DataFrame) -> Learned:
     )
 
 
-def _coarse(name: str) -> Column:
-    """A number cut to seven significant bits. So few are left that exact medians are cheap."""
-    step = f"pow(2, floor(log2({name})) - 6)"
-    return F.expr(f"coalesce(rint({name} / {step}) * {step}, 0)")
+def _median_hours(training: DataFrame, *groups: Column) -> DataFrame:
+    """(group, median, size), exactly. Each row counts in all of the given groups."""
+    grouped = training.withColumn("group", F.explode(F.array(*groups)))
+    counts = grouped.groupBy("group", "hours").agg(F.sum("copies").alias("copies"))
+    return medians(checkpoint(counts), "group", "hours", "copies")
 
 
 def _fit_hours(training: DataFrame) -> Column:
@@ -83,10 +84,14 @@ def _fit_hours(training: DataFrame) -> Column:
     that train, so every row also trains with its path hidden, its courses hidden, and both.
     """
     views = [("courses", "path_length"), ("courses", "age_band"), ("path_length",), ("age_band",)]
+    groups = (
+        F.struct(*(F.when(F.lit(name in view), F.col(name)).alias(name) for name in HOURS_INPUTS))
+        for view in views
+    )
     terms = [f"coalesce(double({term}), 0)" for term in HOURS_TERMS]
     cells = checkpoint(
-        training.groupingSets(views, *HOURS_INPUTS)
-        .agg(F.sum("copies").alias("weight"), F.expr(f"log1p({MEDIAN_HOURS}) AS label"))
+        _median_hours(training, *groups)
+        .selectExpr("group.*", "size AS weight", "log1p(median) AS label")
         .withColumn("features", array_to_vector(F.array(*map(F.expr, terms))))
     )
     least, greatest = cells.agg(F.min("label"), F.max("label")).first()
@@ -100,12 +105,16 @@ def _fit_hours(training: DataFrame) -> Column:
 
 def _hours_errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     """The held-out mean absolute error of the model, and of the median per course count."""
-    median = F.expr(MEDIAN_HOURS).alias("median")
-    per_count = materialize(training.groupBy(COURSE_COUNT).agg(median))
+    groups = (
+        F.expr(f"struct(false AS is_overall, {COURSE_COUNT})"),
+        F.expr(f"struct(true AS is_overall, int(NULL) AS {COURSE_COUNT})"),
+    )
+    found = materialize(_median_hours(training, *groups).select("group.*", "median"))
+    overall = found.where("is_overall").agg(F.min("median")).scalar()
     held_out = scored.where("held_out AND observed_hours IS NOT NULL")
     return (
-        join_null_safe(held_out, per_count, [COURSE_COUNT], "left")
-        .withColumn("baseline", F.coalesce("median", training.agg(median).scalar()))
+        join_null_safe(held_out, found.where("NOT is_overall"), [COURSE_COUNT], "left")
+        .withColumn("baseline", F.coalesce("median", overall))
         .selectExpr(
             "count(*) AS held_out_rows",
             "avg(abs(observed_hours - predicted_hours)) AS model_error",

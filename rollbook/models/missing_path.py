@@ -1,16 +1,13 @@
 """Explaining the largest cause of quarantine: whose career path tends to be missing."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.calendar import decade
 from rollbook.functions.text import fold
 from rollbook.models.evaluation import Learned, is_held_out
-from rollbook.operators.classifiers import Logit, fit_logit
+from rollbook.operators.classifiers import fit_logit
 from rollbook.operators.lookups import attach
-from rollbook.runtime import small_frame
 from rollbook.sources.store import Store
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import with_uuid
@@ -29,13 +26,11 @@ def learn_missing_path(raw: DataFrame, jobs: DataFrame) -> Learned:
     rows = attach(students, "job_id", jobs, "job_id").withColumns(inputs)
 
     model = fit_logit(rows.where("NOT held_out"), list(inputs), "path_missing", penalty=4.0)
-    scored = rows.withColumn("probability", model.probability())
+    scored = model.scored(rows, "probability")
+    odds_ratios = model.effects.selectExpr("input", "value", "exp(effect) AS odds_ratio")
     return Learned(
         scored.select("uuid", "held_out", "path_missing", "probability"),
-        {
-            "missing_path_log_loss": _log_losses(scored),
-            "missing_path_effects": _effects(raw.sparkSession, model),
-        },
+        {"missing_path_log_loss": _log_losses(scored), "missing_path_effects": odds_ratios},
     )
 
 
@@ -58,15 +53,6 @@ def _log_losses(scored: DataFrame) -> DataFrame:
     return decades.agg(F.sum("rows").alias("held_out_rows"), loss("model"), loss("baseline"))
 
 
-def _effects(spark: SparkSession, model: Logit) -> DataFrame:
-    """By what factor each value of each input changes the odds of a missing path."""
-    rows = []
-    for term, effect in sorted(model.effects.items()):
-        name, has_value, value = term.partition("=")
-        rows.append((name, value if has_value else None, math.exp(effect)))
-    return small_frame(spark, rows, "input string, value string, odds_ratio double")
-
-
 def missingness_model(
     spark: SparkSession, data_dir: str, reports: Store | None = None
 ) -> DataFrame:

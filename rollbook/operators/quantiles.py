@@ -50,3 +50,16 @@ def values_at_ranks(
     return candidates.groupBy(group).agg(
         *(value_at(F.col("_places")[index]).alias(name) for index, name in enumerate(ranks))
     )
+
+
+def medians(counts: DataFrame, group: str, value: str, copies: str) -> DataFrame:
+    """Each group's exact `median` and its `size`, from counts as for `values_at_ranks`."""
+    middles = values_at_ranks(
+        counts,
+        group,
+        value,
+        copies,
+        _lower=lambda size: F.shiftright(size + 1, 1),
+        _upper=lambda size: F.shiftright(size, 1) + 1,
+    ).select(group, F.expr("(double(_lower) + double(_upper)) / 2 AS median"))
+    return join_null_safe(middles, counts.groupBy(group).agg(F.sum(copies).alias("size")), [group])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.models.imputation import learn_career_path, learn_study_hours
-from rollbook.models.linkage import learn_links
+from rollbook.models.linkage import candidate_links, learn_links, profiles_of
 from rollbook.models.missing_path import learn_missing_path
 from rollbook.models.segments import learn_segments
 from rollbook.models.suspects import score_suspect_records
@@ -83,7 +83,7 @@ def test_hours_are_estimated_better_than_by_course_count(extract):
     assert np.isfinite(rows.predicted_hours).all() and (rows.predicted_hours >= 0).all()
     assert rows.filled_hours.equals(rows.observed_hours.astype(float).fillna(rows.predicted_hours))
     report = learned.reports["study_hours_error"].first()
-    assert tuple(report) == pytest.approx((len(held), error, baseline), rel=0.005)
+    assert tuple(report) == pytest.approx((len(held), error, baseline), rel=1e-9)
 
     blind = learn_study_hours(with_held_out(extract.students(), HOURS, "9999"), extract.courses())
     assert_same_predictions(learned, blind, "predicted_hours")
@@ -114,6 +114,19 @@ def test_paths_are_chosen_better_than_by_job(extract):
     assert_same_predictions(learned, blind, "predicted_path_id")
 
 
+def test_no_category_is_too_rare_to_learn_from(spark):
+    jobs = spark.range(2001).selectExpr("id AS job_id", "string(id) AS job_category", "1L AS pay")
+    courses = spark.range(7).selectExpr("id AS career_path_id")
+    rows = [student(n, job_id=str(n // 5), **{PATH: str(n // 5 % 7)}) for n in range(5 * 2001)]
+    raw = students_frame(spark, rows)
+    accuracy = learn_career_path(raw, courses, jobs).reports["career_path_accuracy"]
+    assert_rows(accuracy, [(2001, 1.0, 1.0)])
+
+    by_job = raw.withColumn(PATH, F.expr(f"if(int(job_id) % 2 = 0, NULL, {PATH})"))
+    risks = learn_missing_path(by_job, jobs).rows
+    assert risks.where("(probability > 0.5) != path_missing").isEmpty()
+
+
 def test_without_training_rows_nothing_is_imputed(spark, extract):
     raw = students_frame(spark, [student(5), student(1, time_spent_hrs="-1", **{PATH: "999"})])
     hours = learn_study_hours(raw, extract.courses()).reported()
@@ -211,6 +224,21 @@ def test_people_are_linked_even_if_all_share_a_birth_date_and_an_address(spark):
     assert_rows(links.rows.select("legacy_uuid", "uuid"), [(1000 + n, n) for n in range(120)])
 
 
+def test_a_mistyped_name_is_compared_however_many_share_its_given_name_and_date(spark):
+    others = [f"Ann {name.split()[1]}" for _, name, _ in made_up_people(10_000)]
+
+    def profiles(names, address):
+        info = contact(address)
+        rows = [student(n, name=name, contact_info=info) for n, name in enumerate(names)]
+        return profiles_of(students_frame(spark, rows))
+
+    old = profiles(["Ann Whitfeld", *others[::2]], "1 Elm St, Avon, Ohio, 01234")
+    new = profiles(["Ann Whitfield", *others[1::2]], "9 Oak Rd, Eby, Iowa, 54321")
+    pair = tuple(side.where("uuid = 0").first().id for side in (old, new))
+    candidates = candidate_links(old, new).collect()
+    assert pair in candidates and len(candidates) < 20_000
+
+
 def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
     planted = {
         1: ({"time_spent_hrs": "99999"}, "hours_unlike_courses"),
