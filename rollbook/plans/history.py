@@ -1,12 +1,14 @@
 """The past that overwriting discards, rebuilt from the change feed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.calendar import utc_date
 from rollbook.operators.ordering import Nearest, Timeline, Total
 from rollbook.operators.sketches import approx_distinct_over_time
-from rollbook.operators.skew import hot_keys
+from rollbook.operators.skew import hot_keys, join_to_unique
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import CHANGE_ORDER, IS_DELETE, with_status, with_uuid
@@ -16,32 +18,31 @@ from rollbook.students.schemas import PATH
 BEFORE_ANY_DAY = -(2**31)
 
 
-def versions(changes: DataFrame) -> DataFrame:
-    """One row per student and period with the same job and career path, in which they existed."""
+def states(changes: DataFrame) -> DataFrame:
+    """Each change as its uuid, its place in time and the `state` that it leaves its student in."""
     state = F.expr(
         f"""named_struct(
             'deleted', {IS_DELETE},
             'job_id', if({IS_DELETE}, NULL, job_id),
             '{PATH}', if({IS_DELETE}, NULL, {PATH}))"""
     )
-    events = (
-        cleaning.convert(with_uuid(changes))
-        .select("uuid", *CHANGE_ORDER, state.alias("state"))
-        .distinct()
-    )
+    return cleaning.convert(with_uuid(changes)).select("uuid", *CHANGE_ORDER, state.alias("state"))
 
-    timeline = Timeline("uuid", CHANGE_ORDER, hot_keys(changes, "uuid"))
+
+def periods(events: DataFrame, hot_uuids: Collection[int]) -> DataFrame:
+    """One row per student and period with the same job and career path, from distinct `states`."""
+    timeline = Timeline("uuid", CHANGE_ORDER, hot_uuids)
     starts = timeline.scan(
         timeline.cut(events),
         previous_state=Nearest(F.col("state")),
         later_changes=Total(F.lit(1), ahead=True),
     ).where("NOT state <=> previous_state")
-    periods = timeline.scan(
+    runs = timeline.scan(
         starts,
         earlier_versions=Total(F.expr("int(NOT state.deleted)")),
         next_start=Nearest(F.struct("changed_at", "later_changes"), ahead=True),
     )
-    return periods.where("NOT state.deleted").selectExpr(
+    return runs.where("NOT state.deleted").selectExpr(
         "uuid",
         "earlier_versions + 1 AS version",
         "state.job_id",
@@ -55,10 +56,47 @@ def versions(changes: DataFrame) -> DataFrame:
 
 def student_history(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store each student's history: one version per period with the same job and career path."""
-    history = versions(extracts.changes(spark, data_dir))
+    changes = extracts.changes(spark, data_dir)
+    history = periods(states(changes).distinct(), hot_keys(changes, "uuid"))
     return (target or scratch_store(spark)).save("student_history", history)
 
 
+def faulty_changes(students: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that can't follow the extract and the changes before them, with their `fault`.
+
+    That is a change without a uuid, an insert of a student who exists, or an update or delete of
+    one who doesn't. Only a student's first change is joined to the extract.
+    """
+    events = changes.select("uuid", *CHANGE_ORDER, "change_type").distinct()
+    timeline = Timeline("uuid", CHANGE_ORDER, hot_keys(changes, "uuid"))
+    left_behind = F.expr(f"struct(change_id, NOT {IS_DELETE} AS student_exists)")
+    ordered = timeline.scan(timeline.cut(with_uuid(events)), previous=Nearest(left_behind))
+    newcomers = ordered.withColumn("newcomer", F.expr("if(previous IS NULL, uuid, NULL)"))
+    extracted = students.selectExpr("uuid AS newcomer", "true AS in_extract").distinct()
+    return (
+        join_to_unique(newcomers, extracted, "newcomer", {}, "left")
+        .unionByName(events.where("uuid IS NULL"), allowMissingColumns=True)
+        .withColumn("existed", F.expr("coalesce(previous.student_exists, in_extract, false)"))
+        .selectExpr(
+            "change_id",
+            "uuid",
+            "changed_at",
+            """CASE WHEN uuid IS NULL THEN 'no_uuid'
+                    WHEN existed AND change_type = 'insert' THEN 'insert_of_existing'
+                    WHEN NOT existed AND change_type IN ('update', 'delete')
+                        THEN change_type || '_of_absent' END AS fault""",
+            "previous.change_id AS previous_change_id",
+        )
+        .where("fault IS NOT NULL")
+    )
+
+
+def audit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the changes that betray lost or misordered records, which a merge would just accept."""
+    students = extracts.current(spark, data_dir).students()
+    return faulty_changes(students, extracts.changes(spark, data_dir))
+
+
 def enrolment_by_day(students: DataFrame, changes: DataFrame) -> DataFrame:
     """The students on each path at the end of every day that has changes.
 

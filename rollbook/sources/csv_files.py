@@ -11,8 +11,8 @@ from rollbook.functions.convert import to_type
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
-# A longer file is restored as consecutive parts, so that no single task has to write all of it.
-LINES_PER_PART = 1_000_000
+# A file's lines are put in order in parts of this many, side by side.
+LINES_PER_PART = 2000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,24 +27,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """Write archived (file_name, line_no, line_text) rows out as files, and read them again.
 
-    Each file gets a folder of its own, with its lines in order. The result is as `read_lines`.
+    Each name gives one file, in a folder of its own, with its lines in order. Many tasks sort and
+    join a file's parts, so its one writer only copies finished text. The result is as `read_lines`.
     """
     if lines.isEmpty():
         return lines.selectExpr("file_name", "line_text AS line")
+    part = F.expr(f"line_no DIV {lines_per_part}").alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     (
-        lines.select(
-            F.url_encode("file_name").alias("file"),
-            F.expr(f"(line_no - 1) DIV {lines_per_part}").alias("part"),
-            "line_no",
-            "line_text",
-        )
-        .repartition("file", "part")
-        .sortWithinPartitions("file", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file", "part")
+        lines.groupBy(F.url_encode("file_name").alias("file"), part)
+        .agg(F.array_join(in_order["line_text"], "\n").alias("text"))
+        .repartition("file")
+        .sortWithinPartitions("file", "part")
+        .drop("part")
+        .write.partitionBy("file")
+        .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    restored = lines.sparkSession.read.schema("value string, file string, part string").text(folder)
+    restored = lines.sparkSession.read.schema("value string, file string").text(folder)
     return restored.select(F.url_decode("file").alias("file_name"), F.col("value").alias("line"))
 
 

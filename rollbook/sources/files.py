@@ -3,6 +3,8 @@
 They go through Hadoop, so they work on every file system that the session can read.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +36,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     system, location = locate(spark, path)
     system.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

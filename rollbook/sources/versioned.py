@@ -2,91 +2,98 @@
 
 Plain Parquet can't be updated in place. Here every step writes a new numbered folder and then a
 marker in it, and readers ignore folders without one. Nothing is ever removed, so readers are never
-disturbed; `superseded` tells a retention job what may go.
+disturbed; `superseded` tells a retention job what may go. A step may be repeated under its number,
+provided that it gives the same rows again.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.groups import latest_per_key
-from rollbook.runtime import small_frame
+from rollbook.runtime import shuffle_width, small_frame
 from rollbook.sources import files
 
 COMMIT_MARKER = "_COMMITTED"
+MANIFEST = "_MANIFEST.json"
+PART = "_part"
 
-# Pending changes are folded into a full version once there are this many folders of them.
+# A part's pending changes are folded into it once there are this many folders of them.
 MAX_PENDING_VERSIONS = 64
 
 
-class Version(NamedTuple):
-    number: int
-    is_full: bool
-    path: str
-
-
-class VersionedTable:
-    """A table that is replaced as a whole, atomically, and may be computed from itself.
-
-    A step may be repeated under its number, provided that it gives the same rows again.
-    """
-
+class _Steps:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def next_version(self) -> int:
+        newest = self._newest()
+        return 0 if newest is None else _number(newest) + 1
+
+    def _newest(self, before: int | None = None) -> str | None:
+        """The folder name of the last committed step, or of the last before a version."""
+        committed = (
+            name
+            for name in reversed(files.list_names(self.spark, self.folder))
+            if before is None or _number(name) < before
+            if files.exists(self.spark, f"{self.folder}/{name}/{COMMIT_MARKER}")
+        )
+        return next(committed, None)
+
+    def _previous_and_older(self) -> tuple[str | None, list[str]]:
+        """The step that a repeat of the newest would start from, and the folders before that."""
+        previous = self._newest(before=self.next_version() - 1)
+        names = files.list_names(self.spark, self.folder) if previous else []
+        return previous, [name for name in names if _number(name) < _number(previous)]
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+
+
+class VersionedTable(_Steps):
+    """A table that is replaced as a whole, atomically, and may be computed from itself."""
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given version. It starts out empty."""
-        return self._scan(self._live_versions(before))
-
-    def next_version(self) -> int:
-        live = self._live_versions()
-        return live[-1].number + 1 if live else 0
+        newest = self._newest(before)
+        return self._scan([newest] if newest else [])
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        self._commit(version, "full", rows)
+        path = f"{self.folder}/{_new_name(version)}"
+        rows.select(self.schema.names).write.parquet(path)
+        files.touch(self.spark, f"{path}/{COMMIT_MARKER}")
 
     def superseded(self) -> list[str]:
         """The folders that neither the newest version nor a repeat of it needs."""
-        needed = self._live_versions(before=self.next_version() - 1)
-        names = files.list_names(self.spark, self.folder)
-        return [f"{self.folder}/{n}" for n in names if needed and _number(n) < needed[0].number]
+        return [f"{self.folder}/{name}" for name in self._previous_and_older()[1]]
 
-    def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
-        path = f"{self.folder}/{version:012d}-{kind}-{uuid4().hex}"
-        rows.select(self.schema.names).write.parquet(path)
-        files.touch(self.spark, f"{path}/{COMMIT_MARKER}")
 
-    def _live_versions(self, before: int | None = None) -> list[Version]:
-        """The newest full version and those after it, oldest first, one folder per number."""
-        live: list[Version] = []
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            version = Version(_number(name), "-full-" in name, f"{self.folder}/{name}")
-            limit = live[-1].number if live else before
-            if limit is not None and version.number >= limit:
-                continue
-            if files.exists(self.spark, f"{version.path}/{COMMIT_MARKER}"):
-                live.append(version)
-                if version.is_full:
-                    break
-        return live[::-1]
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
+class Layer(NamedTuple):
+    """The rows that one step wrote for one part: their folder within the table, and its bytes."""
+
+    name: str
+    size: int
 
 
-class UpsertTable(VersionedTable):
+class UpsertTable(_Steps):
     """One row per key: of all rows ever merged for it, the one that is greatest by `order`.
 
-    A merge usually writes only its own rows, and readers pick each key's winner. Once the pending
-    rows outweigh the last full version, a merge folds them into a new one. So the cost of a merge
-    follows the size of its batch, on average, and not the size of the table.
+    The table is divided into parts by a hash of the key columns `divided_by`. A part is a stack of
+    layers, which each step lists in its manifest, and readers pick each key's winner among them. A
+    merge adds a layer to the parts that it touches. Once a part's later layers outweigh its first,
+    the next merge that touches it folds them into one. Other parts are neither read nor written.
+
+    The number of parts is the session's shuffle width at the first merge.
     """
 
     def __init__(
@@ -96,36 +103,87 @@ class UpsertTable(VersionedTable):
         schema: StructType | str,
         key: Sequence[str],
         order: Sequence[str],
+        divided_by: Sequence[str] | None = None,
     ):
         super().__init__(spark, folder, schema)
         self.key = list(key)
         self.order = list(order)
+        self.divided_by = list(divided_by or key)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, or only the rows that match `among` in its columns, which are key columns.
+        """The table, or only the rows that match `among` in its columns.
 
-        Matching comes before the winners are picked, so other keys aren't aggregated.
+        These are key columns, and include `divided_by`. Only the parts that they name are read.
         """
-        live = self._live_versions(before)
-        rows = self._scan(live)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(self.schema.names)
-        return latest_per_key(rows, self.key, self.order) if len(live) > 1 else rows
+        parts = self._parts(self._newest(before))
+        if among is not None and any(parts):
+            parts = [parts[number] for number in self._touched(among, len(parts))]
+
+        def scan(layered: bool) -> DataFrame:
+            chosen = (layers for layers in parts if (len(layers) > 1) == layered)
+            rows = self._scan([layer.name for layers in chosen for layer in layers])
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
+        winners = latest_per_key(scan(layered=True), self.key, self.order)
+        return scan(layered=False).unionByName(winners).select(self.schema.names)
 
     def merge(self, version: int, rows: DataFrame) -> None:
-        """Merge a batch that holds at most one row per key."""
-        live = self._live_versions(before=version)
-        if self._is_due_for_folding(live):
-            merged = self._scan(live).unionByName(rows.select(self.schema.names))
-            self.replace(version, latest_per_key(merged, self.key, self.order))
-        else:
-            self._commit(version, "changes" if live else "full", rows)
-
-    def _is_due_for_folding(self, live: Sequence[Version]) -> bool:
-        if len(live) < 2:
-            return False
-        full, *pending = (files.size_in_bytes(self.spark, version.path) for version in live)
-        return sum(pending) >= full or len(pending) >= MAX_PENDING_VERSIONS
+        """Merge a batch that holds at most one row per key. It may be read more than once."""
+        parts = self._parts(self._newest(before=version))
+        rows, part = rows.select(self.schema.names), self._part(len(parts))
+        due = {number for number, layers in enumerate(parts) if _is_due_for_folding(layers)}
+        if due:
+            due &= self._touched(rows, len(parts))
+        if due:
+            stored = self._scan([layer.name for number in due for layer in parts[number]])
+            folded = latest_per_key(stored.union(rows.where(part.isin(due))), self.key, self.order)
+            rows = rows.where(~part.isin(due)).union(folded)
+
+        name = _new_name(version)
+        path = f"{self.folder}/{name}"
+        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        parts = [[] if number in due else layers for number, layers in enumerate(parts)]
+        for entry in files.list_names(self.spark, path):
+            if entry.startswith(f"{PART}="):
+                layer = Layer(f"{name}/{entry}", files.size_in_bytes(self.spark, f"{path}/{entry}"))
+                parts[int(entry.partition("=")[2])].append(layer)
+        files.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(parts))
+        files.touch(self.spark, f"{path}/{COMMIT_MARKER}")
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the newest version nor a repeat of it needs."""
+        previous, older = self._previous_and_older()
+        needed = {layer.name for layers in self._parts(previous) for layer in layers}
+        unneeded = []
+        for name in older:
+            entries = files.list_names(self.spark, f"{self.folder}/{name}")
+            layers = {f"{name}/{entry}" for entry in entries if entry.startswith(f"{PART}=")}
+            unneeded += [name] if layers.isdisjoint(needed) else sorted(layers - needed)
+        return [f"{self.folder}/{name}" for name in unneeded]
+
+    def _parts(self, step: str | None) -> list[list[Layer]]:
+        if step is None:
+            return [[] for _ in range(shuffle_width(self.spark))]
+        listed = json.loads(files.read_text(self.spark, f"{self.folder}/{step}/{MANIFEST}"))
+        return [[Layer(*layer) for layer in layers] for layers in listed]
+
+    def _part(self, parts: int) -> Column:
+        columns = (F.col(name).cast(self.schema[name].dataType) for name in self.divided_by)
+        return F.pmod(F.xxhash64(*columns), F.lit(parts))
+
+    def _touched(self, rows: DataFrame, parts: int) -> set[int]:
+        return {number for (number,) in rows.select(self._part(parts)).distinct().collect()}
+
+
+def _is_due_for_folding(layers: Sequence[Layer]) -> bool:
+    if len(layers) < 2:
+        return False
+    first, *pending = (layer.size for layer in layers)
+    return sum(pending) >= first or len(pending) >= MAX_PENDING_VERSIONS
+
+
+def _new_name(version: int) -> str:
+    return f"{version:012d}-{uuid4().hex}"
 
 
 def _number(folder_name: str) -> int:

@@ -35,7 +35,7 @@ class LatestStudents(FeedJob):
         return self.upsert_table("students", LATEST_STUDENTS, ["uuid"], CHANGE_ORDER)
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"students": self.each_batch(changes, "append", self.apply)}
+        return {"students": self.each_batch(changes, self.apply)}
 
     def apply(self, number: int, changes: DataFrame) -> None:
         latest = cleaning.convert(with_status(latest_changes(changes)))
@@ -67,7 +67,7 @@ class StudentsPerPath(FeedJob):
         places = cleaning.convert(with_status(changes)).selectExpr(
             "uuid", *CHANGE_ORDER, "status = 'clean' AS counted", PATH
         )
-        return {"counts": self.each_batch(places, "append", self.apply)}
+        return {"counts": self.each_batch(places, self.apply)}
 
     def apply(self, number: int, places: DataFrame) -> None:
         """Both tables are read as they were before this batch, so a repeat gives the same."""
@@ -75,7 +75,7 @@ class StudentsPerPath(FeedJob):
             side_by_side(
                 self.spark,
                 lambda: self.counts.replace(number, self._counts_after(number, arrived)),
-                lambda: self.places.merge(number, arrived.hint("rebalance")),
+                lambda: self.places.merge(number, arrived),
             )
 
     def _counts_after(self, number: int, arrived: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.runtime import SCRATCH_PARQUET_OPTIONS, is_local, new_folder
+from rollbook.operators.bags import count_copies_in, repeat_rows
+from rollbook.runtime import SCRATCH_PARQUET_OPTIONS, is_local, materialize, new_folder
 from rollbook.sources import files
 from rollbook.sources.versioned import UpsertTable, VersionedTable
 from rollbook.students.schemas import CHANGES
@@ -79,16 +80,20 @@ class FeedJob(ABC):
     def replay(self, changes: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
         """Backfill from a stored feed, and return the result.
 
-        The feed is delivered in equal spans of logged_at. The job stops after each of them and
-        resumes for the next, as it would on a schedule. Replaying the same feed into the same
-        folder again delivers only what is still outstanding.
+        What the inbox lacks of the feed is delivered in equal spans of logged_at. The job stops
+        after each of them and resumes for the next, as it would on a schedule. So a replay may be
+        repeated after a stop, and after the feed has grown. A feed that has lost a delivered row is
+        refused, since the job can't take that row back.
         """
         inbox = f"{self.folder}/inbox"
-        for number, rows in enumerate(_cut_by_log_time(changes, deliveries)):
+        folders = (f"{inbox}/{name}" for name in files.list_names(self.spark, inbox))
+        done = [path for path in folders if files.exists(self.spark, f"{path}/{DELIVERED_MARKER}")]
+        if done:
+            changes = _outstanding(changes, self.spark.read.schema(CHANGES).parquet(*done))
+        for number, rows in enumerate(_cut_by_log_time(changes, deliveries), start=len(done)):
             delivery = f"{inbox}/delivery-{number}"
-            if not files.exists(self.spark, f"{delivery}/{DELIVERED_MARKER}"):
-                rows.write.mode("overwrite").options(**SCRATCH_PARQUET_OPTIONS).parquet(delivery)
-                files.touch(self.spark, f"{delivery}/{DELIVERED_MARKER}")
+            rows.write.mode("overwrite").options(**SCRATCH_PARQUET_OPTIONS).parquet(delivery)
+            files.touch(self.spark, f"{delivery}/{DELIVERED_MARKER}")
             self.catch_up(read_feed(self.spark, f"{inbox}/*"))
         return self.result()
 
@@ -99,21 +104,33 @@ class FeedJob(ABC):
         return VersionedTable(self.spark, self.table_path(name), schema)
 
     def upsert_table(
-        self, name: str, schema: StructType | str, key: Sequence[str], order: Sequence[str]
+        self,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        order: Sequence[str],
+        divided_by: Sequence[str] | None = None,
     ) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path(name), schema, key, order)
+        return UpsertTable(self.spark, self.table_path(name), schema, key, order, divided_by)
 
     def appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """A write that appends to one of the job's tables, exactly once."""
         return rows.writeStream.format("parquet").option("path", self.table_path(name))
 
     @staticmethod
-    def each_batch(
-        rows: DataFrame, mode: str, write: Callable[[int, DataFrame], None]
-    ) -> DataStreamWriter:
+    def each_batch(rows: DataFrame, write: Callable[[int, DataFrame], None]) -> DataStreamWriter:
         """A write that passes each micro-batch's number and rows to an idempotent function."""
-        writer = rows.writeStream.outputMode(mode)
-        return writer.foreachBatch(lambda batch, number: write(number, batch))
+        return rows.writeStream.foreachBatch(lambda batch, number: write(number, batch))
+
+
+def _outstanding(changes: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of the feed, copies included, beyond those that were delivered."""
+    counted = count_copies_in({"in_feed": changes, "in_inbox": delivered})
+    balances = counted.selectExpr(*changes.columns, "in_feed - in_inbox AS owed")
+    unsettled = materialize(balances.where("owed != 0"))
+    if not unsettled.where("owed < 0").isEmpty():
+        raise ValueError("The feed lacks changes that were already delivered; use a new folder")
+    return repeat_rows(unsettled, "owed")
 
 
 def _cut_by_log_time(changes: DataFrame, parts: int) -> Iterator[DataFrame]:

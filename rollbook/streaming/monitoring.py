@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.calendar import utc_date, utc_hour
+from rollbook.runtime import materialize
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feed import FeedJob
-from rollbook.streaming.redelivery import drop_redeliveries, first_sightings
+from rollbook.streaming.redelivery import drop_redeliveries
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import without_deletes
 from rollbook.students.extracts import Extract
@@ -42,7 +43,8 @@ DAILY_COUNTS = {
 def _flags(changes: DataFrame, period: Column, conditions: dict[str, str]) -> DataFrame:
     """Each change once, as its period and a 1 or 0 for each condition."""
     flags = (F.expr(f"int({condition}) AS {name}") for name, condition in conditions.items())
-    return first_sightings(changes.select("change_id", period, *flags)).drop("change_id")
+    narrow = changes.select("change_id", period, *flags)
+    return drop_redeliveries(narrow, ["change_id"]).drop("change_id")
 
 
 def _added(counts: DataFrame, flags: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ class MissingByHour(FeedJob):
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = cleaning.parse(without_deletes(changes))
         flags = _flags(parsed, utc_hour("changed_at").alias("hour_start"), HOURLY_COUNTS)
-        return {"counts": self.each_batch(flags, "update", self.apply)}
+        return {"counts": self.each_batch(flags, self.apply)}
 
     def apply(self, number: int, flags: DataFrame) -> None:
         self.counts.replace(number, _added(self.counts.read(before=number), flags))
@@ -73,12 +75,15 @@ class MissingByHour(FeedJob):
 
 
 class LookupJob(FeedJob):
-    """A job that holds the feed against the courses and jobs of an extract."""
+    """A job that holds the feed against an extract's courses and jobs, as they are at its start.
+
+    They are copied first. That gives even a database table a size, so a small one is broadcast.
+    """
 
     def __init__(self, spark: SparkSession, lookups: Extract, folder: str | None = None):
         super().__init__(spark, folder)
-        self.courses = lookups.courses()
-        self.jobs = lookups.jobs()
+        self.courses = materialize(lookups.courses())
+        self.jobs = materialize(lookups.jobs())
 
 
 class DailyGate(LookupJob):
@@ -93,7 +98,7 @@ class DailyGate(LookupJob):
         students = cleaning.convert(cleaning.parse(without_deletes(changes)))
         judged = with_verdicts(students, self.courses, self.jobs)
         flags = _flags(judged, utc_date("logged_at").alias("log_date"), DAILY_COUNTS)
-        return {"verdicts": self.each_batch(flags, "update", self.apply)}
+        return {"verdicts": self.each_batch(flags, self.apply)}
 
     def apply(self, number: int, flags: DataFrame) -> None:
         counts = _added(self.verdicts.read(before=number), flags)

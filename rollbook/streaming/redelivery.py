@@ -1,8 +1,4 @@
-"""Passing on each record of a stream once, however far apart its copies arrive.
-
-A streaming `dropDuplicates` sends all copies of a record to one task, and a sender that is stuck
-in a loop can make a third of the feed out of them. Both functions here spread that load.
-"""
+"""Passing on each record of a stream once, however far apart its copies arrive."""
 
 from collections.abc import Sequence
 
@@ -10,25 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row, in the micro-batch that first brings it. It needs the 'update' mode.
-
-    As an aggregation, it combines copies before the shuffle. Whole rows are kept as state, so it
-    suits narrow ones. `current_timestamp` is constant within a micro-batch, and so identifies it.
-    """
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def drop_redeliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key. It works in the 'append' mode, and keeps only keys as state.
 
-    A first step leaves one copy per input partition, so the second sees few of any key.
+    A streaming `dropDuplicates` sends all copies of a record to one task, and a sender that is
+    stuck in a loop can make a third of the feed out of them. So a first step leaves one copy per
+    input partition, and the second sees few of any key.
     """
     by_origin = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*key, "_origin"])
     return by_origin.drop("_origin").dropDuplicates(list(key))

@@ -30,12 +30,13 @@ class QuarantineRepairs(FeedJob):
 
     @cached_property
     def outcomes(self) -> UpsertTable:
-        return self.upsert_table("outcomes", OUTCOMES, ["day", "uuid", "change_id"], ["batch"])
+        key = ["day", "uuid", "change_id"]
+        return self.upsert_table("outcomes", OUTCOMES, key, ["batch"], divided_by=["day"])
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = cleaning.parse(with_uuid(without_deletes(changes)))
         events = parsed.withColumn("day", utc_date("changed_at")).select(EVENT)
-        return {"outcomes": self.each_batch(events, "append", self.apply)}
+        return {"outcomes": self.each_batch(events, self.apply)}
 
     def apply(self, number: int, events: DataFrame) -> None:
         with cached(events.distinct()) as arrived:

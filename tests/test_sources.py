@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.runtime import concurrently, shared_folder, small_frame
+from rollbook.sources import versioned
 from rollbook.sources.csv_files import parse_lines, read_lines, restore_files
 from rollbook.sources.jdbc import JdbcStore
 from rollbook.sources.versioned import UpsertTable, VersionedTable
@@ -84,13 +85,13 @@ def test_malformed_lines_are_kept_and_affect_no_other(spark):
     )
 
 
-def test_files_are_restored_in_order_and_long_ones_in_parts(spark, tmp_path):
+def test_each_name_is_restored_as_one_file_however_many_parts_it_has(spark, tmp_path):
     rows = [("long.csv", n, f"line {n}") for n in (5, 3, 1, 2, 4)] + [("a b.csv", 1, "only")]
     archive = small_frame(spark, rows, "file_name string, line_no bigint, line_text string")
     lines = restore_files(archive, str(tmp_path / "out"), lines_per_part=3)
     assert_rows(lines, [(name, text) for name, _, text in rows])
     written = [path.read_text() for path in sorted(tmp_path.rglob("part-*"))]
-    assert written == ["only\n", "line 1\nline 2\nline 3\n", "line 4\nline 5\n"]
+    assert written == ["only\n", "line 1\nline 2\nline 3\nline 4\nline 5\n"]
 
 
 def test_delivered_files_keep_their_names(spark, tmp_path):
@@ -120,11 +121,30 @@ def test_merges_keep_the_greatest_row_and_may_be_repeated(spark, tmp_path):
         expected |= {key: max(age, expected.get(key, age)) for key, age in batch.items()}
         assert_rows(table.read(), expected.items())
 
-    assert {path.name.split("-")[1] for path in tmp_path.iterdir()} == {"full", "changes"}
     assert_rows(table.read(among=small_frame(spark, [(1,)], "key int")), [(1, 9)])
-    superseded = {Path(folder).name for folder in table.superseded()}
+    superseded = table.superseded()
     in_use = table.read().inputFiles() + table.read(before=5).inputFiles()
-    assert superseded and superseded.isdisjoint(Path(file).parent.name for file in in_use)
+    assert superseded and not any(f"{folder}/" in file for folder in superseded for file in in_use)
+
+
+def test_a_one_key_batch_reads_and_folds_only_its_own_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_VERSIONS", 1)
+    table = UpsertTable(spark, str(tmp_path), "key bigint, age int", ["key"], ["age"])
+
+    def parts(paths):
+        return {Path(path).parent.name for path in paths}
+
+    for age in (0, 1):
+        table.merge(age, spark.range(800).selectExpr("id AS key", f"{age} AS age"))
+    one = small_frame(spark, [(5, 2)], table.schema)
+    own = parts(table.read(among=one.select("key")).inputFiles())
+    assert len(own) == 1 and len(parts(table.read().inputFiles())) == 8
+
+    table.merge(2, one)
+    written = [str(path) for path in tmp_path.glob("*2-*/*/part-*")]
+    assert parts(written) == own and 50 < spark.read.parquet(*written).count() < 150
+    assert len(table.read(among=one.select("key")).inputFiles()) == len(written)
+    assert_rows(table.read(), [(key, 1 + (key == 5)) for key in range(800)])
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -9,6 +9,7 @@ from rollbook.sql import statement
 from rollbook.streaming.cleaning import CleanFeed, DistinctChanges
 from rollbook.streaming.current_state import LatestStudents, StudentsPerPath
 from rollbook.streaming.feed import STATE_SETTINGS, read_feed
+from rollbook.streaming.history import StudentHistory
 from rollbook.streaming.monitoring import DailyGate, LookupJob, MissingByHour, OrphanAlerts
 from rollbook.streaming.repairs import QuarantineRepairs
 from rollbook.students import extracts
@@ -33,6 +34,7 @@ JOBS = {
     "stream_daily_gate": DailyGate,
     "stream_orphan_keys": OrphanAlerts,
     "stream_quarantine_repairs": QuarantineRepairs,
+    "stream_student_history": StudentHistory,
 }
 
 
@@ -86,6 +88,50 @@ def test_a_stopped_replay_can_be_repeated(spark, tmp_path, monkeypatch):
     assert_rows(replayed.select("change_id"), [(1,), (1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_replay_takes_up_a_feed_that_grew_after_a_stop(spark, tmp_path, monkeypatch, name):
+    feed = awkward_changes(random.Random(name), 120)
+    folder = write_data_folder(tmp_path / "data", student_changes=feed)
+    lookups = [extracts.current(spark, folder)] if issubclass(JOBS[name], LookupJob) else []
+    stopped, resumed = (JOBS[name](spark, *lookups, str(tmp_path / "job")) for _ in range(2))
+
+    def catch_up_and_die(changes):
+        resumed.catch_up(changes)
+        raise ConnectionError
+
+    monkeypatch.setattr(stopped, "catch_up", catch_up_and_die)
+    with pytest.raises(ConnectionError):
+        stopped.replay(changes_frame(spark, feed[:70]))
+    result = resumed.replay(changes_frame(spark, feed), deliveries=1)
+    expected = run_sql(statement("streaming", name), folder)
+    assert_same(result.select(expected.column_names), expected)
+
+
+def test_a_finished_replay_takes_new_rows_and_refuses_a_feed_that_lost_one(spark, tmp_path):
+    def replayed(*ids):
+        feed = changes_frame(spark, [change(number, 0) for number in ids])
+        return CleanFeed(spark, str(tmp_path)).replay(feed).select("change_id")
+
+    replayed(1, 2)
+    for _ in range(2):
+        assert_rows(replayed(1, 1, 2, 3), [(1,), (1,), (2,), (3,)])
+    with pytest.raises(ValueError, match="already delivered"):
+        replayed(1, 2, 3, 4)
+
+
+def test_late_changes_split_and_join_stored_periods(spark, tmp_path):
+    job = StudentHistory(spark, str(tmp_path))
+
+    def versions(*rows):
+        return deliver(job, *rows).select("version", "job_id", "is_current", "change_count")
+
+    assert_rows(versions(change(1, 10), change(2, 30)), [(1, 1, True, 2)])
+    split = [(1, 1, False, 1), (2, 2, False, 1), (3, 1, True, 1)]
+    assert_rows(versions(change(3, 20, job_id="2")), split)
+    joined = [(1, 1, False, 2), (2, 2, False, 1), (3, 1, False, 1)]
+    assert_rows(versions(change(4, 5), change(5, 40, kind="delete")), joined)
+
+
 def test_incomplete_records_reach_the_quarantine_unconverted(spark, tmp_path):
     job = CleanFeed(spark, str(tmp_path))
     incomplete = [change(2, 0, sex=None), change(3, 0, uuid=None)]
