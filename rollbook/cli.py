@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -14,19 +15,25 @@ from pyspark.sql import SparkSession
 from rollbook.jobs import all_jobs
 from rollbook.plans.audit import audit_target, declare_target, verify_students
 from rollbook.plans.cleaning import ingest_lines
-from rollbook.plans.etl import LoadBlocked, run_load, summarize_target
+from rollbook.plans.enrolment_files import load_folder
+from rollbook.plans.etl import loading, summarize_target
 from rollbook.plans.explore import explore
-from rollbook.runtime import checkpoint
+from rollbook.plans.gate import cast_failures_of, orphan_keys_of
+from rollbook.plans.incremental import append_students
+from rollbook.plans.load_log import record_load
+from rollbook.runtime import checkpoint, materialize
 from rollbook.sources.csv_files import read_lines
 from rollbook.sources.jdbc import JdbcStore
 from rollbook.sources.store import CatalogStore, ParquetStore, Store
 from rollbook.streaming.cleaning import CleanFeed, DistinctChanges
 from rollbook.streaming.current_state import LatestStudents, StudentsPerPath
 from rollbook.streaming.feed import read_feed
+from rollbook.streaming.history import StudentHistory
 from rollbook.streaming.monitoring import DailyGate, LookupJob, MissingByHour, OrphanAlerts
 from rollbook.streaming.repairs import QuarantineRepairs
 from rollbook.students import cleaning
 from rollbook.students.extracts import Extract
+from rollbook.students.offences import offences
 from rollbook.students.publishing import CleanExtract
 
 log = logging.getLogger(__name__)
@@ -42,6 +49,7 @@ FEED_JOBS = {
     "daily-gate": DailyGate,
     "orphan-keys": OrphanAlerts,
     "repairs": QuarantineRepairs,
+    "history": StudentHistory,
 }
 
 
@@ -72,16 +80,39 @@ def _extract(args: argparse.Namespace) -> Extract:
 
 
 def _load(args: argparse.Namespace) -> int:
-    """Clean and check an extract, and replace the target's seven tables if it passes."""
+    """Clean and check an extract, and replace the target's seven tables if it passes.
+
+    If it is blocked, show the rows and values behind each failed check.
+    """
     log.info("To resume this load after a failure, pass --loaded-at %s", args.loaded_at.isoformat())
-    target = _store(args, "target")
-    try:
-        run_load(_extract(args), target, args.loaded_at)
-    except LoadBlocked as blocked:
-        log.error("%s", blocked)
-        return 1
-    summarize_target(target).show(truncate=False)
-    return 0
+    extract, target = _extract(args), _store(args, "target")
+    earlier = replace(extract, students_table=args.fill_from) if args.fill_from else None
+    with loading(extract, target, args.loaded_at, earlier) as (cleaned, report):
+        report.log()
+        found = offences(cleaned, report)
+        if args.reports:
+            reports = _store(args, "reports")
+            found = reports.save("offences", found)
+            record_load(cleaned, report, target, reports, args.started_at, args.loaded_at)
+        (summarize_target(target) if report.passed else found).show(SHOWN_ROWS, truncate=False)
+    return 0 if report.passed else 1
+
+
+def _append(args: argparse.Namespace) -> None:
+    """Add an extract's students that the target doesn't hold yet, without a gate."""
+    append_students(_extract(args).students(), _store(args, "target"), args.loaded_at)
+
+
+def _enrol(args: argparse.Namespace) -> None:
+    """Add the sound rows of the new CSV files in a folder to the target, and show the ledger."""
+    ledger = load_folder(args.folder, _extract(args), _store(args, "target"), args.loaded_at)
+    ledger.show(SHOWN_ROWS, truncate=False)
+
+
+def _diagnose(args: argparse.Namespace) -> None:
+    """Show an extract's ids that no lookup has, and its values that don't convert."""
+    for faults in (orphan_keys_of, cast_failures_of):
+        faults(_extract(args)).show(SHOWN_ROWS, truncate=False)
 
 
 def _check(args: argparse.Namespace) -> int:
@@ -101,7 +132,7 @@ def _explore(args: argparse.Namespace) -> None:
 
 def _verify(args: argparse.Namespace) -> int:
     """Compare the target's student tables with what the extract should give."""
-    students = checkpoint(cleaning.clean(_extract(args).students()))
+    students = materialize(cleaning.clean(_extract(args).students()))
     differences = checkpoint(verify_students(students, {"target": _store(args, "target")}))
     differences.show(truncate=False)
     return 0 if differences.where("NOT matches").isEmpty() else 1
@@ -147,19 +178,27 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(args: argparse.Namespace) -> None:
+def _run(args: argparse.Namespace) -> int:
     """Run a named job on a data folder, and show or store its result."""
     job = all_jobs()[args.job]
+    accepted = inspect.signature(job).parameters.keys()
     options = {name: _store(args, name) for name in ("target", "reports") if getattr(args, name)}
-    if args.folder:
-        options["folder"] = args.folder
-    if refused := options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no --{min(refused)}")
+    plain = {"folder": args.folder, "loaded_at": args.loaded_at}
+    options |= {name: value for name, value in plain.items() if value}
+    if refused := options.keys() - accepted:
+        raise SystemExit(f"{args.job} takes no --{min(refused).replace('_', '-')}")
+
+    verdicts = []
+    defaults = {"loaded_at": args.started_at, "on_verdict": verdicts.append}
+    options = {name: defaults[name] for name in defaults.keys() & accepted} | options
     result = job(_session(), args.data_dir, **options)
     if args.output:
         _store(args, "output").overwrite(args.job, result)
     else:
         result.show(SHOWN_ROWS, truncate=40)
+    for report in verdicts:
+        report.log()
+    return 0 if all(report.passed for report in verdicts) else 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -172,17 +211,21 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, metavar="STORE")
 
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument(
-        "--loaded-at",
-        type=datetime.fromisoformat,
-        default=datetime.now(UTC).replace(microsecond=0),
-        metavar="TIME",
-        help="ISO 8601, in UTC unless it has an offset (default: now)",
-    )
-
+    def timed(default: datetime | None) -> argparse.ArgumentParser:
+        parent = argparse.ArgumentParser(add_help=False)
+        parent.add_argument(
+            "--loaded-at",
+            type=datetime.fromisoformat,
+            default=default,
+            metavar="TIME",
+            help="ISO 8601, in UTC unless it has an offset (default: now)",
+        )
+        return parent
+
+    now = datetime.now(UTC).replace(microsecond=0)
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
     parser.add_argument("--connections", type=int, default=8, help="per database (default: 8)")
+    parser.set_defaults(started_at=now)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -191,9 +234,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    command(_load, source, target, timed)
+    load = command(_load, source, target, timed(now))
+    load.add_argument("--fill-from", metavar="TABLE", help="earlier students, to fill gaps from")
+    load.add_argument("--reports", metavar="STORE", help="for the tables load_log and offences")
+    command(_append, source, target, timed(now))
+    command(_enrol, source, target, timed(now)).add_argument("folder")
     command(_check, source)
-    command(_explore, source, target, timed)
+    command(_diagnose, source)
+    command(_explore, source, target, timed(now))
     command(_verify, source, target)
     command(_declare, target)
     command(_audit, target)
@@ -207,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
 
     command(_list)
-    run = command(_run)
+    run = command(_run, timed(None))
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--target", metavar="STORE", help="for the tables that the job writes")

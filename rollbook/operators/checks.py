@@ -6,9 +6,10 @@ meet in that aggregation, where a hot key is combined before the shuffle and a p
 large as its child.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, NamedTuple
 
@@ -20,6 +21,8 @@ from rollbook.functions.missing import is_missing_sql
 from rollbook.functions.quoting import identifier
 from rollbook.runtime import small_frame, union_all
 
+log = logging.getLogger(__name__)
+
 ERROR = "error"
 WARN = "warn"
 
@@ -162,6 +165,10 @@ class GateReport:
     def passed(self) -> bool:
         return not self.errors
 
+    def log(self) -> None:
+        level = logging.WARNING if self.warnings else logging.INFO
+        log.log(level if self.passed else logging.ERROR, "%s", self)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, self.findings, REPORT_SCHEMA)
 
@@ -171,6 +178,10 @@ class GateReport:
         return "\n".join(lines)
 
 
+# What a job tells of each gate that it runs, besides returning its rows.
+Verdict = Callable[[GateReport], None]
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> GateReport:
     """Run all checks in one Spark query and report every one of them."""
     tallies = _tally(tables, checks)

@@ -1,27 +1,31 @@
 """The main job: clean an extract, check it, and publish it only if it passes."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.checks import GateReport
-from rollbook.runtime import small_frame, union_all
+from rollbook.operators.checks import GateReport, Verdict
+from rollbook.plans.recovery import with_recovered
+from rollbook.runtime import concurrently, materialize, small_frame, union_all
 from rollbook.sources.staging import StagingArea
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import extracts
 from rollbook.students.extracts import CURRENT_LOAD_TIME, Extract
+from rollbook.students.offences import offences
 from rollbook.students.publishing import (
     CleanExtract,
     as_instant,
     publish,
     publish_extract,
     read_table,
-    table_statuses,
 )
 from rollbook.students.schemas import (
     LOAD_STAMP,
+    QUARANTINE,
     STAMPED_TABLES,
     STUDENT_COLUMNS,
     STUDENT_TABLES,
@@ -39,36 +43,51 @@ class LoadBlocked(Exception):
         self.report = report
 
 
-def run_load(extract: Extract, target: Store, loaded_at: datetime) -> GateReport:
-    """Replace the target's seven tables with the extract, or raise `LoadBlocked`.
+def run_load(
+    extract: Extract, target: Store, loaded_at: datetime, earlier: Extract | None = None
+) -> GateReport:
+    """Replace the target's seven tables with the extract, or raise `LoadBlocked`. See `loading`."""
+    with loading(extract, target, loaded_at, earlier) as (_, report):
+        report.log()
+    if not report.passed:
+        raise LoadBlocked(report)
+    return report
+
+
+@contextmanager
+def loading(
+    extract: Extract, target: Store, loaded_at: datetime, earlier: Extract | None = None
+) -> Iterator[tuple[CleanExtract, GateReport]]:
+    """Check the extract, publish it if it passes, and lend out the checked rows with their report.
+
+    With an `earlier` extract, the incomplete students that it makes sound are loaded as well.
 
     The source is read once, into a staging area, and both the checks and the writes read that
     copy. The seven writes are no single transaction. If the job stops between them, call it again
     with the same arguments: it finds the staged rows and publishes all seven tables from them,
     even if the source has changed since.
     """
-    tables = (extract.students_table, extract.courses_table, extract.jobs_table)
-    identity = repr((extract.store.location, tables, target.location, as_instant(loaded_at)))
-    staging = StagingArea(target.spark, identity)
-    cleaned = _staged(extract, staging)
-
-    report = cleaned.check()
+    sources = [source.identity() for source in (extract, earlier) if source]
+    staging = StagingArea(target.spark, repr((sources, target.location, as_instant(loaded_at))))
+    if staging.resumed:
+        log.info("Resuming an unfinished load from %s", staging.location)
+        schemas = dict.fromkeys(staging.table_names())
+    else:
+        cleaned = CleanExtract.of(extract)
+        parts = vars(with_recovered(cleaned, earlier.students()) if earlier else cleaned)
+        staging.fill(parts)
+        schemas = {name: rows.schema for name, rows in parts.items()}
+    staged = CleanExtract(**{name: staging.read(name, schema) for name, schema in schemas.items()})
+
+    report = staged.check()
     if report.passed:
-        log.log(logging.WARNING if report.warnings else logging.INFO, "%s", report)
-        publish(cleaned.target_tables(loaded_at), target)
+        publish(staged.target_tables(loaded_at), target)
+    yield staged, report
     staging.release()
-    if not report.passed:
-        raise LoadBlocked(report)
-    return report
 
 
-def _staged(extract: Extract, staging: StagingArea) -> CleanExtract:
-    if staging.resumed:
-        log.info("Resuming an unfinished load from %s", staging.location)
-        return CleanExtract(**{name: staging.read(name) for name in staging.table_names()})
-    parts = vars(CleanExtract.of(extract))
-    staging.fill(parts)
-    return CleanExtract(**{name: staging.read(name, rows.schema) for name, rows in parts.items()})
+def _status(report: GateReport) -> Column:
+    return F.lit("loaded" if report.passed else "blocked").alias("status")
 
 
 def summarize_target(target: Store) -> DataFrame:
@@ -76,11 +95,9 @@ def summarize_target(target: Store) -> DataFrame:
 
     They are the row count, the sum of the id column, and the oldest and newest load time.
     """
-    statuses = table_statuses(target)
     rows = [small_frame(target.spark, [(name,) for name in TARGET_SCHEMAS], "table_name string")]
     for name, schema in TARGET_SCHEMAS.items():
-        absent = statuses.get(name) == "missing"
-        table = small_frame(target.spark, [], schema) if absent else read_table(target, name)
+        table = target.read_or_empty(name, schema)
         stamps = [LOAD_STAMP] if name in STAMPED_TABLES else []
         rows.append(
             table.selectExpr(
@@ -99,19 +116,14 @@ def summarize_target(target: Store) -> DataFrame:
     )
 
 
-def load_and_summarize(extract: Extract, target: Store, loaded_at: datetime) -> DataFrame:
-    """Try `run_load`, then give the target's totals with `status` and `failed_checks`."""
-    try:
-        report = run_load(extract, target, loaded_at)
-    except LoadBlocked as blocked:
-        log.error("%s", blocked)
-        report = blocked.report
-    return summarize_target(target).withColumns(
-        {
-            "status": F.lit("loaded" if report.passed else "blocked"),
-            "failed_checks": F.lit(len(report.errors)).cast("bigint"),
-        }
-    )
+def load_and_summarize(
+    extract: Extract, target: Store, loaded_at: datetime, on_verdict: Verdict = GateReport.log
+) -> DataFrame:
+    """Try a load, then give the target's totals with `status` and `failed_checks`."""
+    with loading(extract, target, loaded_at) as (_, report):
+        failed = F.lit(len(report.errors)).cast("bigint").alias("failed_checks")
+    on_verdict(report)
+    return summarize_target(target).select("*", _status(report), failed)
 
 
 def student_etl_run(
@@ -119,13 +131,59 @@ def student_etl_run(
     data_dir: str,
     target: Store | None = None,
     loaded_at: datetime = CURRENT_LOAD_TIME,
+    on_verdict: Verdict = GateReport.log,
 ) -> DataFrame:
     """Load the current extract behind the quality gate, and give each table's control totals."""
     extract = extracts.current(spark, data_dir)
-    summary = load_and_summarize(extract, target or scratch_store(spark), loaded_at)
+    summary = load_and_summarize(extract, target or scratch_store(spark), loaded_at, on_verdict)
     return summary.select("table_name", "status", "row_count", "id_sum")
 
 
+def explain_blocked_load(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_at: datetime = CURRENT_LOAD_TIME,
+    on_verdict: Verdict = GateReport.log,
+) -> DataFrame:
+    """Try to load the current and the legacy extract, and name the rows behind every finding."""
+    sources = {"raw": extracts.current(spark, data_dir), "legacy": extracts.legacy(spark, data_dir)}
+
+    def explained(name: str) -> DataFrame:
+        with loading(sources[name], scratch_store(spark), loaded_at) as (cleaned, report):
+            found = materialize(offences(cleaned, report))
+        on_verdict(report)
+        return found.select(F.lit(name).alias("extract_name"), _status(report), "*")
+
+    return union_all(concurrently(spark, explained, sources))
+
+
+def load_recovered_students(
+    spark: SparkSession,
+    data_dir: str,
+    target: Store | None = None,
+    loaded_at: datetime = CURRENT_LOAD_TIME,
+    on_verdict: Verdict = GateReport.log,
+) -> DataFrame:
+    """Load the current extract along with the quarantined students that the earlier one completes.
+
+    The result is every row that the gate saw, with the outcome and what the target now holds.
+    """
+    target, extract = target or scratch_store(spark), extracts.current(spark, data_dir)
+    with loading(extract, target, loaded_at, extracts.prior(spark, data_dir)) as (cleaned, report):
+        checked = materialize(cleaned.students.where("complete").drop("complete", "as_text"))
+    on_verdict(report)
+
+    def stored_rows(name: str) -> Column:
+        return F.lit(target.read_or_empty(name, TARGET_SCHEMAS[name]).count()).cast("bigint")
+
+    return checked.select(
+        "*",
+        _status(report),
+        stored_rows("student_information").alias("stored_students"),
+        stored_rows(QUARANTINE).alias("stored_quarantine"),
+    )
+
+
 def publish_tables(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from rollbook.plans.profiles import cleaning_stages
 from rollbook.plans.reports import count_per_path
 from rollbook.runtime import concurrently
 from rollbook.sources.store import Store, scratch_store
-from rollbook.students import cleaning, extracts
+from rollbook.students import extracts
 from rollbook.students.extracts import CURRENT_LOAD_TIME, Extract
 from rollbook.students.publishing import CleanExtract, publish
 from rollbook.students.schemas import ANALYST_NAMES, TARGET_SCHEMAS
@@ -32,7 +32,7 @@ def explore(extract: Extract, target: Store, loaded_at: datetime) -> Exploration
     Values that don't convert are written as null. As a probe of the target, course_info is read
     back and must equal what was sent.
     """
-    cleaned = CleanExtract.of(extract).parsed_once()
+    cleaned = CleanExtract.of(extract).stored()
     tables = {
         name: rows.withColumnsRenamed(ANALYST_NAMES)
         for name, rows in cleaned.target_tables(loaded_at).items()
@@ -45,8 +45,8 @@ def explore(extract: Extract, target: Store, loaded_at: datetime) -> Exploration
         raise RuntimeError(f"course_info was not stored as it was sent: {probe}")
 
     return Exploration(
-        missing_counts_of_views(cleaning_stages(cleaned.parsed)),
-        count_per_path(cleaning.complete_rows(cleaned.parsed)),
+        missing_counts_of_views(cleaning_stages(cleaned.parsed())),
+        count_per_path(cleaned.clean()),
         key_multiplicity(extract.jobs(), "job_id"),
     )
 

@@ -1,6 +1,5 @@
 """Running the quality gate on its own, and explaining why it failed."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,54 +13,64 @@ from rollbook.operators.checks import (
     HasMinimum,
     NonNegative,
     NotNull,
+    Verdict,
     run_checks,
 )
 from rollbook.operators.schema import compare_schemas
 from rollbook.runtime import concurrently, small_frame
 from rollbook.sources.store import ParquetStore
 from rollbook.students import cleaning, extracts
+from rollbook.students.extracts import Extract
 from rollbook.students.publishing import CleanExtract
 from rollbook.students.rules import student_checks
 from rollbook.students.schemas import CLEAN_STUDENTS, CONVERTED_COLUMNS, PATH
 
-log = logging.getLogger(__name__)
-
 ORDER_TABLES = ("customer", "orders", "lineitem")
 
 
-def _reported(spark: SparkSession, report: GateReport) -> DataFrame:
-    log.info("%s", report)
+def _reported(spark: SparkSession, report: GateReport, on_verdict: Verdict) -> DataFrame:
+    on_verdict(report)
     return report.to_frame(spark)
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, data_dir: str, on_verdict: Verdict = GateReport.log
+) -> DataFrame:
     """Every null, range, type and foreign key check on the cleaned legacy extract.
 
-    The gate passes if no row of severity 'error' has violations. `CleanExtract.check` gives that
-    verdict along with the report.
+    The gate passes if no row of severity 'error' has violations. `on_verdict` is given the report,
+    which says so in `passed`.
     """
-    return _reported(spark, CleanExtract.of(extracts.legacy(spark, data_dir)).check())
+    return _reported(spark, CleanExtract.of(extracts.legacy(spark, data_dir)).check(), on_verdict)
 
 
-def _part_of_gate(spark: SparkSession, data_dir: str, *kinds: type[Check]) -> DataFrame:
+def _part_of_gate(
+    spark: SparkSession, data_dir: str, on_verdict: Verdict, *kinds: type[Check]
+) -> DataFrame:
     tables = CleanExtract.of(extracts.legacy(spark, data_dir)).checked_tables()
     checks = [check for check in student_checks(tables) if isinstance(check, kinds)]
-    return _reported(spark, run_checks(tables, checks))
+    return _reported(spark, run_checks(tables, checks), on_verdict)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(
+    spark: SparkSession, data_dir: str, on_verdict: Verdict = GateReport.log
+) -> DataFrame:
     """Only the gate's null checks on the cleaned legacy extract."""
-    return _part_of_gate(spark, data_dir, NotNull)
+    return _part_of_gate(spark, data_dir, on_verdict, NotNull)
 
 
-def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_non_negative(
+    spark: SparkSession, data_dir: str, on_verdict: Verdict = GateReport.log
+) -> DataFrame:
     """Only the gate's range checks on the legacy students' course counts and hours."""
-    return _part_of_gate(spark, data_dir, NonNegative, HasMinimum)
+    return _part_of_gate(spark, data_dir, on_verdict, NonNegative, HasMinimum)
 
 
-def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_key(
+    spark: SparkSession, data_dir: str, on_verdict: Verdict = GateReport.log
+) -> DataFrame:
     """Only the gate's checks that the legacy students' jobs and paths are in the lookups."""
-    return _part_of_gate(spark, data_dir, ForeignKey)
+    return _part_of_gate(spark, data_dir, on_verdict, ForeignKey)
 
 
 def order_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
@@ -77,11 +86,13 @@ def order_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
     ]
 
 
-def gate_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_order_tables(
+    spark: SparkSession, data_dir: str, on_verdict: Verdict = GateReport.log
+) -> DataFrame:
     """The same gate on customers, orders and line items, where the parent tables are large too."""
     stored = concurrently(spark, ParquetStore(spark, data_dir).read, ORDER_TABLES)
     tables = dict(zip(ORDER_TABLES, stored, strict=True))
-    return _reported(spark, run_checks(tables, order_checks(tables)))
+    return _reported(spark, run_checks(tables, order_checks(tables)), on_verdict)
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +114,12 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job and path ids that clean legacy students use but their lookups lack."""
-    raw, courses, jobs = extracts.legacy(spark, data_dir).tables()
+    return orphan_keys_of(extracts.legacy(spark, data_dir))
+
+
+def orphan_keys_of(extract: Extract) -> DataFrame:
+    """Each id that an extract's clean students use but its lookup lacks, with its rows."""
+    raw, courses, jobs = extract.tables()
     used = (
         cleaning.clean(raw)
         .unpivot("uuid", ["job_id", PATH], "column_name", "orphan_id")
@@ -118,9 +134,13 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values of complete legacy rows that are lost in conversion, and how often."""
-    parsed = cleaning.parse(extracts.legacy(spark, data_dir).students()).where("complete")
-    both = cleaning.convert(parsed.withColumn("raw", F.struct(*CONVERTED_COLUMNS)))
-    lost = (f"CASE WHEN {name} IS NULL THEN raw.{name} END AS {name}" for name in CONVERTED_COLUMNS)
+    return cast_failures_of(extracts.legacy(spark, data_dir))
+
+
+def cast_failures_of(extract: Extract) -> DataFrame:
+    """Each text in an extract's complete rows that doesn't convert, with its rows."""
+    both = cleaning.convert_keeping_text(cleaning.parse(extract.students()).where("complete"))
+    lost = (f"if({name} IS NULL, as_text.{name}, NULL) AS {name}" for name in CONVERTED_COLUMNS)
     return (
         both.selectExpr("uuid", *lost)
         .unpivot("uuid", CONVERTED_COLUMNS, "column_name", "raw_value")

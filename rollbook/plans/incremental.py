@@ -1,52 +1,63 @@
 """Keeping a target up to date without reloading it."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.bags import bag_difference
 from rollbook.operators.skew import hot_keys, join_to_unique
-from rollbook.runtime import checkpoint, concurrently, new_folder
+from rollbook.runtime import materialize, new_folder
+from rollbook.sources.appending import append_together
 from rollbook.sources.store import Store, scratch_store
 from rollbook.sources.versioned import VersionedTable
 from rollbook.students import cleaning, extracts
 from rollbook.students.changes import latest_changes, with_status
 from rollbook.students.extracts import CURRENT_LOAD_TIME, PRIOR_LOAD_TIME
-from rollbook.students.publishing import as_instant, publish_students, read_table, student_tables
+from rollbook.students.publishing import read_table, student_tables
 from rollbook.students.schemas import (
     CHANGES,
     CLEAN_STUDENTS,
-    LOAD_STAMP,
     PARSED_STUDENTS,
     QUARANTINE,
     STUDENT_COLUMNS,
+    TARGET_SCHEMAS,
 )
 
 
 def append_students(raw: DataFrame, target: Store, loaded_at: datetime) -> None:
     """Add the clean rows of every uuid that the target doesn't hold to its four student tables.
 
-    Stored rows are never rewritten. The load time identifies the run, so give each run its own,
-    and the same one to a repeat. A repeat adds only what an earlier attempt left out, even if
-    that attempt stopped in the middle of a table.
+    Stored rows are never rewritten, and only the newcomers are parsed. An append that stopped, even
+    in the middle of a table, is finished by the next one. Load times play no part in that.
     """
-    information = read_table(target, "student_information")
-    settled = information.where(F.col(LOAD_STAMP) != as_instant(loaded_at))
-    known = settled.select("uuid").distinct()
-    newcomers = join_to_unique(raw, known, "uuid", hot_keys(raw, "uuid"), "left_anti")
-    additions = student_tables(checkpoint(cleaning.clean(newcomers)), loaded_at)
-    settled_rows = settled.count()
 
-    def append(name: str) -> None:
-        stored = read_table(target, name)
-        if stored.count() == settled_rows:
-            target.append(name, additions[name])
-        else:
-            target.append(name, checkpoint(bag_difference(additions[name], stored)))
+    def additions() -> dict[str, DataFrame]:
+        return student_tables(materialize(cleaning.clean(_unknown_to(target, raw))), loaded_at)
 
-    concurrently(target.spark, append, additions)
+    append_together(target, additions)
+
+
+def append_clean_students(students: DataFrame, target: Store, loaded_at: datetime) -> None:
+    """`append_students` for rows that are already cleaned."""
+    append_together(
+        target, lambda: student_tables(materialize(_unknown_to(target, students)), loaded_at)
+    )
+
+
+def fill_if_empty(target: Store, tables: Callable[[], Mapping[str, DataFrame]]) -> None:
+    """Give a target without students its first tables, or finish such a fill that was stopped."""
+    append_together(target, lambda: tables() if _stored_students(target).isEmpty() else {})
+
+
+def _stored_students(target: Store) -> DataFrame:
+    return target.read_or_empty("student_information", TARGET_SCHEMAS["student_information"])
+
+
+def _unknown_to(target: Store, rows: DataFrame) -> DataFrame:
+    known = _stored_students(target).select("uuid").distinct()
+    return join_to_unique(rows, known, "uuid", hot_keys(rows, "uuid"), "left_anti")
 
 
 def append_new_students(
@@ -57,11 +68,15 @@ def append_new_students(
 ) -> DataFrame:
     """Add the current extract's new students to a target, and give its student_information.
 
-    A target without tables starts from the earlier extract.
+    A target without students starts from the earlier extract.
     """
     target = target or scratch_store(spark)
-    if not target.table_names():
-        publish_students(extracts.prior(spark, data_dir).students(), target, PRIOR_LOAD_TIME)
+
+    def earlier_tables() -> dict[str, DataFrame]:
+        earlier = cleaning.clean(extracts.prior(spark, data_dir).students())
+        return student_tables(materialize(earlier), PRIOR_LOAD_TIME)
+
+    fill_if_empty(target, earlier_tables)
     append_students(extracts.current(spark, data_dir).students(), target, loaded_at)
     return read_table(target, "student_information")
 
@@ -92,7 +107,7 @@ class MergedStudents:
         `changes` is the whole feed since the extract, so merging it again changes nothing.
         """
         columns = [*STUDENT_COLUMNS, "change_id"]
-        latest = checkpoint(with_status(latest_changes(changes)).select(*columns, "status"))
+        latest = materialize(with_status(latest_changes(changes)).select(*columns, "status"))
         incomplete = latest.where("status = 'quarantined'")
         self.quarantine.replace(self.quarantine.next_version(), incomplete)
 

@@ -1,5 +1,6 @@
 """Saving what can be saved from a faulty extract."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.missing import null_count
 from rollbook.operators.skew import hot_keys, join_to_unique, rows_with_keys
-from rollbook.runtime import checkpoint, concurrently
+from rollbook.runtime import concurrently, materialize
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
 from rollbook.students.extracts import CURRENT_LOAD_TIME, Extract
-from rollbook.students.publishing import stamp, student_tables
+from rollbook.students.publishing import CleanExtract, stamp, student_tables
 from rollbook.students.rules import with_verdicts
-from rollbook.students.schemas import QUARANTINE, STUDENT_ATTRIBUTES, STUDENT_COLUMNS
+from rollbook.students.schemas import QUARANTINE, RAW_STUDENTS, STUDENT_ATTRIBUTES, STUDENT_COLUMNS
 
 REJECTS = "rejected_students"
 RECOVERED = "recovered_students"
@@ -22,33 +23,47 @@ RECOVERED = "recovered_students"
 ZIP_CODE = r"^[0-9]{5}(-[0-9]{4})?\z"
 
 
-def load_sound_rows(extract: Extract, target: Store, loaded_at: datetime) -> DataFrame:
-    """Apply the gate's rules row by row, so that a few bad rows don't block a whole load.
+def judge_rows(raw: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Stored rows: each student converted, with `complete` and the gate's verdict on it.
 
-    Accepted rows go to the four student tables, rejected ones to `rejected_students` as they came
-    and with their reasons, and incomplete ones to the quarantine. It is an error if the stored
-    rows don't add up to the input. The result is the verdict on every complete row.
+    One that isn't accepted also has its `raw` values. Any further columns are carried along.
     """
-    raw, courses, jobs = extract.tables()
-    converted = cleaning.convert(cleaning.parse(raw.withColumn("raw", F.struct("*"))))
-    judged = checkpoint(
-        with_verdicts(converted, courses, jobs).selectExpr(
+    carried = [name for name in raw.columns if name not in RAW_STUDENTS.names]
+    parsed = cleaning.parse(raw.withColumn("raw", F.struct(*RAW_STUDENTS.names)))
+    return materialize(
+        with_verdicts(cleaning.convert(parsed), courses, jobs).selectExpr(
             *STUDENT_COLUMNS,
             "accepted",
             "reasons",
             "warned",
             "complete",
             "CASE WHEN NOT accepted THEN raw END AS raw",
+            *carried,
         )
     )
 
+
+def sorted_by_verdict(judged: DataFrame, loaded_at: datetime, *origin: str) -> dict[str, DataFrame]:
+    """Judged rows as the four student tables, the quarantine, and rejects with their `origin`."""
     # An incomplete row holds a null, so it is never accepted.
-    rejected = judged.where("complete AND NOT accepted").select("raw.*", "reasons")
+    rejected = judged.where("complete AND NOT accepted").select(*origin, "raw.*", "reasons")
     incomplete = cleaning.parse(judged.where("NOT complete").select("raw.*"))
-    tables = student_tables(judged.where("accepted"), loaded_at) | {
+    return student_tables(judged.where("accepted"), loaded_at) | {
         REJECTS: stamp(rejected, loaded_at),
         QUARANTINE: stamp(cleaning.incomplete_rows(incomplete), loaded_at),
     }
+
+
+def load_sound_rows(extract: Extract, target: Store, loaded_at: datetime) -> DataFrame:
+    """Apply the gate's rules row by row, so that a few bad rows don't block a whole load.
+
+    Accepted rows go to the four student tables, rejected ones to `rejected_students` as they came
+    and with their reasons, and incomplete ones to the quarantine. It is an error if the stored
+    rows don't add up to the input. The result is the verdict on every complete row.
+    """
+    raw, courses, jobs = extract.tables()
+    judged = judge_rows(raw, courses, jobs)
+    tables = sorted_by_verdict(judged, loaded_at)
     target.overwrite_all(tables)
 
     outcomes = ("student_information", REJECTS, QUARANTINE)
@@ -70,13 +85,12 @@ def load_with_rejects(
     return load_sound_rows(extract, target or scratch_store(spark), loaded_at)
 
 
-def fill_gaps(raw: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The incomplete rows, each gap filled if the uuid's earlier rows hold just one value for it.
+def fill_gaps(incomplete: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Stored parsed rows, each gap filled if the uuid's earlier rows hold just one value for it.
 
     `filled_columns` counts the gaps closed, and `recovered` tells whether none is left. Of the
     earlier rows, only those of students with gaps are parsed.
     """
-    incomplete = checkpoint(cleaning.incomplete_rows(cleaning.parse(raw)))
     sole_values = (
         F.expr(f"CASE WHEN min({name}) = max({name}) THEN min({name}) END AS earlier_{name}")
         for name in STUDENT_ATTRIBUTES
@@ -90,13 +104,32 @@ def fill_gaps(raw: DataFrame, earlier: DataFrame) -> DataFrame:
         .withColumn("gaps_before", gaps)
         .withColumns({name: F.coalesce(name, f"earlier_{name}") for name in STUDENT_ATTRIBUTES})
         .select(
-            *STUDENT_COLUMNS,
+            *incomplete.columns,
             (F.col("gaps_before") - gaps).alias("filled_columns"),
             (gaps == 0).alias("recovered"),
         )
     )
 
 
+def with_recovered(cleaned: CleanExtract, earlier: DataFrame) -> CleanExtract:
+    """The extract, in which each row that `fill_gaps` makes sound is complete and `recovered`.
+
+    A filled row that the gate would object to stays as it was, so it can't block a load.
+    """
+    cleaned = cleaned.stored()
+    incomplete = cleaning.incomplete_rows(cleaned.parsed())
+    filled = fill_gaps(incomplete.withColumn("unfilled", F.struct("*")), earlier)
+    judged = with_verdicts(cleaning.convert_keeping_text(filled), cleaned.courses, cleaned.jobs)
+    chosen = F.when(F.col("accepted"), F.struct(*STUDENT_COLUMNS)).otherwise(F.col("unfilled"))
+    retried = (
+        cleaning.unconverted(judged)
+        .withColumn("chosen", chosen)
+        .selectExpr("chosen.*", "accepted AS complete", "accepted AS recovered")
+    )
+    untouched = cleaned.students.where("complete").withColumn("recovered", F.lit(False))
+    return replace(cleaned, students=untouched.unionByName(cleaning.convert_keeping_text(retried)))
+
+
 def repair_from_prior_extract(
     spark: SparkSession,
     data_dir: str,
@@ -108,7 +141,8 @@ def repair_from_prior_extract(
     Recovered rows are stored for the next load, and the rest replace the quarantine.
     """
     raw = extracts.current(spark, data_dir).students()
-    repaired = checkpoint(fill_gaps(raw, extracts.prior(spark, data_dir).students()))
+    incomplete = materialize(cleaning.incomplete_rows(cleaning.parse(raw)))
+    repaired = materialize(fill_gaps(incomplete, extracts.prior(spark, data_dir).students()))
     (target or scratch_store(spark)).overwrite_all(
         {
             RECOVERED: repaired.where("recovered").select(*STUDENT_COLUMNS),

@@ -14,7 +14,7 @@ from rollbook.functions.missing import all_present, is_missing
 from rollbook.functions.text import json_fields, leading_year, pieces
 from rollbook.operators.bags import count_copies
 from rollbook.operators.schema import conform, split_columns
-from rollbook.runtime import checkpoint, union_all
+from rollbook.runtime import materialize, union_all
 from rollbook.sources.store import Store, scratch_store
 from rollbook.students import cleaning, extracts
 from rollbook.students.extracts import CURRENT_LOAD_TIME
@@ -226,7 +226,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_vertical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the four student tables would get, one table under the other."""
-    tables = split_columns(checkpoint(_clean(spark, data_dir)), STUDENT_TABLES)
+    tables = split_columns(materialize(_clean(spark, data_dir)), STUDENT_TABLES)
     stacked = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     return stacked.select("table_name", *STUDENT_COLUMNS)
 

@@ -23,7 +23,7 @@ class StagingArea(ParquetStore):
     """
 
     def __init__(self, spark: SparkSession, identity: str):
-        parent = f"{shared_folder(spark)}/staging"
+        parent = _parent(spark)
         prefix = hashlib.sha256(identity.encode()).hexdigest()[:32]
         unfinished = [
             name
@@ -42,8 +42,18 @@ class StagingArea(ParquetStore):
         files.touch(self.spark, f"{self.location}/{FILLED_MARKER}")
 
     def release(self) -> None:
-        """End the load. The folder is removed only if this attempt made it."""
+        """End the load, and remove the folder if this attempt made it. Else see `spent_areas`."""
         files.touch(self.spark, f"{self.location}/{RELEASED_MARKER}")
         if not self.resumed:
             system, own_folder = files.locate(self.spark, self.location)
             system.delete(own_folder, True)
+
+
+def spent_areas(spark: SparkSession) -> list[str]:
+    """The folders that resumed loads have finished with, for a retention job to remove."""
+    folders = (f"{_parent(spark)}/{name}" for name in files.list_names(spark, _parent(spark)))
+    return [folder for folder in folders if files.exists(spark, f"{folder}/{RELEASED_MARKER}")]
+
+
+def _parent(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/staging"

@@ -34,6 +34,11 @@ class Store(ABC):
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         """Write with one of Spark's save modes."""
 
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """A table as stored, or no rows if the store has no such table."""
+        exists = name.lower() in map(str.lower, self.table_names())
+        return self.read(name, schema) if exists else small_frame(self.spark, [], schema)
+
     def scan(self, name: str, schema: StructType) -> DataFrame:
         """A table with the declared names and types, its columns taken by position."""
         return by_position(self.read(name), schema)

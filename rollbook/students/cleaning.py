@@ -8,11 +8,18 @@ so cleaning needs no shuffle and runs on streams as it does on tables.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.missing import all_present
 from rollbook.functions.text import json_fields, leading_year, pieces
 from rollbook.operators.schema import conform, convert_columns
-from rollbook.students.schemas import ADDRESS_PARTS, CLEAN_STUDENTS, RAW_STUDENTS, STUDENT_COLUMNS
+from rollbook.students.schemas import (
+    ADDRESS_PARTS,
+    CLEAN_STUDENTS,
+    CONVERTED_COLUMNS,
+    RAW_STUDENTS,
+    STUDENT_COLUMNS,
+)
 
 # The columns taken from contact_info, and their JSON keys.
 CONTACT_KEYS = {"email_address": "email", "mailing_address": "mailing_address"}
@@ -47,6 +54,17 @@ def convert(parsed: DataFrame) -> DataFrame:
     return convert_columns(parsed, CLEAN_STUDENTS)
 
 
+def convert_keeping_text(parsed: DataFrame) -> DataFrame:
+    """Convert the student columns, and keep what they were in the struct `as_text`."""
+    return convert(parsed.withColumn("as_text", F.struct(*CONVERTED_COLUMNS)))
+
+
+def unconverted(converted: DataFrame) -> DataFrame:
+    """The rows that `convert_keeping_text` was given."""
+    texts = {name: F.col("as_text")[name] for name in CONVERTED_COLUMNS}
+    return converted.withColumns(texts).drop("as_text")
+
+
 def convert_without_contact(raw: DataFrame) -> DataFrame:
     """All raw rows converted, with their birth year, for jobs that needn't pay for the JSON."""
     return convert(raw.drop("contact_info").withColumn("birth_year", leading_year("dob")))

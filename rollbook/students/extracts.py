@@ -23,6 +23,10 @@ class Extract:
     courses_table: str = "raw_courses"
     jobs_table: str = "raw_jobs"
 
+    def identity(self) -> tuple[str, ...]:
+        """What tells this extract from any other, also in another session."""
+        return self.store.location, self.students_table, self.courses_table, self.jobs_table
+
     def students(self) -> DataFrame:
         return self.store.scan(self.students_table, RAW_STUDENTS)
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.checks import GateReport, run_checks
 from rollbook.operators.schema import split_columns
-from rollbook.runtime import checkpoint
+from rollbook.runtime import materialize
+from rollbook.sources.appending import JOURNAL
 from rollbook.sources.store import Store
 from rollbook.students import cleaning
 from rollbook.students.extracts import Extract
@@ -32,27 +33,38 @@ SINGLE_WRITER_TABLES = ("course_info",)
 
 @dataclass(frozen=True)
 class CleanExtract:
-    """An extract after cleaning. `parsed` holds the 14 unconverted columns and `complete`."""
+    """An extract after cleaning.
 
-    parsed: DataFrame
+    `students` has every row in the 14 converted columns, whether it is `complete`, and in `as_text`
+    what the converted columns were before.
+    """
+
+    students: DataFrame
     courses: DataFrame
     jobs: DataFrame
 
     @classmethod
     def of(cls, extract: Extract) -> "CleanExtract":
-        """Parse the students and drop identical jobs. Courses are carried over as they are."""
+        """Clean the students and drop identical jobs. Courses are carried over as they are."""
         raw, courses, jobs = extract.tables()
         parsed = cleaning.parse(raw).select(*STUDENT_COLUMNS, "complete")
-        return cls(parsed, courses, jobs.distinct())
+        return cls(cleaning.convert_keeping_text(parsed), courses, jobs.distinct())
+
+    def stored(self) -> "CleanExtract":
+        """The same extract with its students in Parquet, where each use reads only its columns."""
+        return replace(self, students=materialize(self.students))
+
+    def parsed(self) -> DataFrame:
+        """Every student row in the 14 unconverted columns, and `complete`."""
+        return cleaning.unconverted(self.students).select(*STUDENT_COLUMNS, "complete")
 
-    def parsed_once(self) -> "CleanExtract":
-        """The same extract with its students stored, for jobs that use them several times."""
-        return CleanExtract(checkpoint(self.parsed), self.courses, self.jobs)
+    def clean(self) -> DataFrame:
+        """The complete students, converted."""
+        return self.students.where("complete").select(*STUDENT_COLUMNS)
 
     def checked_tables(self) -> dict[str, DataFrame]:
         """What the gate looks at. Incomplete students are not checked."""
-        students = cleaning.complete_rows(self.parsed)
-        return {"students": students, "courses": self.courses, "jobs": self.jobs}
+        return {"students": self.clean(), "courses": self.courses, "jobs": self.jobs}
 
     def check(self) -> GateReport:
         """Run the whole quality gate."""
@@ -61,11 +73,10 @@ class CleanExtract:
 
     def target_tables(self, loaded_at: datetime) -> dict[str, DataFrame]:
         """The rows of the seven tables."""
-        students, incomplete = cleaning.split(self.parsed)
-        return student_tables(students, loaded_at) | {
+        return student_tables(self.clean(), loaded_at) | {
             "course_info": self.courses,
             "job_info": self.jobs,
-            QUARANTINE: stamp(incomplete, loaded_at),
+            QUARANTINE: stamp(cleaning.incomplete_rows(self.parsed()), loaded_at),
         }
 
 
@@ -94,6 +105,7 @@ def table_statuses(target: Store) -> dict[str, str]:
     found = {
         name: "present" if name.lower() in TARGET_SCHEMAS else "unexpected"
         for name in target.table_names()
+        if name.lower() != JOURNAL
     }
     missing = TARGET_SCHEMAS.keys() - {name.lower() for name in found}
     return found | dict.fromkeys(sorted(missing), "missing")
@@ -110,12 +122,12 @@ def publish(tables: Mapping[str, DataFrame], target: Store) -> None:
 
 def publish_extract(extract: Extract, target: Store, loaded_at: datetime) -> None:
     """Clean an extract and replace all seven tables with it, without a gate."""
-    publish(CleanExtract.of(extract).parsed_once().target_tables(loaded_at), target)
+    publish(CleanExtract.of(extract).stored().target_tables(loaded_at), target)
 
 
 def publish_students(raw: DataFrame, target: Store, loaded_at: datetime) -> None:
     """Clean raw students and replace only the four student tables, without a gate."""
-    target.overwrite_all(student_tables(checkpoint(cleaning.clean(raw)), loaded_at))
+    target.overwrite_all(student_tables(materialize(cleaning.clean(raw)), loaded_at))
 
 
 def read_table(target: Store, name: str) -> DataFrame:

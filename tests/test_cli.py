@@ -5,7 +5,7 @@ import pytest
 from rollbook.cli import main
 from rollbook.jobs import all_jobs
 from rollbook.students.schemas import CHANGES
-from tests.support import assert_rows, change, student, write_data_folder, write_table
+from tests.support import assert_rows, change, rows_of, student, write_data_folder, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -34,6 +34,30 @@ def test_the_exit_status_tells_whether_the_data_passed(source, target, capsys):
     assert main(["verify", *stores, *faulty]) == 1
 
 
+def test_a_blocked_load_names_the_ids_that_blocked_it(source, target, tmp_path, capsys):
+    faulty = ["--source", source, "--students", "legacy_students"]
+    stores = ["--target", str(tmp_path / "published"), "--reports", target.location]
+    assert main(["load", *faulty, *stores]) == 1
+    assert "|foreign_key|students|job_id|error|3|9|9|1|" in capsys.readouterr().out.replace(" ", "")
+    assert_rows(target.read("offences").select("row_id", "orphan_id"), [(3, 9)])
+    assert_rows(target.read("load_log").select("status"), [("blocked",)])
+    assert main(["diagnose", *faulty]) == 0
+    assert "|job_id|9|1|3|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_named_jobs_take_a_load_time_and_tell_a_failed_gate(source, target):
+    assert main(["run", "quality_gate", source]) == 1
+
+    def stamp(*options):
+        assert main(["run", "student_etl_run", source, "--target", target.location, *options]) == 0
+        return rows_of(target.read("student_information").select("loaded_on_date"))[0][0]
+
+    assert stamp("--loaded-at", "2024-05-01") == datetime(2024, 5, 1, tzinfo=UTC)
+    assert datetime.now(UTC).replace(microsecond=0) <= stamp() <= datetime.now(UTC)
+    with pytest.raises(SystemExit, match="takes no --loaded-at"):
+        main(["run", "preview_rows", source, "--loaded-at", "2024-05-01"])
+
+
 def test_a_named_job_stores_its_tables_and_its_result(source, target):
     stores = ["--target", target.location, "--output", target.location]
     assert main(["run", "merge_duplicate_accounts", source, *stores]) == 0

@@ -1,6 +1,7 @@
 """Whole loads: what they leave in a target when they pass, fail, stop or are repeated."""
 
 import logging
+import re
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -9,22 +10,28 @@ from uuid import uuid4
 import pytest
 
 from rollbook.plans.audit import audit_target, declare_target, rejoin_students, verify_students
-from rollbook.plans.etl import LoadBlocked, run_load, summarize_target
+from rollbook.plans.cleaning import clean_students
+from rollbook.plans.enrolment_files import load_folder
+from rollbook.plans.etl import LoadBlocked, load_recovered_students, run_load, summarize_target
 from rollbook.plans.explore import explore
-from rollbook.plans.incremental import MergedStudents, append_students
+from rollbook.plans.incremental import MergedStudents, append_new_students, append_students
+from rollbook.plans.load_log import run_logged_load
+from rollbook.plans.migration import migrate_legacy_students
 from rollbook.plans.recovery import load_sound_rows, repair_from_prior_extract
 from rollbook.runtime import shared_folder
 from rollbook.sources import files
 from rollbook.sources.jdbc import JdbcStore
+from rollbook.sources.staging import spent_areas
 from rollbook.sources.store import CatalogStore, ParquetStore
 from rollbook.students import cleaning, extracts
-from rollbook.students.publishing import publish_students, read_table, student_tables
+from rollbook.students.publishing import CleanExtract, publish_students, read_table, student_tables
 from rollbook.students.schemas import QUARANTINE, STUDENT_TABLES, TARGET_SCHEMAS
 from tests.support import (
     assert_rows,
     assert_same,
     change,
     changes_frame,
+    plan_of,
     rows_of,
     student,
     students_frame,
@@ -138,7 +145,8 @@ def test_warnings_and_odd_target_tables_do_not_block(spark, extract_of, target,
     assert target.read("backup").count() == 3
 
 
-def test_a_stopped_load_is_finished_from_the_rows_it_checked(extract_of, target):
+def test_a_stopped_load_is_finished_from_the_rows_it_checked(spark, extract_of, target):
+    spent_before = len(spent_areas(spark))
     run_load(extract_of(student(1), student(2, sex=None)), target, FEBRUARY)
     with pytest.raises(ConnectionError):
         run_load(extract_of(student(5), student(6, sex=None)), FailingStore(target, 3), MARCH)
@@ -146,6 +154,7 @@ def test_a_stopped_load_is_finished_from_the_rows_it_checked(extract_of, target)
     changed_since = extract_of(student(8), student(9, sex=None))
     run_load(changed_since, target, MARCH)
     assert_holds(target, [5], [6], MARCH)
+    assert len(spent_areas(spark)) == spent_before + 1
 
     run_load(changed_since, target, MARCH)
     assert_holds(target, [8], [9], MARCH)
@@ -258,6 +267,126 @@ def test_an_append_that_stopped_mid_table_is_completed_exactly(spark, target):
     assert before.items() <= stored_files(target).items()
 
 
+def assert_students(target, uuids):
+    for name in STUDENT_TABLES:
+        assert_rows(read_table(target, name).select("uuid"), [(uuid,) for uuid in uuids])
+
+
+@pytest.mark.parametrize("writes", [0, 4, 5, 8])
+def test_a_stop_in_the_first_fill_or_the_append_loses_no_student(spark, tmp_path, target, writes):
+    folder = write_data_folder(
+        tmp_path / "source",
+        prior_students=[student(1), student(2)],
+        raw_students=[student(2), student(3)],
+    )
+    with pytest.raises(ConnectionError):
+        append_new_students(spark, folder, FailingStore(target, writes))
+    append_new_students(spark, folder, target)
+    assert_students(target, [1, 2, 3])
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_an_append_may_repeat_the_stored_load_time(spark, extract_of, target, in_database):
+    if in_database:
+        target = JdbcStore(spark, f"jdbc:derby:memory:db_{uuid4().hex};create=true", connections=1)
+    run_load(extract_of(student(1), student(2)), target, MARCH)
+    changed = [student(1, time_spent_hrs="99"), student(2, name="New"), student(3)]
+    append_students(students_frame(spark, changed), target, MARCH)
+    assert_students(target, [1, 2, 3])
+
+
+def test_each_student_table_reads_only_its_own_staged_columns(extract_of):
+    tables = CleanExtract.of(extract_of(student())).stored().target_tables(MARCH)
+    for name in ("student_details", "student_studies"):
+        read = re.search(r"ReadSchema: struct<(.*)>", plan_of(tables[name]))[1]
+        assert re.findall(r"(\w+):", read) == [*STUDENT_TABLES[name], "complete"]
+
+
+def test_cleaning_can_deliver_the_incomplete_rows_too(spark, tmp_path, target):
+    folder = write_data_folder(tmp_path / "source", raw_students=[student(1), student(2, sex=None)])
+    assert_rows(clean_students(spark, folder, target).select("uuid", "job_id"), [(1, 1)])
+    assert_rows(target.read(QUARANTINE).select("uuid", "job_id"), [(2, "1.0")])
+
+
+def test_only_sound_recovered_students_are_loaded(spark, tmp_path, target):
+    incomplete = [student(2, sex=None), student(3, job_id=None), student(4, dob=None)]
+    folder = write_data_folder(
+        tmp_path / "source",
+        raw_students=[student(1), *incomplete],
+        prior_students=[student(2, sex="M"), student(3, job_id="99")],
+    )
+    loaded = load_recovered_students(spark, folder, target, MARCH)
+    assert_rows(loaded.select("uuid", "sex", "recovered"), [(1, "F", False), (2, "M", True)])
+    assert_holds(target, [1, 2], [3, 4], MARCH)
+    assert_rows(target.read(QUARANTINE).select("uuid", "job_id"), [(3, None), (4, "1.0")])
+
+
+def test_the_log_tells_which_run_stamped_the_stored_rows(spark, extract_of, tmp_path, target):
+    reports = ParquetStore(spark, str(tmp_path / "reports"))
+    assert run_logged_load(extract_of(student(1), student(2, sex=None)), target, reports).passed
+    assert not run_logged_load(extract_of(student(job_id="9")), target, reports).passed
+    log = reports.read("load_log")
+    assert_rows(
+        log.drop("started_at", "ended_at", "loaded_at"),
+        [(1, "loaded", 0, 1, 1, 1, 1, True), (2, "blocked", 1, 1, 0, 1, 1, False)],
+    )
+    [(started_at,)] = rows_of(log.where("run_no = 1").select("started_at"))
+    assert_holds(target, [1], [2], started_at)
+
+
+def test_each_file_is_loaded_once_despite_stops_and_repeats(extract_of, tmp_path, target):
+    def line(uuid, sex="F", job=1):
+        info = '"{""email"": ""a@mail.test"", ""mailing_address"": ""a,b,c,1""}"'
+        return f"{uuid},Ann,1990,{sex},{info},{job},2,3,4\n"
+
+    folder, lookups = tmp_path / "csv", extract_of()
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{line(1)}\n{line(2, sex='')}{line(3, job=9)}cut off\n")
+    with pytest.raises(ConnectionError):
+        load_folder(str(folder), lookups, FailingStore(target, 4), MARCH)
+    (folder / "b c.csv").write_text(line(1) + line(5))
+    for _ in range(2):
+        ledger = load_folder(str(folder), lookups, target, MARCH)
+        assert_rows(ledger, [("a.csv", 5, 1, 1, 1, 1, 1, 1), ("b c.csv", 2, 0, 0, 0, 0, 2, 6)])
+    assert_students(target, [1, 1, 5])
+    assert_rows(target.read(QUARANTINE).select("uuid"), [(2,)])
+    assert_rows(target.read("malformed_lines"), [("a.csv", "cut off")])
+    rejected = target.read("rejected_students").select("file_name", "uuid", "reasons")
+    assert_rows(rejected, [("a.csv", 3, "unknown_job")])
+
+
+def test_a_stopped_migration_accounts_for_every_legacy_row_once(spark, tmp_path, target):
+    namesakes = [student(2, name="Bo Chan"), student(3, name="Bo Chen", sex=None)]
+    folder = write_data_folder(
+        tmp_path / "source",
+        raw_students=[student(1), *namesakes],
+        legacy_students=[
+            student(11, name="Anne Lee"),
+            student(12, name="Bo Chin"),
+            student(13, name="Unsound", job_id="9"),
+            student(1, name="Same Number"),
+            *[student(15, name="Newcomer")] * 2,
+            student(15, name="Newcomer", sex=None),
+            student(None),
+        ],
+    )
+    with pytest.raises(ConnectionError):
+        migrate_legacy_students(spark, folder, FailingStore(target, 12))
+    assert_rows(
+        migrate_legacy_students(spark, folder, target),
+        [
+            (11, "matched", 1, 1, 0),
+            (12, "ambiguous", None, 2, 0),
+            (13, "rejected", None, 0, 0),
+            (1, "id_taken", None, 0, 0),
+            (15, "added", 15, 0, 2),
+        ],
+    )
+    assert_students(target, [1, 2, 15, 15])
+    reviewed = target.read("legacy_review").select("uuid")
+    assert_rows(reviewed, [(uuid,) for uuid in (11, 12, 13, 1, 15, None)])
+
+
 def test_a_stopped_merge_changes_nothing_and_a_repeated_one_no_more(spark, tmp_path, monkeypatch):
     merged = MergedStudents(spark, str(tmp_path))
     merged.start_from(students_frame(spark, [student(uuid) for uuid in (1, 1, 2, 3, 4, 4)]))
