@@ -80,10 +80,12 @@ class Corpus:
         )
         extent = stored.agg(F.max("task") + 1, F.max("number") + 1, F.sum("size")).first()
         tasks, per_task, size = (value or 1 for value in extent)
-        blocks = stored.select((F.col("number") * tasks + F.col("task")).alias("address"), "content")
+        blocks = stored.selectExpr(f"number * {tasks} + task AS address", "content")
         return cls(blocks, rows.schema["row"].dataType, tasks * per_task, -(-size // BUCKET_BYTES))
 
-    def scan(self, visit: Callable[..., pa.Table], schema: str | StructType, *mail: DataFrame):
+    def scan(
+        self, visit: Callable[..., pa.Table], schema: str | StructType, *mail: DataFrame
+    ) -> DataFrame:
         """Call `visit(block, *inboxes)` for every block, and return the rows that it gives.
 
         Each table of `mail` has one row (address, list) per block that it has news for, and is

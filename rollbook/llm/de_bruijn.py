@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
-from rollbook.llm.arrays import changes, runs
+from rollbook.llm.arrays import changes
 from rollbook.llm.blocks import LAST_RANK, Block, Census, Corpus, bucket_of, fingerprints
 from rollbook.llm.exchange import PARCELS, Exchange, Records
 from rollbook.llm.tasks import settle

@@ -22,7 +22,7 @@ def derive_records(
     empty conversion. An archive that is null, empty or broken adds one row with only a `problem`.
     Pages of any length are converted whole. Other columns are ignored.
     """
-    keyed = archives.select(column(key_column).alias("key"), column(content_column).alias("content"))
+    keyed = archives.select(column(key_column), column(content_column)).toDF("key", "content")
     responses = warc.read_responses(keyed, "key").withColumnsRenamed(
         {"record_id": "refers_to", "block_digest": "source_block_digest"}
     )
@@ -34,13 +34,14 @@ def derive_records(
     derived = responses.select("*", F.inline_outer(F.array_compact(wanted))).withColumns(
         {"record_id": _own_id(F.col("record_type")), "block_digest": warc.digest(F.col("block"))}
     )
+    is_conversion = F.col("record_type") == "conversion"
     headers = {
         "WARC-Type": F.col("record_type"),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("target_uri"),
         "WARC-Refers-To": F.col("refers_to"),
-        "WARC-Concurrent-To": F.when(F.col("record_type") != "metadata", _own_id(F.lit("metadata"))),
+        "WARC-Concurrent-To": F.when(is_conversion, _own_id(F.lit("metadata"))),
         "WARC-Source-Payload-Digest": F.col("payload_digest"),
         "WARC-Block-Digest": F.col("block_digest"),
         "Content-Type": F.col("content_type"),

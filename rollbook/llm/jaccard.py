@@ -132,7 +132,8 @@ class _Join:
 
         def ordered_sets(block: Block, inbox: pa.Array) -> pa.Table:
             shingles, offsets = _shingles(block, ngram)
-            return _ordered_sets(block, shingles, offsets, census.counts(shingles, inbox), threshold)
+            frequencies = census.counts(shingles, inbox)
+            return _ordered_sets(block, shingles, offsets, frequencies, threshold)
 
         found = settle(corpus.scan(ordered_sets, SETS, counts))
         distinct = (
@@ -181,13 +182,14 @@ class _Join:
         batches = materialize(
             probes.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_TOKENS).alias("batches"))
         )
+        seat = "tile", "id", "label", "host"
         guests = probes.join(batches, "host").selectExpr(
-            "tile", "id", "label", "host", "pmod(xxhash64(id), batches) AS batch", "true AS is_probe"
+            *seat, "true AS is_probe", "pmod(xxhash64(id), batches) AS batch"
         )
         hosts = labels.join(batches, F.col("tile") == F.col("host")).selectExpr(
-            "tile", "id", "label", "host", "explode(sequence(0, batches - 1)) AS batch"
+            *seat, "false AS is_probe", "explode(sequence(0, batches - 1)) AS batch"
         )
-        seats = guests.unionByName(hosts.withColumn("is_probe", F.lit(False)))
+        seats = guests.unionByName(hosts)
         threshold = self.threshold
         return (
             self.sets.join(materialize(seats), ["tile", "id"])
@@ -284,10 +286,10 @@ def _ordered_sets(
     borders = np.searchsorted(shared, offsets)
     hashes = (shingles[shared] >> (64 - HASH_BITS)).view(np.int64)
     tokens = (1.9 * np.log2(counts[shared])).astype(np.int64) << HASH_BITS | hashes
-    may_link = (np.diff(borders) * threshold.denominator >= sizes * threshold.numerator) & (sizes > 0)
+    may_link = np.diff(borders) * threshold.denominator >= sizes * threshold.numerator
 
     digests, homes, ordered = ([None] * len(sizes) for _ in range(3))
-    for number in np.flatnonzero(may_link):
+    for number in np.flatnonzero(may_link & (sizes > 0)):
         digests[number] = hashlib.sha256(shingles[offsets[number] : offsets[number + 1]]).digest()
         homes[number] = hashes[borders[number]]
         ordered[number] = np.sort(tokens[borders[number] : borders[number + 1]]).tobytes()
@@ -325,7 +327,8 @@ def _tile_classes(tile: pa.Table, threshold: Fraction, connect: bool) -> pa.Tabl
             _merge(labels, np.append(probes, stored))
 
     def first_tokens(members: np.ndarray, share: Fraction) -> set[int]:
-        return set(np.concatenate([_first_tokens(tokens[i], sizes[i], share) for i in members]).tolist())
+        own = (_first_tokens(tokens[number], sizes[number], share).tolist() for number in members)
+        return set().union(*own)
 
     order = np.argsort(labels)
     classes = np.split(order, np.flatnonzero(arrays.changes(labels[order]))[1:])

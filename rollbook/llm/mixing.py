@@ -144,17 +144,19 @@ def _one_period(spark: SparkSession, quotas: Mapping[int, int]) -> DataFrame:
     lanes, shares = (F.lit(list(part)).cast("array<bigint>") for part in (quotas, quotas.values()))
 
     def serve_earliest_deadline(state: Column, slot: Column) -> Column:
+        so_far = state["served"]
+
         def claim(block: Column, place: Column) -> Column:
             deadline = _deadline(block, shares[place], period)
             is_released = _release(block, shares[place], period) <= slot
             return F.when(is_released, F.struct(deadline, place.alias("place")))
 
         def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, place: n + (place == winner).cast("int"))
-            turn = F.array(lanes[winner], state["served"][winner], slot)
-            return F.struct(served.alias("served"), F.array_append(state["turns"], turn).alias("turns"))
+            served = F.transform(so_far, lambda count, place: count + (place == winner).cast("int"))
+            turns = F.array_append(state["turns"], F.array(lanes[winner], so_far[winner], slot))
+            return F.struct(served.alias("served"), turns.alias("turns"))
 
-        return let(F.array_min(F.transform(state["served"], claim))["place"], serve)
+        return let(F.array_min(F.transform(so_far, claim))["place"], serve)
 
     start = F.struct(F.array_repeat(F.lit(0), len(quotas)), F.array()).cast(
         "struct<served: array<bigint>, turns: array<array<bigint>>>"

@@ -74,7 +74,7 @@ def nearest_neighbours(
     stored = _usable(vectors, id_column, vector_column)
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
     shapes = stored.groupBy(F.size("vector").alias("dimension")).agg(
-        F.count("*").alias("rows"), F.sqrt(F.max(squared_norm))
+        F.count("*").alias("rows"), F.sqrt(F.max(squared_norm)).alias("longest")
     )
     shape = shapes.orderBy(F.desc("rows"), "dimension").first()
     if shape is None:
@@ -82,7 +82,7 @@ def nearest_neighbours(
     else:
         fits = F.size("vector") == shape.dimension
         asking = _usable(queries, id_column, vector_column).where(fits)
-        index = _Index.build(stored.where(fits), *shape, k, settings)
+        index = _Index.build(stored.where(fits), shape.rows, shape.longest, k, settings)
         matches = index.search(asking.groupBy("id").agg(F.min("vector").alias("vector")), k)
     return _best(matches, k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 
@@ -100,9 +100,10 @@ class _Index:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, dimension: int, count: int, longest: float, k: int, settings: IndexSettings
+        cls, rows: DataFrame, count: int, longest: float, k: int, settings: IndexSettings
     ) -> "_Index":
         sample = _sample(rows, count, settings)
+        dimension = sample.shape[1]
         lists = max(1, min(math.isqrt(count) // 2, len(sample) // MIN_SAMPLES_PER_LIST))
         centres = _centres(directions(sample), lists)
         space = RotatedSpace.random(

@@ -75,7 +75,8 @@ def pack_documents(
         raise ValueError("capacity must be at least 1")
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     rows = with_library(docs).select(
-        column(id_column).cast("bigint").alias("id"), column(text_column).cast("string").alias("text")
+        column(id_column).cast("bigint").alias("id"),
+        column(text_column).cast("string").alias("text"),
     )
     rows = rows.withColumns({"rank": F.coalesce("id", F.lit(LAST_RANK)), "tie": F.xxhash64("text")})
     borders = docs.sparkSession.sparkContext.broadcast(_shard_borders(rows))

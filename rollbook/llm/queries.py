@@ -57,7 +57,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether enough is left of it without its source's boilerplate."""
+    """Each document's measures, and whether enough of it is left without boilerplate."""
     judged = apply_quality_rules(documents(spark, data_dir))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines")
 

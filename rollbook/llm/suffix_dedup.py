@@ -199,9 +199,8 @@ class _Search:
         rivals = np.flatnonzero(_has_equal_neighbour(excerpts["key"][examples]))
         windows = excerpts["windows"][examples[rivals]]
         kind, skipped = np.repeat(rivals, windows), ranges(0, windows)
-        earliest[kind, skipped] = self._earliest_of_equal_windows(
-            sorter, examples[kind] * self.width + skipped, excerpts["key"][examples[kind]], ranks[kind]
-        )
+        starts, keys = examples[kind] * self.width + skipped, excerpts["key"][examples[kind]]
+        earliest[kind, skipped] = self._earliest_of_equal_windows(sorter, starts, keys, ranks[kind])
         return earliest[kinds]
 
     def _earliest_of_equal_windows(

@@ -83,7 +83,7 @@ class SuffixSorter:
 
 
 def merge_sort(precedes: Comparison, opens: np.ndarray) -> np.ndarray:
-    """The stable order of the items within each group, by bottom-up merges of all groups at once."""
+    """The stable order of the items within each group, by bottom-up merges of all groups."""
     order = np.arange(len(opens))
     starts, sizes = runs(opens)
     width = 1

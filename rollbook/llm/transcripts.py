@@ -69,10 +69,9 @@ class TranscriptModel:
         A transcript is given as its list of (role, text as written, with any marker). One that is
         null, or has a role outside ROLES, teaches nothing. With no lessons all choices are even.
         """
-        given = F.transform(
-            column(turns_column), lambda turn: F.array(turn["role"], turn["text"]).cast("array<string>")
-        )
-        counted = with_library(labelled).select(given.alias("turns")).mapInArrow(_counts, "cell bigint, n bigint")
+        pairs = F.transform(column(turns_column), lambda turn: F.array(turn["role"], turn["text"]))
+        lessons = with_library(labelled).select(pairs.alias("turns"))
+        counted = lessons.mapInArrow(_counts, "cell bigint, n bigint")
         counts = np.full((START + 1 + FEATURE_STARTS[-1], STATES), smoothing)
         for cell, total in counted.groupBy("cell").sum("n").collect():
             counts.flat[cell] += total
@@ -136,7 +135,7 @@ def chatml(turns: Column) -> Column:
 
     def rendered(turn: Column) -> Column:
         text = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<$1>")
-        return F.concat(F.lit("<|im_start|>"), turn["role"], F.lit("\n"), text, F.lit("<|im_end|>\n"))
+        return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", turn["role"], text)
 
     return F.array_join(F.transform(turns, rendered), "")
 
@@ -151,7 +150,10 @@ def _observe(lines: list[str]) -> tuple[list[int], np.ndarray, list[int]]:
     fences = np.cumsum([lines[number].count(FENCE) for number in worded], dtype=int)
     # A fence that is never closed fences nothing in.
     fenced = [False, *((fences % 2 == 1) & (fences < fences.max(initial=0)))][: len(worded)]
-    markers = [None if inside else MARKER.match(lines[n]) for n, inside in zip(worded, fenced, strict=True)]
+    markers = [
+        None if inside else MARKER.match(lines[number])
+        for number, inside in zip(worded, fenced, strict=True)
+    ]
     names = Counter(marker[marker.lastindex].lower() for marker in markers if marker)
     first_shape = next((marker.lastindex for marker in markers if marker), None)
 

@@ -85,9 +85,7 @@ def read_responses(
 def record(headers: Mapping[str, Column], block: Column) -> Column:
     """A record with a UTF-8 block, less its RECORD_END. Null headers are left out."""
     fields = {**headers, "Content-Length": F.octet_length(block).cast("string")}
-    lines = (
-        F.concat(F.lit(f"{name}: "), F.translate(value, CRLF, "  ")) for name, value in fields.items()
-    )
+    lines = (F.concat(F.lit(f"{name}: "), F.translate(fields[name], CRLF, "  ")) for name in fields)
     return F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines, F.lit(""), block)
 
 
@@ -197,7 +195,8 @@ def _matches(declared: str, content: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), in_base32.rstrip("="))
 
 
 def _content(headers: Headers, payload: bytes) -> dict:

@@ -37,7 +37,8 @@ def awkward_corpus(seed: int = 0) -> list[tuple[int | None, str | None]]:
     """Copies, near copies, shared passages, periodic and long texts, nulls and repeated ids."""
     rng = random.Random(seed)
     passage, base = prose(rng, 60), prose(rng, 150)
-    texts = [None, "", " \t\n", "one", "ONE", "two words", "a" * 400, "a" * 90, "\0" * 70, "\0" * 60]
+    texts = [None, "", " \t\n", "one", "ONE", "two words"]
+    texts += ["a" * 400, "a" * 90, "\0" * 70, "\0" * 60]
     texts += ["ab " * 120, "ab " * 30 + "cd " * 30, base, base, base.upper(), f"{base}\n{base}"]
     texts += ["once " * 21, "to fro " * 11]
     texts += [edited(rng, base, rng.randint(1, 7)) for _ in range(25)]

@@ -40,7 +40,7 @@ def test_the_report_matches_brute_force_on_sample_data(spark):
 
 
 def test_paths_are_compacted_up_to_their_branches(spark):
-    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h"), (3, "a b c d e x y"), (4, "a b c d e x y")]
+    rows = list(enumerate(["a b c d e f g h"] * 2 + ["a b c d e x y"] * 2, start=1))
     assert_rows(
         repeated_passages(with_clashing_columns(frame(spark, rows)), window=3),
         [(1, 0, 5, 4), (1, 3, 5, 2), (3, 3, 4, 2)],

@@ -22,7 +22,7 @@ def earliest_deadline_first(quotas, slots):
     """The (lane, block) of each slot, simulated one slot at a time and without periods."""
     period, served = sum(quotas.values()), Counter()
     for slot in range(slots):
-        released = [lane for lane, quota in quotas.items() if served[lane] * period // quota <= slot]
+        released = [lane for lane in quotas if served[lane] * period // quotas[lane] <= slot]
         lane = min(released, key=lambda lane: -(-(served[lane] + 1) * period // quotas[lane]))
         yield lane, served[lane]
         served[lane] += 1
@@ -68,7 +68,8 @@ def test_the_schedule_does_not_depend_on_the_partitioning(spark, configure):
 
 
 def test_tempered_quotas_follow_square_roots_but_spare_small_sources(spark):
-    assert tempered_quotas(corpus(spark, {"a": 400, "b": 100}), period=30) == Quotas({"a": 20, "b": 10})
+    docs = corpus(spark, {"a": 400, "b": 100})
+    assert tempered_quotas(docs, period=30) == Quotas({"a": 20, "b": 10})
     docs = corpus(spark, {"a": 900, "b": 90, "c": 8, "d": 1, None: 1})
     quotas = tempered_quotas(docs, max_named=3)
     assert list(quotas.named) == ["a", "b", "c"] and quotas.others > 0

@@ -38,7 +38,7 @@ def test_recall_on_sample_data(spark):
     assert recall(result, vectors, range(0, len(vectors), 20), 20) >= 0.95
 
 
-def test_recall_with_uneven_norms_a_hot_vector_and_a_small_sample(spark, like_a_cluster, monkeypatch):
+def test_recall_with_uneven_norms_and_a_hot_vector(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_NUMBERS", 40 * 100)
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(3000, 40)) * rng.uniform(0.2, 3, (3000, 1))
@@ -70,7 +70,8 @@ def test_a_table_without_candidates(spark, rows):
 def test_most_candidates_are_abandoned_before_their_last_dimensions():
     rng = np.random.default_rng(1)
     probes = rng.normal(size=(20, 255))
-    vectors = np.concatenate([probes + 0.3 * rng.normal(size=(20, 255)), rng.normal(size=(900, 255))])
+    near = probes + 0.3 * rng.normal(size=(20, 255))
+    vectors = np.concatenate([near, rng.normal(size=(900, 255))])
     space = RotatedSpace.random(255, norms(vectors).max(), 32, 2.1, seed=0)
     floors = 0.95 * (probes * vectors[:20]).sum(axis=1)
     blocks = space.column_blocks(vectors)

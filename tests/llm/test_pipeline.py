@@ -29,7 +29,7 @@ def test_every_stage_takes_effect(spark):
     texts |= {2: f"{texts[2]} [{passage}]", 3: f"({passage}) {texts[3]}", 9: prose(rng, 20_000)}
     texts |= {40: texts[0], 41: edited(rng, texts[1], 1), 42: "too short", 43: None, 44: ""}
     texts |= {45: passage, None: prose(rng, 60)}
-    rows = [(n, text, None, None if n in range(30, 40) else "big", None) for n, text in texts.items()]
+    rows = [(n, texts[n], None, None if n in range(30, 40) else "big", None) for n in texts]
     filtered, distinct, cut, mixed, packed = outputs(spark, [*rows, rows[10]])
 
     def ids(stage):

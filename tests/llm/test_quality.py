@@ -74,7 +74,8 @@ def test_boilerplate_is_per_host_and_copies_do_not_make_it(spark):
     bodies, footer = [prose(rng, 60) for _ in range(5)], prose(rng, 30)
     rows = [(n, f"{bodies[n]}\n{footer}  PAGE {n}", "shop") for n in range(3)]
     rows += [(3, f"{prose(rng, 20)}\n{footer} page 31", "shop")]
-    rows += [(4, f"{bodies[3]}\n{footer} page 1", "blog"), *((n, bodies[4], "blog") for n in range(5, 12))]
+    rows += [(4, f"{bodies[3]}\n{footer} page 1", "blog")]
+    rows += [(n, bodies[4], "blog") for n in range(5, 12)]
     verdicts = judged(spark, rows).select("doc_id", "kept", "n_removed_lines")
     expected = [(n, n != 3, int(n < 4)) for n in range(12)]
     assert_rows(verdicts, expected)

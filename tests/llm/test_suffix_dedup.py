@@ -48,7 +48,8 @@ def test_the_report_matches_brute_force_on_sample_data(spark):
 
 def test_cuts_can_be_widened_to_whole_characters_and_other_columns_stay(spark):
     """The accented letters share their first byte."""
-    docs = with_clashing_columns(frame(spark, [(1, "12345é"), (2, "x12345èy"), (3, "34"), (4, "5é")]))
+    rows = [(1, "12345é"), (2, "x12345èy"), (3, "34"), (4, "5é")]
+    docs = with_clashing_columns(frame(spark, rows))
     result = remove_repeated_bytes(docs, 5, whole_characters=True)
     assert result.columns.count("kept") == 1
     assert_rows(

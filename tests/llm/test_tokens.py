@@ -19,11 +19,10 @@ from tests.llm.corpora import awkward_corpus, frame, rank, sample_corpus, with_c
 from tests.support import assert_rows, assert_same, data_folder, plan_of
 
 # Made-up fragments that trouble a split at white space: rare spaces, marks, special strings.
-FRAGMENTS = (
-    " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", " ", "　",
-    "a", "It's", "'ll", "é", "́", "İ", "ΟΔΟΣ", "ß", "123", "½", "!!", "é", "漢字", "😀",
-    "\0", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end",
-)
+SPACES = (*" \n\t\x0b\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}", "  ", "\r\n")
+WORDS = (*"aéİß½😀\0\N{COMBINING ACUTE ACCENT}", "It's", "'ll", "ΟΔΟΣ", "123", "!!", "漢字")
+SPECIAL = ("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end")
+FRAGMENTS = (*SPACES, *WORDS, *SPECIAL)
 
 
 def troublesome_rows():
@@ -76,7 +75,8 @@ def assert_gapless(pieces, capacity):
 def test_sequences_hold_every_token_once_and_in_order(spark, monkeypatch, capacity):
     monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
     rows, ids = troublesome_rows(), library_ids(PACKING_TOKENIZER)
-    packed = pack_documents(with_clashing_columns(frame(spark, rows)), PACKING_TOKENIZER, 1, capacity)
+    docs = with_clashing_columns(frame(spark, rows))
+    packed = pack_documents(docs, PACKING_TOKENIZER, 1, capacity)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     assert_gapless(pieces, capacity)
     assert pieces[-1].sequence_id >> packing.SEQUENCE_BITS > 1

@@ -51,7 +51,7 @@ def split_records(archive):
 
 
 def derived(spark, *archives):
-    rows = small_frame(spark, [(None, content) for content in archives], "path string, bytes binary")
+    rows = small_frame(spark, [(None, each) for each in archives], "path string, bytes binary")
     return derive_records(with_clashing_columns(rows), content_column="bytes")
 
 
@@ -66,9 +66,13 @@ def test_derivatives_of_files_are_linked_and_can_be_read_back(spark, tmp_path):
     warc.write_archives(result, str(tmp_path / "out"))
 
     written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/part-*"))
-    records = {(h["WARC-Refers-To"], h["WARC-Type"]): (h, body) for h, body in split_records(written)}
+    records = {
+        (headers["WARC-Refers-To"], headers["WARC-Type"]): (headers, block)
+        for headers, block in split_records(written)
+    }
     assert len(records) == 3 and ("<urn:test:3>", "metadata") in records
-    (about, metadata), (converted, text) = (records["<urn:test:1>", k] for k in ("metadata", "conversion"))
+    about, metadata = records["<urn:test:1>", "metadata"]
+    converted, text = records["<urn:test:1>", "conversion"]
     assert text == "Café\nOne étage\ntwolink"
     assert converted["WARC-Concurrent-To"] == about["WARC-Record-ID"] != converted["WARC-Record-ID"]
     for headers in (about, converted):
