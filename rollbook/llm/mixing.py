@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import column, let, row_with, whole_row
-from rollbook.runtime import materialize, shuffle_width, small_frame
+from rollbook.runtime import materialize, shuffle_width
 
 MAX_PERIOD = 10_000
 
@@ -80,7 +80,7 @@ def interleave(
         if by_lane[lane] and count >= block_size
     )
     period = sum(quota for _, quota, _ in lanes)
-    supplies = small_frame(spark, lanes, "lane bigint, quota bigint, block bigint")
+    supplies = _as_rows(spark, F.lit([list(lane) for lane in lanes]), "lane", "quota", "block")
     turns = materialize(_one_period(spark, {lane: quota for lane, quota, _ in lanes}))
     end = _with_slot(supplies, turns, period).agg(F.min("slot")).first()[0] or 0
 
@@ -163,11 +163,14 @@ def _one_period(spark: SparkSession, quotas: Mapping[int, int]) -> DataFrame:
     )
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
     turns = F.aggregate(slots, start, serve_earliest_deadline)["turns"]
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(turns).alias("entry"))
-        .selectExpr("entry[0] AS lane", "entry[1] AS turn", "entry[2] AS phase")
-    )
+    return _as_rows(spark, turns, "lane", "turn", "phase")
+
+
+def _as_rows(spark: SparkSession, entries: Column, *names: str) -> DataFrame:
+    """An array of arrays of integers as a table."""
+    entry = F.explode(entries.cast("array<array<bigint>>")).alias("entry")
+    fields = (F.col("entry")[place].alias(name) for place, name in enumerate(names))
+    return spark.range(1, numPartitions=1).select(entry).select(*fields)
 
 
 def _with_slot(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
