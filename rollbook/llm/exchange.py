@@ -15,11 +15,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import changes, runs
+from rollbook.llm.arrays import changes, mix, runs
 
 Records = dict[str, np.ndarray]
 
-PARCELS = "address bigint, parcel binary"
+PARCELS = "address bigint, relay bigint, parcel binary"
 
 # No task writes to more addresses than this. Beyond it parcels are relayed, or else they would
 # shrink to single records as the corpus grows.
@@ -69,7 +69,11 @@ class Exchange:
             ]
             parcels.append(b"".join([*coded, stream.flush()]))
         return pa.table(
-            {"address": addresses[order[starts]], "parcel": pa.array(parcels, pa.binary())}
+            {
+                "address": addresses[order[starts]],
+                "relay": _relays(records, order, starts, self.strides[hop]),
+                "parcel": pa.array(parcels, pa.binary()),
+            }
         )
 
     def unpack(self, parcels: Iterable[pa.BinaryScalar]) -> Records:
@@ -100,15 +104,23 @@ class Exchange:
         return self.deliver(parcels).groupBy("address").agg(F.collect_list("parcel").alias("inbox"))
 
     def _relayed(self, parcels: DataFrame, hop: int) -> DataFrame:
-        """A range of n addresses has n relays, so a relay gets no more than an address does."""
-        relay = F.pmod(F.xxhash64("parcel"), F.lit(self.strides[hop - 1]))
-        return (
-            parcels.withColumn("relay", relay)
-            .groupBy("address", "relay")
-            .applyInArrow(lambda rows: self.pack(self.unpack(rows["parcel"]), hop), PARCELS)
+        return parcels.groupBy("address", "relay").applyInArrow(
+            lambda rows: self.pack(self.unpack(rows["parcel"]), hop), PARCELS
         )
 
 
+def _relays(records: Records, order: np.ndarray, starts: np.ndarray, stride: int) -> np.ndarray:
+    """Each parcel's relay. A range of n addresses has n, so none gets more than an address does.
+
+    The choice is a hash of the records that ignores their order, which a retried task may change.
+    """
+    if stride == 1:
+        return np.zeros(len(starts), np.int64)
+    numbers = (values.astype(np.uint64) for values in records.values() if values.ndim == 1)
+    hashes = np.add.reduceat(mix(sum(map(mix, numbers)))[order], starts)
+    return (hashes % np.uint64(stride)).astype(np.int64)
+
+
 def _compressible(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, str]:
     """A row of bytes per value, and whether to write them by row or by column.
 

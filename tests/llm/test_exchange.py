@@ -6,7 +6,7 @@ import pytest
 
 from rollbook.llm import arrays, exchange
 from rollbook.llm.blocks import Census, Corpus
-from rollbook.llm.exchange import Exchange
+from rollbook.llm.exchange import Exchange, take
 from rollbook.llm.texts import Texts, Words
 from tests.llm.corpora import awkward_corpus, frame
 
@@ -24,6 +24,14 @@ def test_records_survive_packing():
     np.testing.assert_equal(route.unpack(parcels["parcel"]), records)
 
 
+def test_a_retry_with_reordered_records_chooses_the_same_relays():
+    records = {"to": np.arange(5000), "key": np.arange(5000) ** 2}
+    route = Exchange.among(5000, key="u8")
+    first, again = (route.pack(take(records, slice(None, None, step))) for step in (1, -1))
+    assert first["parcel"] != again["parcel"]
+    assert first["relay"] == again["relay"] and len(set(first["relay"].to_pylist())) > 20
+
+
 @pytest.mark.parametrize("addresses", [1, 1024, 1025, 50_000_000])
 def test_no_hop_fans_out_beyond_the_limit(addresses):
     reaches = [addresses, *Exchange.among(addresses).strides]
