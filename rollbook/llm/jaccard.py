@@ -351,6 +351,7 @@ def _tile_classes(tile: pa.Table, threshold: Fraction, connect: bool) -> pa.Tabl
 def _probe_tile(rows: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     ids, sizes, tokens = _decoded(rows)
     is_probe, labels = rows["is_probe"].to_numpy(), rows["label"].to_numpy().copy()
+    # A tile to which no set fell, and which only its home's leader joined, has an empty tree.
     tree = PrefixTree(tokens, sizes, np.flatnonzero(~is_probe))
     links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for stored, probes, overlaps in tree.search(

@@ -39,7 +39,7 @@ class PrefixTree:
 
     def __init__(self, tokens: Sequence[np.ndarray], sizes: np.ndarray, stored: np.ndarray):
         self.tokens, self.sizes = tokens, sizes
-        held = np.sort(np.concatenate([tokens[number] for number in stored]))
+        held = np.sort(np.concatenate([np.empty(0, np.int64), *(tokens[n] for n in stored)]))
         self.vocabulary = held[changes(held)]
         self.branches: dict[int, _Node] = {}
         for number in stored.tolist():
@@ -53,6 +53,8 @@ class PrefixTree:
         With `classes`, which the caller may update between results, a probe need not be reported
         for a set of its own class.
         """
+        if not self.branches:
+            return
         step = max(1, MAX_CELLS // len(self.vocabulary))
         for start in range(0, len(probes), step):
             yield from self._traverse(probes[start : start + step], threshold, classes)

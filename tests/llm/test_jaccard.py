@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rollbook.llm import prefix_tree, queries
+from rollbook.llm import jaccard, prefix_tree, queries
 from rollbook.llm.jaccard import near_duplicate_components, similar_pairs
 from rollbook.llm.prefix_tree import PrefixTree
 from tests.llm.corpora import awkward_corpus, frame, sample_corpus, with_clashing_columns
@@ -70,6 +70,12 @@ def test_every_link_between_different_sets_is_listed(spark, finely_divided):
     )
 
 
+def test_sets_that_are_larger_than_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_TOKENS", 50)
+    rows = drifting_chain()
+    assert_rows(near_duplicate_components(frame(spark, rows)), brute_force(rows))
+
+
 def test_an_empty_table(spark):
     assert_rows(near_duplicate_components(frame(spark, [])), [])
 
