@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,8 +28,12 @@ SHARD_BYTES = 4 << 20
 MAX_SHARDS = 1 << 20
 SAMPLES_PER_SHARD = 8
 
-# A sequence id is its shard's number above so many bits of its own.
-SEQUENCE_BITS = 32
+# A task takes a shard in sections of at most about this size, however large the shard is.
+SECTION_BYTES = 16 << 20
+
+# A sequence id is its shard's number, above so many bits of its section's and of its own.
+SECTION_BITS = 14
+SEQUENCE_BITS = 28
 
 PIECES = (
     "id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -69,7 +73,7 @@ def pack_documents(
 
     A null or empty text is just the separator, and a long one spans sequences. Every row is packed,
     also a repeated one. Rows with one id are ordered by a hash of their text, and null ids come
-    last. No rows give no rows.
+    last. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -78,7 +82,13 @@ def pack_documents(
         column(id_column).cast("bigint").alias("id"),
         column(text_column).cast("string").alias("text"),
     )
-    rows = rows.withColumns({"rank": F.coalesce("id", F.lit(LAST_RANK)), "tie": F.xxhash64("text")})
+    rows = rows.withColumns(
+        {
+            "rank": F.coalesce("id", F.lit(LAST_RANK)),
+            "tie": F.xxhash64("text"),
+            "size": F.zeroifnull(F.octet_length("text")) + 1,
+        }
+    )
     borders = docs.sparkSession.sparkContext.broadcast(_shard_borders(rows))
 
     @F.arrow_udf("bigint")
@@ -86,15 +96,23 @@ def pack_documents(
         keys, sorted_borders = zip(ranks.to_pylist(), ties.to_pylist(), strict=True), borders.value
         return pa.array([bisect_right(sorted_borders, key) for key in keys], pa.int64())
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("rank", "ascending"), ("tie", "ascending")])
+    def pack(section: pa.Table) -> pa.Table:
+        section = section.sort_by("before")
         encoder = _encoder(definition.value)
-        ids, offsets, ends_sentence = encoder.encode(Texts.of(shard["text"]), separator_id)
+        ids, offsets, ends_sentence = encoder.encode(Texts.of(section["text"]), separator_id)
         cuts = best_cuts(*_candidates(offsets, ends_sentence, capacity, penalties), capacity)
-        return _pieces(shard, ids, offsets, np.array(cuts))
-
-    sharded = rows.withColumn("shard", shard_of("rank", "tie")).groupBy("shard")
-    return sharded.applyInArrow(pack, PIECES).withColumnRenamed("id", id_column)
+        return _pieces(section, ids, offsets, np.array(cuts))
+
+    in_order = Window.partitionBy("shard").orderBy("rank", "tie")
+    before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("shard", shard_of("rank", "tie"))
+        .withColumn("before", F.zeroifnull(before))
+        .withColumn("section", F.expr(f"(shard << {SECTION_BITS}) + before DIV {SECTION_BYTES}"))
+        .groupBy("shard", "section")
+        .applyInArrow(pack, PIECES)
+        .withColumnRenamed("id", id_column)
+    )
 
 
 def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:
@@ -124,8 +142,7 @@ def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> list
 
 def _shard_borders(rows: DataFrame) -> list[tuple[int, int]]:
     """Keys that divide the order into even amounts of text, from a sample that hashes choose."""
-    size = (F.zeroifnull(F.octet_length("text")) + 1).alias("size")
-    keys = materialize(rows.select("rank", "tie", size))
+    keys = materialize(rows.select("rank", "tie", "size"))
     total = keys.agg(F.sum("size")).first()[0] or 0
     spacing = max(SHARD_BYTES, total // MAX_SHARDS) // SAMPLES_PER_SHARD
     sample = keys.where(F.pmod(F.xxhash64("rank", "tie"), F.lit(spacing)) < F.col("size"))
@@ -187,18 +204,18 @@ def _candidates(
     return positions[order].tolist(), costs[order].tolist()
 
 
-def _pieces(shard: pa.Table, ids: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Table:
+def _pieces(section: pa.Table, ids: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Table:
     borders = np.union1d(offsets, cuts)
     starts = borders[:-1]
     documents, sequences = part_of(offsets, starts), part_of(cuts, starts)
     return pa.table(
         {
-            "id": shard["id"].take(documents),
+            "id": section["id"].take(documents),
             "start": starts - offsets[documents],
             "length": np.diff(borders),
             "ids": Texts(ids.view(np.uint8), borders * ids.itemsize).to_arrow().cast(pa.binary()),
             "doc_tokens": np.diff(offsets)[documents],
-            "sequence_id": (shard["shard"][0].as_py() << SEQUENCE_BITS) + sequences,
+            "sequence_id": (section["section"][0].as_py() << SEQUENCE_BITS) + sequences,
             "offset": starts - cuts[sequences],
         }
     )

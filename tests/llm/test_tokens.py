@@ -74,12 +74,13 @@ def assert_gapless(pieces, capacity):
 @pytest.mark.parametrize("capacity", [7, 256])
 def test_sequences_hold_every_token_once_and_in_order(spark, monkeypatch, capacity):
     monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(packing, "SECTION_BYTES", 15_000)
     rows, ids = troublesome_rows(), library_ids(PACKING_TOKENIZER)
     docs = with_clashing_columns(frame(spark, rows))
     packed = pack_documents(docs, PACKING_TOKENIZER, 1, capacity)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     assert_gapless(pieces, capacity)
-    assert pieces[-1].sequence_id >> packing.SEQUENCE_BITS > 1
+    assert pieces[-1].sequence_id >> (packing.SECTION_BITS + packing.SEQUENCE_BITS) > 1
 
     documents = []
     for piece in pieces:
