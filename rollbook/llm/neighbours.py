@@ -67,7 +67,8 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, if its vector is null, zero or has a null or non-finite
     component, or if the vector's length isn't the commonest one. Repeated rows are separate
-    candidates, but of queries with one id only the least vector asks. No rows give no rows.
+    candidates, but of queries with one id only the least vector asks. Other columns are ignored,
+    and no rows give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -134,9 +135,9 @@ class _Index:
         queries = queries.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)))
         unbounded = queries.withColumn("floor", F.lit(-math.inf))
         first = materialize(_best(self._wave(unbounded, k, is_first=True), k))
-        # A query without a k-th match has already seen every list.
         floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-        second = self._wave(queries.join(floors, "id"), k, is_first=False)
+        bounded = queries.join(floors, "id", "left").fillna(-math.inf, ["floor"])
+        second = self._wave(bounded, k, is_first=False)
         return first.drop("rank").unionByName(second)
 
     def _wave(self, queries: DataFrame, k: int, is_first: bool) -> DataFrame:
