@@ -58,7 +58,8 @@ def remove_repeated_words(
 
     A null or empty text gives zeros and '', and no rows give no rows. A text of any length is
     searched whole. Rows with the same id count as one document that has several words at a
-    position, so repeated rows get equal results. A null id comes last.
+    position, so repeated rows get equal results. A null id comes last. A column that is named like
+    a result is replaced.
     """
     corpus = Corpus.store(docs, id_column, text_column)
     paths = _paths(corpus, window)

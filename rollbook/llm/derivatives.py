@@ -20,7 +20,7 @@ def derive_records(
     Ids follow from the response, so repeated responses give equal records, as does a second run.
     A response without an id, URI or date gives records without that header, and an empty page an
     empty conversion. An archive that is null, empty or broken adds one row with only a `problem`.
-    Pages of any length are converted whole. Other columns are ignored.
+    Pages of any length are converted whole. Other columns are ignored, and no rows give no rows.
     """
     keyed = archives.select(column(key_column), column(content_column)).toDF("key", "content")
     responses = warc.read_responses(keyed, "key").withColumnsRenamed(

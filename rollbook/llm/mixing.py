@@ -61,7 +61,9 @@ def interleave(
 
     Every row gives one row, whatever its text. Nulls are hashed like values, and repeated rows take
     neighbouring places. A source with less than one block is left out of the weights, like one
-    whose quota is 0; its rows have no slot and aren't in the mix.
+    whose quota is 0; its rows have no slot and aren't in the mix. Equal deadlines go to `others`
+    first, and then by the order of `named`. Other columns are carried along, unless a result has
+    their name. No rows give no rows.
     """
     spark = docs.sparkSession
     draw = F.xxhash64(F.lit(seed), column(id_column), column(text_column))

@@ -50,7 +50,8 @@ def apply_quality_rules(
     Exact copies and repeated rows count as one document, so copying a text can't turn it into
     boilerplate; choosing among copies is left to deduplication. A null or empty text has zeros and
     fails, and a text of any length is measured whole. Null hosts form one host. Ids may be null or
-    repeated, as they only spread the work. Every row gives one row.
+    repeated, as they only spread the work. Every row gives one row, and no rows give none. Other
+    columns are carried along, unless a result has their name.
     """
     text = F.coalesce(column(text_column).cast("string"), F.lit(""))
     rows = docs.select(

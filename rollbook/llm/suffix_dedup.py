@@ -54,6 +54,7 @@ def remove_repeated_bytes(
 
     A null or empty text gives zeros and no bytes, and no rows give no rows. A text of any length is
     searched whole. Rows with the same id take nothing from each other, and a null id comes last.
+    A column that is named like a result is replaced.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

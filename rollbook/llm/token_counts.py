@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     special string inside a text counts as one token. There is no shuffle.
 
     A null or empty text has 0 tokens, and a text of any length is counted whole. Every row gives
-    one row, whatever its other columns hold. An earlier `n_tokens` is replaced.
+    one row, also a repeated one, whatever its other columns hold, and no rows give none. An earlier
+    `n_tokens` is replaced.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     model = json.loads(definition.value)["model"]

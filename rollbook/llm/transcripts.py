@@ -117,8 +117,9 @@ def format_chats(
     """Add the recovered `turns`, a list of (role, text), and `chat`, their ChatML rendering.
 
     A transcript that is null or blank has no turns and an empty chat. One of any length is parsed
-    whole, and loses nothing but markers and white space. Every row gives one row, whatever its
-    other columns hold. Earlier columns of these names are replaced. There is no shuffle.
+    whole, and loses nothing but markers and white space. Every row gives one row, also a repeated
+    one, whatever its other columns hold, and no rows give none. Earlier columns of these names are
+    replaced. There is no shuffle.
     """
 
     @F.arrow_udf("array<struct<role: string, text: string>>")
