@@ -1,8 +1,9 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), and is stored as Parquet before the next one reads it. All
-but the last return the columns that they were given, with `n_chars` kept true to the text. Null,
-empty and repeated rows go by the rules of each stage's operator, and no rows give no rows.
+but the last return the columns that they were given, with `n_chars` kept true to the text. Extra
+columns pass through unchanged, whatever their names. Texts of any length are taken whole, a null
+text counts as empty, and no rows give no rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,35 +20,50 @@ from rollbook.runtime import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the others' boilerplate lines."""
+    """Drop the documents that the quality rules reject, and the others' boilerplate lines.
+
+    Empty texts are rejected. Repeated rows share their verdict, and null sources form one host.
+    """
     judged = apply_quality_rules(_shielded(docs))
     return _restored(judged.where("kept"), docs, F.col("clean_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group, and one of its rows if they repeat."""
+    """Keep the document with the least id of each group of near copies.
+
+    A row without words or without an id is in no group. Of rows with equal id and text, one stays.
+    """
     components = near_duplicate_components(docs)
     copies = materialize(components.where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(
-        *map(column, docs.columns)
-    )
+    originals = docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return originals.select(*map(column, docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 bytes or more that an earlier document has. Emptied documents go."""
+    """Cut the passages of 50 bytes or more that an earlier document has, as whole characters.
+
+    Documents without a word left go. Rows with one id take nothing from each other, and null ids
+    come last.
+    """
     cut = remove_repeated_bytes(_shielded(docs), whole_characters=True)
     text = F.col("kept").cast("string")
     return _restored(cut.where(text.rlike(WORD)), docs, text)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest mix that weights the sources by the square roots of their sizes."""
+    """Keep the longest mix that weights the sources by the square roots of their sizes.
+
+    Every row counts as a document, even if it is empty or repeated. Null sources form one source.
+    """
     scheduled = interleave(_shielded(docs), tempered_quotas(docs))
     return _restored(scheduled.where("in_mix"), docs, F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return the pieces of the sequences with their token ids."""
+    """Tokenize the documents, and return the pieces of the sequences with their token ids.
+
+    Every row is packed, in the order of the ids with nulls last. An empty text is one separator.
+    """
     return pack_documents(docs, PACKING_TOKENIZER, SEPARATOR_ID, CONTEXT_TOKENS)
 
 
