@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -16,6 +17,8 @@ from rollbook.runtime import checkpoint
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_changing_settings = Lock()
+
 
 def with_library(df: DataFrame) -> DataFrame:
     """The same rows, in a session whose executors can import this library."""
@@ -41,12 +44,15 @@ def settle(df: DataFrame) -> DataFrame:
     operator's phases would add up on the executors' disks.
     """
     settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return checkpoint(df)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    with _changing_settings:
+        before = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            # Spark reads the setting when a DataFrame is made, not when it runs.
+            tidy = df.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    return checkpoint(tidy)
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
