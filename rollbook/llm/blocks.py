@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.quoting import identifier
 from rollbook.llm.arrays import changes, runs
-from rollbook.llm.exchange import PARCELS, Exchange, Records
+from rollbook.llm.exchange import PARCELS, Exchange, Records, marking_crowds
 from rollbook.llm.tasks import settle, slices, with_library
 from rollbook.llm.texts import Texts
 
@@ -31,6 +31,7 @@ BUCKET_BYTES = 8 << 20
 FINGERPRINT_BITS = 31
 
 LAST_RANK = np.iinfo(np.int64).max
+COUNTLESS = np.iinfo(np.uint32).max
 
 
 @dataclass(frozen=True)
@@ -152,6 +153,7 @@ class Census:
 
     Hashes are counted by fingerprint. So a count is the same wherever the hash occurs and is never
     too low, but about one in a thousand is too high. A count of 1 proves that a hash is unique.
+    A hash that thousands of blocks hold may be reported as COUNTLESS.
     """
 
     buckets: int
@@ -169,7 +171,8 @@ class Census:
     def take(self, corpus: Corpus, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Count the hashes of all blocks. The result is mail for `Corpus.scan`."""
         reports = corpus.scan(lambda block: self._report(block, hashes_of(block)), PARCELS)
-        return self.replies.inboxes(settle(self.reports.reduce(reports, self._totals)))
+        shortcut = marking_crowds("key", "count", COUNTLESS)
+        return self.replies.inboxes(settle(self.reports.reduce(reports, self._totals, shortcut)))
 
     def counts(self, hashes: np.ndarray, inbox: pa.Array) -> np.ndarray:
         """The count of each of a block's hashes, read from that block's inbox."""
@@ -189,7 +192,7 @@ class Census:
         order = np.argsort(reports["key"])
         starts, lengths = runs(changes(reports["key"][order]))
         totals = np.add.reduceat(reports["count"][order], starts, dtype=np.int64)
-        totals = np.repeat(np.minimum(totals, np.iinfo(np.uint32).max), lengths)
+        totals = np.repeat(np.minimum(totals, COUNTLESS), lengths)
         repeated = order[totals > 1]
         return self.replies.pack(
             {

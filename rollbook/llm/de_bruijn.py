@@ -28,13 +28,17 @@ from pyspark.sql import functions as F
 from rollbook.llm import arrays
 from rollbook.llm.arrays import changes
 from rollbook.llm.blocks import LAST_RANK, Block, Census, Corpus, bucket_of, fingerprints
-from rollbook.llm.exchange import PARCELS, Exchange, Records
+from rollbook.llm.exchange import PARCELS, Exchange, Records, marking_crowds
 from rollbook.llm.tasks import settle
 from rollbook.llm.texts import Texts, Words
 
 # The passage of a node where a walk ends, or that is known to be passed in several ways.
 JUNCTION = 0
 
+# The passage of a node that thousands of blocks hold. It is made a junction without being asked
+# about, which only costs a cut.
+CROWDED = np.uint64(1)
+
 DIGEST_BYTES = 16
 
 # One row per path and block: all its occurrences there, and the coordinates of the earliest.
@@ -100,8 +104,9 @@ def _paths(corpus: Corpus, window: int) -> DataFrame:
     )
     counts = graph.census.take(corpus, graph.anchors)
     passages = corpus.scan(graph.send_passages, PARCELS, counts)
-    junctions = graph.junctions.inboxes(graph.passages.reduce(passages, graph.find_junctions))
-    return settle(corpus.scan(graph.cut_walks, PATHS, counts, junctions))
+    shortcut = marking_crowds("node", "passage", list(CROWDED.tobytes()))
+    junctions = graph.passages.reduce(passages, graph.find_junctions, shortcut)
+    return settle(corpus.scan(graph.cut_walks, PATHS, counts, graph.junctions.inboxes(junctions)))
 
 
 def _compacted(paths: DataFrame) -> DataFrame:
@@ -147,7 +152,8 @@ class _Graph:
         """Name each junction to the blocks that couldn't tell from their own walks."""
         order = np.argsort(bucket["node"])
         passages = bucket["passage"].view(np.uint64).ravel()[order]
-        surprised = order[_agreed(bucket["node"][order], passages) != passages]
+        is_disputed = _agreed(bucket["node"][order], passages) != passages
+        surprised = order[is_disputed | (passages == CROWDED)]
         return self.junctions.pack(
             {"to": bucket["block"][surprised], "node": bucket["node"][surprised]}
         )

@@ -19,17 +19,46 @@ from rollbook.llm.arrays import changes, mix, runs
 
 Records = dict[str, np.ndarray]
 
+# Runs in a relay. It writes what it can already tell into the records, and returns which of them
+# any address could now answer. Those are scattered, so a key that every block holds stays spread.
+Shortcut = Callable[[Records], np.ndarray]
+
 PARCELS = "address bigint, relay bigint, parcel binary"
 
 # No task writes to more addresses than this. Beyond it parcels are relayed, or else they would
 # shrink to single records as the corpus grows.
 MAX_FAN_OUT = 1024
 
+# So many records of one key in a single relay are a crowd.
+CROWD = 64
+
 
 def take(records: Records, which: np.ndarray | slice) -> Records:
     return {name: values[which] for name, values in records.items()}
 
 
+def leaders(records: Records, key: str, *precedence: str) -> np.ndarray:
+    """For each record, the first by `precedence` of those with its address and key."""
+    order = np.lexsort([records[name] for name in reversed(("to", key, *precedence))])
+    starts, sizes = runs(changes(records["to"][order]) | changes(records[key][order]))
+    found = np.empty_like(order)
+    found[order] = np.repeat(order[starts], sizes)
+    return found
+
+
+def marking_crowds(key: str, field: str, mark: object) -> Shortcut:
+    """Set `field` to the mark in every crowd. Its leader takes the news on to the key's address."""
+    crowd = CROWD
+
+    def shortcut(records: Records) -> np.ndarray:
+        leader = leaders(records, key, "block")
+        in_crowd = np.bincount(leader)[leader] >= crowd
+        records[field][in_crowd] = mark
+        return in_crowd & (leader != np.arange(len(leader)))
+
+    return shortcut
+
+
 @dataclass(frozen=True)
 class Exchange:
     """A route for records whose field `to` is an address from 0.
@@ -88,25 +117,37 @@ class Exchange:
                 content = content[count * kind.itemsize :]
         return {name: np.concatenate(parts.pop(name)) for name in self.layout}
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Relay freshly packed parcels until each holds the records of a single address."""
-        for hop in range(1, len(self.strides)):
-            parcels = self._relayed(parcels, hop)
-        return parcels
+    def reduce(
+        self, parcels: DataFrame, answer: Callable[[Records], pa.Table], shortcut: Shortcut
+    ) -> DataFrame:
+        """Call `answer` once with the records of each address. It returns parcels in its turn.
 
-    def reduce(self, parcels: DataFrame, answer: Callable[[Records], pa.Table]) -> DataFrame:
-        """Call `answer` once with the records of each address. It returns parcels in its turn."""
-        by_address = self.deliver(parcels).groupBy("address")
+        The records must name their sender in the field `block`.
+        """
+        by_address = self._delivered(parcels, shortcut).groupBy("address")
         return by_address.applyInArrow(lambda rows: answer(self.unpack(rows["parcel"])), PARCELS)
 
     def inboxes(self, parcels: DataFrame) -> DataFrame:
         """(address, inbox), where an inbox is the list of parcels for `unpack`."""
-        return self.deliver(parcels).groupBy("address").agg(F.collect_list("parcel").alias("inbox"))
+        by_address = self._delivered(parcels, None).groupBy("address")
+        return by_address.agg(F.collect_list("parcel").alias("inbox"))
 
-    def _relayed(self, parcels: DataFrame, hop: int) -> DataFrame:
-        return parcels.groupBy("address", "relay").applyInArrow(
-            lambda rows: self.pack(self.unpack(rows["parcel"]), hop), PARCELS
-        )
+    def _delivered(self, parcels: DataFrame, shortcut: Shortcut | None) -> DataFrame:
+        """Relay freshly packed parcels until each holds the records of a single address."""
+        for hop in range(1, len(self.strides)):
+            parcels = self._relayed(parcels, hop, shortcut)
+        return parcels
+
+    def _relayed(self, parcels: DataFrame, hop: int, shortcut: Shortcut | None) -> DataFrame:
+        def relay(rows: pa.Table) -> pa.Table:
+            records, stride = self.unpack(rows["parcel"]), self.strides[hop - 1]
+            if shortcut:
+                free = shortcut(records)
+                to = records["to"][free].astype(np.uint64)
+                records["to"][free] = to - to % stride + mix(to + records["block"][free]) % stride
+            return self.pack(records, hop)
+
+        return parcels.groupBy("address", "relay").applyInArrow(relay, PARCELS)
 
 
 def _relays(records: Records, order: np.ndarray, starts: np.ndarray, stride: int) -> np.ndarray:

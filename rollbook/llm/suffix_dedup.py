@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from rollbook.llm import arrays
 from rollbook.llm.arrays import changes, offsets_of, part_of, ranges, runs
 from rollbook.llm.blocks import Block, Census, Corpus, bucket_of, fingerprints
-from rollbook.llm.exchange import PARCELS, Exchange, Records, take
+from rollbook.llm.exchange import PARCELS, Exchange, Records, leaders, take
 from rollbook.llm.suffix_sort import SuffixSorter
 from rollbook.llm.tasks import settle
 from rollbook.llm.texts import Texts
@@ -62,7 +62,7 @@ def remove_repeated_bytes(
     search = _Search.over(corpus, min_bytes)
     counts = search.census.take(corpus, lambda block: search.anchored_runs(block)[2])
     excerpts = corpus.scan(search.send_excerpts, PARCELS, counts)
-    repeats = settle(search.excerpts.reduce(excerpts, search.find_repeats))
+    repeats = settle(search.excerpts.reduce(excerpts, search.find_repeats, _settle_later_copies))
     return corpus.extend(
         lambda block, *inboxes: _cut(
             block.texts, search.repeated_windows(block, *inboxes), min_bytes, whole_characters
@@ -95,6 +95,7 @@ class _Search:
             rank="i8",
             start="i4",
             windows="i4",
+            settled="u1",
             text=f"({2 * window - anchor},)u1",
         )
         repeats = Exchange.among(corpus.addresses, start="i4", windows="i4")
@@ -111,7 +112,8 @@ class _Search:
     def send_excerpts(self, block: Block, counts: pa.Array) -> pa.Table:
         excerpts, _ = self._excerpts(block, counts)
         keys = fingerprints(excerpts.pop("hash"), self.census.buckets)
-        return self.excerpts.pack(block.signed(to=bucket_of(keys), key=keys, **excerpts))
+        excerpts |= {"to": bucket_of(keys), "key": keys, "settled": np.zeros(len(keys), bool)}
+        return self.excerpts.pack(block.signed(**excerpts))
 
     def find_repeats(self, bucket: Records) -> pa.Table:
         """Tell the blocks which windows of a bucket's excerpts occur in an earlier document."""
@@ -121,6 +123,7 @@ class _Search:
         for part in np.split(order, starts[changes((starts + sizes) // EXCERPTS_PER_SORT)][1:]):
             excerpts = take(bucket, part)
             repeated[part, :-1] = self._earliest_ranks(excerpts) < excerpts["rank"][:, None]
+        repeated[bucket["settled"] == 1] = True
         repeated &= np.arange(repeated.shape[1]) < bucket["windows"][:, None]
         first, end = arrays.true_spans(repeated.ravel())
         excerpt, skipped = np.divmod(first, repeated.shape[1])
@@ -222,6 +225,15 @@ class _Search:
         return earliest
 
 
+def _settle_later_copies(excerpts: Records) -> np.ndarray:
+    """A relay's shortcut: an excerpt that meets an earlier equal one is repeated throughout."""
+    first = take(excerpts, leaders(excerpts, "key", "rank", "block", "start"))
+    is_equal = (excerpts["text"] == first["text"]).all(axis=1)
+    is_equal &= excerpts["windows"] == first["windows"]
+    excerpts["settled"] |= is_equal & (excerpts["rank"] > first["rank"])
+    return excerpts["settled"] == 1
+
+
 def _has_equal_neighbour(values: np.ndarray) -> np.ndarray:
     _, sizes = runs(changes(values))
     return np.repeat(sizes > 1, sizes)

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from rollbook.llm import arrays, exchange
-from rollbook.llm.blocks import Census, Corpus
-from rollbook.llm.exchange import Exchange, take
+from rollbook.llm.blocks import COUNTLESS, Census, Corpus
+from rollbook.llm.exchange import PARCELS, Exchange, marking_crowds, take
+from rollbook.llm.tasks import with_library
 from rollbook.llm.texts import Texts, Words
 from tests.llm.corpora import awkward_corpus, frame
 
@@ -39,7 +40,9 @@ def test_no_hop_fans_out_beyond_the_limit(addresses):
     assert all(a <= b * exchange.MAX_FAN_OUT for a, b in zip(reaches, reaches[1:], strict=False))
 
 
-def test_the_census_counts_across_blocks_and_relays(spark, finely_divided):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_the_census_counts_across_blocks_and_relays(spark, finely_divided, monkeypatch, crowd):
+    monkeypatch.setattr(exchange, "CROWD", crowd)
     rows = awkward_corpus()
     corpus = Corpus.store(frame(spark, rows), "doc_id", "text")
     census = Census.of(corpus)
@@ -53,7 +56,28 @@ def test_the_census_counts_across_blocks_and_relays(spark, finely_divided):
     counts = census.take(corpus, lambda block: Words.of(block.texts).hashes())
     found = corpus.scan(counted_words, "word binary, count bigint", counts).distinct().collect()
     expected = Counter(word for _, text in rows for word in (text or "").encode().split())
-    assert {bytes(word[:-1]): count for word, count in found} == expected
+    counted = {bytes(word[:-1]): count for word, count in found}
+    countless = {word: COUNTLESS for word in counted if counted[word] == COUNTLESS}
+    assert len(counted) == len(found) and counted == dict(expected) | countless
+    assert bool(countless) == (crowd == 3) and all(expected[word] >= 3 for word in countless)
+
+
+def test_a_key_that_every_block_holds_does_not_gather_at_one_address(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 10)
+    route, sizes = Exchange.among(100, key="u8", block="u4", hot="u1"), Exchange.among(1, n="i8")
+
+    def send(batches):
+        for block in (block for batch in batches for block in batch["id"].to_pylist()):
+            record = {"to": 42, "key": 7, "block": block, "hot": 0}
+            yield from route.pack({name: np.array([record[name]]) for name in record}).to_batches()
+
+    def measure(records):
+        return sizes.pack({"to": np.zeros(1), "n": np.array([records["hot"].sum()])})
+
+    parcels = with_library(spark.range(2000)).mapInArrow(send, PARCELS)
+    answers = route.reduce(parcels, measure, marking_crowds("key", "hot", 1)).toArrow()
+    received = sizes.unpack(answers["parcel"])["n"]
+    assert received.sum() == 2000 and received.max() < 300
 
 
 def test_equal_windows_have_equal_anchors_wherever_they_lie():
