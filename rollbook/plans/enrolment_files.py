@@ -32,11 +32,14 @@ LEDGER_COLUMNS = (
     "id_sum decimal(38, 0)"
 )
 
-BACKFILL_RUNS = 2
+BACKFILL_RUNS = 3
 
 
 def load_folder(folder: str, lookups: Extract, target: Store, loaded_at: datetime) -> DataFrame:
-    """`load_lines` for a folder of CSV files. Those in the ledger aren't even opened."""
+    """`load_lines` for a folder of CSV files. Those in the ledger aren't even opened.
+
+    As everywhere in Spark, a file whose name starts with '_' or '.' counts as not yet there.
+    """
     spark = target.spark
     names = [(name,) for name in files.list_names(spark, folder)]
     offered = small_frame(spark, names, "file_name string")

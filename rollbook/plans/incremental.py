@@ -47,16 +47,20 @@ def append_clean_students(students: DataFrame, target: Store, loaded_at: datetim
 
 
 def fill_if_empty(target: Store, tables: Callable[[], Mapping[str, DataFrame]]) -> None:
-    """Give a target without students its first tables, or finish such a fill that was stopped."""
-    append_together(target, lambda: tables() if _stored_students(target).isEmpty() else {})
+    """Give a target without rows its first tables, or finish such a fill that was stopped."""
 
+    def additions() -> Mapping[str, DataFrame]:
+        return tables() if all(_stored(target, name).isEmpty() for name in TARGET_SCHEMAS) else {}
 
-def _stored_students(target: Store) -> DataFrame:
-    return target.read_or_empty("student_information", TARGET_SCHEMAS["student_information"])
+    append_together(target, additions)
+
+
+def _stored(target: Store, name: str) -> DataFrame:
+    return target.read_or_empty(name, TARGET_SCHEMAS[name])
 
 
 def _unknown_to(target: Store, rows: DataFrame) -> DataFrame:
-    known = _stored_students(target).select("uuid").distinct()
+    known = _stored(target, "student_information").select("uuid").distinct()
     return join_to_unique(rows, known, "uuid", hot_keys(rows, "uuid"), "left_anti")
 
 
@@ -68,7 +72,7 @@ def append_new_students(
 ) -> DataFrame:
     """Add the current extract's new students to a target, and give its student_information.
 
-    A target without students starts from the earlier extract.
+    A target without rows starts from the earlier extract.
     """
     target = target or scratch_store(spark)
 

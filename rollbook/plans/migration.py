@@ -96,7 +96,7 @@ def migrate_legacy_students(
 ) -> DataFrame:
     """Merge the legacy students into the published ones, and give the outcome for each old uuid.
 
-    A target without students starts from the current extract.
+    A target without rows starts from the current extract.
     """
     target, current = target or scratch_store(spark), extracts.current(spark, data_dir)
     cleaned = CleanExtract.of(current)
