@@ -6,15 +6,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from rollbook.llm.arrays import string_hashes
 from rollbook.llm.texts import Texts, is_space
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 MAX_DEFINITION_BYTES = 64 << 20
-MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_BYTES = 24 << 20
 WORDS_PER_CALL = 10_000
 
 
@@ -39,24 +41,46 @@ class WordMemo:
     def __init__(self, definition: dict, compute: Callable[[list[str]], pa.Array]):
         self.splits = _stops_at_word_ends(definition)
         self.compute = compute
-        self.words, self.results = pa.array([], pa.large_binary()), compute([])
+        # `hashes` ascend, and `places` lead from them to the `words` and their `results`.
+        self.words, self.results = pa.array([b""], pa.large_binary()), compute([""])
+        self.hashes, self.places = np.zeros(1, np.uint64), np.zeros(1, np.int64)
 
     def apply(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """The result for every word, and the offsets of each text's words among them."""
-        if self.words.nbytes > MAX_REMEMBERED_BYTES:
-            # The words that came first are mostly the frequent ones.
-            half = len(self.words) // 2
-            self.words, self.results = self.words[:half], self.results[:half]
-        borders = _word_borders(texts) if self.splits else texts.offsets
-        known = len(self.words)
-        both = pa.concat_arrays([self.words, Texts(texts.data, borders).to_arrow()])
-        numbered = both.dictionary_encode()
-        results = [self.results]
-        for start in range(known, len(numbered.dictionary), WORDS_PER_CALL):
-            new = numbered.dictionary[start : start + WORDS_PER_CALL].to_pylist()
-            results.append(self.compute([word.decode(errors="replace") for word in new]))
-        self.words, self.results = numbered.dictionary, pa.concat_arrays(results)
-        return self.results.take(numbered.indices[known:]), np.searchsorted(borders, texts.offsets)
+        while self.words.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_later_half()
+        borders = _word_borders(texts) if self.splits else np.unique(texts.offsets)
+        numbered = Texts(texts.data, borders).to_arrow().dictionary_encode()
+        places = self._find_or_learn(numbered.dictionary)
+        results = self.results.take(places).take(numbered.indices)
+        return results, np.searchsorted(borders, texts.offsets)
+
+    def _find_or_learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words. A word whose hash leads to another one counts as new."""
+        spelled = Texts.of(words)
+        hashes = string_hashes(spelled.data, spelled.offsets[:-1], np.diff(spelled.offsets))
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        slots = np.searchsorted(self.hashes, hashes)
+        places = self.places.take(slots, mode="clip")
+
+        is_new = pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)
+        new, results = words.filter(is_new), [self.results]
+        for start in range(0, len(new), WORDS_PER_CALL):
+            batch = new[start : start + WORDS_PER_CALL].to_pylist()
+            results.append(self.compute([word.decode(errors="replace") for word in batch]))
+        places[is_new] = len(self.words) + np.arange(len(new))
+        self.words, self.results = pa.concat_arrays([self.words, new]), pa.concat_arrays(results)
+        self.hashes = np.insert(self.hashes, slots[is_new], hashes[is_new])
+        self.places = np.insert(self.places, slots[is_new], places[is_new])
+        return places[np.argsort(order)]
+
+    def _forget_later_half(self) -> None:
+        """The words that came first are mostly the frequent ones."""
+        half = (len(self.words) + 1) // 2
+        stays = self.places < half
+        self.words, self.results = self.words[:half], self.results[:half]
+        self.hashes, self.places = self.hashes[stays], self.places[stays]
 
 
 def _stops_at_word_ends(definition: dict) -> bool:

@@ -7,14 +7,17 @@ from itertools import combinations, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rollbook.llm import packing, queries
+from rollbook.llm import packing, queries, tokenizing
+from rollbook.llm.arrays import string_hashes
 from rollbook.llm.packing import Penalties, best_cuts, pack_documents
 from rollbook.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from rollbook.llm.texts import Texts
 from rollbook.llm.token_counts import count_merges, count_tokens
-from rollbook.llm.tokenizing import FOLDER_VARIABLE
+from rollbook.llm.tokenizing import FOLDER_VARIABLE, WordMemo
 from tests.llm.corpora import awkward_corpus, frame, rank, sample_corpus, with_clashing_columns
 from tests.support import assert_rows, assert_same, data_folder, plan_of
 
@@ -58,6 +61,19 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges([], {}) == 0
 
 
+@pytest.mark.parametrize("word_end", ["</w>", None], ids=["by word", "by text"])
+def test_the_memo_is_right_while_it_forgets_and_its_hashes_collide(monkeypatch, word_end):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(tokenizing, "string_hashes", lambda *ranges: string_hashes(*ranges) % 99)
+    model = {"end_of_word_suffix": word_end}
+    definition = {"pre_tokenizer": None, "normalizer": None, "added_tokens": [], "model": model}
+    memo = WordMemo(definition, lambda words: pa.array(words, pa.string()))
+    for seed in range(3):
+        texts = [text or "" for _, text in awkward_corpus(seed)]
+        words, offsets = memo.apply(Texts.of(pa.array(texts)))
+        assert ["".join(words[start:end].to_pylist()) for start, end in pairwise(offsets)] == texts
+
+
 def assert_gapless(pieces, capacity):
     """Returns the share of padding."""
     lengths = []
