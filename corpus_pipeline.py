@@ -9,7 +9,7 @@ text counts as empty, and no rows give no rows.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import column, whole_row
+from rollbook.llm.columns import column
 from rollbook.llm.jaccard import near_duplicate_components
 from rollbook.llm.mixing import interleave, tempered_quotas
 from rollbook.llm.packing import pack_documents
@@ -86,7 +86,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """What operators read, and the rest in one struct, where no result can replace any of it."""
-    return docs.select("doc_id", "source", "text", whole_row(docs.drop("text")).alias("carried"))
+    carried = F.struct(*map(column, docs.drop("text").columns))
+    return docs.select("doc_id", "source", "text", carried.alias("carried"))
 
 
 def _restored(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
