@@ -8,14 +8,15 @@
    also probe another tile's tree, so no link depends on the min-hash.
 
 When only the components are wanted, sets that are already connected aren't compared again, and
-the largest class that has a token never probes for it. A huge group of near copies then takes
-linear work. N-grams are compared by 57-bit hashes; two texts of 10,000 words hold a collision with
-a chance below one in a billion.
+the most crowded class that has a token never probes for it. A huge group of near copies then takes
+about linear work. N-grams are compared by 57-bit hashes; two texts of 10,000 words share a
+collision with a chance below one in a billion.
 """
 
 import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from rollbook.llm.prefix_tree import PrefixTree
 from rollbook.llm.tasks import settle
 from rollbook.llm.texts import Words
 from rollbook.operators.components import connected_components
-from rollbook.runtime import materialize, shuffle_width, side_by_side, union_all
+from rollbook.operators.groups import with_group_totals
+from rollbook.runtime import materialize, union_all
 
 # A tile, and a batch of probes, holds about so many tokens, with each set counted as some more.
 TILE_TOKENS = 1 << 18
@@ -39,10 +41,16 @@ SET_OVERHEAD = 128
 HASH_BITS = 57
 
 SETS = "id bigint, size bigint, digest binary, home bigint, tokens binary"
+MAY_LINK = "digest IS NOT NULL AND id IS NOT NULL"
+
+# A class is some connected sets of one tile. Its rank among classes, its standing, goes by how
+# crowded its home is, by whether it is that home's main class, and by its label, the least id.
 CLASSES = (
-    "tile bigint, crowd bigint, is_main boolean, label bigint, "
-    "members array<bigint>, prefix array<bigint>, head array<bigint>"
+    "tile bigint, crowd bigint, is_main boolean, label bigint, weight bigint, "
+    "head array<bigint>, prefix array<bigint>, "
+    "id array<bigint>, size array<bigint>, digest array<binary>, tokens array<binary>"
 )
+MEMBER_COLUMNS = ("id", "size", "digest", "tokens")
 LINKS = "a bigint, b bigint, jaccard double"
 
 
@@ -71,20 +79,18 @@ def near_duplicate_components(
 
     A text that is null or has no words links with nothing, and no rows give no rows. Rows with the
     same id share their links. A row with a null id links with nothing and has a null component.
+    Other columns are ignored.
     """
-    join = _Join.prepare(docs, ngram, threshold, id_column, text_column)
-    classes = join.classes(connect=True)
+    join = _Join.prepare(docs, ngram, threshold, id_column, text_column, spanning=True)
     edges = union_all(
         [
-            join.members().selectExpr("id AS a", "representative AS b"),
-            classes.selectExpr("explode(members) AS a", "label AS b"),
-            join.links(classes, spanning=True).select("a", "b"),
+            join.copies().selectExpr("id AS a", "representative AS b"),
+            join.classes.selectExpr("explode(id) AS a", "label AS b"),
+            join.links().select("a", "b"),
         ]
     )
-    named = materialize(connected_components(edges))
-    least = materialize(named.groupBy("component").agg(F.min("node").alias("least")))
-    components = named.join(least, "component").selectExpr("node AS id", "least")
-    return join.documents.join(components, "id", "left").select(
+    named = with_group_totals(connected_components(edges), ["component"], least=F.min("node"))
+    return join.sets.join(named.selectExpr("node AS id", "least"), "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("least", "id").alias("component_id"),
@@ -102,25 +108,37 @@ def similar_pairs(
 
     A group of n near copies has n² links, so prefer the components unless the links are needed.
     """
-    join = _Join.prepare(docs, ngram, threshold, id_column, text_column)
-    links = join.links(join.classes(connect=False), spanning=False).where("a != b")
+    join = _Join.prepare(docs, ngram, threshold, id_column, text_column, spanning=False)
+    alone = join.sets.where(f"NOT ({MAY_LINK})").select("id", "size", "id")
+    links = join.links().where("a != b")
     return SimilarPairs(
-        join.members().toDF(id_column, "n_shingles", "representative"),
+        join.copies().union(alone).toDF(id_column, "n_shingles", "representative"),
         links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct(),
     )
 
 
 @dataclass(frozen=True)
 class _Join:
-    """`documents` has (id, size, digest) for all rows. `sets` has each set that may have a link."""
+    """The stored SETS of all rows, and the CLASSES of the distinct sets that may have a link.
+
+    If `spanning`, links are only wanted as far as they connect something new. Otherwise every set
+    is a class of its own.
+    """
 
     threshold: Fraction
-    documents: DataFrame
+    spanning: bool
     sets: DataFrame
+    classes: DataFrame
 
     @classmethod
     def prepare(
-        cls, docs: DataFrame, ngram: int, similarity: float, id_column: str, text_column: str
+        cls,
+        docs: DataFrame,
+        ngram: int,
+        similarity: float,
+        id_column: str,
+        text_column: str,
+        spanning: bool,
     ) -> "_Join":
         if ngram < 1 or not 0 < similarity <= 1:
             raise ValueError("ngram must be at least 1, and threshold above 0 and at most 1")
@@ -135,116 +153,97 @@ class _Join:
             frequencies = census.counts(shingles, inbox)
             return _ordered_sets(block, shingles, offsets, frequencies, threshold)
 
-        found = settle(corpus.scan(ordered_sets, SETS, counts))
-        distinct = (
-            found.where("tokens IS NOT NULL AND id IS NOT NULL")
-            .groupBy("digest", "size", "home")
-            .agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
-        )
-        documents, sets = side_by_side(
-            docs.sparkSession,
-            lambda: materialize(found.select("id", "size", "digest")),
-            lambda: _tiled(settle(distinct)),
-        )
-        return cls(threshold, documents, sets)
-
-    def members(self) -> DataFrame:
-        """(id, size, representative)."""
-        may_link = F.isnotnull("digest") & F.isnotnull("id")
-        representatives = self.sets.selectExpr("digest", "id AS representative").hint("merge")
-        copies = self.documents.where(may_link).join(representatives, "digest")
-        alone = self.documents.where(~may_link).withColumn("representative", F.col("id"))
-        return copies.unionByName(alone).select("id", "size", "representative")
+        sets = settle(corpus.scan(ordered_sets, SETS, counts))
+        tiles = _tiled(sets.where(MAY_LINK)).groupBy("tile")
+        classes = tiles.applyInArrow(lambda tile: _tile_classes(tile, threshold, spanning), CLASSES)
+        return cls(threshold, spanning, sets, materialize(classes))
 
-    def classes(self, connect: bool) -> DataFrame:
-        """Rows of CLASSES: each tile's sets, merged along their links if `connect`.
+    def copies(self) -> DataFrame:
+        """(id, size, representative) for the rows that may have a link.
 
-        A home's leader joins all its tiles, which gives their main classes the same label.
+        It is stored on its own, so that adaptive execution may split a huge group of copies.
         """
-        other_tiles = F.explode(F.sequence(F.lit(1), F.col("tiles") - 1))
-        leaders = self.sets.where("is_leader AND tiles > 1").withColumn("part", other_tiles)
-        guests = leaders.withColumn("tile", F.xxhash64("home", "part")).drop("part")
-        rows = self.sets.unionByName(guests) if connect else self.sets
-        threshold = self.threshold
-        return settle(
-            rows.select("tile", "crowd", "is_leader", "id", "size", "tokens")
-            .groupBy("tile")
-            .applyInArrow(lambda tile: _tile_classes(tile, threshold, connect), CLASSES)
+        distinct = self.classes.selectExpr("inline(arrays_zip(digest, id))")
+        rows = self.sets.where(MAY_LINK).join(distinct.toDF("digest", "representative"), "digest")
+        return materialize(rows.select("id", "size", "representative"))
+
+    def links(self) -> DataFrame:
+        """The LINKS between classes. A tile with many visitors is probed in several batches."""
+        visits = materialize(_visits(self.classes))
+        batches = visits.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_TOKENS).alias("batches"))
+        needed = "id", "size", "tokens"
+        classes = self.classes.select("tile", "label", *needed)
+        guests = (
+            classes.join(visits.drop("weight"), ["tile", "label"])
+            .join(batches, "host")
+            .selectExpr("*", "true AS is_probe", "pmod(xxhash64(tile, label), batches) AS batch")
         )
-
-    def links(self, classes: DataFrame, spanning: bool) -> DataFrame:
-        """The LINKS between classes. If `spanning`, only enough to connect what they connect."""
-        spark = classes.sparkSession
-        labels = classes.selectExpr("tile", "explode(members) AS id", "label")
-        visits = materialize(_visits(classes))
-        loads = labels.join(self.sets.select("tile", "id", "weight"), ["tile", "id"])
-        probes = materialize(loads.join(visits, ["tile", "label"]))
-        batches = materialize(
-            probes.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_TOKENS).alias("batches"))
-        )
-        seat = "tile", "id", "label", "host"
-        guests = probes.join(batches, "host").selectExpr(
-            *seat, "true AS is_probe", "pmod(xxhash64(id), batches) AS batch"
-        )
-        hosts = labels.join(batches, F.col("tile") == F.col("host")).selectExpr(
-            *seat, "false AS is_probe", "explode(sequence(0, batches - 1)) AS batch"
+        hosts = classes.join(batches, F.col("tile") == F.col("host")).selectExpr(
+            "*", "false AS is_probe", "explode(sequence(0, batches - 1)) AS batch"
         )
-        seats = guests.unionByName(hosts)
-        threshold = self.threshold
+        threshold, spanning = self.threshold, self.spanning
         return (
-            self.sets.join(materialize(seats), ["tile", "id"])
-            .select("host", "batch", "is_probe", "label", "id", "size", "tokens")
-            .repartition(shuffle_width(spark), "host", "batch")
+            guests.unionByName(hosts)
+            .select("host", "batch", "is_probe", "label", F.inline(F.arrays_zip(*needed)))
             .groupBy("host", "batch")
             .applyInArrow(lambda rows: _probe_tile(rows, threshold, spanning), LINKS)
         )
 
 
 def _tiled(sets: DataFrame) -> DataFrame:
-    """The sets with their `tile`. A home's weight is its `crowd`; a large one has several tiles."""
-    sets = sets.withColumn("weight", F.expr(f"length(tokens) DIV 8 + {SET_OVERHEAD}"))
+    """Each distinct set under its least id, with its `tile`.
+
+    A home's weight is its `crowd`, and a large one has several tiles. Its leader is a guest in all
+    but its own, which gives their main classes one label.
+    """
+    distinct = (
+        sets.withColumn("weight", F.expr(f"length(tokens) DIV 8 + {SET_OVERHEAD}"))
+        .groupBy("digest", "size", "home", "weight")
+        .agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
+    )
     crowded = (
-        sets.groupBy("home")
+        distinct.groupBy("home")
         .agg(F.sum("weight").alias("crowd"), F.min("id").alias("leader"), F.count("*").alias("n"))
         .where("n > 2")
         .drop("n")
     )
     is_leader = F.col("id").eqNullSafe(F.col("leader"))
     tiles = F.coalesce(F.ceil(F.col("crowd") / TILE_TOKENS), F.lit(1))
-    part = F.when(is_leader, 0).otherwise(F.pmod(F.xxhash64("digest"), tiles))
-    placed = sets.join(materialize(crowded), "home", "left").withColumns(
-        {
-            "tile": F.xxhash64("home", part),
-            "tiles": tiles,
-            "is_leader": is_leader,
-            "crowd": F.zeroifnull("crowd"),
-        }
+    own_part = F.pmod(F.xxhash64("digest"), tiles)
+    parts = F.when(is_leader, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(own_part))
+    return (
+        distinct.join(materialize(crowded), "home", "left")
+        .withColumn("part", F.explode(parts))
+        .select(
+            F.xxhash64("home", "part").alias("tile"),
+            F.zeroifnull("crowd").alias("crowd"),
+            is_leader.alias("is_leader"),
+            (F.col("part") != own_part).alias("is_guest"),
+            "weight",
+            *MEMBER_COLUMNS,
+        )
     )
-    return settle(placed.drop("leader"))
 
 
 def _visits(classes: DataFrame) -> DataFrame:
-    """(tile, label, host): the tiles that hold a class of higher standing which may link to this.
+    """(tile, label, weight, host): the tiles with a class of higher standing that may link to this.
 
     Of two similar sets, the smaller one's head shares a token with the other's prefix.
     """
-    standing = F.struct("crowd", "is_main", "label").alias("standing")
-    postings = union_all(
-        classes.select(
-            "tile", standing, F.explode(part).alias("token"), F.lit(part == "head").alias("in_head")
-        )
-        for part in ("head", "prefix")
-    )
-    contested = materialize(
+    postings = classes.select(
+        "tile",
+        "weight",
+        F.struct("crowd", "is_main", "label").alias("standing"),
+        F.size("head").alias("head_size"),
+        F.posexplode(F.concat("head", "prefix")).alias("place", "token"),
+    ).selectExpr("tile", "weight", "standing", "token", "place < head_size AS in_head")
+    contested = (
         postings.groupBy("token")
-        .agg(
-            (F.min("standing.label") != F.max("standing.label")).alias("is_contested"),
-            F.bool_or("in_head").alias("in_any_head"),
-        )
-        .where("is_contested AND in_any_head")
+        .agg(F.expr("min(standing.label) < max(standing.label) AND bool_or(in_head) AS matters"))
+        .where("matters")
         .select("token")
     )
-    postings = materialize(postings.join(contested, "token"))
+    postings = postings.join(materialize(contested), "token")
     highest = postings.groupBy("token").agg(F.max("standing").alias("highest"))
     seekers = postings.join(highest, "token").where("standing < highest")
     # A host is listed under each value of a seeker's `in_head` that makes a pair with its own.
@@ -256,7 +255,7 @@ def _visits(classes: DataFrame) -> DataFrame:
     return (
         seekers.join(hosts, ["token", "in_head"])
         .where("standing < host_standing")
-        .select("tile", "standing.label", "host")
+        .select("tile", "standing.label", "weight", "host")
         .distinct()
     )
 
@@ -316,34 +315,38 @@ def _first_tokens(tokens: np.ndarray, size: int, share: Fraction) -> np.ndarray:
 
 
 def _tile_classes(tile: pa.Table, threshold: Fraction, connect: bool) -> pa.Table:
-    """The tile's rows of CLASSES. `prefix` leaves out the tokens that `head` has."""
+    """The tile's rows of CLASSES, without its guests. `prefix` leaves out what `head` has."""
     ids, sizes, tokens = _decoded(tile)
-    labels = ids.copy()
+    labels, everyone = ids.copy(), np.arange(len(ids))
     if connect and len(ids) > 1:
-        everyone = np.arange(len(ids))
-        for stored, probes, _ in PrefixTree(tokens, sizes, everyone).search(
-            everyone, threshold, labels
-        ):
+        tree = PrefixTree(tokens, sizes, everyone)
+        for stored, probes, _ in tree.search(everyone, threshold, labels):
             _merge(labels, np.append(probes, stored))
 
-    def first_tokens(members: np.ndarray, share: Fraction) -> set[int]:
-        own = (_first_tokens(tokens[number], sizes[number], share).tolist() for number in members)
-        return set().union(*own)
-
     order = np.argsort(labels)
-    classes = np.split(order, np.flatnonzero(arrays.changes(labels[order]))[1:])
-    heads = [first_tokens(members, 2 * threshold / (1 + threshold)) for members in classes]
-    prefixes = [first_tokens(members, threshold) for members in classes]
-    is_leader, id_lists = tile["is_leader"].to_numpy(), pa.list_(pa.int64())
+    order = order[~tile["is_guest"].to_numpy()[order]]
+    starts, counts = arrays.runs(arrays.changes(labels[order]))
+    borders = arrays.offsets_of(counts).astype(np.int32)
+    names, members = labels[order[starts]], tile.take(order)
+
+    def first_tokens(share: Fraction) -> list[set[int]]:
+        own = [_first_tokens(tokens[number], sizes[number], share).tolist() for number in order]
+        return [set().union(*own[start:end]) for start, end in pairwise(borders)]
+
+    def by_class(name: str) -> pa.ListArray:
+        return pa.ListArray.from_arrays(borders, members[name].combine_chunks())
+
+    heads, prefixes = first_tokens(2 * threshold / (1 + threshold)), first_tokens(threshold)
     return pa.table(
         {
-            "tile": tile["tile"][: len(classes)],
-            "crowd": tile["crowd"][: len(classes)],
-            "is_main": np.array([is_leader[members].any() for members in classes]),
-            "label": np.array([labels[members[0]] for members in classes]),
-            "members": pa.array([ids[members] for members in classes], id_lists),
-            "prefix": pa.array(list(map(set.difference, prefixes, heads)), id_lists),
-            "head": pa.array(heads, id_lists),
+            "tile": tile["tile"][: len(names)],
+            "crowd": tile["crowd"][: len(names)],
+            "is_main": np.isin(names, labels[tile["is_leader"].to_numpy()]),
+            "label": names,
+            "weight": np.add.reduceat(members["weight"].to_numpy(), starts),
+            "head": pa.array(heads, pa.list_(pa.int64())),
+            "prefix": pa.array(list(map(set.difference, prefixes, heads)), pa.list_(pa.int64())),
+            **{name: by_class(name) for name in MEMBER_COLUMNS},
         }
     )
 
@@ -351,12 +354,10 @@ def _tile_classes(tile: pa.Table, threshold: Fraction, connect: bool) -> pa.Tabl
 def _probe_tile(rows: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     ids, sizes, tokens = _decoded(rows)
     is_probe, labels = rows["is_probe"].to_numpy(), rows["label"].to_numpy().copy()
-    # A tile to which no set fell, and which only its home's leader joined, has an empty tree.
     tree = PrefixTree(tokens, sizes, np.flatnonzero(~is_probe))
     links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for stored, probes, overlaps in tree.search(
-        np.flatnonzero(is_probe), threshold, labels if spanning else None
-    ):
+    found = tree.search(np.flatnonzero(is_probe), threshold, labels if spanning else None)
+    for stored, probes, overlaps in found:
         if spanning:
             classes, one_each = np.unique(labels[probes], return_index=True)
             one_each = one_each[classes != labels[stored]]
