@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.quoting import identifier
 
+ASIDE = "aside_"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name has dots in it."""
@@ -21,17 +23,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def whole_row(df: DataFrame) -> Column:
-    """All columns as the struct `row`, where no working column can clash with them."""
-    return F.struct(*map(column, df.columns)).alias("row")
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns, under names that no working column has. In a struct they wouldn't be pruned."""
+    return [column(name).alias(ASIDE + name) for name in docs.columns]
 
 
-def row_with(df: DataFrame, **results: Column | str) -> DataFrame:
-    """The fields of the struct `row`, followed by results that replace fields of their names."""
+def restored_with(rows: DataFrame, **results: Column | str) -> DataFrame:
+    """The columns that were set aside, followed by results that replace those of their names."""
     replaced = {name.lower() for name in results}
-    fields = (name for name in df.schema["row"].dataType.names if name.lower() not in replaced)
+    names = (name.removeprefix(ASIDE) for name in rows.columns if name.startswith(ASIDE))
     values = (F.col(value) if isinstance(value, str) else value for value in results.values())
-    return df.select(
-        *(identifier("row", name) for name in fields),
+    return rows.select(
+        *(column(ASIDE + name).alias(name) for name in names if name.lower() not in replaced),
         *(value.alias(name) for name, value in zip(results, values, strict=True)),
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import column, let, row_with, whole_row
+from rollbook.llm.columns import column, let, restored_with, set_aside
 from rollbook.runtime import materialize, shuffle_width
 
 MAX_PERIOD = 10_000
@@ -69,7 +69,7 @@ def interleave(
     draw = F.xxhash64(F.lit(seed), column(id_column), column(text_column))
     # Rows are numbered within ranges of the hash, so no task has to number a whole source.
     rows = docs.select(
-        whole_row(docs), quotas.lane(column(source_column)).alias("lane"), draw.alias("draw")
+        *set_aside(docs), quotas.lane(column(source_column)).alias("lane"), draw.alias("draw")
     ).withColumn("range", F.shiftright("draw", 61 - shuffle_width(spark).bit_length()))
     earlier = Window.partitionBy("lane").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy("lane", "range").count()
@@ -94,7 +94,7 @@ def interleave(
         .withColumn("block", _div(F.col("before") + F.col("place"), F.lit(block_size)))
     )
     block, quota = F.col("block"), F.col("quota")
-    return row_with(
+    return restored_with(
         _with_slot(blocks, turns, period),
         weight=F.zeroifnull(F.try_divide(quota, F.lit(period))),
         block=block,

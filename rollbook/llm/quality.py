@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import column, let, row_with, whole_row
+from rollbook.llm.columns import column, let, restored_with, set_aside
 from rollbook.runtime import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -55,7 +55,7 @@ def apply_quality_rules(
     """
     text = F.coalesce(column(text_column).cast("string"), F.lit(""))
     rows = docs.select(
-        whole_row(docs),
+        *set_aside(docs),
         text.alias("text"),
         F.xxhash64(column(host_column)).alias("host"),
         F.xxhash64(text).alias("document"),
@@ -70,7 +70,7 @@ def apply_quality_rules(
         100 * F.col("n_repeat_words") > limits.repeat_percent * F.col("n_words")
     )
     depleted = 100 * F.zeroifnull("removed_chars") > F.col("chars") * float(limits.removed_percent)
-    return row_with(
+    return restored_with(
         judged,
         **{name: name for name in MEASURES},
         base_failed=base_failed,
