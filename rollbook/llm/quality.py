@@ -32,11 +32,14 @@ class Limits:
     line_percent: float = 1
     removed_percent: float = 50
 
+    def __post_init__(self):
+        if self.line_percent <= 0:
+            raise ValueError("line_percent must be above 0, which bounds a host's boilerplate")
+
 
 def apply_quality_rules(
     docs: DataFrame,
     limits: Limits = Limits(),
-    id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
@@ -49,80 +52,102 @@ def apply_quality_rules(
 
     Exact copies and repeated rows count as one document, so copying a text can't turn it into
     boilerplate; choosing among copies is left to deduplication. A null or empty text has zeros and
-    fails, and a text of any length is measured whole. Null hosts form one host. Ids may be null or
-    repeated, as they only spread the work. Every row gives one row, and no rows give none. Other
-    columns are carried along, unless a result has their name.
+    fails, and a text of any length is measured whole. Null hosts form one host. Every row gives one
+    row, and no rows give none. Other columns, ids included, play no part and are carried along,
+    unless a result has their name.
     """
-    text = F.coalesce(column(text_column).cast("string"), F.lit(""))
     rows = docs.select(
         *set_aside(docs),
-        text.alias("text"),
+        F.coalesce(column(text_column).cast("string"), F.lit("")).alias("text"),
         F.xxhash64(column(host_column)).alias("host"),
-        F.xxhash64(text).alias("document"),
-        F.hash(column(id_column)).alias("salt"),
     )
-    # A generator keeps a later filter on the verdict from computing the measures a second time.
-    measured = rows.select("*", F.length("text").alias("chars"), F.inline(F.array(_measures())))
-    judged = measured.join(_removals(rows, limits), ["host", "document", "salt"], "left")
-
-    removed = F.coalesce("removed", F.array())
+    # Generators keep a later filter on the verdict from computing these columns a second time.
+    judged = (
+        rows.join(_boilerplate(rows, limits), "host", "left")
+        .select("*", F.inline(F.array(_cleaning())))
+        .select("*", F.inline(F.array(_measures())))
+    )
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.repeat_percent * F.col("n_words")
     )
-    depleted = 100 * F.zeroifnull("removed_chars") > F.col("chars") * float(limits.removed_percent)
+    depleted = 100.0 * F.col("removed_chars") > F.length("text") * float(limits.removed_percent)
     return restored_with(
         judged,
         **{name: name for name in MEASURES},
         base_failed=base_failed,
-        n_removed_lines=F.size(removed).cast("bigint"),
-        clean_text=F.when(F.isnull("removed"), F.col("text")).otherwise(_without_lines(removed)),
+        n_removed_lines="n_removed_lines",
+        clean_text="clean_text",
         kept=~base_failed & ~depleted,
     )
 
 
-def _removals(rows: DataFrame, limits: Limits) -> DataFrame:
-    """For each row that has boilerplate, the `removed` line numbers and their characters.
+def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
+    """Per host, the ascending hashes of its `boilerplate` lines, and the bytes of the `longest`.
 
-    Each side of a join is stored first. Spark then broadcasts it only if it is measured to be
-    small, and can otherwise split a hot host or line.
+    Each is in over `line_percent` of the documents, so there are at most 100 / `line_percent` times
+    as many as the average document has lines. Each side of a join is stored first. Spark then
+    broadcasts it only if it is measured to be small, and can otherwise split a hot host.
     """
-    numbered = rows.select(
-        "host", "document", "salt", F.posexplode(F.split("text", "\n")).alias("number", "content")
-    )
     lines = materialize(
-        numbered.where(F.col("content").rlike(WORD))
-        .withColumn("line", F.xxhash64(_normalised(F.col("content"))))
-        .withColumn("chars", F.length("content"))
+        rows.withColumn("document", F.xxhash64("text"))
+        .select("host", "document", F.explode(F.split("text", "\n")).alias("content"))
+        .where(F.col("content").rlike(WORD))
+        .withColumns({"line": _line_hash(F.col("content")), "bytes": F.octet_length("content")})
         .drop("content")
     )
     documents = F.count_distinct("document")
     hosts = materialize(lines.groupBy("host").agg(documents.alias("host_documents")))
-    boilerplate = materialize(
+    return materialize(
         lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.max("bytes").alias("bytes"))
         .where(F.col("documents") > limits.line_documents)
         .join(hosts, "host")
         .where(100 * F.col("documents") > limits.line_percent * F.col("host_documents"))
-        .select("host", "line")
-    )
-    return materialize(
-        lines.join(boilerplate, ["host", "line"], "left_semi")
-        .distinct()
-        .groupBy("host", "document", "salt")
-        .agg(F.collect_list("number").alias("removed"), F.sum("chars").alias("removed_chars"))
+        .groupBy("host")
+        .agg(
+            F.sort_array(F.collect_list("line")).alias("boilerplate"),
+            F.max("bytes").alias("longest"),
+        )
     )
 
 
-def _normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), SPACES, " "))
+def _line_hash(line: Column) -> Column:
+    plain = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), SPACES, " ")
+    return F.xxhash64(F.trim(plain))
+
+
+def _cleaning() -> Column:
+    """The text without its host's boilerplate, and how many lines and characters that took."""
+
+    def stays(line: Column) -> Column:
+        is_listed = let(_line_hash(line), lambda found: _is_among(found, F.col("boilerplate")))
+        return F.when(F.octet_length(line) <= F.col("longest"), ~is_listed).otherwise(True)
+
+    def summary(lines: Column, staying: Column) -> Column:
+        chars = [F.length(F.concat_ws("", part)) for part in (lines, staying)]
+        return F.struct(
+            F.concat_ws("\n", staying).alias("clean_text"),
+            (F.size(lines) - F.size(staying)).cast("bigint").alias("n_removed_lines"),
+            F.when(F.size(lines) > F.size(staying), chars[0] - chars[1])
+            .otherwise(0)
+            .alias("removed_chars"),
+        )
+
+    return let(
+        F.split("text", "\n"),
+        lambda lines: let(F.filter(lines, stays), lambda staying: summary(lines, staying)),
+    )
+
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """By binary search, which settles one bit of the value's place at a time."""
 
-def _without_lines(numbers: Column) -> Column:
-    def remaining(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    def advanced(place: Column, bit: Column) -> Column:
+        further = place + F.pow(2, bit).cast("int")
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
 
-    return let(F.split("text", "\n"), remaining)
+    bits = F.sequence(F.ceil(F.log2(F.size(ascending))), F.lit(0))
+    return ascending[F.aggregate(bits, F.lit(0), advanced)] == value
 
 
 def _measures() -> Column:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 from rollbook.llm import queries
 from rollbook.llm.quality import MEASURES, Limits, apply_quality_rules
@@ -61,12 +62,12 @@ def test_matches_brute_force_on_awkward_rows(spark, like_a_cluster):
     assert_rows(judged(spark, rows).select(*RESULTS), expected)
 
 
-def test_the_report_matches_brute_force_and_runs_no_python(spark):
+def test_the_report_matches_brute_force_without_python_or_a_shuffle_of_texts(spark):
     folder = data_folder("sf0.01")
     rows = queries.documents(spark, folder).select("doc_id", "text", "source").collect()
     report = queries.quality_verdicts(spark, folder)
     assert_rows(report, [row[:-1] for row in brute_force(rows)])
-    assert not re.search("Python|Pandas|Arrow", plan_of(report))
+    assert not re.search("Python|Pandas|Arrow|hashpartitioning", plan_of(report))
 
 
 def test_boilerplate_is_per_host_and_copies_do_not_make_it(spark):
@@ -82,5 +83,14 @@ def test_boilerplate_is_per_host_and_copies_do_not_make_it(spark):
     assert judged(spark, rows, Limits(line_percent=100)).where("NOT kept").isEmpty()
 
 
+def test_long_texts_of_nothing_but_boilerplate(spark):
+    shared = "\n".join(map("".join, product("abcdefghij", repeat=4)))
+    verdicts = judged(spark, [(n, f"{shared}\n{'z' * n}", "a") for n in range(1, 5)])
+    assert_rows(
+        verdicts.select("n_removed_lines", "clean_text", "kept"),
+        [(10_000, "z" * n, False) for n in range(1, 5)],
+    )
+
+
 def test_an_empty_table(spark):
     assert_rows(judged(spark, []), [])
