@@ -61,8 +61,11 @@ def pack_documents(
     penalties: Penalties = Penalties(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    order_column: str | None = None,
 ) -> DataFrame:
-    """Lay the documents' tokens end to end by id, and cut them into sequences of up to `capacity`.
+    """Lay the documents' tokens end to end, and cut them into sequences of up to `capacity`.
+
+    They ascend by the integer `order_column`, such as the slot in a mix, or else by id.
 
     A document is its token ids and then `separator_id`. The result has one row per piece of a
     document: (id, start, length, ids, doc_tokens, sequence_id, offset), where `ids` holds unsigned
@@ -72,7 +75,7 @@ def pack_documents(
     plus penalties exactly. Shards depend on the rows alone, so every run gives the same sequences.
 
     A null or empty text is just the separator, and a long one spans sequences. Every row is packed,
-    also a repeated one. Rows with one id are ordered by a hash of their text, and null ids come
+    also a repeated one. Ties in the order go by a hash of the text and then by id, and nulls come
     last. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
@@ -81,13 +84,10 @@ def pack_documents(
     rows = with_library(docs).select(
         column(id_column).cast("bigint").alias("id"),
         column(text_column).cast("string").alias("text"),
+        F.ifnull(column(order_column or id_column).cast("bigint"), F.lit(LAST_RANK)).alias("rank"),
     )
     rows = rows.withColumns(
-        {
-            "rank": F.coalesce("id", F.lit(LAST_RANK)),
-            "tie": F.xxhash64("text"),
-            "size": F.zeroifnull(F.octet_length("text")) + 1,
-        }
+        {"tie": F.xxhash64("text"), "size": F.zeroifnull(F.octet_length("text")) + 1}
     )
     borders = docs.sparkSession.sparkContext.broadcast(_shard_borders(rows))
 
@@ -103,7 +103,7 @@ def pack_documents(
         cuts = best_cuts(*_candidates(offsets, ends_sentence, capacity, penalties), capacity)
         return _pieces(section, ids, offsets, np.array(cuts))
 
-    in_order = Window.partitionBy("shard").orderBy("rank", "tie")
+    in_order = Window.partitionBy("shard").orderBy("rank", "tie", F.asc_nulls_last("id"))
     before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         rows.withColumn("shard", shard_of("rank", "tie"))
