@@ -15,6 +15,7 @@ from rollbook.llm.mixing import interleave, tempered_quotas
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.quality import WORD, apply_quality_rules
 from rollbook.llm.queries import CONTEXT_TOKENS, PACKING_TOKENIZER, SEPARATOR_ID, documents
+from rollbook.llm.stored_order import laid_out, stored_place
 from rollbook.llm.suffix_dedup import remove_repeated_bytes
 from rollbook.runtime import materialize
 
@@ -53,18 +54,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest mix that weights the sources by the square roots of their sizes.
 
+    The rows come in the order of the schedule, so every beginning of the table keeps the weights.
     Every row counts as a document, even if it is empty or repeated. Null sources form one source.
     """
     scheduled = interleave(_shielded(docs), tempered_quotas(docs))
-    return _restored(scheduled.where("in_mix"), docs, F.col("text"))
+    return _restored(laid_out(scheduled.where("in_mix"), "slot"), docs, F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return the pieces of the sequences with their token ids.
 
-    Every row is packed, in the order of the ids with nulls last. An empty text is one separator.
+    Every row is packed in the order in which it was stored, so the sequences follow the mix. Rows
+    that aren't from a stored stage go by id, with nulls last. An empty text is one separator.
     """
-    return pack_documents(docs, PACKING_TOKENIZER, SEPARATOR_ID, CONTEXT_TOKENS)
+    placed = docs.select("doc_id", "text", F.coalesce(stored_place(docs), "doc_id").alias("place"))
+    return pack_documents(
+        placed, PACKING_TOKENIZER, SEPARATOR_ID, CONTEXT_TOKENS, order_column="place"
+    )
 
 
 STAGES = [
