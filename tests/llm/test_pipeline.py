@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from rollbook.llm.mixing import interleave, tempered_quotas
 from rollbook.llm.queries import documents
 from rollbook.runtime import materialize, small_frame
 from tests.llm.corpora import edited, prose, with_clashing_columns
@@ -46,6 +47,22 @@ def test_every_stage_takes_effect(spark):
     assert {row.doc_id for row in packed} == {row.doc_id for row in mixed}
 
 
+def test_sequences_follow_the_schedule_of_the_mix(spark):
+    rng = random.Random(1)
+    sources = ["books"] * 90 + ["code"] * 40 + [None] * 10
+    rows = [(n, prose(rng, 60), None, source, None) for n, source in enumerate(sources)]
+    docs = small_frame(spark, rows, DOCUMENTS)
+    schedule = interleave(docs, tempered_quotas(docs)).where("in_mix").orderBy("slot")
+
+    def packing_order(table):
+        firsts = corpus_pipeline.pack_sequences(spark, table, "").where("start = 0")
+        return [row.doc_id for row in firsts.orderBy("sequence_id", "offset").collect()]
+
+    mixed = materialize(corpus_pipeline.mix_sources(spark, docs, ""))
+    assert packing_order(mixed) == [row.doc_id for row in schedule.collect()]
+    assert packing_order(docs) == list(range(len(rows)))
+
+
 def test_an_empty_table(spark):
     assert outputs(spark, []) == [[]] * 5
 
