@@ -47,6 +47,11 @@ class RotatedSpace:
         gaussian = np.random.default_rng(seed).normal(size=(dimension + 1, dimension + 1))
         return cls(longest, np.linalg.qr(gaussian).Q, block_width, significance)
 
+    @property
+    def dimension(self) -> int:
+        """That of the vectors before they are lifted."""
+        return len(self.rotation) - 1
+
     def column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The stored form of the vectors: one matrix for each block of coordinates."""
         scaled = vectors / self.longest

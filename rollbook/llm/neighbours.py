@@ -4,6 +4,9 @@ Every vector goes into the list of its nearest centre, and a long list is stored
 A search has two waves. The first probes each query's nearest lists, which gives it a score to beat.
 The second probes the further lists, where that score lets `RotatedSpace` abandon most candidates
 after a part of their dimensions. The survivors are scored exactly, on the original vectors.
+
+The shards are dealt in order to sites of even size, each scanned by one task. A query travels to
+the sites that it probes, and not to each of their shards.
 """
 
 import math
@@ -15,8 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rollbook.llm.arrays import changes, ranges, runs
+from rollbook.llm.arrays import changes, offsets_of, ranges, runs
 from rollbook.llm.columns import column
 from rollbook.llm.dimension_scan import RotatedSpace, directions
 from rollbook.llm.tasks import settle, with_library
@@ -25,6 +30,9 @@ from rollbook.runtime import materialize, shuffle_width, small_frame
 # A shard of a list, and a batch of queries, holds about so many numbers.
 SHARD_NUMBERS = 1 << 18
 
+# A site holds at most the rows of so many full shards. Beyond that a task takes several in turn.
+MAX_SITE_SHARDS = 64
+
 # A shard is scanned in tiles of so many queries and candidates. Floors rise from tile to tile.
 TILE = 256
 
@@ -33,8 +41,13 @@ MIN_SAMPLES_PER_LIST = 32
 CALIBRATION_QUERIES = 500
 
 MATCHES = "query_id bigint, id bigint, score double"
-SHARDS = "list bigint, shard bigint, ids binary, vectors binary, blocks array<binary>"
-VISITS = "list bigint, shards bigint, query_ids binary, queries binary, floors binary"
+SHARDS = "site int, list bigint, ids binary, vectors binary, blocks array<binary>"
+
+# Queries on their way to a range of sites. A list's party has one bit for each: whether it probes.
+VISITS = (
+    "first_site int, last_site int, query_ids binary, queries binary, floors binary, "
+    "parties map<bigint, binary>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +86,7 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     stored = _usable(vectors, id_column, vector_column)
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     shapes = stored.groupBy(F.size("vector").alias("dimension")).agg(
         F.count("*").alias("rows"), F.sqrt(F.max(squared_norm)).alias("longest")
     )
@@ -88,15 +101,40 @@ def nearest_neighbours(
     return _best(matches, k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Where the lists lie. `sizes` has the rows of each, and is bounded by the sample's size."""
+
+    sizes: np.ndarray
+    shard_rows: int
+    tasks: int
+
+    def shard_counts(self) -> np.ndarray:
+        return np.maximum(1, -(-self.sizes // self.shard_rows))
+
+    def site_of(self, lists: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
+        starts = offsets_of(self.sizes)
+        even_share = starts[-1] // self.tasks + 1
+        site_rows = np.clip(even_share, self.shard_rows, MAX_SITE_SHARDS * self.shard_rows)
+        return ((starts[lists] + shards * self.shard_rows) // site_rows).astype(np.int32)
+
+    def lists_by_sites(self) -> dict[tuple[int, int], list[int]]:
+        """The lists under their first and last site."""
+        lists, grouped = np.arange(len(self.sizes)), {}
+        firsts, lasts = self.site_of(lists, 0), self.site_of(lists, self.shard_counts() - 1)
+        for number, sites in enumerate(zip(firsts.tolist(), lasts.tolist(), strict=True)):
+            grouped.setdefault(sites, []).append(number)
+        return grouped
+
+
 @dataclass(frozen=True)
 class _Index:
-    """`sizes` has the rows of each list. It and `centres` are bounded by the sample's size."""
+    """The stored SHARDS, with one row of `centres` for each list."""
 
     space: RotatedSpace
     centres: np.ndarray
     probes: int
-    sizes: np.ndarray
-    shard_rows: int
+    layout: _Layout
     shards: DataFrame
 
     @classmethod
@@ -115,41 +153,43 @@ class _Index:
         def list_of(vectors: pa.Array) -> pa.Array:
             return pa.array((_matrix(vectors) @ centres.T).argmax(axis=1))
 
-        listed = materialize(with_library(rows).withColumn("list", list_of("vector")))
+        listed = with_library(rows).withColumn("list", list_of("vector"))
         found = dict(listed.groupBy("list").count().collect())
         sizes = np.array([found.get(number, 0) for number in range(lists)])
-        shard_rows = max(1, SHARD_NUMBERS // dimension)
-        shard_counts = F.lit((-(-sizes // shard_rows)).tolist())[F.col("list").cast("int")]
+        layout = _Layout(sizes, -(-SHARD_NUMBERS // dimension), shuffle_width(rows.sparkSession))
+        shard_counts = F.lit(layout.shard_counts().tolist())[F.col("list").cast("int")]
         shards = settle(
             listed.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), shard_counts))
             .groupBy("list", "shard")
-            .applyInArrow(lambda shard: _stored_shard(shard, space), SHARDS)
+            .applyInArrow(lambda shard: _stored_shard(shard, space, layout), SHARDS)
         )
         probes = _probes_needed(sample, centres, k, settings.target_recall)
-        return cls(space, centres, probes, sizes, shard_rows, shards)
+        return cls(space, centres, probes, layout, shards)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """MATCHES that hold each query's best."""
         queries = materialize(queries)
-        batches = max(1, -(-queries.count() // self.shard_rows))
+        batches = max(1, -(-queries.count() // self.layout.shard_rows))
         queries = queries.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)))
         unbounded = queries.withColumn("floor", F.lit(-math.inf))
-        first = materialize(_best(self._wave(unbounded, k, is_first=True), k))
+        first = settle(_best(self._wave(unbounded, k, is_first=True), k))
         floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
         bounded = queries.join(floors, "id", "left").fillna(-math.inf, ["floor"])
         second = self._wave(bounded, k, is_first=False)
         return first.drop("rank").unionByName(second)
 
     def _wave(self, queries: DataFrame, k: int, is_first: bool) -> DataFrame:
-        space, centres, sizes, probes = self.space, self.centres, self.sizes, self.probes
-        shard_counts = -(-sizes // self.shard_rows)
+        space, centres, layout, probes = self.space, self.centres, self.layout, self.probes
+        sizes, visit_schema = layout.sizes, to_arrow_schema(StructType.fromDDL(VISITS))
 
         def plan(batch: pa.Table) -> pa.Table:
             nearest = np.argsort(-_matrix(batch["vector"]) @ centres.T, axis=1, kind="stable")
             # The first wave goes on until it has seen well over k candidates.
             is_early = sizes[nearest].cumsum(axis=1) - sizes[nearest] <= 2 * k
-            probed = is_early if is_first else ~is_early & (np.arange(len(sizes)) < probes)
-            return _visits(batch, np.nonzero(probed)[0], nearest[probed], shard_counts)
+            is_due = is_early if is_first else ~is_early & (np.arange(len(sizes)) < probes)
+            probed = np.empty_like(is_due)
+            np.put_along_axis(probed, nearest, is_due, axis=1)
+            return pa.Table.from_pylist(list(_visits(batch, probed, layout)), visit_schema)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -159,17 +199,27 @@ class _Index:
         visits = (
             queries.groupBy("batch")
             .applyInArrow(plan, VISITS)
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            # An explicit width stops adaptive execution from merging these small but costly rows.
-            .repartition(shuffle_width(queries.sparkSession), "list", "shard")
+            .withColumn("site", F.explode(F.sequence("first_site", "last_site")))
+            .repartitionById(layout.tasks, "site")
+        )
+        # The join holds one site's shards, and streams the visits past them.
+        shards = self.shards.repartitionById(layout.tasks, "site").hint("merge")
+        return (
+            visits.join(shards, "site")
+            .where(F.map_contains_key("parties", F.col("list")))
+            .withColumn("party", F.col("parties")[F.col("list")])
+            .drop("parties")
+            .mapInArrow(scan, MATCHES)
         )
-        return visits.join(self.shards.hint("merge"), ["list", "shard"]).mapInArrow(scan, MATCHES)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """Single-precision vectors stay so until they are used, which halves what is stored or sent."""
+    vector = column(vector_column)
+    is_single = rows.select(vector).dtypes[0][1] == "array<float>"
     return rows.select(
         column(id_column).cast("bigint").alias("id"),
-        column(vector_column).cast("array<double>").alias("vector"),
+        (vector if is_single else vector.cast("array<double>")).alias("vector"),
     ).where(
         F.isnotnull("id")
         & F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -182,10 +232,20 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _as_given(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _as_given(vectors).astype(float)
+
+
+def _unpacked(content: bytes, count: int, dimension: int) -> np.ndarray:
+    """The bytes of so many vectors, of either precision, as a matrix of doubles."""
+    width = len(content) // (count * dimension)
+    return np.frombuffer(content, f"f{width}").reshape(count, dimension).astype(float)
+
+
 def _sample(rows: DataFrame, count: int, settings: IndexSettings) -> np.ndarray:
     """Distinct vectors in a pseudo-random order that doesn't depend on the partitioning."""
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), "id", "vector"), F.lit(count))
@@ -217,50 +277,48 @@ def _probes_needed(sample: np.ndarray, centres: np.ndarray, k: int, recall: floa
     return int(np.quantile(np.concatenate(turns), recall, method="higher")) + 1
 
 
-def _stored_shard(rows: pa.Table, space: RotatedSpace) -> pa.Table:
+def _stored_shard(rows: pa.Table, space: RotatedSpace, layout: _Layout) -> pa.Table:
     rows = rows.sort_by("id")
-    vectors = _matrix(rows["vector"])
+    blocks = space.column_blocks(_matrix(rows["vector"]))
     return pa.table(
         {
+            "site": layout.site_of(rows["list"][:1].to_numpy(), rows["shard"][:1].to_numpy()),
             "list": rows["list"][:1],
-            "shard": rows["shard"][:1],
             "ids": [rows["id"].to_numpy().tobytes()],
-            "vectors": [vectors.tobytes()],
-            "blocks": [[block.tobytes() for block in space.column_blocks(vectors)]],
+            "vectors": [_as_given(rows["vector"]).tobytes()],
+            "blocks": [[block.tobytes() for block in blocks]],
         }
     )
 
 
-def _visits(
-    batch: pa.Table, visitors: np.ndarray, lists: np.ndarray, shard_counts: np.ndarray
-) -> pa.Table:
-    """One row of VISITS for each list that some of the batch's queries probe."""
-    visited = np.unique(lists[shard_counts[lists] > 0])
-    parties = [visitors[lists == number] for number in visited]
-
-    def dealt(values: np.ndarray) -> pa.Array:
-        return pa.array([values[party].tobytes() for party in parties], pa.binary())
-
-    return pa.table(
-        {
-            "list": visited,
-            "shards": shard_counts[visited],
-            "query_ids": dealt(batch["id"].to_numpy()),
-            "queries": dealt(_matrix(batch["vector"])),
-            "floors": dealt(batch["floor"].to_numpy()),
-        }
-    )
+def _visits(batch: pa.Table, probed: np.ndarray, layout: _Layout) -> Iterator[dict]:
+    """The rows of VISITS for a batch of queries, given `probed[query, list]`."""
+    ids, floors = batch["id"].to_numpy(), batch["floor"].to_numpy()
+    queries = _as_given(batch["vector"])
+    for (first_site, last_site), lists in layout.lists_by_sites().items():
+        goes = probed[:, lists].any(axis=1)
+        visited = [number for number in lists if probed[:, number].any()]
+        if visited:
+            yield {
+                "first_site": first_site,
+                "last_site": last_site,
+                "query_ids": ids[goes].tobytes(),
+                "queries": queries[goes].tobytes(),
+                "floors": floors[goes].tobytes(),
+                "parties": [(n, np.packbits(probed[goes, n]).tobytes()) for n in visited],
+            }
 
 
 def _scan_shard(visit: dict, space: RotatedSpace, k: int) -> Iterator[pa.RecordBatch]:
-    """Each visiting query's `k` best MATCHES in one shard, as far as they reach its floor."""
+    """Each probing query's `k` best MATCHES in one shard, as far as they reach its floor."""
     ids, all_query_ids = (np.frombuffer(visit[name], np.int64) for name in ("ids", "query_ids"))
-    vectors = np.frombuffer(visit["vectors"]).reshape(len(ids), -1)
+    vectors = _unpacked(visit["vectors"], len(ids), space.dimension)
     blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in visit["blocks"]]
-    all_queries = np.frombuffer(visit["queries"]).reshape(len(all_query_ids), -1)
-    all_floors = np.frombuffer(visit["floors"]).copy()
+    all_queries = _unpacked(visit["queries"], len(all_query_ids), space.dimension)
+    all_floors = np.frombuffer(visit["floors"])
+    probing = np.flatnonzero(np.unpackbits(np.frombuffer(visit["party"], np.uint8)))
 
-    for party in (slice(start, start + TILE) for start in range(0, len(all_queries), TILE)):
+    for party in (probing[start : start + TILE] for start in range(0, len(probing), TILE)):
         query_ids, queries, floors = all_query_ids[party], all_queries[party], all_floors[party]
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         for start in range(0, len(ids), TILE):

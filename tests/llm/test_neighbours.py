@@ -9,7 +9,7 @@ from rollbook.llm.dimension_scan import RotatedSpace, norms
 from rollbook.llm.neighbours import IndexSettings, nearest_neighbours
 from rollbook.runtime import small_frame
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, plan_of
 
 
 def frame(spark, rows):
@@ -49,6 +49,17 @@ def test_recall_with_uneven_norms_and_a_hot_vector(spark, like_a_cluster, monkey
     assert recall(result, vectors, range(0, 3000, 20), 10) >= 0.9
 
 
+def test_doubles_keep_their_precision_over_more_sites_than_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_NUMBERS", 8 * 20)
+    monkeypatch.setattr(neighbours, "MAX_SITE_SHARDS", 2)
+    vectors = np.random.default_rng(2).normal(size=(1000, 8))
+    schema = "vec_id bigint, embedding array<double>"
+    rows = small_frame(spark, list(enumerate(vectors.tolist())), schema)
+    result = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 5)
+    assert "hashpartitioning(site" not in plan_of(result)
+    assert recall(result, vectors, range(0, 1000, 20), 5) >= 0.9
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, -0.0], [1, None], [nan, 1], [1, inf], [1, -inf], [1, 2, 3]]
     rows = [(1, [1, 0]), (4, [2, 1]), (3, [2, 5]), (2, [-1, 0]), (2, [-1, 0]), (None, [9, 9])]
