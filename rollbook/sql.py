@@ -19,7 +19,7 @@ STAGES = ("raw", "parsed", "typed", "clean", "quarantine")
 
 
 def statement(package: str, name: str) -> str:
-    """The complete statement for a job of `rollbook.plans` or `rollbook.streaming`."""
+    """The complete statement for a job of a subpackage, such as `plans` or `streaming`."""
     return with_cleaning_stages(fragment(package, name))
 
 
