@@ -70,7 +70,6 @@ def record_load(
         }
     )
     reports.append(LOAD_LOG, checkpoint(entry.coalesce(1)))
-    return report
 
 
 def scheduled_load_log(
