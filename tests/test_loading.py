@@ -18,10 +18,9 @@ from rollbook.plans.incremental import MergedStudents, append_new_students, appe
 from rollbook.plans.load_log import run_logged_load
 from rollbook.plans.migration import migrate_legacy_students
 from rollbook.plans.recovery import load_sound_rows, repair_from_prior_extract
-from rollbook.runtime import shared_folder
-from rollbook.sources import files
+from rollbook.runtime import new_folder
+from rollbook.sources import files, staging
 from rollbook.sources.jdbc import JdbcStore
-from rollbook.sources.staging import spent_areas
 from rollbook.sources.store import CatalogStore, ParquetStore
 from rollbook.students import cleaning, extracts
 from rollbook.students.publishing import CleanExtract, publish_students, read_table, student_tables
@@ -71,6 +70,14 @@ def extract_of(spark, tmp_path):
     return build
 
 
+@pytest.fixture
+def own_staging(spark, monkeypatch):
+    """A staging folder for this test alone. Other applications' loads use the session's too."""
+    folder = new_folder(spark, "test")
+    monkeypatch.setattr(staging, "shared_folder", lambda _: folder)
+    return f"{folder}/staging"
+
+
 def stored_files(store):
     return {path: path.read_bytes() for path in Path(store.location).rglob("part-*")}
 
@@ -145,8 +152,7 @@ def test_warnings_and_odd_target_tables_do_not_block(spark, extract_of, target,
     assert target.read("backup").count() == 3
 
 
-def test_a_stopped_load_is_finished_from_the_rows_it_checked(spark, extract_of, target):
-    spent_before = len(spent_areas(spark))
+def test_a_stopped_load_is_finished_from_the_rows_it_checked(spark, extract_of, target, own_staging):
     run_load(extract_of(student(1), student(2, sex=None)), target, FEBRUARY)
     with pytest.raises(ConnectionError):
         run_load(extract_of(student(5), student(6, sex=None)), FailingStore(target, 3), MARCH)
@@ -154,17 +160,16 @@ def test_a_stopped_load_is_finished_from_the_rows_it_checked(spark, extract_of,
     changed_since = extract_of(student(8), student(9, sex=None))
     run_load(changed_since, target, MARCH)
     assert_holds(target, [5], [6], MARCH)
-    assert len(spent_areas(spark)) == spent_before + 1
+    assert len(staging.spent_areas(spark)) == 1
 
     run_load(changed_since, target, MARCH)
     assert_holds(target, [8], [9], MARCH)
 
 
-def test_a_finished_load_leaves_no_staged_rows(spark, extract_of, target):
-    staging = f"{shared_folder(spark)}/staging"
-    before = files.list_names(spark, staging)
+def test_a_finished_load_leaves_no_staged_rows(spark, extract_of, target, own_staging):
     run_load(extract_of(student()), target, MARCH)
-    assert files.list_names(spark, staging) == before
+    assert files.exists(spark, own_staging)
+    assert files.list_names(spark, own_staging) == []
 
 
 def test_declaring_and_auditing_leave_existing_tables_alone(spark, target):
