@@ -104,13 +104,16 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_to_unique(rows.where(F.isnotnull(key)), stored, key, hot, "left_semi")
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: int = 1
+) -> DataFrame:
     """An inner join in which the pairs of each crowded key are produced by several tasks.
 
-    Both sides are read more than once, so pass stored rows.
+    Both sides are read more than once, so pass stored rows. If a pair goes on to make as much work
+    as `pair_cost` plain ones, keys count as crowded that much sooner.
     """
     keys = list(keys)
-    crowded = crowded_keys(left, right, keys, PAIRS_PER_PIECE)
+    crowded = crowded_keys(left, right, keys, max(1, PAIRS_PER_PIECE // pair_cost))
     if crowded.isEmpty():
         return left.join(right, keys)
     crowded, width = materialize(crowded), shuffle_width(left.sparkSession)

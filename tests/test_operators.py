@@ -76,6 +76,13 @@ def test_the_pairs_of_a_crowded_key_come_from_many_tasks(skewed, few_pairs_crowd
     assert largest_partition_share(joined) < 0.3
 
 
+def test_a_key_with_few_but_costly_pairs_is_spread(spark):
+    rows = spark.range(40, numPartitions=1).selectExpr("0 AS key", "id")
+    joined = join_many_to_many(rows, rows.toDF("key", "other"), ["key"], pair_cost=50_000)
+    assert_rows(joined, [(0, one, other) for one in range(40) for other in range(40)])
+    assert largest_partition_share(joined) < 0.5
+
+
 def test_every_one_of_many_crowded_keys_is_spread(spark, few_pairs_crowd):
     rows = spark.range(1100 * 16, numPartitions=1).selectExpr("id % 1100 AS key", "id")
     joined = join_many_to_many(rows, rows.withColumnRenamed("id", "other"), ["key"])
