@@ -115,6 +115,25 @@ def pack_documents(
     )
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Join the pieces of `pack_documents` into (sequence_id, n_tokens, piece_offsets, ids).
+
+    `ids` is encoded as in the pieces, and filled up to `capacity` with `pad_id`. `piece_offsets`
+    says where each document's piece starts, for masking attention. A sequence is never shortened,
+    so one that was packed for a larger capacity keeps its length. No pieces give no sequences.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
+    )
+    pad = np.array(pad_id, "<u4").tobytes()
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, len(pad) * F.greatest("n_tokens", F.lit(capacity)), F.lit(pad))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.expr("pieces.offset AS piece_offsets"), padded.alias("ids")
+    )
+
+
 def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:
     """The cheapest choice among ascending positions, from the first to the last.
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rollbook.llm import packing, queries, tokenizing
 from rollbook.llm.arrays import string_hashes
-from rollbook.llm.packing import Penalties, best_cuts, pack_documents
+from rollbook.llm.packing import Penalties, best_cuts, pack_documents, padded_sequences
 from rollbook.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from rollbook.llm.texts import Texts
 from rollbook.llm.token_counts import count_merges, count_tokens
@@ -134,6 +134,18 @@ def test_cuts_prefer_document_ends_and_then_sentence_ends(spark):
     )
 
 
+def test_padded_sequences_spell_the_documents_in_order(spark):
+    rows, ids = [(1, "a b c"), (2, None), (3, "a b c d. e f g h")], library_ids(PACKING_TOKENIZER)
+    pieces = pack_documents(frame(spark, rows), PACKING_TOKENIZER, 1, 7, Penalties(2, 50, 1))
+    stream, pad = [token for _, text in rows for token in (*ids(text), 1)], 50_256
+    for capacity, padding in ((7, [pad, pad]), (3, [])):
+        sequences = sorted(padded_sequences(pieces, pad, capacity).collect())
+        assert [row[:3] for row in sequences] == [(0, 5, [0, 4]), (1, 5, [0]), (2, 5, [0])]
+        spelled = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences]
+        assert spelled == [stream[start : start + 5] + padding for start in (0, 5, 10)]
+    assert_rows(padded_sequences(pieces.limit(0), pad), [])
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_no_choice_of_cuts_is_cheaper(seed):
     rng, capacity = random.Random(seed), 12
