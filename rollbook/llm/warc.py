@@ -7,7 +7,9 @@ import io
 import re
 import uuid
 import zlib
+from codecs import BOM_UTF8, BOM_UTF16_BE, BOM_UTF16_LE
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,6 +26,9 @@ CRLF = "\r\n"
 RECORD_END = CRLF * 2
 GZIP_MAGIC = b"\x1f\x8b"
 HTML_TYPES = ("text/html", "application/xhtml+xml")
+CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE | re.ASCII)
+BYTE_ORDER_MARKS = {BOM_UTF8: "utf-8-sig", BOM_UTF16_LE: "utf-16", BOM_UTF16_BE: "utf-16"}
+READING_ERRORS = (ValueError, OSError, EOFError, zlib.error)
 
 # The digits that `conv` writes in base 32, and those of RFC 4648 that digests are written in.
 CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -125,7 +130,7 @@ def _responses(archive: bytes) -> Iterator[dict]:
         for headers, block in _records(gzip.open(stream) if archive[:2] == GZIP_MAGIC else stream):
             if _field(headers, "WARC-Type").lower() == "response":
                 yield _response(headers, block)
-    except (ValueError, OSError, EOFError, zlib.error) as error:
+    except READING_ERRORS as error:
         yield {"problem": f"broken archive: {error}"}
 
 
@@ -181,7 +186,7 @@ def _response(headers: Headers, block: bytes) -> dict:
     }
     try:
         return found | _content(http_headers, payload)
-    except (ValueError, zlib.error) as error:
+    except READING_ERRORS as error:
         return found | {"problem": f"unreadable payload: {error}"}
 
 
@@ -207,24 +212,42 @@ def _content(headers: Headers, payload: bytes) -> dict:
         payload = b"".join(_chunks(io.BytesIO(payload)))
     coding = _field(headers, "Content-Encoding").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        payload = inflater.decompress(payload, MAX_VALUE_BYTES)
-        if not inflater.eof:
-            raise ValueError("it is cut off or too large")
+        payload = _inflated(payload)
     elif coding not in ("", "identity"):
         raise ValueError(f"unknown content encoding {coding}")
-
-    hints = f"{content_type} {payload[:1024].decode('latin-1')}"
-    charset = re.search(r"""charset\s*=\s*["']?([\w-]+)""", hints, re.IGNORECASE | re.ASCII)
-    try:
-        text = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        text = payload.decode("utf-8", "replace")
-    # Some codecs let lone surrogates through, which UTF-8 can't hold.
-    text = text.encode(errors="replace").decode()
+    text = _decoded(payload, content_type)
     return read_html(text) if content_type.startswith(HTML_TYPES) else {"text": text}
 
 
+def _inflated(payload: bytes) -> bytes:
+    """Gzip of any number of members, zlib, or the bare deflate that some servers send for it."""
+    if payload.startswith(GZIP_MAGIC):
+        members, content = gzip.open(io.BytesIO(payload)), bytearray()
+        while len(content) <= MAX_VALUE_BYTES and (part := members.read1()):
+            content += part
+        is_whole = len(content) <= MAX_VALUE_BYTES
+    else:
+        header = int.from_bytes(payload[:2])
+        is_zlib = header >> 8 & 0x0F == zlib.DEFLATED and header % 31 == 0
+        inflater = zlib.decompressobj(zlib.MAX_WBITS if is_zlib else -zlib.MAX_WBITS)
+        content = inflater.decompress(payload, MAX_VALUE_BYTES)
+        is_whole = inflater.eof or not payload
+    if not is_whole:
+        raise ValueError("it is cut off or too large")
+    return bytes(content)
+
+
+def _decoded(payload: bytes, content_type: str) -> str:
+    """By its byte order mark, else the charset of its header or HTML head, else as UTF-8."""
+    head = payload[:1024].decode("latin-1") if content_type.startswith(HTML_TYPES) else ""
+    marked = (codec for mark, codec in BYTE_ORDER_MARKS.items() if payload.startswith(mark))
+    for codec in (*marked, *CHARSET.findall(f"{content_type} {head}")):
+        with suppress(LookupError, UnicodeError):
+            # Some codecs let lone surrogates through, which UTF-8 can't hold.
+            return payload.decode(codec, "replace").encode(errors="replace").decode()
+    return payload.decode(errors="replace")
+
+
 def _chunks(body: BinaryIO) -> Iterator[bytes]:
     while 0 < (size := int(body.readline().partition(b";")[0], 16)) <= MAX_VALUE_BYTES:
         yield body.read(size)

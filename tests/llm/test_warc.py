@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,29 @@ def test_payloads_are_unpacked_and_decoded_whole(spark):
     assert texts == ["é", "<p>�", "\n".join(["long"] * 200_000), ""]
 
 
+def test_every_form_of_compression_and_each_sign_of_a_charset(spark):
+    plain, text = "Content-Type: text/plain", "é charset=koi8-r"
+    packed, deflated = (f"{plain}\r\nContent-Encoding: {name}" for name in ("gzip", "deflate"))
+    cases = [
+        (gzip.compress(text.encode()[:1]) + gzip.compress(text.encode()[1:]), packed, text),
+        (zlib.compress(text.encode()), deflated, text),
+        (zlib.compress(text.encode(), wbits=-zlib.MAX_WBITS), deflated, text),
+        (b"", packed, ""),
+        (gzip.compress(text.encode())[:-9], packed, None),
+        (zlib.compress(text.encode())[:-5], deflated, None),
+        (text.encode("utf-16"), plain, text),
+        (text.encode("utf-8-sig"), f"{plain}; charset=latin-1", text),
+        (text.encode(), f"{plain}; charset=idna", text),
+        (b"<meta charset=latin-1>\xe9", "Content-Type: text/html; charset=unheard-of", "é"),
+    ]
+    rows = [(number, response(1, *case[:2])) for number, case in enumerate(cases)]
+    found = warc.read_responses(small_frame(spark, rows, "path int, content binary"))
+    assert_rows(
+        found.select("path", "text", F.isnotnull("problem")),
+        [(number, case[2], case[2] is None) for number, case in enumerate(cases)],
+    )
+
+
 def test_faults_are_reported_and_lose_no_sound_record(spark):
     sound = response(1, b"x")
     result = derived(
