@@ -31,12 +31,16 @@ from rollbook.llm.tasks import settle
 from rollbook.llm.texts import Words
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
-from rollbook.runtime import materialize, union_all
+from rollbook.operators.skew import join_many_to_many
+from rollbook.runtime import concurrently, materialize, union_all
 
 # A tile, and a batch of probes, holds about so many tokens, with each set counted as some more.
 TILE_TOKENS = 1 << 18
 SET_OVERHEAD = 128
 
+# When a common token's work is spread, each tile is taken to have so many classes that hold it.
+CLASSES_PER_PARTY = 100
+
 # A token is an n-gram's frequency class above so many bits of its hash, so tokens sort by rarity.
 HASH_BITS = 57
 
@@ -228,38 +232,54 @@ def _tiled(sets: DataFrame) -> DataFrame:
 def _visits(classes: DataFrame) -> DataFrame:
     """(tile, label, weight, host): the tiles with a class of higher standing that may link to this.
 
-    Of two similar sets, the smaller one's head shares a token with the other's prefix.
+    Of two similar sets, the smaller one's head shares a token with the other's prefix. A tile's
+    classes with one token seek as one party, so a token has one row per tile on either side of the
+    join. The pairs of a token that very many tiles have are made by several tasks.
     """
-    postings = classes.select(
-        "tile",
-        "weight",
-        F.struct("crowd", "is_main", "label").alias("standing"),
-        F.size("head").alias("head_size"),
-        F.posexplode(F.concat("head", "prefix")).alias("place", "token"),
-    ).selectExpr("tile", "weight", "standing", "token", "place < head_size AS in_head")
-    contested = (
-        postings.groupBy("token")
-        .agg(F.expr("min(standing.label) < max(standing.label) AND bool_or(in_head) AS matters"))
-        .where("matters")
-        .select("token")
+    postings = _contested_postings(classes)
+    parties = (
+        postings.where("standing < highest")
+        .groupBy("token", "in_head", "tile")
+        .agg(F.collect_list(F.struct("standing", "weight")).alias("party"))
     )
-    postings = postings.join(materialize(contested), "token")
-    highest = postings.groupBy("token").agg(F.max("standing").alias("highest"))
-    seekers = postings.join(highest, "token").where("standing < highest")
-    # A host is listed under each value of a seeker's `in_head` that makes a pair with its own.
+    # A host is listed under each value of a party's `in_head` that makes a pair with its own.
     hosts = (
         postings.withColumn("in_head", F.explode(F.expr("array_distinct(array(true, !in_head))")))
         .groupBy("token", "in_head", F.col("tile").alias("host"))
         .agg(F.max("standing").alias("host_standing"))
     )
+    parties, hosts = concurrently(classes.sparkSession, materialize, [parties, hosts])
     return (
-        seekers.join(hosts, ["token", "in_head"])
+        join_many_to_many(parties, hosts, ["token", "in_head"], CLASSES_PER_PARTY)
+        .select("tile", "host", "host_standing", F.inline("party"))
         .where("standing < host_standing")
         .select("tile", "standing.label", "weight", "host")
         .distinct()
     )
 
 
+def _contested_postings(classes: DataFrame) -> DataFrame:
+    """The classes' first tokens that could link two of them, each with its `highest` standing.
+
+    The join is stored on its own, so that adaptive execution may split a very common token.
+    """
+    postings = classes.select(
+        "tile",
+        "weight",
+        F.struct("crowd", "is_main", "label").alias("standing"),
+        F.size("head").alias("head_size"),
+        F.posexplode(F.concat("head", "prefix")).alias("place", "token"),
+    ).selectExpr("tile", "weight", "standing", "token", "place < head_size AS in_head")
+    matters = F.expr("min(standing.label) < max(standing.label) AND bool_or(in_head)")
+    contested = (
+        postings.groupBy("token")
+        .agg(F.max("standing").alias("highest"), matters.alias("matters"))
+        .where("matters")
+        .drop("matters")
+    )
+    return materialize(postings.join(materialize(contested), "token"))
+
+
 def _shingles(block: Block, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """The documents' distinct n-gram hashes, ascending within each, and where each one's start."""
     words = Words.of(block.texts.lowered())

@@ -4,10 +4,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import jaccard, prefix_tree, queries
 from rollbook.llm.jaccard import near_duplicate_components, similar_pairs
 from rollbook.llm.prefix_tree import PrefixTree
+from rollbook.operators import skew
 from tests.llm.corpora import awkward_corpus, frame, sample_corpus, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
@@ -76,6 +78,29 @@ def test_sets_that_are_larger_than_a_tile(spark, monkeypatch):
     assert_rows(near_duplicate_components(frame(spark, rows)), brute_force(rows))
 
 
+def test_a_passage_that_fills_many_unlinked_texts_is_joined_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_TOKENS", 1000)
+    monkeypatch.setattr(skew, "PAIRS_PER_PIECE", 500)
+    joins = []
+
+    def watched_join(parties, *arguments):
+        joins.append((parties, skew.join_many_to_many(parties, *arguments)))
+        return joins[-1][1]
+
+    monkeypatch.setattr(jaccard, "join_many_to_many", watched_join)
+    passage = " ".join(f"w{number}" for number in range(44))
+    rows = [(n, f"{passage} a{n} b{n} c{n} d{n} e{n} f{n} g{n} h{n}") for n in range(120)]
+    rows += [(n, f"{passage} a{n} b{n} c{n} d{n} e{n} f{n}") for n in range(200, 230)]
+    expected = brute_force(rows)
+    assert 100 < len({component for _, _, component in expected}) < len(rows)
+    assert_rows(near_duplicate_components(frame(spark, rows)), expected)
+
+    ((parties, pairs),) = joins
+    assert parties.groupBy("token").count().agg(F.max("count")).first()[0] < len(rows) / 2
+    by_token = pairs.withColumn("task", F.spark_partition_id()).groupBy("token")
+    assert max(by_token.agg(F.count_distinct("task")).drop("token").collect())[0] > 2
+
+
 def test_an_empty_table(spark):
     assert_rows(near_duplicate_components(frame(spark, [])), [])
 
