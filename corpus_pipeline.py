@@ -33,11 +33,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the least id of each group of near copies.
 
     A row without words or without an id is in no group. Of rows with equal id and text, one stays.
+    Only rows that share their id have their texts compared for that.
     """
-    components = near_duplicate_components(docs)
-    copies = materialize(components.where("doc_id != component_id").select("doc_id"))
-    originals = docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return originals.select(*map(column, docs.columns))
+    special_ids = materialize(
+        near_duplicate_components(docs)
+        .groupBy("doc_id", F.expr("NOT doc_id <=> component_id").alias("is_copy"))
+        .count()
+        .where("is_copy OR count > 1")
+    )
+    same_id = docs["doc_id"].eqNullSafe(special_ids["doc_id"])
+    single = docs.join(special_ids, same_id, "left_anti")
+    sharing = docs.join(special_ids.where("NOT is_copy"), same_id, "left_semi")
+    return single.union(sharing.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rollbook.llm.mixing import interleave, tempered_quotas
 from rollbook.llm.queries import documents
 from rollbook.runtime import materialize, small_frame
-from tests.llm.corpora import edited, prose, with_clashing_columns
-from tests.support import data_folder
+from tests.llm.corpora import edited, frame, prose, with_clashing_columns
+from tests.support import assert_rows, data_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -47,6 +48,16 @@ def test_every_stage_takes_effect(spark):
     assert {row.doc_id for row in packed} == {row.doc_id for row in mixed}
 
 
+def test_rows_that_share_an_id_stay_once_for_each_text(spark):
+    rng = random.Random(2)
+    a, b, c, d = (prose(rng, 30) for _ in range(4))
+    staying = [(1, a), (1, b), (3, c), (4, None), (None, a), (None, d), (None, None)]
+    going = [(1, a), (2, a), (2, a), (4, None), (5, c), (None, d), (None, None)]
+    docs = frame(spark, staying + going).withColumns({"is_copy": F.lit(True), "count": F.lit(7)})
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert_rows(kept, [(*row, True, 7) for row in staying])
+
+
 def test_sequences_follow_the_schedule_of_the_mix(spark):
     rng = random.Random(1)
     sources = ["books"] * 90 + ["code"] * 40 + [None] * 10
