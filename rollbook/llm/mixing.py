@@ -5,20 +5,29 @@ ceil((j + 1) / w). Each slot goes to the released block with the earliest deadli
 t slots, every source has had more than w·t - 1 and fewer than w·t + 1 blocks. See Baruah, Cohen,
 Plaxton and Varvel, "Proportionate progress" (Algorithmica, 1996).
 
-Weights are whole quotas per period, so the schedule repeats. One period is worked out, and every
-block finds its slot in it by arithmetic. No Python runs on the executors.
+Weights are whole quotas per period, so the schedule repeats. One period is worked out as a table,
+and every block finds its slot in it by arithmetic. Neither the number of sources nor the length of
+the period is limited. No Python runs on the executors.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import column, let, restored_with, set_aside
-from rollbook.runtime import materialize, shuffle_width
+from rollbook.llm.columns import column, restored_with, set_aside
+from rollbook.operators.ordering import with_position
+from rollbook.runtime import materialize, shuffle_width, small_frame
 
-MAX_PERIOD = 10_000
+# A small corpus gets a period of at least this many slots, so that its weights aren't coarse.
+MIN_PERIOD = 4096
+
+# Each pass over a period settles so many bits of the rank of the block that a slot goes to.
+DIGIT_BITS = 3
+THRESHOLDS = range(2**DIGIT_BITS - 1)
 
 # The lane of the sources that have no quota of their own. Other lanes count from 0.
 OTHERS = -1
@@ -32,9 +41,8 @@ class Quotas:
     others: int = 0
 
     def __post_init__(self):
-        quotas = self.by_lane().values()
-        if min(quotas) < 0 or sum(quotas) > MAX_PERIOD:
-            raise ValueError(f"Quotas can't be negative, or add up to more than {MAX_PERIOD}")
+        if min(self.by_lane().values()) < 0:
+            raise ValueError("Quotas can't be negative")
 
     def by_lane(self) -> dict[int, int]:
         return {OTHERS: self.others, **dict(enumerate(self.named.values()))}
@@ -46,7 +54,7 @@ class Quotas:
 
 def interleave(
     docs: DataFrame,
-    quotas: Quotas,
+    quotas: Quotas | DataFrame,
     block_size: int = 1,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -55,6 +63,9 @@ def interleave(
 ) -> DataFrame:
     """Add each row's `weight`, `block`, `release`, `deadline` and `slot`, and `in_mix`.
 
+    `quotas` are given by name, or as a table with one (`source`, `quota`) row per source. There,
+    null is a source like any other, and a source without a row has the quota 0.
+
     A source's documents are shuffled by a hash of their id and text, and taken `block_size` at a
     time. The mix is the rows with `in_mix`, in the order of their slots. It ends just before the
     first slot for which a source has no full block left, so it has no gaps and keeps the weights.
@@ -62,35 +73,45 @@ def interleave(
     Every row gives one row, whatever its text. Nulls are hashed like values, and repeated rows take
     neighbouring places. A source with less than one block is left out of the weights, like one
     whose quota is 0; its rows have no slot and aren't in the mix. Equal deadlines go to `others`
-    first, and then by the order of `named`. Other columns are carried along, unless a result has
-    their name. No rows give no rows.
+    first, and then by the order of `named`; with a table, they go by source, null first. Other
+    columns are carried along, unless a result has their name. No rows give no rows.
     """
     spark = docs.sparkSession
+    if isinstance(quotas, Quotas):
+        lane = quotas.lane(column(source_column))
+        by_lane = small_frame(spark, list(quotas.by_lane().items()), "lane bigint, quota bigint")
+    else:
+        lane = _own_lane(column(source_column))
+        by_lane = quotas.select(
+            _own_lane(F.col("source")).alias("lane"), F.col("quota").cast("bigint")
+        )
+
     draw = F.xxhash64(F.lit(seed), column(id_column), column(text_column))
     # Rows are numbered within ranges of the hash, so no task has to number a whole source.
-    rows = docs.select(
-        *set_aside(docs), quotas.lane(column(source_column)).alias("lane"), draw.alias("draw")
-    ).withColumn("range", F.shiftright("draw", 61 - shuffle_width(spark).bit_length()))
-    earlier = Window.partitionBy("lane").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy("lane", "range").count()
-    ranges = materialize(sizes.withColumn("before", F.zeroifnull(F.sum("count").over(earlier))))
-
-    by_lane = quotas.by_lane()
-    lanes = sorted(
-        (lane, by_lane[lane], count // block_size)
-        for lane, count in ranges.groupBy("lane").sum("count").collect()
-        if by_lane[lane] and count >= block_size
+    rows = docs.select(*set_aside(docs), lane.alias("lane"), draw.alias("draw")).withColumn(
+        "range", F.shiftright("draw", 61 - shuffle_width(spark).bit_length())
     )
-    period = sum(quota for _, quota, _ in lanes)
-    supplies = _as_rows(spark, F.lit([list(lane) for lane in lanes]), "lane", "quota", "block")
-    turns = materialize(_one_period(spark, {lane: quota for lane, quota, _ in lanes}))
+    sizes = materialize(rows.groupBy("lane", "range").count())
+    supplies = materialize(
+        sizes.groupBy("lane")
+        .agg(_div(F.sum("count"), F.lit(block_size)).alias("block"))
+        .join(by_lane, "lane")
+        .where("quota > 0 AND block > 0")
+    )
+    period = supplies.agg(F.sum("quota")).first()[0] or 0
+    turns = materialize(_one_period(supplies.drop("block"), period))
     end = _with_slot(supplies, turns, period).agg(F.min("slot")).first()[0] or 0
 
+    earlier = Window.partitionBy("lane").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = materialize(
+        sizes.withColumn("before", F.zeroifnull(F.sum("count").over(earlier))).join(
+            supplies.drop("block"), "lane", "left"
+        )
+    )
     place = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw")) - 1
     blocks = (
         rows.withColumn("place", place)
         .join(ranges, ["lane", "range"])
-        .join(F.broadcast(supplies.drop("block")), "lane", "left")
         .withColumn("block", _div(F.col("before") + F.col("place"), F.lit(block_size)))
     )
     block, quota = F.col("block"), F.col("quota")
@@ -109,77 +130,136 @@ def tempered_quotas(
     docs: DataFrame,
     exponent: float = 0.5,
     min_share: float = 0.5,
-    period: int = 4096,
-    max_named: int = 255,
+    period: int | None = None,
     source_column: str = "source",
-) -> Quotas:
-    """Quotas in proportion to each source's number of documents to the power `exponent`.
+) -> DataFrame:
+    """(source, quota) for every source, in proportion to its size to the power `exponent`.
 
     A small source would end the mix early. So quotas are lowered to what their sources can supply
-    until the mix holds about `min_share` of all documents. Sources beyond the `max_named` largest,
-    or too small for one block per period, are weighted together with null as one source.
+    until the mix holds about `min_share` of all documents. Null is a source of its own.
+
+    Quotas are rounded to whole blocks per `period`, and are at least 1. By default the period is a
+    multiple of the number of documents, so that rounding moves a quota by half a document at most.
     """
-    sizes = materialize(docs.groupBy(column(source_column).cast("string").alias("name")).count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    largest = sizes.where("name IS NOT NULL").orderBy(F.desc("count"), "name").limit(max_named)
-    named = {name: count for name, count in largest.collect() if count * period >= total}
-    if named and 0 < (total - sum(named.values())) * period < total:
-        named.popitem()
-    counts = [*named.values(), total - sum(named.values())]
-
-    # Lanes are visited from the first to run out. Each either sets the rate or is taken whole.
-    waiting = sorted(filter(None, counts), key=lambda count: count ** (1 - exponent))
-    wanted, rate = min_share * total, 0.0
-    for place, count in enumerate(waiting):
-        rate = wanted / sum(other**exponent for other in waiting[place:])
-        if rate * count**exponent <= count:
+    source = column(source_column).cast("string").alias("source")
+    sizes = materialize(docs.groupBy(source).agg(F.count("*").alias("size")))
+    # Sources of one size share a weight, and n documents allow under √(2n) different sizes.
+    tally = sorted(sizes.groupBy("size").count().collect())
+    total = sum(size * sources for size, sources in tally)
+    if not total:
+        return sizes.withColumnRenamed("size", "quota")
+    period = period or total * math.ceil(MIN_PERIOD / total)
+
+    # Sizes are visited from the first to run out. Each either sets the rate or is taken whole.
+    tally.sort(key=lambda row: row["size"] ** (1 - exponent))
+    waiting = list(accumulate(sources * size**exponent for size, sources in reversed(tally)))
+    wanted = min_share * total
+    for size, sources in tally:
+        rate = wanted / waiting.pop()
+        if rate * size**exponent <= size:
             break
-        wanted -= count
-    shares = [min(count, rate * count**exponent) for count in counts]
-    *own, others = (max(1, int(period * share / sum(shares))) if share else 0 for share in shares)
-    return Quotas(dict(zip(named, own, strict=True)), others)
+        wanted -= size * sources
+    shares = sum(sources * min(size, rate * size**exponent) for size, sources in tally)
+    share = F.least(F.col("size"), rate * F.pow("size", F.lit(exponent)))
+    quota = F.greatest(F.lit(1), F.round(period * share / shares).cast("bigint"))
+    return sizes.select("source", F.when(share > 0, quota).otherwise(0).alias("quota"))
+
 
+def _own_lane(source: Column) -> Column:
+    """A key that is never null, and sorts like the source."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
-def _one_period(spark: SparkSession, quotas: Mapping[int, int]) -> DataFrame:
-    """(lane, turn, phase): the slot within the period at which a lane takes each of its turns."""
-    period = sum(quotas.values())
-    lanes, shares = (F.lit(list(part)).cast("array<bigint>") for part in (quotas, quotas.values()))
 
-    def serve_earliest_deadline(state: Column, slot: Column) -> Column:
-        so_far = state["served"]
+def _one_period(quotas: DataFrame, period: int) -> DataFrame:
+    """(lane, turn, phase): the slot within the period at which a lane takes each of its turns.
+
+    Blocks are ranked by deadline. None ever waits for one of a later rank, so the slots that the
+    blocks up to some rank take between them follow from their releases alone. That lets each slot
+    find the rank of its block digit by digit, without going through the period slot by slot.
+    """
+    spark = quotas.sparkSession
+    width = shuffle_width(spark)
+    per_task = period // width + 1
+    turn, quota = F.col("turn"), F.col("quota")
+    blocks = with_position(
+        quotas.withColumn("start", F.expr(f"explode(sequence(0L, quota - 1, {per_task}L))"))
+        .repartition(width, "lane", "start")
+        .withColumn("stop", F.least(F.col("start") + per_task, quota))
+        .selectExpr("lane", "quota", "explode(sequence(start, stop - 1)) AS turn"),
+        [_deadline(turn, quota, period), "lane"],
+    ).withColumns({"rank": F.col("position") - 1, "time": _release(turn, quota, period)})
+
+    # Tile borders come from a sample, so they are stored before anything relies on them.
+    events = materialize(
+        blocks.selectExpr("time", "false AS is_slot", "rank")
+        .union(spark.range(period).selectExpr("id", "true", "0L"))
+        .repartitionByRange(width, "time", "is_slot", "rank")
+        .withColumn("tile", F.spark_partition_id())
+    )
+    for open_bits in range((period - 1).bit_length(), 0, -DIGIT_BITS):
+        events = _with_next_digit(events, open_bits, in_tiles=2**open_bits > per_task)
+    slots = events.where("is_slot").selectExpr("rank", "time AS phase")
+    return blocks.join(slots, "rank").select("lane", "turn", "phase")
 
-        def claim(block: Column, place: Column) -> Column:
-            deadline = _deadline(block, shares[place], period)
-            is_released = _release(block, shares[place], period) <= slot
-            return F.when(is_released, F.struct(deadline, place.alias("place")))
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(so_far, lambda count, place: count + (place == winner).cast("int"))
-            turns = F.array_append(state["turns"], F.array(lanes[winner], so_far[winner], slot))
-            return F.struct(served.alias("served"), turns.alias("turns"))
+def _with_next_digit(events: DataFrame, open_bits: int, in_tiles: bool) -> DataFrame:
+    """Releases and slots, where each slot knows one more digit of its block's `rank`.
 
-        return let(F.array_min(F.transform(so_far, claim))["place"], serve)
+    Events whose ranks agree above the `open_bits` form a group. For each threshold, a balance goes
+    up when a block with a digit up to the threshold is released, and down at every slot. At a new
+    low none of those blocks is waiting, so that slot's digit is above the threshold.
 
-    start = F.struct(F.array_repeat(F.lit(0), len(quotas)), F.array()).cast(
-        "struct<served: array<bigint>, turns: array<array<bigint>>>"
+    A group too large for one task is scanned `in_tiles`, which are consecutive ranges of time.
+    """
+    shift = max(0, open_bits - DIGIT_BITS)
+    digit = F.shiftright("rank", shift) % 2 ** (open_bits - shift)
+    keys = ["group", "tile"] if in_tiles else ["group"]
+    in_order = Window.partitionBy(*keys).orderBy("time", "is_slot", "rank")
+    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    steps = [F.when(F.col("is_slot"), -1).otherwise((digit <= n).cast("int")) for n in THRESHOLDS]
+    balances = events.withColumn("group", F.shiftright("rank", open_bits)).withColumns(
+        {f"balance{n}": F.sum(steps[n]).over(so_far) for n in THRESHOLDS}
+    )
+    scanned = balances.withColumns(
+        {f"low{n}": F.min(f"balance{n}").over(earlier) for n in THRESHOLDS}
+    )
+    if in_tiles:
+        scanned = scanned.join(_backlogs(balances, steps), keys)
+    else:
+        scanned = scanned.withColumns({f"backlog{n}": F.lit(0) for n in THRESHOLDS})
+    found = sum(F.expr(f"bigint(balance{n} < least(low{n}, -backlog{n}))") for n in THRESHOLDS)
+    ranked = scanned.withColumn("rank", F.col("rank") + F.shiftleft(found, shift))
+    ranked = ranked.select(events.columns)
+    return materialize(ranked) if in_tiles else ranked
+
+
+def _backlogs(balances: DataFrame, steps: Sequence[Column]) -> DataFrame:
+    """Per group and tile, how many blocks up to each threshold are waiting when the tile begins."""
+    in_order = Window.partitionBy("group").orderBy("tile")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    tiles = (
+        balances.groupBy("group", "tile")
+        .agg(
+            *(F.sum(steps[n]).alias(f"change{n}") for n in THRESHOLDS),
+            *(F.min(f"balance{n}").alias(f"low{n}") for n in THRESHOLDS),
+        )
+        .withColumns(
+            {f"start{n}": F.zeroifnull(F.sum(f"change{n}").over(earlier)) for n in THRESHOLDS}
+        )
     )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    turns = F.aggregate(slots, start, serve_earliest_deadline)["turns"]
-    return _as_rows(spark, turns, "lane", "turn", "phase")
 
+    def backlog(n: int) -> Column:
+        low = F.min(F.col(f"start{n}") + F.col(f"low{n}")).over(earlier)
+        return (F.col(f"start{n}") - F.least(low, F.lit(0))).alias(f"backlog{n}")
 
-def _as_rows(spark: SparkSession, entries: Column, *names: str) -> DataFrame:
-    """An array of arrays of integers as a table."""
-    entry = F.explode(entries.cast("array<array<bigint>>")).alias("entry")
-    fields = (F.col("entry")[place].alias(name) for place, name in enumerate(names))
-    return spark.range(1, numPartitions=1).select(entry).select(*fields)
+    return tiles.select("group", "tile", *map(backlog, THRESHOLDS))
 
 
 def _with_slot(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    """`turns` has at most MAX_PERIOD rows."""
+    """`turns` is stored, so Spark broadcasts it only if it is measured to be small."""
     slot = _div(F.col("block"), F.col("quota")) * period + F.col("phase")
     keyed = blocks.withColumn("turn", F.col("block") % F.col("quota"))
-    return keyed.join(F.broadcast(turns), ["lane", "turn"], "left").withColumn("slot", slot)
+    return keyed.join(turns, ["lane", "turn"], "left").withColumn("slot", slot)
 
 
 def _release(block: Column, quota: Column, period: int) -> Column:

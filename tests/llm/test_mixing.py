@@ -69,13 +69,34 @@ def test_the_schedule_does_not_depend_on_the_partitioning(spark, configure):
 
 def test_tempered_quotas_follow_square_roots_but_spare_small_sources(spark):
     docs = corpus(spark, {"a": 400, "b": 100})
-    assert tempered_quotas(docs, period=30) == Quotas({"a": 20, "b": 10})
+    assert_rows(tempered_quotas(docs, period=30), [("a", 20), ("b", 10)])
     docs = corpus(spark, {"a": 900, "b": 90, "c": 8, "d": 1, None: 1})
-    quotas = tempered_quotas(docs, max_named=3)
-    assert list(quotas.named) == ["a", "b", "c"] and quotas.others > 0
+    quotas = tempered_quotas(docs)
+    assert_rows(quotas, [("a", 4000), ("b", 900), ("c", 80), ("d", 10), (None, 10)])
     assert 490 <= interleave(docs, quotas).where("in_mix").count() <= 520
 
 
+def test_a_thousand_equal_sources_are_all_kept_whole(spark):
+    docs = corpus(spark, {f"s{n}": 6 for n in range(1000)})
+    rows = interleave(docs, tempered_quotas(docs)).collect()
+    assert sum(row.in_mix for row in rows) == 6000
+    assert {row.weight for row in rows} == {1 / 1000}
+    assert_fair(rows)
+
+
+def test_tiny_sources_beside_a_hot_one_have_their_own_turns(spark, like_a_cluster):
+    sizes = {None: 1, "": 2, "hot": 11_000} | {f"s{n:02}": 1 + n**3 // 200 for n in range(40)}
+    docs = corpus(spark, sizes)
+    quotas = tempered_quotas(docs)
+    rows, quota_of = interleave(docs, quotas).collect(), dict(quotas.collect())
+    slots = max(row.slot for row in rows) + 1
+    simulated = list(earliest_deadline_first({name: quota_of[name] for name in sizes}, slots))
+    assert Counter(row.source for row in rows) == sizes
+    assert all(simulated[row.slot] == (row.source, row.block) for row in rows)
+    assert {row.source for row in rows if row.in_mix} == set(sizes)
+    assert_fair(rows)
+
+
 def test_the_report_is_fair_and_runs_no_python(spark):
     report = queries.source_schedule(spark, data_folder("sf0.01"))
     assert_fair(report.collect())
