@@ -235,8 +235,33 @@ def test_a_mistyped_name_is_compared_however_many_share_its_given_name_and_date(
     old = profiles(["Ann Whitfeld", *others[::2]], "1 Elm St, Avon, Ohio, 01234")
     new = profiles(["Ann Whitfield", *others[1::2]], "9 Oak Rd, Eby, Iowa, 54321")
     pair = tuple(side.where("uuid = 0").first().id for side in (old, new))
-    candidates = candidate_links(old, new).collect()
-    assert pair in candidates and len(candidates) < 20_000
+    is_pair = (F.col("left") == pair[0]) & (F.col("right") == pair[1])
+    found = candidate_links(old, new).agg(F.count_if(is_pair), F.count("*"))
+    # Current records with equal traits are compared once.
+    assert_rows(found, [(1, 5001 * (1 + len(set(others[1::2]))))])
+
+
+def test_people_are_compared_after_a_change_of_name_date_or_address(spark):
+    # These people are made up for the test. Each has a legacy and a current name, dob and street.
+    people = [
+        (("タナカ ハナコ", "1981-01-01", "1 Elm St"), ("Hanako Tanaka", "1981-01-01", "1 Elm St")),
+        (("Bea Marsh", "1982-02-02", "2 Elm St"), ("Bea Okonkwo", "1982-02-02", "2 Oak Rd")),
+        (("Bill Ferris", "1983-03-03", "3 Elm St"), ("William Ferris", "1983-03-03", "3 Oak Rd")),
+        (("Dora Quill", "unknown", "4 Elm St"), ("Dora Quill", "1984-04-04", "4 Oak Rd")),
+        (("Peggy Stone", None, "5 Elm St"), ("Margaret Vale", "1985-05-05", "5 Elm St")),
+        (("Jon Smyth", "1986-06-06", "6 Elm St"), ("John Smith", "1986-06-06", "6 Oak Rd")),
+    ]
+
+    def profiles(records):
+        rows = [
+            student(n, name=name, dob=dob, contact_info=contact(f"{street}, Avon, Ohio, 01234"))
+            for n, (name, dob, street) in enumerate(records)
+        ]
+        return profiles_of(students_frame(spark, rows))
+
+    old, new = map(profiles, zip(*people, strict=True))
+    left, right = (dict(side.select("uuid", "id").collect()) for side in (old, new))
+    assert_rows(candidate_links(old, new), [(left[n], right[n]) for n in range(len(people))])
 
 
 def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
