@@ -23,7 +23,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 @dataclass(frozen=True)
 class Limits:
     """A line is boilerplate if more than `line_documents` of a host's documents have it, and also
-    more than `line_percent` of them. The other limits are on a single document.
+    more than `line_percent` of them. With a `line_percent` of 0 the count alone decides, whatever
+    the size of the host. The other limits are on a single document.
     """
 
     min_words: int = 50
@@ -33,8 +34,8 @@ class Limits:
     removed_percent: float = 50
 
     def __post_init__(self):
-        if self.line_percent <= 0:
-            raise ValueError("line_percent must be above 0, which bounds a host's boilerplate")
+        if self.line_percent < 0:
+            raise ValueError("line_percent can't be negative")
 
 
 def apply_quality_rules(
@@ -60,10 +61,10 @@ def apply_quality_rules(
         *set_aside(docs),
         F.coalesce(column(text_column).cast("string"), F.lit("")).alias("text"),
         F.xxhash64(column(host_column)).alias("host"),
-    )
+    ).withColumn("document", F.xxhash64("text"))
     # Generators keep a later filter on the verdict from computing these columns a second time.
     judged = (
-        rows.join(_boilerplate(rows, limits), "host", "left")
+        rows.join(_boilerplate(rows, limits), ["host", "document"], "left")
         .select("*", F.inline(F.array(_cleaning())))
         .select("*", F.inline(F.array(_measures())))
     )
@@ -82,30 +83,33 @@ def apply_quality_rules(
 
 
 def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
-    """Per host, the ascending hashes of its `boilerplate` lines, and the bytes of the `longest`.
+    """Per text of a host, the ascending hashes of its `boilerplate` lines, and the `longest` size.
 
-    Each is in over `line_percent` of the documents, so there are at most 100 / `line_percent` times
-    as many as the average document has lines. Each side of a join is stored first. Spark then
-    broadcasts it only if it is measured to be small, and can otherwise split a hot host.
+    Lines are matched by a join on (host, line), so no array is longer than its own document,
+    however much boilerplate a host has. Each side of a join is stored first. Spark then broadcasts
+    it only if it is measured to be small, and can otherwise split a hot host, line or text.
     """
     lines = materialize(
-        rows.withColumn("document", F.xxhash64("text"))
-        .select("host", "document", F.explode(F.split("text", "\n")).alias("content"))
+        rows.select("host", "document", F.explode(F.split("text", "\n")).alias("content"))
         .where(F.col("content").rlike(WORD))
         .withColumns({"line": _line_hash(F.col("content")), "bytes": F.octet_length("content")})
         .drop("content")
     )
     documents = F.count_distinct("document")
     hosts = materialize(lines.groupBy("host").agg(documents.alias("host_documents")))
-    return materialize(
+    repeated = materialize(
         lines.groupBy("host", "line")
-        .agg(documents.alias("documents"), F.max("bytes").alias("bytes"))
+        .agg(documents.alias("documents"))
         .where(F.col("documents") > limits.line_documents)
         .join(hosts, "host")
         .where(100 * F.col("documents") > limits.line_percent * F.col("host_documents"))
-        .groupBy("host")
+        .select("host", "line")
+    )
+    return materialize(
+        lines.join(repeated, ["host", "line"])
+        .groupBy("host", "document")
         .agg(
-            F.sort_array(F.collect_list("line")).alias("boilerplate"),
+            F.sort_array(F.collect_set("line")).alias("boilerplate"),
             F.max("bytes").alias("longest"),
         )
     )

@@ -83,6 +83,17 @@ def test_boilerplate_is_per_host_and_copies_do_not_make_it(spark):
     assert judged(spark, rows, Limits(line_percent=100)).where("NOT kept").isEmpty()
 
 
+def test_without_a_share_a_rare_footer_goes_from_a_large_host(spark, like_a_cluster):
+    bodies = list(map("".join, product("abcdefghij", repeat=3)))
+    rows = [(n, body + "\nBack to top" * (n < 5), "hot") for n, body in enumerate(bodies)]
+    rows += [(1000, rows[0][1], "other")]
+    assert judged(spark, rows).where("n_removed_lines > 0").isEmpty()
+    assert_rows(
+        judged(spark, rows, Limits(line_percent=0)).select("doc_id", "clean_text"),
+        [*enumerate(bodies), (1000, rows[0][1])],
+    )
+
+
 def test_long_texts_of_nothing_but_boilerplate(spark):
     shared = "\n".join(map("".join, product("abcdefghij", repeat=4)))
     verdicts = judged(spark, [(n, f"{shared}\n{'z' * n}", "a") for n in range(1, 5)])
