@@ -1,16 +1,20 @@
 """The learned jobs: better than their baselines on held-out rows, and blind to held-out labels."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.models import linkage
 from rollbook.models.imputation import learn_career_path, learn_study_hours
 from rollbook.models.linkage import candidate_links, learn_links, profiles_of
 from rollbook.models.missing_path import learn_missing_path
 from rollbook.models.segments import learn_segments
 from rollbook.models.suspects import score_suspect_records
+from rollbook.operators.classifiers import fit_logit
+from rollbook.runtime import small_frame
 from rollbook.sql import with_cleaning_stages
 from rollbook.students import cleaning, extracts
 from rollbook.students.schemas import HOURS, PATH
@@ -264,6 +268,67 @@ def test_people_are_compared_after_a_change_of_name_date_or_address(spark):
     assert_rows(candidate_links(old, new), [(left[n], right[n]) for n in range(len(people))])
 
 
+def test_the_pairs_of_a_crowded_address_are_not_stored(spark, monkeypatch):
+    sizes = []
+
+    def watched(store):
+        def counted(rows):
+            stored = store(rows)
+            sizes.append(stored.count())
+            return stored
+
+        return counted
+
+    for name in ("checkpoint", "materialize"):
+        monkeypatch.setattr(linkage, name, watched(getattr(linkage, name)))
+    people = [(n, name, contact(email=email)) for n, name, email in made_up_people(300)]
+    current = [student(n, name=name, contact_info=info) for n, name, info in people]
+    legacy = [student(1000 + n, name=name, contact_info=info) for n, name, info in people]
+    links = learn_links(students_frame(spark, legacy), students_frame(spark, current))
+    assert_rows(links.rows.select("legacy_uuid", "uuid"), [(1000 + n, n) for n in range(300)])
+    assert max(sizes) < 10 * len(people)
+
+
+def test_two_uuids_count_once_for_each_way_in_which_they_agree(spark):
+    draw = random.Random(1)
+    names = ["Ann Lee", "Ann Okonkwo", "Ann Whitfield"]
+    # These people are made up for the test. All share a birth date, and many have several rows.
+    legacy = [(draw.randrange(8), draw.choice(names), "Elm") for _ in range(12)]
+    current = [(draw.randrange(30), draw.choice(names), f"Oak {n}") for n in range(30)]
+    known = {(legacy[n // 2][0], current[n][0]) for n in range(7)}
+    partners = defaultdict(set)
+    for legacy_uuid, legacy_name, _ in legacy:
+        for uuid, name, _ in current:
+            agreement = "same" if name == legacy_name else "same_given"
+            partners[legacy_uuid, agreement, (legacy_uuid, uuid) in known].add(uuid)
+
+    def profiles(records):
+        rows = [
+            student(n, name=name, contact_info=contact(f"{street}, Avon, Ohio, 01234"))
+            for n, name, street in records
+        ]
+        return profiles_of(students_frame(spark, rows))
+
+    flags = [F.lit(False).alias(f"{trait}_is_common") for trait in ("name", "dob", "street")]
+    pairs = small_frame(spark, list(known), "legacy_uuid bigint, uuid bigint")
+    compared = linkage._compared_candidates(profiles(legacy), profiles(current), pairs, flags)
+    assert_rows(
+        compared.select("legacy_uuid", "name", "is_known", "pairs", "uuid"),
+        [(*key, len(uuids), min(uuids)) for key, uuids in partners.items()],
+    )
+
+
+def test_counted_rows_teach_the_same_as_repeated_ones(spark):
+    cells = [("a", True, 9), ("a", False, 2), ("b", True, 1), ("b", False, 30)]
+    schema = "kind string, label boolean, n bigint"
+    counted = small_frame(spark, cells, schema)
+    repeated = small_frame(spark, [cell for cell in cells for _ in range(cell[2])], schema)
+    assert_rows(
+        fit_logit(counted, ["kind"], "label", repeats="n").scored(counted, "chance"),
+        fit_logit(repeated, ["kind"], "label").scored(counted, "chance").collect(),
+    )
+
+
 def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
     planted = {
         1: ({"time_spent_hrs": "99999"}, "hours_unlike_courses"),
