@@ -7,7 +7,7 @@ from rollbook.llm import queries
 from rollbook.llm.quality import MEASURES, Limits, apply_quality_rules
 from rollbook.runtime import small_frame
 from tests.llm.corpora import awkward_corpus, prose, with_clashing_columns
-from tests.support import assert_rows, data_folder, plan_of
+from tests.support import assert_rows, data_folder, plan_of, steps_of
 
 RESULTS = ("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "clean_text")
 
@@ -70,6 +70,17 @@ def test_the_report_matches_brute_force_without_python_or_a_shuffle_of_texts(spa
     assert not re.search("Python|Pandas|Arrow|hashpartitioning", plan_of(report))
 
 
+def test_verdicts_shuffle_no_text_even_if_nothing_can_be_broadcast(spark, like_a_cluster, tmp_path):
+    rng = random.Random(0)
+    rows = [(n, f"Menu\n{prose(rng, 60)}\nPage {n}\nMenu", "shop") for n in range(6)] * 2
+    docs = small_frame(spark, rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.quality_verdicts(spark, str(tmp_path))
+    shuffles = [step for step in steps_of(report) if step.nodeName() == "Exchange"]
+    assert shuffles and not any("string" in step.schema().catalogString() for step in shuffles)
+    assert_rows(report, [row[:-1] for row in brute_force(rows)])
+
+
 def test_boilerplate_is_per_host_and_copies_do_not_make_it(spark):
     rng = random.Random(0)
     bodies, footer = [prose(rng, 60) for _ in range(5)], prose(rng, 30)

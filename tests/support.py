@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -91,6 +91,17 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_of(df: DataFrame) -> Iterator:
+    """Every step of the physical plan. An adaptive plan is given as it was first drawn up."""
+    waiting = [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.initialPlan()
+        yield step
+        waiting += map(step.children().apply, range(step.children().size()))
+
+
 # All people, addresses and emails in the tests are made up.
 
 
