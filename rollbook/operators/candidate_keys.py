@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sketches import approx_distinct_counts
-from rollbook.runtime import checkpoint, small_frame
+from rollbook.runtime import concurrently, materialize, small_frame
 
 ColumnSet = tuple[str, ...]
 Counts = dict[ColumnSet, int]
@@ -19,12 +19,12 @@ RESULT_SCHEMA = "column_set string, set_size int, distinct_values bigint, distin
 def minimal_keys(df: DataFrame, percent: int) -> DataFrame:
     """The minimal column sets whose distinct values reach `percent` of the distinct rows.
 
-    The result is exact, and null is a value. An exact count costs a shuffle of the table, so
+    The result is exact, and null is a value. An exact count costs a shuffle of its columns, so
     sketches first find the border: the smallest sets that qualify and the largest that don't.
     Counting only those proves the answer, since a subset never has more distinct values. If a
     count contradicts its estimate, the search is repeated with what is now known.
     """
-    rows = checkpoint(df.distinct())
+    rows = materialize(df.distinct())
     total = rows.count()
     needed = math.ceil(total * percent / 100)
     estimated: Counts = {}
@@ -71,13 +71,9 @@ def _estimated_counts(rows: DataFrame, sets: Sequence[ColumnSet]) -> Counts:
 
 
 def _exact_counts(rows: DataFrame, sets: Sequence[ColumnSet]) -> Counts:
-    """How many combinations each set takes, from one pass over the rows."""
-    used = [name for name in rows.columns if any(name in columns for columns in sets)]
-    combinations_found = rows.groupingSets(sets, *used).agg(F.grouping_id().alias("_left_out"))
+    """How many combinations each set takes, from one pass over its own columns.
 
-    def columns_of(left_out: int) -> ColumnSet:
-        bits = format(left_out, f"0{len(used)}b")
-        return tuple(name for name, bit in zip(used, bits, strict=True) if bit == "0")
-
-    counts = combinations_found.groupBy("_left_out").count().collect()
-    return {columns_of(left_out): distinct for left_out, distinct in counts}
+    In a single aggregation, every task would hold its rows once for each of the sets.
+    """
+    counts = concurrently(rows.sparkSession, lambda s: rows.select(*s).distinct().count(), sets)
+    return dict(zip(sets, counts, strict=True))

@@ -24,7 +24,7 @@ from rollbook.operators.similarity import edit_distance_join
 from rollbook.operators.skew import crowded_keys, hot_keys, join_many_to_many, join_to_unique
 from rollbook.plans import identity
 from rollbook.runtime import small_frame
-from tests.support import assert_rows, assert_same, plan_of, student, students_frame
+from tests.support import assert_rows, assert_same, plan_of, steps_of, student, students_frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -294,3 +294,24 @@ def test_minimal_keys_equal_trying_every_set(spark, monkeypatch, wrong_estimate)
     assert max(map(len, keys)) >= 3
     table = small_frame(spark, [*rows, *rows], ", ".join(f"{name} int" for name in sizes))
     assert_rows(minimal_keys(table, 90), keys.values())
+
+
+def test_counting_many_keys_never_multiplies_the_rows_of_an_aggregation(
+    spark, configure, monkeypatch
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = [tuple((x + n * y) % 23 for n in range(6)) for x, y in product(range(23), repeat=2)]
+    table = small_frame(spark, rows, ", ".join(f"{name} int" for name in "abcdef"))
+    collect, groups = type(table).collect, []
+
+    def watched(df):
+        found = collect(df)
+        aggregations = (step for step in steps_of(df) if step.nodeName() == "HashAggregate")
+        groups.extend(step.metrics().apply("numOutputRows").value() for step in aggregations)
+        return found
+
+    monkeypatch.setattr(type(table), "collect", watched)
+    monkeypatch.setattr(type(table), "count", lambda df: watched(df.groupBy().count())[0][0])
+    keys = minimal_keys(table, 90)
+    assert max(groups) == len(rows)
+    assert_rows(keys, [(",".join(key), 2, 529, 529) for key in combinations("abcdef", 2)])
